@@ -1,0 +1,133 @@
+"""The file access that runs inside tasks: list folders, fetch byte ranges, write files.
+
+Spark's file sources hide empty files and names that start with ``_`` or ``.``, and a task that starts in the
+middle of a file can't see that file's header. These helpers close those gaps through Arrow's file systems. They
+only move bytes; splitting and parsing stay in the JVM.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import posixpath
+import re
+import sys
+from collections import deque
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# Tasks carry these functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Location = tuple[str, str, str]
+Batches = Iterable[pa.RecordBatch]
+
+ENTRIES = pa.schema(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64(), "is_folder": pa.bool_()}
+)
+BLOCKS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_micros": pa.int64(),
+        "header": pa.binary(),
+        "header_line": pa.int64(),
+        "offset": pa.int64(),
+        "text": pa.binary(),
+    }
+)
+WRITTEN = pa.schema({"file_path": pa.string()})
+
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BLOCK_BYTES = 1 << 20
+_LONGEST_OPEN_HEADER = 1 << 16
+
+
+def _connect(root: Location) -> tuple[fs.FileSystem, str]:
+    scheme, authority, path = root
+    files, prefix = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return files, prefix.rstrip("/") + path.rstrip("/")
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def walk(root: Location, extra_folders: int, batches: Batches) -> Batches:
+    """List the given folders and ``extra_folders`` of those below. Folders left over are handed back."""
+    files, base = _connect(root)
+    pending = deque(row["file_path"] for row in _rows(batches))
+    for _ in range(len(pending) + extra_folders):
+        if not pending:
+            return
+        folder, found = pending.popleft(), []
+        for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+            path = posixpath.join(folder, entry.base_name)
+            if entry.type == fs.FileType.Directory:
+                pending.append(path)
+            elif entry.is_file:
+                found.append(dict(zip(ENTRIES.names, (path, entry.size, entry.mtime_ns // 1000, False), strict=True)))
+        yield pa.RecordBatch.from_pylist(found, ENTRIES)
+    yield pa.RecordBatch.from_pylist([{"file_path": path, "is_folder": True} for path in pending], ENTRIES)
+
+
+def _read_header(stream: BinaryIO, skip_lines: int, unfinished: str | None) -> tuple[bytes | None, int]:
+    """Read up to the end of the header. Returns its text, if there is one, and the number of lines read."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    for line_no, line in enumerate(stream, 1):
+        if line_no > skip_lines and line not in (b"\n", b"\r\n"):
+            header = line
+            while unfinished and len(header) < _LONGEST_OPEN_HEADER and re.fullmatch(unfinished.encode(), header):
+                if not (more := stream.readline()):
+                    break
+                header += more
+            header = re.sub(rb"\r?\n\Z", b"", header)
+            return header, line_no + header.count(b"\n")
+    return None, 0
+
+
+def _read_lines(stream: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
+    """Blocks of the whole, unread lines that start in ``[start, stop)``; one empty block if there are none."""
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
+    if stream.tell() >= stop:
+        yield stream.tell(), b""
+    while (offset := stream.tell()) < stop and (text := stream.read(min(_BLOCK_BYTES, stop - offset))):
+        yield offset, text if text.endswith(b"\n") else text + stream.readline()
+
+
+def read_ranges(root: Location, skip_lines: int, unfinished: str | None, batches: Batches) -> Batches:
+    """Turn byte ranges into blocks of whole lines, each with its file's header."""
+    files, base = _connect(root)
+    blocks, held = [], 0
+    for row in _rows(batches):
+        with io.BufferedReader(files.open_input_file(f"{base}/{row['file_path']}")) as stream:
+            header, header_line = _read_header(stream, skip_lines, unfinished)
+            for offset, text in _read_lines(stream, row["start"], row["stop"]):
+                blocks.append({**row, "header": header, "header_line": header_line, "offset": offset, "text": text})
+                held += len(text) + len(row["file_path"])
+                if held >= _BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(blocks, BLOCKS)
+                    blocks, held = [], 0
+    yield pa.RecordBatch.from_pylist(blocks, BLOCKS)
+
+
+def write(root: Location, batches: Batches) -> Batches:
+    """Write each row's content to its path. A retried task writes the same bytes again."""
+    files, base = _connect(root)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if {"", ".", ".."} & set(row["file_path"].split("/")):
+                raise ValueError(f"{row['file_path']!r} is no plain path below the folder")
+            path = f"{base}/{row['file_path']}"
+            files.create_dir(posixpath.dirname(path))
+            with files.open_output_stream(path, compression=None) as stream:
+                stream.write(row["content"])
+        yield batch.select(WRITTEN.names)
