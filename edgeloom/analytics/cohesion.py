@@ -62,44 +62,41 @@ def triangle_counts(graph: PropertyGraph) -> DataFrame:
 
 
 def core_numbers(graph: PropertyGraph) -> DataFrame:
-    """Each vertex's ``core_number``: the greatest k for which it is in a set whose members all have k neighbours there.
+    """Each vertex's ``core_number``: the greatest k for which it is in a set whose members have k neighbours there.
 
     Every vertex starts with its degree as a ``bound`` and lowers it to the h-index of its neighbours' bounds until
-    nothing changes (Montresor, De Pellegrini and Miorandi, 2013). It keeps a tally of those bounds by value, so only
-    changes travel over the edges and a hub's state stays small.
+    nothing changes (Montresor, De Pellegrini and Miorandi, 2013). It keeps a ``tally`` of those bounds by value, so
+    only changes travel over the edges and a hub's state stays small.
     """
     numbering = Numbering.of(graph)
+    bound, former, zero = F.col("bound"), F.col("former"), F.lit(0).cast("bigint")
 
     def entry(level: Column, votes: int) -> Column:
         return F.struct(level.alias("level"), F.lit(votes).cast("bigint").alias("votes"))
 
-    bound, nothing = F.col("bound"), F.lit(0).cast("bigint")
-    news = F.when(from_self(), F.col("tally")).otherwise(F.array(entry(F.col("former"), -1), entry(bound, 1)))
+    speaks = F.col("active") | from_self()
+    news = F.when(from_self(), F.col("tally")).otherwise(F.array(entry(former, -1), entry(bound, 1)))
+    own_bound = F.when(from_self(), bound).alias("former")
+    # A vertex needn't tell apart the neighbours that are at or above its own bound.
+    level = F.when(F.col("level") > former, former).otherwise(F.col("level")).alias("level")
     at_least = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("level")))
-    h_index = F.max(F.least("level", "at_least"))
-    counted = F.when((F.col("votes") > 0) | (F.col("level") == 0), F.struct("level", "votes"))
+    h_index = F.coalesce(F.max(F.when(F.col("level") > 0, F.least("level", "at_least"))), zero)
+    update = [
+        h_index.alias("bound"),
+        F.max(former).alias("former"),
+        F.collect_list(F.when((F.col("level") > 0) & (F.col("votes") != 0), F.struct("level", "votes"))).alias("tally"),
+        (h_index < F.max(former)).alias("active"),
+    ]
 
     with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
 
         def step(state: DataFrame) -> DataFrame:
-            return (
-                network.send(state)
-                .where(F.col("active") | from_self())
-                .select("id", F.when(from_self(), bound).alias("former"), F.inline(news))
-                .groupBy("id", "level")
-                .agg(F.sum("votes").alias("votes"), F.max("former").alias("former"))
-                .withColumn("at_least", at_least)
-                .groupBy("id")
-                .agg(
-                    h_index.alias("bound"),
-                    F.max("former").alias("former"),
-                    F.collect_list(counted).alias("tally"),
-                    (h_index < F.max("former")).alias("active"),
-                )
-            )
+            heard = network.send(state).where(speaks).select("id", own_bound, F.inline_outer(news))
+            tallies = heard.groupBy("id", level).agg(F.sum("votes").alias("votes"), F.max("former").alias("former"))
+            return tallies.withColumn("at_least", at_least).groupBy("id").agg(*update)
 
         start = network.edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("bound"))
-        start = start.withColumns({"former": nothing, "tally": F.array(entry(nothing, 0)), "active": F.lit(True)})
+        start = start.withColumns({"former": zero, "tally": F.array(entry(zero, 0)), "active": F.lit(True)})
         final = until_stable(start, step)
-    neighbours = F.aggregate("tally", nothing, lambda total, cell: total + F.greatest(cell["votes"], nothing))
-    return numbering.decode(final.select("id", neighbours.alias("neighbours"), bound.cast("int").alias("core_number")), "id")
+    neighbours = F.aggregate("tally", zero, lambda total, cell: total + cell["votes"]).alias("neighbours")
+    return numbering.decode(final.select("id", neighbours, bound.cast("int").alias("core_number")), "id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.iteration import Numbering, from_self, routes, until_stable, with_loops
@@ -27,29 +27,31 @@ def strongly_connected_components(graph: PropertyGraph) -> DataFrame:
     numbering = Numbering.of(graph)
     with Scratch(graph.edges.sparkSession) as scratch:
         links = scratch.keep(numbering.links(graph))
-        merged = component_roots(unordered(links).groupBy("src", "dst").count().where(F.col("count") == 2).drop("count"))
+        mutual = unordered(links).groupBy("src", "dst").count().where(F.col("count") == 2)
+        merged = component_roots(mutual.drop("count"))
         cycles = _find_cycles(_contract(links, merged).distinct())
     return _named(numbering, _compose(merged, cycles))
 
 
 def component_roots(pairs: DataFrame) -> DataFrame:
-    """Map each ``id`` in ``pairs`` to the ``root`` of its component, by randomised contraction.
+    """Map each ``id`` in distinct numbered pairs to a ``root``: some member that stands for its whole component.
 
-    Each vertex moves to the highest-ranking of itself and its neighbours, and the edges move along. With fresh random
-    ranks, every pass shrinks the graph by a constant factor whatever its diameter (Bögeholz, Brand and Todor, 2020).
-    A root is only a name for its component. It is some member's id, and all members map to it.
+    Each vertex moves to the highest-ranking vertex within two links, and the edges move along. With fresh random
+    ranks, every pass shrinks the graph by a constant factor whatever its diameter, and a hub's surroundings collapse
+    at once (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
     """
     with Scratch(pairs.sparkSession) as scratch:
         moves = []
         for seed in count():
-            previous = pairs
             pairs, remaining = scratch.count(pairs)
-            scratch.release(previous)
             if not remaining:
                 break
-            own_rank, rank = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-            best = F.when(F.max(rank) > own_rank, F.max_by("dst", rank)).otherwise(F.col("src"))
-            moves.append(scratch.keep(both_ways(pairs).groupBy("src").agg(best).toDF("id", "root")))
+            arcs = both_ways(pairs)
+            best_neighbour = F.max_by("dst", _rank("dst", seed))
+            best = F.when(F.max(_rank("dst", seed)) > _rank("src", seed), best_neighbour).otherwise(F.col("src"))
+            heard = lookup(arcs, arcs.groupBy("src").agg(best.alias("root")), {"dst": "src"})
+            move = heard.groupBy(F.col("src").alias("id")).agg(F.max_by("root", _rank("root", seed)).alias("root"))
+            moves.append(scratch.keep(move))
             pairs = unordered(_contract(pairs, moves[-1])).distinct()
         roots = moves.pop() if moves else pairs.toDF("id", "root")
         for earlier in reversed(moves):
@@ -57,22 +59,27 @@ def component_roots(pairs: DataFrame) -> DataFrame:
         return materialize(roots)
 
 
+def _rank(vertex: str, seed: int) -> Column:
+    """A random order of vertices. On 64-bit numbers this hash is one-to-one, so there are no ties."""
+    return F.xxhash64(F.lit(seed), vertex)
+
+
 def _find_cycles(links: DataFrame) -> DataFrame:
     """Map each ``id`` that lies on a cycle to the ``root`` of its strong component.
 
     Each vertex learns the best rank that reaches it and the best that it reaches. If the two are equal, it shares a
     component with the vertex of that rank. Otherwise its component lies among the vertices with the same two ranks,
-    so all other links can go before the next pass. Vertices without a way in or out drop out as well.
+    so all other links can go before the next pass.
     """
     spark = links.sparkSession
     found = [spark.range(0).select("id", F.col("id").alias("root"))]
+    is_settled = F.col("upstream") == F.col("downstream")
     with Scratch(spark) as scratch:
         for seed in count():
-            links = _trim(links, scratch)
-            if links is None:
+            links, remaining = scratch.count(links)
+            if not remaining:
                 break
             ranked = _spread_ranks(links, seed)
-            is_settled = F.col("upstream") == F.col("downstream")
             settled = ranked.where(is_settled)
             roots = settled.groupBy("upstream").agg(F.min("id").alias("root"))
             found.append(lookup(settled, roots, ["upstream"]).select("id", "root"))
@@ -83,37 +90,27 @@ def _find_cycles(links: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def _trim(links: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """Drop links that nothing leads to or that lead nowhere, while that halves them. None if no link is left."""
-    links, remaining = scratch.count(links)
-    while remaining:
-        entered = lookup(links, links.select("dst").distinct(), {"src": "dst"}, "semi")
-        continued = lookup(entered, links.select("src").distinct(), {"dst": "src"}, "semi")
-        before = remaining
-        links, remaining = scratch.count(continued)
-        if 2 * remaining > before:
-            return links
-    return None
-
-
 def _spread_ranks(links: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the best random rank ``upstream`` and ``downstream`` of it, its own included."""
-    vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    """The best rank ``upstream`` and ``downstream`` of each vertex. Those left without a way in or out drop out."""
+    vertices = links.select(F.col("src").alias("id")).intersect(links.select("dst"))
     channels = union_all([links.withColumn("along", F.lit(True)), reverse(links).withColumn("along", F.lit(False))])
-    # On 64-bit numbers this hash is one-to-one, so no two vertices share a rank.
-    rank = F.xxhash64(F.lit(seed), "id")
-    upstream = F.max(F.when(from_self() | F.col("along"), F.col("upstream")))
-    downstream = F.max(F.when(from_self() | ~F.col("along"), F.col("downstream")))
-    changed = (upstream > F.max(F.when(from_self(), F.col("upstream")))) | (
-        downstream > F.max(F.when(from_self(), F.col("downstream")))
-    )
+    along = F.col("along")
+    upstream = F.max(F.when(from_self() | along, F.col("upstream")))
+    downstream = F.max(F.when(from_self() | ~along, F.col("downstream")))
+    own_upstream, own_downstream = (F.max(F.when(from_self(), F.col(name))) for name in ("upstream", "downstream"))
+    alive = (F.count_if(along) > 0) & (F.count_if(~along) > 0)
+    changed = ~alive | (upstream > own_upstream) | (downstream > own_downstream)
+    update = {"upstream": upstream, "downstream": downstream, "alive": alive, "active": changed, "own": own_upstream}
+    update = [value.alias(name) for name, value in update.items()]
+
     with routes(with_loops(channels, vertices)) as network:
 
         def step(state: DataFrame) -> DataFrame:
-            heard = network.send(state).where(F.col("active") | from_self()).groupBy("id")
-            return heard.agg(upstream.alias("upstream"), downstream.alias("downstream"), changed.alias("active"))
+            return network.send(state.where("alive")).groupBy("id").agg(*update).where("own IS NOT NULL").drop("own")
 
-        return until_stable(vertices.withColumns({"upstream": rank, "downstream": rank, "active": F.lit(True)}), step)
+        rank, yes = _rank("id", seed), F.lit(True)
+        start = vertices.withColumns({"upstream": rank, "downstream": rank, "alive": yes})
+        return until_stable(start, step)
 
 
 def _follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from edgeloom.operators.keyed import lookup, top_per_key
 def edge_counts(edges: DataFrame) -> DataFrame:
     """The ``out_edges`` and ``in_edges`` of each ``id`` that occurs in the edges."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "id"))
-    return ends.groupBy("id").agg(F.sum(1 - F.col("is_target")).alias("out_edges"), F.sum("is_target").alias("in_edges"))
+    incoming = F.sum("is_target")
+    return ends.groupBy("id").agg((F.count("*") - incoming).alias("out_edges"), incoming.alias("in_edges"))
 
 
 def degrees(graph: PropertyGraph) -> DataFrame:

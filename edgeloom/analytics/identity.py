@@ -70,7 +70,8 @@ def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFr
     best = both_ways(matches).groupBy(F.col("src").alias("id")).agg(F.max("score").alias("match_score"))
     members = component_roots(matches.select("src", "dst")).join(best, "id")
     people = members.groupBy("root").agg(F.min("id").alias("person_id"))
-    return numbering.decode(lookup(members, people, ["root"]).select("id", "person_id", "match_score"), "id", "person_id")
+    aliases = lookup(members, people, ["root"]).select("id", "person_id", "match_score")
+    return numbering.decode(aliases, "id", "person_id")
 
 
 def merge_aliases(graph: PropertyGraph, aliases: DataFrame) -> PropertyGraph:

@@ -18,7 +18,7 @@ from edgeloom.session import shuffle_partitions
 # A vertex's edges are only spread over several tasks once they outnumber this and a partition's fair share.
 MIN_SLICE_EDGES = 100_000
 # Iterations that run as one Spark job before their state is written out.
-STEPS_PER_WRITE = 4
+STEPS_PER_WRITE = 5
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,8 @@ class Numbering:
     def _translate(self, rows: DataFrame, names: tuple[str, ...], given: str, wanted: str, how: str) -> DataFrame:
         dictionary = self.table.withColumnRenamed(wanted, "_translated")
         for name in names:
-            rows = lookup(rows, dictionary, {name: given}, how).withColumn(name, F.col("_translated")).drop("_translated")
+            joined = lookup(rows, dictionary, {name: given}, how)
+            rows = joined.withColumn(name, F.col("_translated")).drop("_translated")
         return rows
 
 

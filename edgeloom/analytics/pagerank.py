@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import STEPS_PER_WRITE, Numbering, routes
+from edgeloom.analytics.iteration import STEPS_PER_WRITE, Numbering, Routes, from_self, routes, with_loops
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.scratch import Scratch, materialize
@@ -23,30 +23,46 @@ def pagerank(
     positions, and the weights follow from how much of it survives each step.
     """
     numbering = Numbering.of(graph)
-    origins = numbering.vertices
-    if start is not None:
-        origins = numbering.encode(graph.vertices.where(start).select("id").distinct(), "id")
     with Scratch(graph.edges.sparkSession) as scratch:
-        origins, origin_count = (origins, numbering.count) if start is None else scratch.count(origins)
-        walk = origins.withColumn("mass", F.lit(1 / max(origin_count, 1)))
+        origins, origin_count = numbering.vertices, numbering.count
+        if start is not None:
+            chosen = graph.vertices.where(start).select("id").distinct()
+            origins, origin_count = scratch.count(numbering.encode(chosen, "id"))
         links = scratch.keep(numbering.links(graph))
-        positions, surviving = [walk.withColumn("step", F.lit(0))], [1.0]
-        with routes(lookup(links, links.groupBy("src").agg(F.count("*").alias("exits")), ["src"])) as network:
-            for done in range(0, iterations, STEPS_PER_WRITE):
-                steps, walks = range(done + 1, min(done + STEPS_PER_WRITE, iterations) + 1), []
-                for step in steps:
-                    walk = network.send(walk).groupBy("id").agg(F.sum(F.col("mass") / F.col("exits")).alias("mass"))
-                    walks.append(walk.withColumn("step", F.lit(step)))
-                masses = {f"mass_{step}": F.sum(F.when(F.col("step") == step, F.col("mass"))) for step in steps}
-                written, totals = scratch.measure(union_all(walks), **masses)
-                positions.append(written)
-                surviving.extend(totals[name] or 0.0 for name in masses)
-                walk = written.where(F.col("step") == steps[-1]).drop("step")
-        weight = F.get(F.lit(_step_weights(surviving, damping)), "step")
-        scores = materialize(union_all(positions).groupBy("id").agg(F.sum(F.col("mass") * weight).alias("score")))
+        links = lookup(links, links.groupBy("src").agg(F.count("*").alias("exits")), ["src"])
+        with routes(with_loops(links, numbering.vertices)) as network:
+            first = origins.withColumn(_mass(0), F.lit(1 / max(origin_count, 1)))
+            stretches, surviving = _walk(network, first, iterations, scratch)
+        weights = dict(zip(map(_mass, range(iterations + 1)), _step_weights(surviving, damping), strict=True))
+        parts = (
+            stretch.select("id", sum(F.col(name) * weights[name] for name in stretch.columns[1:]).alias("score"))
+            for stretch in stretches
+        )
+        scores = materialize(union_all(parts).groupBy("id").agg(F.sum("score").alias("score")))
     return lookup(numbering.table, scores, {"number": "id"}).drop("number").fillna(0.0, ["score"])
 
 
+def _mass(step: int) -> str:
+    return f"mass_{step}"
+
+
+def _walk(network: Routes, first: DataFrame, steps: int, scratch: Scratch) -> tuple[list[DataFrame], list[float]]:
+    """Stored stretches of the walk, with a column per step for the mass on each vertex, and each step's total."""
+    stretches, surviving = [first], [1.0]
+    for done in range(0, steps, STEPS_PER_WRITE):
+        walk, taken = stretches[-1], []
+        for step in range(done + 1, min(done + STEPS_PER_WRITE, steps) + 1):
+            # Loops have no "exits", so they only carry a vertex's earlier masses along.
+            masses = {name: F.when(from_self(), F.col(name)) for name in taken}
+            masses[_mass(step)] = F.col(_mass(step - 1)) / F.col("exits")
+            sums = (F.sum(F.coalesce(mass, F.lit(0.0))).alias(name) for name, mass in masses.items())
+            walk, taken = network.send(walk).groupBy("id").agg(*sums), list(masses)
+        stretch, totals = scratch.measure(walk, **{name: F.sum(name) for name in taken})
+        stretches.append(stretch)
+        surviving.extend(totals[name] or 0.0 for name in taken)
+    return stretches, surviving
+
+
 def _step_weights(surviving: list[float], damping: float) -> list[float]:
     """The weight of each step's position in the final scores.
 

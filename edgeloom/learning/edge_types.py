@@ -28,7 +28,8 @@ def predict_types(graph: PropertyGraph, types: tuple[str, str], is_test: Column,
     target = F.when(has[0] != has[1], has[1].cast("int"))
     split = F.when(F.count(graph.label) == 0, "unknown").when(target.isNotNull() & F.bool_or("is_test"), "test")
     edges = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst", graph.label, is_test.alias("is_test"))
-    links = numbering.encode(edges, "src", "dst").groupBy("src", "dst").agg(target.alias("target"), split.alias("split"))
+    edges = numbering.encode(edges, "src", "dst")
+    links = edges.groupBy("src", "dst").agg(target.alias("target"), split.alias("split"))
 
     is_training = F.col("split").isNull() & F.col("target").isNotNull()
     described = _describe(scratch.keep(links), numbering.encode(ages(graph), "id"), scratch)

@@ -33,4 +33,5 @@ def embed(graph: PropertyGraph, dimensions: int = 32, iterations: int = 4, seed:
         noise = {axis: stable_random("id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
         vectors = repeat(linked.where(F.col("contacts") > 0).withColumns(noise), smooth, iterations)
     unit = F.array(*(F.expr(f"float({axis} / length)") for axis in axes))
-    return numbering.decode(vectors.withColumn("length", length).select("id", "contacts", unit.alias("embedding")), "id")
+    embedded = vectors.withColumn("length", length).select("id", "contacts", unit.alias("embedding"))
+    return numbering.decode(embedded, "id")

@@ -42,7 +42,7 @@ def propose_contacts(
         examples, seen = scratch.measure(examples, hits=F.count_if("found"), misses=F.count_if(~F.col("found")))
         if min(seen.values()) < _MIN_EXAMPLES:
             return None
-        examples = examples.select(feature_vector(_features()).alias("features"), F.col("found").cast("double").alias("label"))
+        examples = examples.select(feature_vector(_features()), F.col("found").cast("double")).toDF("features", "label")
         return LogisticRegression(maxIter=15, regParam=0.001).fit(examples)
 
     model, candidates = together(spark, train, lambda: scratch.keep(_candidates(pairs, people, shortlist)))

@@ -46,7 +46,8 @@ def merge_relations(relations: DataFrame, changes: DataFrame) -> DataFrame:
             changes.select(*RELATION_KEY, F.struct(*CHANGE_ORDER, is_delete().alias("deletes")).alias("last")),
         ]
     )
-    edges = rows.where(has_both_ends()).groupBy(*RELATION_KEY).agg(F.max("known").alias("known"), F.max(last).alias("last"))
+    by_edge = rows.where(has_both_ends()).groupBy(*RELATION_KEY)
+    edges = by_edge.agg(F.max("known").alias("known"), F.max(last).alias("last"))
     origin = F.when(last.isNull(), "unchanged").when(F.col("known"), "restated").otherwise("added")
     remaining = edges.where(last.isNull() | ~last["deletes"])
     return remaining.select(*RELATION_KEY, origin.alias("origin"), "last.changed_at")

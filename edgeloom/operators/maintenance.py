@@ -68,7 +68,10 @@ def mark_erased(stored: DataFrame, ids: DataFrame) -> DataFrame:
     documents = _with_people(stored, ids.select("id").distinct())
     owned, aimed = F.col("owner").isNotNull(), F.col("sink").isNotNull()
     reason = (
-        F.when(owned & ~F.col("is_edge"), "vertex").when(owned & aimed, "both").when(owned, "source").when(aimed, "sink")
+        F.when(owned & ~F.col("is_edge"), "vertex")
+        .when(owned & aimed, "both")
+        .when(owned, "source")
+        .when(aimed, "sink")
     )
     return documents.select(*stored.columns, reason.alias("reason"))
 

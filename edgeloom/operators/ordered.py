@@ -12,13 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from edgeloom.functions.values import stable_random
 from edgeloom.scratch import Scratch
 from edgeloom.session import shuffle_partitions
 
+# A task sorts this many rows faster than they could be handed to several.
+MIN_BLOCK_ROWS = 250_000
 # Bounds both broadcasts: the cut points, and the summaries of the blocks between them.
-MAX_CUTS = 1 << 15
-_CUTS_PER_PARTITION = 4
+MAX_CUTS = 1 << 13
+_SAMPLES_PER_BLOCK = 16
 
 
 def scan_ordered(
@@ -29,17 +30,17 @@ def scan_ordered(
     sum_before: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     first_after: Mapping[str, Column] | None = None,
-    min_block_rows: int = 50_000,
 ) -> DataFrame:
     """Add columns that look at the other rows of the same key, which ``order`` must sort without ties.
 
     Each mapping goes from a new column's name to a value. ``sum_before`` sums it over all earlier rows, 0 if there
     are none. ``last_before`` and ``first_after`` take the nearest non-null one. Null keys are equal and nulls sort
-    first. Groups much smaller than ``min_block_rows`` are not worth cutting.
+    first. The rows are stored first, so their lineage runs only once.
     """
     sums, lasts, firsts = sum_before or {}, last_before or {}, first_after or {}
     output = [*rows.columns, *sums, *lasts, *firsts]
-    rows, total = Scratch(rows.sparkSession).count(rows)
+    scratch = Scratch(rows.sparkSession)
+    rows, total = scratch.count(rows)
     rows = rows.withColumns({"_key": F.struct(F.lit(0), *keys), "_place": F.struct(*order), **sums, **lasts, **firsts})
 
     def scanned(group: WindowSpec, by: Sequence[str]) -> dict[str, Column]:
@@ -51,11 +52,11 @@ def scan_ordered(
             **{name: F.last(name, ignorenulls=True).over(later) for name in firsts},
         }
 
-    cuts = min(total // min_block_rows, _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
-    if cuts == 0:
+    cuts = _find_cuts(rows, total, scratch)
+    if cuts is None:
         return rows.withColumns(scanned(Window.partitionBy(*keys or ["_key"]), order)).select(output)
 
-    rows = _with_blocks(rows, cuts / total)
+    rows = _with_blocks(rows, cuts)
     places = {name: F.when(F.col(name).isNotNull(), F.col("_place")) for name in (*lasts, *firsts)}
     summaries = (
         rows.where(F.col("_block").isNotNull())
@@ -77,17 +78,21 @@ def scan_ordered(
     )
 
 
-def _with_blocks(rows: DataFrame, share: float) -> DataFrame:
+def _find_cuts(rows: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
+    """The sorted ``_cuts`` of each group that is larger than a block, or None if no group is."""
+    blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    block_rows = max(MIN_BLOCK_ROWS, total // blocks, _SAMPLES_PER_BLOCK)
+    if total < 2 * block_rows:
+        return None
+    sample = rows.select("_key", "_place").sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
+    cuts = sample.limit(MAX_CUTS * _SAMPLES_PER_BLOCK).groupBy("_key").agg(spaced.alias("_cuts"))
+    cuts, large_groups = scratch.count(cuts.where(F.size("_cuts") > 0))
+    return cuts if large_groups else None
+
+
+def _with_blocks(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add ``_block``: the number of cuts in the row's group up to the row, or null if the group is not cut."""
-    draw = stable_random("_key", "_place")
-    cuts = (
-        rows.select("_key", "_place")
-        .where(draw < share)
-        .orderBy(draw, "_key", "_place")
-        .limit(MAX_CUTS)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
 
     def bisect(passed: Column, stride: Column) -> Column:
         return F.when(F.get("_cuts", passed + stride - 1) <= F.col("_place"), passed + stride).otherwise(passed)

@@ -147,7 +147,8 @@ def repair_endpoints(graph: PropertyGraph) -> tuple[DataFrame, DataFrame]:
     )
     unknown = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(ids, "id", "anti")
     fixes = lookup(unknown.withColumn("folded", fold_id(F.col("id"))), lookalikes, ["folded"])
-    fixes = materialize(fixes.select("id", "meant", F.nvl2("meant", F.lit("matched"), F.lit("placeholder")).alias("fix")))
+    fix = F.nvl2("meant", F.lit("matched"), F.lit("placeholder"))
+    fixes = materialize(fixes.select("id", "meant", fix.alias("fix")))
     for end in ("src", "dst"):
         fixed = {f"{end}_fix": F.coalesce("fix", F.lit("none")), f"new_{end}": F.coalesce("meant", end)}
         edges = lookup(edges, fixes, {end: "id"}).withColumns(fixed).drop("fix", "meant")

@@ -21,7 +21,8 @@ def active_vertices(relation_changes: DataFrame, trailing_days: int = 7) -> Data
     The longer period merges the daily HyperLogLog sketches, so the feed is read once.
     """
     daily = (
-        relation_changes.select(utc_date(F.col("changed_at")).alias("day"), F.explode(F.array("fromid", "toid")).alias("id"))
+        relation_changes.select(utc_date(F.col("changed_at")), F.explode(F.array("fromid", "toid")))
+        .toDF("day", "id")
         .groupBy("day")
         # The sketch would skip the empty string, which is an id; it doesn't skip its hash.
         .agg(F.hll_sketch_agg(F.when(F.col("id").isNotNull(), F.xxhash64("id")), _REGISTER_BITS).alias("sketch"))

@@ -70,7 +70,7 @@ def propagate_renames(collection: Table, person_changes: DataFrame) -> DataFrame
 def erase_people(collection: Table, person_changes: DataFrame) -> DataFrame:
     """Remove the people whose last change is a delete, with all their edges. Returns the keys that went.
 
-    Folders of earlier commits still hold those documents until the storage's retention removes them.
+    The documents stay on storage until the collection's :meth:`Table.unused_folders` are removed.
     """
     erased = last_person_changes(person_changes).where(is_delete())
     documents = maintenance.mark_erased(collection.read(), erased)

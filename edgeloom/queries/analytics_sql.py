@@ -45,7 +45,8 @@ FROM vertices
 
 TOP_VERTICES_BY_LABEL = f"""
 WITH {TOPOLOGY}
-SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY sources DESC, id) AS INT) AS position, id, name, sources
+SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY sources DESC, id) AS INT) AS position,
+       id, name, sources
 FROM (SELECT label, dst AS id, count(*) AS sources FROM edges GROUP BY ALL)
 JOIN (SELECT id, max(name) AS name FROM persons GROUP BY id) USING (id)
 QUALIFY position <= 10
@@ -68,7 +69,8 @@ FROM vertices LEFT JOIN contacts ON src = id LEFT JOIN ages USING (dst) GROUP BY
 SUBGRAPH_BY_AGE = f"""
 WITH {UNIQUE_PERSONS},
 kept AS (SELECT id, name, {_AGE} AS years FROM people WHERE years BETWEEN 30 AND 45)
-SELECT DISTINCT fromid AS src, toid AS dst, s.name AS src_name, s.years AS src_age, d.name AS dst_name, d.years AS dst_age
+SELECT DISTINCT fromid AS src, toid AS dst,
+       s.name AS src_name, s.years AS src_age, d.name AS dst_name, d.years AS dst_age
 FROM relations JOIN kept s ON s.id = fromid JOIN kept d ON d.id = toid WHERE relationtype = 'knows'
 """
 
@@ -98,7 +100,8 @@ TRIANGLE_COUNTS = f"""
 WITH {TOPOLOGY},
 sizes AS (SELECT id, count(src) AS n FROM vertices LEFT JOIN neighbours ON src = id GROUP BY id),
 rising AS (
-    SELECT src, dst FROM neighbours JOIN sizes s ON s.id = src JOIN sizes d ON d.id = dst WHERE (s.n, src) < (d.n, dst)),
+    SELECT src, dst FROM neighbours JOIN sizes s ON s.id = src JOIN sizes d ON d.id = dst
+    WHERE (s.n, src) < (d.n, dst)),
 forks AS MATERIALIZED (SELECT x.src AS a, x.dst AS b, y.dst AS c FROM rising x JOIN rising y USING (src)),
 corners AS (SELECT unnest([a, b, c]) AS corner FROM forks JOIN rising ON src = b AND dst = c)
 SELECT id, n AS neighbours, count(corner) AS triangles, count(corner) / nullif(n * (n - 1) / 2, 0) AS clustering

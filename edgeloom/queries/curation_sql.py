@@ -59,7 +59,8 @@ SELECT *, count(*) AS documents FROM problems GROUP BY ALL
 """
 
 DANGLING_EDGE_REPAIR = f"""
-WITH alike AS (SELECT {_folded("id")} AS folded, min(id) AS meant FROM persons GROUP BY 1 HAVING count(DISTINCT id) = 1),
+WITH alike AS (
+    SELECT {_folded("id")} AS folded, min(id) AS meant FROM persons GROUP BY 1 HAVING count(DISTINCT id) = 1),
 fixes AS (
     SELECT given, coalesce(meant, given) AS fixed,
            CASE WHEN given IN (SELECT id FROM persons) THEN 'none'
@@ -85,7 +86,8 @@ WITH latest AS (
 known AS (SELECT DISTINCT * FROM relations WHERE fromid IS NOT NULL AND toid IS NOT NULL)
 SELECT coalesce(k.fromid, c.fromid) AS fromid, coalesce(k.toid, c.toid) AS toid,
        coalesce(k.relationtype, c.relationtype) AS relationtype,
-       CASE WHEN op IS NULL THEN 'unchanged' WHEN k.fromid IS NULL THEN 'added' ELSE 'restated' END AS origin, changed_at
+       CASE WHEN op IS NULL THEN 'unchanged' WHEN k.fromid IS NULL THEN 'added' ELSE 'restated' END AS origin,
+       changed_at
 FROM known k FULL JOIN latest c
   ON k.fromid = c.fromid AND k.toid = c.toid AND k.relationtype IS NOT DISTINCT FROM c.relationtype
 WHERE op IS DISTINCT FROM 'delete'
@@ -101,7 +103,8 @@ turns AS (
     SELECT * FROM moments WINDOW w AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
     QUALIFY present <> lag(present, 1, false) OVER w
          OR present AND (name IS DISTINCT FROM lag(name) OVER w OR age IS DISTINCT FROM lag(age) OVER w))
-SELECT id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to,
+SELECT id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to,
        name, age
 FROM turns QUALIFY present
 """

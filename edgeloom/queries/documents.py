@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions.encoding import base64url_encode
+from edgeloom.functions.encoding import base64url_encode, python_encoder
 from edgeloom.operators import documents
 from edgeloom.operators.adjacency import adjacency_pages
 from edgeloom.operators.columns import preview
@@ -17,6 +17,11 @@ from edgeloom.queries.inputs import people_graph, table
 from edgeloom.scratch import new_folder
 
 
+def vertex_documents_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain vertex documents: every person row as it is, tagged with its entity."""
+    return people_graph(spark, data_dir).vertices
+
+
 def vertex_documents_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimal vertex documents: a URL-safe id and partition key, and a label."""
     return documents.vertex_documents(people_graph(spark, data_dir).vertices, "entity", "name", encoded=["id", "name"])
@@ -36,6 +41,11 @@ def vertex_property_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edge_documents_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain edge documents: one per relation row, with a percent-encoded id and ends."""
+    return documents.edge_documents(people_graph(spark, data_dir).edges)
+
+
 def edge_documents_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge documents that carry the names of both ends as partition keys."""
     return documents.keyed_edge_documents(people_graph(spark, data_dir), "name")
@@ -46,6 +56,12 @@ def edge_documents_custom_encoder(spark: SparkSession, data_dir: str) -> DataFra
     return documents.edge_documents(people_graph(spark, data_dir).edges, encoder=base64url_encode)
 
 
+def edge_documents_python_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edge documents with ids from a plain Python function: hexadecimal UTF-8, for stores that ignore case."""
+    encoder = python_encoder(lambda text: text.encode().hex())
+    return documents.edge_documents(people_graph(spark, data_dir).edges, encoder=encoder)
+
+
 def edge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thousand edge documents in id order, for a look before loading."""
     return preview(documents.edge_documents(people_graph(spark, data_dir).edges), ["id", "label", SOURCE, SINK])
@@ -75,7 +91,8 @@ def trade_graph_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat(F.lit(f"{label}/"), F.col(key).cast("string"))
 
     def parties(label: str, key: str, name: str) -> DataFrame:
-        return table(spark, data_dir, label).select(party_id(label, key), F.lit(label), name).toDF("id", "entity", "name")
+        rows = table(spark, data_dir, label)
+        return rows.select(party_id(label, key), F.lit(label), name).toDF("id", "entity", "name")
 
     orders = table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
     purchases = lookup(table(spark, data_dir, "lineitem"), orders, {"l_orderkey": "o_orderkey"}, "inner").select(

@@ -7,6 +7,8 @@ def _base64url(text: str) -> str:
     return f"translate(to_base64(encode({text})), '+/=', '-_')"
 
 
+VERTEX_DOCUMENTS_PLAIN = "SELECT *, 'person' AS entity FROM persons"
+
 VERTEX_DOCUMENTS_ENCODED = "SELECT url_encode(id) AS id, 'person' AS label, url_encode(name) AS name FROM persons"
 
 VERTEX_PROPERTY_BAGS = """
@@ -17,6 +19,8 @@ SELECT url_encode(id) AS id, 'person' AS label, url_encode(name) AS name,
 FROM persons
 """
 
+EDGE_DOCUMENTS_PLAIN = f"SELECT {EDGE_FIELDS} FROM relations"
+
 EDGE_DOCUMENTS_PARTITIONED = f"""
 SELECT label, name, _sinkPartition, id, _isEdge, _vertexId, _sink
 FROM (SELECT s.name, d.name AS _sinkPartition, {EDGE_FIELDS}
@@ -29,6 +33,12 @@ SELECT relationtype AS label, {_base64url("concat_ws('_', fromid, relationtype,
 FROM relations
 """
 
+EDGE_DOCUMENTS_PYTHON_ENCODER = """
+SELECT relationtype AS label, lower(hex(concat_ws('_', fromid, relationtype, toid))) AS id, true AS _isEdge,
+       lower(hex(fromid)) AS _vertexId, lower(hex(toid)) AS _sink
+FROM relations
+"""
+
 EDGE_PREVIEW = f"""
 SELECT CAST(row_number() OVER (ORDER BY id, label NULLS FIRST, _vertexId NULLS FIRST, _sink NULLS FIRST) AS INT)
        AS position, *
@@ -53,7 +63,8 @@ WITH edges AS (SELECT DISTINCT * FROM relations WHERE fromid IS NOT NULL AND toi
 entries AS (SELECT fromid AS id, 'out' AS direction, relationtype AS label, toid AS other FROM edges
             UNION ALL SELECT toid, 'in', relationtype, fromid FROM edges),
 paged AS (
-    SELECT *, CAST((row_number() OVER (PARTITION BY id, direction, label ORDER BY other) + 999) // 1000 AS INT) AS page_no
+    SELECT *, CAST((row_number() OVER (PARTITION BY id, direction, label ORDER BY other) + 999) // 1000 AS INT)
+              AS page_no
     FROM entries)
 SELECT id, direction, label, page_no, CAST(count(*) AS INT) AS neighbour_count, list_sort(list(other)) AS neighbours
 FROM paged GROUP BY ALL

@@ -11,6 +11,8 @@ SELECT wildcard, file_path, split_part(name, '.', 1) AS table_name,
 FROM matches
 """
 
+DELIMITED_SCAN = f"WITH {RAW_RECORDS} SELECT file_path, id, name, age FROM raw_person"
+
 _ROSTERS = "(SELECT * FROM legacy_files WHERE split_part(file_path, '/', -1) = 'roster.txt')"
 
 DELIMITED_SKIP_LINES = f"""

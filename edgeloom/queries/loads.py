@@ -38,7 +38,8 @@ def curated_to_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a collection keyed on name, in which every edge can be followed to both of its ends."""
     persons, relations = table_path(data_dir, "persons"), table_path(data_dir, "relations")
-    done = load.load_keyed_graph(spark, persons, relations, new_folder(spark, "collection"), new_folder(spark, "report"))
+    collection, reports = new_folder(spark, "collection"), new_folder(spark, "reports")
+    done = load.load_keyed_graph(spark, persons, relations, collection, reports)
     return done.collection.read().select(*KEY, "label", "age", IS_EDGE, SOURCE, SINK, SINK_PARTITION)
 
 

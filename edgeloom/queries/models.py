@@ -16,7 +16,7 @@ from edgeloom.queries.inputs import contact_graph, people_graph, table
 
 
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five likely new contacts per person, learned from the present graph, and whether the later changes bore it out."""
+    """Five likely new contacts per person, learned from the present graph, and whether later changes bore it out."""
     proposals = propose_contacts(contact_graph(spark, data_dir), limit=5)
     later = table(spark, data_dir, "relation_changes").where((F.col("relationtype") == "knows") & ~is_delete())
     return mark_pairs(proposals, later.withColumnsRenamed(ENDPOINT_NAMES), "came_true")

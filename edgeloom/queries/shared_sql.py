@@ -8,7 +8,7 @@ def edge_id_sql(src: str = "fromid", label: str = "relationtype", dst: str = "to
 
 def string_field_sql(path: str, document: str = "doc") -> str:
     """A JSON field, null unless it is a string."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN {document} ->> '$.{path}' END"
 
 
 def json_object_sql(text: str) -> str:

@@ -41,7 +41,7 @@ def stream_edge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_edges_await_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each new edge from an unknown person: whether that person arrived within an hour, and when it was released."""
+    """For each new edge from an unknown person: whether that person came within an hour, and when it was released."""
     job = AwaitSource(spark, new_folder(spark, "stream"), table(spark, data_dir, "persons"))
     replay(job, table(spark, data_dir, "relation_changes"), table(spark, data_dir, "person_changes"))
     job.close()

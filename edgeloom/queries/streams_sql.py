@@ -36,7 +36,8 @@ WHERE op <> 'delete' AND fromid IS NOT NULL
 
 STREAM_RELATION_ACTIVITY = """
 SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS window_start, relationtype,
-       count(*) FILTER (NOT late AND op <> 'delete') AS upserts, count(*) FILTER (NOT late AND op = 'delete') AS deletes,
+       count(*) FILTER (NOT late AND op <> 'delete') AS upserts,
+       count(*) FILTER (NOT late AND op = 'delete') AS deletes,
        count(*) FILTER (late) AS late_changes
 FROM (SELECT DISTINCT *, epoch_us(arrived_at) - epoch_us(changed_at) > 7200000000 AS late FROM relation_changes)
 GROUP BY ALL
@@ -60,7 +61,8 @@ WITH gaps AS (
     FROM (SELECT DISTINCT * FROM relation_changes WHERE fromid IS NOT NULL)
     WINDOW w AS (PARTITION BY fromid ORDER BY changed_at, change_id)),
 sessions AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY fromid ORDER BY changed_at, change_id) AS session FROM gaps)
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY fromid ORDER BY changed_at, change_id) AS session
+    FROM gaps)
 SELECT fromid, min(changed_at) AS first_at, max(changed_at) AS last_at, count(*) AS changes,
        count(*) FILTER (op = 'delete') AS deletes
 FROM sessions GROUP BY fromid, session HAVING count(*) >= 10

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Joins on hub ids count on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows down jobs that build many plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -48,11 +48,11 @@ class DelimitedFiles:
         records = self._records
         if not self.dialect.multiline:
             # The last line of each block goes along to tell how many lines the block has.
-            marked = records.where(is_bad | F.col("ends_block")).drop("modified_at", "names", "fields", "written")
+            marked = records.where(is_bad | F.col("ends_block")).drop("modified_at", "names", "fields")
             block_lines = F.when(F.col("ends_block"), F.col("position.index"))
             records = scan_ordered(marked, ["file_path"], ["position"], sum_before={"earlier": block_lines})
             records = records.withColumn("line_no", F.expr("header_line + earlier + position.index + 1"))
-        return records.where(is_bad).select("file_path", "line_no", "reason", F.make_valid_utf8("line").alias("line"))
+        return records.where(is_bad).select("file_path", "line_no", "reason", "line")
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -69,7 +69,7 @@ class DelimitedFiles:
             .when(F.col("broken"), "broken_quoting")
             .when(F.size("fields") < F.size("names"), "too_few_fields")
             .when(F.size("fields") > F.size("names"), "too_many_fields")
-            .when(~F.is_valid_utf8(line), "invalid_utf8")
+            .when(F.col("garbled"), "invalid_utf8")
         )
         return records.withColumn("reason", reason)
 
@@ -77,18 +77,20 @@ class DelimitedFiles:
         """One row per line. What follows a block's last line feed, mostly nothing, is marked ``ends_block``."""
         blocks = self.folder.blocks(self.dialect.skip_lines, self.dialect.unfinished)
         blocks = blocks.withColumns({"names": self.dialect.names(F.col("header")), "pieces": F.split("text", "\n")})
-        pieces = blocks.withColumn("last", F.size("pieces") - 1).select(
-            *_FILE, "header_line", "offset", "last", F.posexplode_outer("pieces").alias("index", "written")
+        pieces = blocks.withColumns({"last": F.size("pieces") - 1, "valid": F.is_valid_utf8("text")}).select(
+            *_FILE, "header_line", "offset", "last", "valid", F.posexplode_outer("pieces").alias("index", "written")
         )
         written, ends_block = F.col("written"), F.col("index") == F.col("last")
-        line = F.when(written.endswith("\r") & ~ends_block, F.left(written, F.length(written) - 1)).otherwise(written)
+        crlf = written.endswith("\r") & ~ends_block
         return pieces.select(
             *_FILE,
             "header_line",
             F.struct("offset", "index").alias("position"),
             ends_block.alias("ends_block"),
-            "written",
-            line.alias("line"),
+            crlf.alias("crlf"),
+            # Splitting has turned invalid bytes into replacement characters.
+            (~F.col("valid") & written.contains("\N{REPLACEMENT CHARACTER}")).alias("garbled"),
+            F.when(crlf, F.left(written, F.length(written) - 1)).otherwise(written).alias("line"),
         )
 
 
@@ -113,7 +115,9 @@ def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
             *_FILE,
             "position",
             line_no.alias("line_no"),
-            F.when(ends_inside, F.col("written")).otherwise(F.col("line")).alias("line"),
+            "line",
+            "garbled",
+            F.when(~ends_inside, "").when(F.col("crlf"), "\r\n").otherwise("\n").alias("quoted_line_end"),
             F.when(~ends_inside, line_no).alias("end"),
             F.when(~dialect.is_well_quoted(completed), line_no).alias("fault"),
         ),
@@ -125,8 +129,10 @@ def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     record_end, nearest_fault = F.coalesce("end", "later_end"), F.coalesce("earlier_fault", "fault", "later_fault")
     broken = record_end.isNull() | F.coalesce(nearest_fault <= record_end, F.lit(False))
     record = F.when(broken, F.col("line_no")).otherwise(record_end)
+    text = F.when(broken, F.col("line")).otherwise(F.concat("line", "quoted_line_end")).alias("text")
     return lines.groupBy(*_FILE, broken.alias("broken"), record.alias("record")).agg(
         F.min("position").alias("position"),
         F.min("line_no").alias("line_no"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"),
+        F.bool_or("garbled").alias("garbled"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "").alias("line"),
     )

@@ -27,6 +27,10 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._files.exists(self._child(name))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
@@ -130,6 +131,13 @@ class Table:
         matches = key.isin(wanted) | key.isNull() if None in keys else key.isin(wanted)
         return rows.where(in_bucket & matches).drop(_BUCKET)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or failed writes, which may be removed once no reader uses an older state."""
+        current = self.latest()
+        writes = {name: re.match(rf"{_WRITE}=(\d+)-", name) for name in Folder(self.spark, self.path).names()}
+        settled = [name for name, write in writes.items() if write and int(write[1]) <= current.number]
+        return [f"{self.path}/{name}" for name in settled if name not in current.folders]
+
     def _scan(self, commit: Commit) -> DataFrame:
         if commit.number == 0:
             raise FileNotFoundError(f"nothing was committed to {self.path}")

@@ -23,6 +23,7 @@ from edgeloom.streaming.job import SEED, StreamJob
 from edgeloom.streaming.upserts import LIVE, UpsertTable
 
 _PERSON_COLUMNS = ("id", "name", "age")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -31,7 +32,7 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 10_000)
     As always in Spark, paths with a part that starts with ``_`` or ``.`` count as unfinished and are passed over.
     """
     root_path = Folder(spark, root).location()[2].rstrip("/")
-    listed = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint")
+    listed = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     path = percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", ""))
     return listed.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select(
         F.substr(path, F.lit(len(root_path) + 2)).alias("file_path"),

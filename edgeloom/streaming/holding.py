@@ -93,4 +93,5 @@ class AwaitSource(StreamJob):
 
 def _with_progress(edges: DataFrame) -> DataFrame:
     stage = F.array_position(F.lit(list(_STATUSES)), F.col("status"))
-    return edges.withColumn(_PROGRESS, F.struct(stage.alias("stage"), (-F.unix_micros("released_at")).alias("earliness")))
+    earliness = -F.unix_micros("released_at")
+    return edges.withColumn(_PROGRESS, F.struct(stage.alias("stage"), earliness.alias("earliness")))

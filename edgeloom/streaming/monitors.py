@@ -75,7 +75,8 @@ class FollowerCounts(StreamJob):
 
     def _writers(self, relation_changes: DataFrame) -> list[DataStreamWriter]:
         follows = relation_changes.where(self._counted)
-        return [self._each_batch(follows.select("fromid", "toid", *CHANGE_ORDER, (~is_delete()).alias(LIVE)), self._apply)]
+        versions = follows.select("fromid", "toid", *CHANGE_ORDER, (~is_delete()).alias(LIVE))
+        return [self._each_batch(versions, self._apply)]
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
         follow, version = ["fromid", "toid"], F.struct(*CHANGE_ORDER, LIVE)
@@ -115,7 +116,7 @@ class WriteBursts(StreamJob):
         return self.sessions.read().where(F.col("changes") >= min_changes).drop(BATCH)
 
     def _writers(self, relation_changes: DataFrame) -> list[DataStreamWriter]:
-        changes = relation_changes.where(F.col("fromid").isNotNull()).select(*CHANGE_ORDER, "arrived_at", "op", "fromid")
+        changes = relation_changes.select(*CHANGE_ORDER, "arrived_at", "op", "fromid").dropna(subset=["fromid"])
         return [self._each_batch(first_deliveries(changes, self._horizon), self._apply)]
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from edgeloom.session import build_session
+from tests.odd_rows import ODD_ROWS
+
+pytest.register_assert_rewrite("tests.helpers")
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +23,14 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The tests run thousands of tiny tasks, for which large memory pages and recompiling are the main costs.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.driver.memory": "4g",
     }
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -33,3 +43,21 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    """The small sample tables with the odd rows added."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in ODD_ROWS.items():
+        sample = pq.read_table(Path(small_data, f"{name}.parquet"))
+        added = pa.Table.from_pylist([dict(zip(sample.column_names, row, strict=False)) for row in rows], sample.schema)
+        pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def everything_is_large(monkeypatch):
+    """Lower the sizes from which groups are cut and hubs are sliced, so that small inputs take those paths."""
+    monkeypatch.setattr("edgeloom.operators.ordered.MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr("edgeloom.analytics.iteration.MIN_SLICE_EDGES", 1)

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import PropertyGraph
+from edgeloom.sources.tables import Table
 
 PERSONS = "id string, name string, age string"
 RELATIONS = "fromid string, toid string, relationtype string"
 
+# A small graph in which person "b" is missing, so three relations dangle, and person "g" has no relations.
+SAMPLE_PERSONS = [
+    ("a", "Alice", "34"),
+    ("c", "Charlie", "30"),
+    ("d", "David", "29"),
+    ("e", "Esther", "32"),
+    ("f", "Fanny", "36"),
+    ("g", "Gab", "60"),
+]
+SAMPLE_RELATIONS = [
+    ("a", "b", "friend"),
+    ("b", "c", "friend"),
+    ("c", "b", "follow"),
+    ("f", "c", "follow"),
+    ("e", "f", "follow"),
+    ("e", "d", "follow"),
+    ("d", "a", "friend"),
+    ("a", "e", "friend"),
+]
+
 
 def bag(rows) -> Counter:
     """The rows of a DataFrame or a list, as a multiset of tuples."""
@@ -26,7 +50,8 @@ def graph_of(spark, persons, relations) -> PropertyGraph:
     """A graph from person tuples or bare ids, and from relations whose type is ``knows`` unless given."""
     persons = [person if isinstance(person, tuple) else (person, None, None) for person in persons]
     relations = [(*relation, "knows")[:3] for relation in relations]
-    return PropertyGraph.from_tables(spark.createDataFrame(persons, PERSONS), spark.createDataFrame(relations, RELATIONS))
+    tables = spark.createDataFrame(persons, PERSONS), spark.createDataFrame(relations, RELATIONS)
+    return PropertyGraph.from_tables(*tables)
 
 
 def write_files(root: Path, files: dict[str, str | bytes]) -> str:
@@ -37,6 +62,37 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> str:
     return str(root)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, but computing them fails."""
+    return rows.where(F.assert_true(F.rand(0) > 2, "made to fail").isNull())
+
+
+@contextmanager
+def crash_before_commit(table_name: str):
+    """Make the block fail at the point where the named table's files are written but not yet committed."""
+    commit = Table._commit
+
+    def crash(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("made to fail")
+        commit(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+        patch.setattr(Table, "_commit", crash)
+        yield
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     rows.collect()
@@ -55,12 +111,23 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and the multiset of rows must agree; floating-point values to nine digits."""
-    got, expected = actual.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    connection = connect(data_dir)
+    got, expected = actual.toArrow(), connection.sql(sql).to_arrow_table()
     assert _columns(got) == _columns(expected)
-    got_rows, expected_rows = _sorted_rows(got), _sorted_rows(expected)
-    if len(got_rows) != len(expected_rows) or not all(map(_same_row, got_rows, expected_rows)):
-        extra, missing = bag(got_rows) - bag(expected_rows), bag(expected_rows) - bag(got_rows)
-        raise AssertionError(f"{extra.total()} extra: {list(extra)[:3]}; {missing.total()} missing: {list(missing)[:3]}")
+    inexact = [field.name for field in got.schema if pa.types.is_floating(field.type)]
+    exact = ", ".join(f'"{name}"' for name in got.column_names if name not in inexact)
+    connection.register("got", got).register("expected", expected)
+    extra, missing = (
+        connection.sql(f"SELECT {exact} FROM {left} EXCEPT ALL SELECT {exact} FROM {right} LIMIT 3").fetchall()
+        for left, right in (("got", "expected"), ("expected", "got"))
+    )
+    assert not extra and not missing, f"extra: {extra}; missing: {missing}"
+    for name in inexact:
+        values, wanted = (
+            connection.sql(f'SELECT "{name}" FROM {side} ORDER BY {exact}, 1').to_arrow_table()[0].to_numpy()
+            for side in ("got", "expected")
+        )
+        np.testing.assert_allclose(values, wanted, rtol=1e-9, equal_nan=True)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -70,16 +137,3 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
         return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
     return [(field.name, spelled(field.type)) for field in table.schema]
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    rows = zip(*(column.to_pylist() for column in columns), strict=True)
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
-
-
-def _same_row(left: tuple, right: tuple) -> bool:
-    return all(
-        a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9))
-        for a, b in zip(left, right, strict=True)
-    )
