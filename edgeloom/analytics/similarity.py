@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +23,12 @@ def similar_contacts(graph: PropertyGraph, threshold: float = 0.5, min_contacts:
     return numbering.decode(pairs, "id_a", "id_b")
 
 
-def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, within: Sequence[str] = ()) -> DataFrame:
+def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All ``(id_a, id_b, shared, similarity)`` at or above the threshold, from distinct ``(id, member)`` rows.
 
     Each set is ordered from its rarest member to its commonest. Two sets can only be similar if they meet early in
     that order, so a member that most sets have, such as a hub, comes too late to pair anything up. Sets are never
-    gathered into lists. With ``within``, only ids that agree in those columns are paired.
+    gathered into lists.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -45,7 +43,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, wi
     )
     left = F.col("size") - F.col("skipped")
     prefixes = ranked.where((left >= threshold * F.col("size")) & (F.col("frequency") > 1))
-    prefixes = materialize(prefixes.select("member", *within, F.struct("size", "id", left.alias("left")).alias("set")))
+    prefixes = materialize(prefixes.select("member", F.struct("size", "id", left.alias("left")).alias("set")))
 
     def needed(size: Column, other_size: Column) -> Column:
         return (size + other_size) * threshold / (1 + threshold)
@@ -53,7 +51,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1, wi
     small, large = F.col("small"), F.col("large")
     smaller = prefixes.withColumnRenamed("set", "small").where(small["left"] >= needed(small["size"], small["size"]))
     candidates = (
-        lookup(prefixes.withColumnRenamed("set", "large"), smaller, ["member", *within], "inner")
+        lookup(prefixes.withColumnRenamed("set", "large"), smaller, ["member"], "inner")
         .where((small < large) & (F.least(small["left"], large["left"]) >= needed(small["size"], large["size"])))
         .select(small["id"].alias("id"), large["id"].alias("other"), (small["size"] + large["size"]).alias("sizes"))
         .distinct()

@@ -28,65 +28,79 @@ def top_shared_contacts(
 ) -> DataFrame:
     """:func:`contact_suggestions` for stored distinct pairs. The thresholds choose a method, never the result.
 
-    Paths through an ordinary vertex are listed, at most ``hub_degree`` per edge. Paths through hubs are left to
-    :func:`_through_hubs`.
+    Paths through an ordinary vertex are listed, at most ``hub_degree`` per edge. Paths through hubs are not, as long as
+    both ends are *simple*: no hub themselves, and in contact with at most ``max_hubs``. What two such vertices share
+    through hubs is just the ``overlap`` of their hub sets.
     """
     contacts = both_ways(pairs).toDF("id", "via")
     scratch = Scratch(pairs.sparkSession)
     hubs, hub_count = scratch.count(degree_table(pairs).where(F.col("degree") > hub_degree).select("id"))
-    ordinary = lookup(contacts, hubs, {"via": "id"}, "anti") if hub_count else contacts
-    circles = ordinary.groupBy("via").agg(F.collect_list("id").alias("circle"))
-    listed = circles.select(F.explode_outer("circle").alias("id"), "circle").select(
-        "id", F.explode_outer("circle").alias("candidate_id"), F.lit(1).alias("paths")
-    )
-    evidence, shared = [listed, contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))], F.col("paths")
     if hub_count:
-        hub_evidence, hub_sets = _through_hubs(contacts, hubs, scratch, limit, hub_degree, max_hubs)
-        evidence.append(hub_evidence)
+        contacts = scratch.keep(_with_hub_sets(contacts, hubs, hub_degree, max_hubs))
+        to_hub = F.col("to_hub")
+        evidence = [
+            _through_ordinary(contacts.where(~to_hub)),
+            _nominated_by_hubs(contacts.where(to_hub), limit, hub_degree),
+            _listed_through_hubs(contacts.where(to_hub)),
+        ]
+    else:
+        evidence = [_through_ordinary(contacts.withColumn("hubs", F.lit(None).cast("array<bigint>")))]
+
+    known = both_ways(pairs).toDF(*_PAIR).withColumn("is_contact", F.lit(True))
+    shared = F.count("path") + F.coalesce(F.max("overlap"), F.lit(0))
     scored = (
-        union_all(evidence)
+        union_all([*evidence, known])
         .where(F.col("id") != F.col("candidate_id"))
         .groupBy(_PAIR)
-        .agg(F.sum("paths").alias("paths"), F.max("is_contact").alias("is_contact"))
+        .agg(shared.alias("shared_contacts"), F.max("is_contact").alias("is_contact"))
         .where(F.col("is_contact").isNull())
     )
-    if hub_count:
-        scored = lookup(scored, hub_sets, ["id"])
-        scored = lookup(scored, hub_sets.toDF("candidate_id", "candidate_hubs"), ["candidate_id"])
-        shared += F.coalesce(F.array_size(F.array_intersect("hubs", "candidate_hubs")), F.lit(0))
-    scored = scored.select(*_PAIR, shared.alias("shared_contacts"))
     top = top_per_key(scored, ["id"], [F.desc("shared_contacts"), "candidate_id"], limit)
     return top.select("id", "position", "candidate_id", "shared_contacts")
 
 
-def _through_hubs(
-    contacts: DataFrame, hubs: DataFrame, scratch: Scratch, limit: int, hub_degree: int, max_hubs: int
-) -> tuple[DataFrame, DataFrame]:
-    """The candidates and paths that hubs contribute, and the ``hubs`` of each *simple* vertex.
+def _with_hub_sets(contacts: DataFrame, hubs: DataFrame, hub_degree: int, max_hubs: int) -> DataFrame:
+    """Mark the contacts that lead ``to_hub``, and add the ``degree`` and ``hubs`` of simple vertices that know any."""
+    marked = lookup(contacts, hubs.withColumn("to_hub", F.lit(True)), {"via": "id"}).fillna(False, ["to_hub"])
+    counts = marked.groupBy("id").agg(F.count("*").alias("degree"), F.count_if("to_hub").alias("hub_count"))
+    simple = counts.where((F.col("degree") <= hub_degree) & F.col("hub_count").between(1, max_hubs))
+    hub_sets = (
+        lookup(marked.where("to_hub"), simple, ["id"], "inner")
+        .groupBy("id", "degree")
+        .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+    )
+    return lookup(marked, hub_sets, ["id"])
 
-    A simple vertex is no hub and knows at most ``max_hubs``. What two of them share through hubs is the overlap of
-    their hub sets, so those paths need no listing, only the candidates do. Among all who know a given set of hubs,
-    ties go to the least ids. So for each subset of its hubs, a vertex need only look at the least few members: its
-    limit, plus itself and its contacts, who don't count. The paths of the few other vertices are all listed.
-    """
-    marked = lookup(contacts, hubs.withColumn("to_hub", F.lit(True)), {"via": "id"})
-    counts = marked.groupBy("id").agg(F.count("*").alias("degree"), F.count("to_hub").alias("hub_count"))
-    is_simple = (F.col("degree") <= hub_degree) & (F.col("hub_count") <= max_hubs)
-    members = lookup(marked.where("to_hub"), counts, ["id"]).select("id", "via", "degree", is_simple.alias("simple"))
-    members = scratch.keep(members)
-    hub_sets = members.where("simple").groupBy("id", "degree").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-    hub_sets = scratch.keep(hub_sets)
 
+def _through_ordinary(contacts: DataFrame) -> DataFrame:
+    """One row per path through a vertex that is no hub."""
+    circles = contacts.groupBy("via").agg(F.collect_list(F.struct("id", "hubs")).alias("circle"))
+    ends = circles.withColumn("one", F.explode_outer("circle")).select("one", F.explode_outer("circle").alias("other"))
+    overlap = F.array_size(F.array_intersect("one.hubs", "other.hubs"))
+    return ends.select("one.id", "other.id", F.lit(True), overlap).toDF(*_PAIR, "path", "overlap")
+
+
+def _nominated_by_hubs(contacts: DataFrame, limit: int, hub_degree: int) -> DataFrame:
+    """The simple candidates that a simple vertex could pick for their shared hubs alone.
+
+    Among all who know a given set of hubs, ties go to the least ids. So for each subset of its hubs, a vertex need
+    only look at the least few members: its limit, plus itself and its contacts, who don't count.
+    """
+    hub_sets = contacts.where(F.col("via") == F.get("hubs", 0))
     masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1))
     subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
     subsets = hub_sets.withColumn("mask", masks).select("id", "degree", subset.alias("subset"))
     least = top_per_key(subsets, ["subset"], ["id"], limit + 1 + hub_degree)
     least = least.groupBy("subset").agg(F.sort_array(F.collect_list("id")).alias("least"))
-    looked_at = F.slice("least", 1, (limit + 1 + F.col("degree")).cast("int"))
-    nominated = lookup(subsets, least, ["subset"]).select("id", F.explode(looked_at), F.lit(0))
+    looked_at = F.explode(F.slice("least", 1, (limit + 1 + F.col("degree")).cast("int")))
+    return lookup(subsets, least, ["subset"]).select("id", looked_at, F.size("subset")).toDF(*_PAIR, "overlap")
+
 
-    others = members.where(~F.col("simple")).select(F.col("id").alias("other"), "via")
+def _listed_through_hubs(contacts: DataFrame) -> DataFrame:
+    """One row per path through a hub that has an end which is not simple."""
+    is_simple = F.col("hubs").isNotNull()
+    others = contacts.where(~is_simple).select(F.col("id").alias("other"), "via")
     outward = F.struct(F.col("other").alias("id"), F.col("id").alias("candidate_id"))
-    inward = F.when(F.col("simple"), F.struct("id", F.col("other").alias("candidate_id")))
-    listed = lookup(members, others, ["via"], "inner").select(F.inline(F.array(outward, inward)), F.lit(1))
-    return nominated.union(listed).toDF(*_PAIR, "paths"), hub_sets.drop("degree")
+    inward = F.when(is_simple, F.struct("id", F.col("other").alias("candidate_id")))
+    paths = lookup(contacts, others, ["via"], "inner").select(F.inline(F.array(outward, inward)))
+    return paths.withColumn("path", F.lit(True))

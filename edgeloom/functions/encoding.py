@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,5 +54,9 @@ def base64url_encode(text: Column) -> Column:
 
 def python_encoder(encode: Callable[[str], str]) -> Encoder:
     """Make an encoder of a plain Python function. Values reach it in Arrow batches, and nulls never do."""
-    batched = F.udf(lambda value: None if value is None else encode(value), "string", useArrow=True)
-    return lambda text: batched(text.cast("string"))
+
+    @F.pandas_udf("string")
+    def encode_batch(values: pd.Series) -> pd.Series:
+        return values.map(encode, na_action="ignore")
+
+    return lambda text: encode_batch(text.cast("string"))

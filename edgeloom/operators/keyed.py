@@ -37,6 +37,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
+def rows_for(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with some row of ``wanted`` in all its columns, nulls being equal.
+
+    An outer join can't broadcast a small batch and would shuffle the whole table. Narrowed first, it is only scanned.
+    """
+    return lookup(table, wanted.distinct(), wanted.columns, "semi", match_nulls=True)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **totals: Column) -> DataFrame:
     """One whole row per key: the greatest in ``order``, null least, with ties settled by the remaining columns.
 

@@ -52,14 +52,13 @@ def scan_ordered(
             **{name: F.last(name, ignorenulls=True).over(later) for name in firsts},
         }
 
-    cuts = _find_cuts(rows, total, scratch)
-    if cuts is None:
+    blocked = _cut_into_blocks(rows, total, scratch)
+    if blocked is None:
         return rows.withColumns(scanned(Window.partitionBy(*keys or ["_key"]), order)).select(output)
 
-    rows = _with_blocks(rows, cuts)
     places = {name: F.when(F.col(name).isNotNull(), F.col("_place")) for name in (*lasts, *firsts)}
     summaries = (
-        rows.where(F.col("_block").isNotNull())
+        blocked.where(F.col("_block").isNotNull())
         .groupBy("_key", "_block")
         .agg(
             *(F.sum(name).alias(name) for name in sums),
@@ -70,7 +69,7 @@ def scan_ordered(
     across = scanned(Window.partitionBy("_key"), ["_block"])
     carried = summaries.select("_key", "_block", F.struct(*(across[name].alias(name) for name in across)).alias("_in"))
     return (
-        rows.withColumns(scanned(Window.partitionBy(*keys, "_block"), order))
+        blocked.withColumns(scanned(Window.partitionBy(*keys, "_block"), order))
         .join(F.broadcast(carried), ["_key", "_block"], "left")
         .withColumns({name: F.col(name) + F.coalesce(F.col("_in")[name], F.lit(0)) for name in sums})
         .withColumns({name: F.coalesce(name, F.col("_in")[name]) for name in (*lasts, *firsts)})
@@ -78,8 +77,8 @@ def scan_ordered(
     )
 
 
-def _find_cuts(rows: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
-    """The sorted ``_cuts`` of each group that is larger than a block, or None if no group is."""
+def _cut_into_blocks(rows: DataFrame, total: int, scratch: Scratch) -> DataFrame | None:
+    """Add ``_block``, which rises through a large group and is null in a small one. None if no group is large."""
     blocks = min(2 * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
     block_rows = max(MIN_BLOCK_ROWS, total // blocks, _SAMPLES_PER_BLOCK)
     if total < 2 * block_rows:
@@ -87,16 +86,15 @@ def _find_cuts(rows: DataFrame, total: int, scratch: Scratch) -> DataFrame | Non
     sample = rows.select("_key", "_place").sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
     cuts = sample.limit(MAX_CUTS * _SAMPLES_PER_BLOCK).groupBy("_key").agg(spaced.alias("_cuts"))
-    cuts, large_groups = scratch.count(cuts.where(F.size("_cuts") > 0))
-    return cuts if large_groups else None
-
-
-def _with_blocks(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``_block``: the number of cuts in the row's group up to the row, or null if the group is not cut."""
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get("_cuts", passed + stride - 1) <= F.col("_place"), passed + stride).otherwise(passed)
+    cuts, found = scratch.measure(cuts.where(F.size("_cuts") > 0), most=F.max(F.size("_cuts")))
+    if found["most"] is None:
+        return None
 
-    strides = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-    block = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), bisect))
-    return rows.join(F.broadcast(cuts), "_key", "left").withColumn("_block", block).drop("_cuts")
+    block = F.col("_block")
+    rows = rows.join(F.broadcast(cuts.withColumn("_block", F.lit(0))), "_key", "left")
+    # A binary search for the number of cuts up to each row, unrolled so that it stays in generated code.
+    for bit in reversed(range(found["most"].bit_length())):
+        further = block + (1 << bit)
+        passed = F.get("_cuts", further - 1) <= F.col("_place")
+        rows = rows.withColumn("_block", F.when(passed, further).otherwise(block))
+    return rows.drop("_cuts")

@@ -73,6 +73,8 @@ def load_files(
     columns the senders add or leave out.
     """
     zone = copy_tables(spark, raw_path, curated_path, dialect=dialect)
+    if absent := {person_table, relation_table} - set(zone.table_names()):
+        raise SchemaError(f"no raw file with a good header belongs to {sorted(absent)}")
     persons = _graph_table(zone, person_table, ["id"], person_properties)
     relations = _graph_table(zone, relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
     collection = Table(spark, collection_path)
@@ -81,10 +83,7 @@ def load_files(
 
 
 def _graph_table(zone: CuratedZone, name: str, required: Sequence[str], properties: Sequence[str] | None) -> DataFrame:
-    table = zone.table(name)
-    if not table.exists():
-        raise SchemaError(f"no raw file with a good header belongs to table {name!r}")
-    rows = table.read()
+    rows = zone.table(name).read()
     require_columns(rows, required, f"table {name!r}")
     return rows if properties is None else conform(rows, [*required, *properties])
 

@@ -53,7 +53,7 @@ def collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load after its vertices, start it again, and count each key's copies."""
+    """A recovery drill: stop a load after its vertices, start it twice more, and count each key's copies."""
     path, graph, load_id = stored_collection(spark, data_dir).path, people_graph(spark, data_dir), "drill"
 
     def stop(part: str) -> None:
@@ -61,7 +61,8 @@ def graph_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with suppress(InterruptedError):
         load.append_once(graph, Table(spark, path), load_id, after_write=stop)
-    load.append_once(graph, Table(spark, path), load_id)
+    for _ in range(2):
+        load.append_once(graph, Table(spark, path), load_id)
 
     is_new = F.col("load_id").eqNullSafe(load_id)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.audit.reports import REQUEST_ORDER
 from edgeloom.audit.rules import Rule, with_finding
-from edgeloom.operators.keyed import lookup
+from edgeloom.operators.keyed import lookup, rows_for
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import SEED, StreamJob
@@ -40,7 +40,8 @@ class RuleAlerts(StreamJob):
 
     def _publish(self, changed: DataFrame, step: Step, scratch: Scratch) -> None:
         finding = F.col("finding")
-        alerts = lookup(changed, self._baseline.read(), ["resource_id"]).select(
+        baseline = rows_for(self._baseline.read(), changed.select("resource_id"))
+        alerts = lookup(changed, baseline, ["resource_id"]).select(
             "resource_id",
             finding.alias("verdict"),
             *REQUEST_ORDER,

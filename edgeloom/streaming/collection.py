@@ -11,7 +11,7 @@ from edgeloom.functions.encoding import percent_decode, percent_encode
 from edgeloom.operators.changes import CHANGE_ORDER, RELATION_KEY, has_both_ends, is_delete
 from edgeloom.operators.documents import SINK_PARTITION, as_json, edge_documents, plain_documents
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
-from edgeloom.operators.keyed import greatest_per_key, lookup, union_all
+from edgeloom.operators.keyed import greatest_per_key, lookup, rows_for, union_all
 from edgeloom.operators.stored import KEY
 from edgeloom.scratch import Scratch
 from edgeloom.sources.delimited import DelimitedFiles
@@ -103,7 +103,7 @@ class VertexUpsert(StreamJob):
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
         offered = self._documents(changes.where(F.col("id").isNotNull()), ~is_delete())
-        stored = lookup(self.collection.table.read(), offered.select("id").distinct(), ["id"], "semi")
+        stored = rows_for(self.collection.table.read(), offered.select("id"))
         version, old, new = F.struct(*offered.columns[1:]), F.col("old"), F.col("new")
         newer = (
             union_all([stored.select("id", version.alias("old")), offered.select("id", version.alias("new"))])
@@ -138,7 +138,7 @@ class EdgeUpsert(StreamJob):
         return [self._each_batch(relation_changes, self._apply)]
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
-        people = self._people.read()
+        people = rows_for(self._people.read(), changes.select(F.explode(F.array("fromid", "toid")).alias("id")))
         routed = lookup(changes, people.withColumnRenamed("person", "source"), {"fromid": "id"})
         routed = scratch.keep(lookup(routed, people.withColumnRenamed("person", "sink"), {"toid": "id"}))
         routable = F.col("source").isNotNull() & F.col("sink").isNotNull()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeloom.concurrency import together
 from edgeloom.functions.values import seconds_between
 from edgeloom.operators.changes import is_delete
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import lookup, rows_for, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import StreamJob
@@ -32,7 +32,7 @@ class AwaitSource(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, persons: DataFrame, patience_seconds: int = 3600):
         super().__init__(spark, path)
-        self._known, self._patience = persons.select("id").distinct(), patience_seconds
+        self._known, self._patience = persons.select("id"), patience_seconds
         self._arrivals = UpsertTable(self._table("arrivals"), ["id"], ["earliness"])
         self._unready, self.released, self.expired = (
             UpsertTable(self._table(name), ["fromid", "change_id"], [_PROGRESS])
@@ -57,19 +57,20 @@ class AwaitSource(StreamJob):
         people = batch.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("arrived_at").alias("known_at"))
         self._arrivals.apply(people.withColumn("earliness", -F.unix_micros("known_at")), step)
 
-        edges = lookup(batch.where(F.col("edge").isNotNull()).select("edge.*"), self._known, {"fromid": "id"}, "anti")
+        edges = batch.where(F.col("edge").isNotNull()).select("edge.*")
+        edges = lookup(edges, rows_for(self._known, _sources(edges)), {"fromid": "id"}, "anti")
         open_edges = edges.withColumn("former", F.lit(None).cast("string"))
         if self._unready.table.exists():
             earlier = lookup(self._unready.read(), people, {"fromid": "id"})
             earlier = earlier.where((F.col("status") == "held") | F.col("known_at").isNotNull())
             open_edges = open_edges.union(earlier.select(*edges.columns, "status"))
 
-        status, former = F.col("status"), F.col("former")
-        decided = scratch.keep(self._decide(open_edges, batch))
+        decided, status = scratch.keep(self._decide(open_edges, batch)), F.col("status")
 
         def write(table: UpsertTable, *statuses: str) -> None:
             belongs = status.isin(*statuses)
-            table.apply(decided.where(belongs | former.isNotNull()).withColumn(LIVE, belongs).drop("former"), step)
+            moved_on = F.col("former").isNotNull() & status.isin(*_STATUSES[_STATUSES.index(statuses[-1]) :])
+            table.apply(decided.where(belongs | moved_on).withColumn(LIVE, belongs).drop("former"), step)
 
         together(self.spark, lambda: write(self.released, "waited", "ready"), lambda: write(self.expired, "expired"))
         # Last, so that a replay of this batch finds the same open edges.
@@ -77,7 +78,7 @@ class AwaitSource(StreamJob):
 
     def _decide(self, edges: DataFrame, batch: DataFrame) -> DataFrame:
         arrived_at, known_at = F.col("arrived_at"), F.col("known_at")
-        arrivals = self._arrivals.table.read().groupBy("id").agg(F.min("known_at").alias("known_at"))
+        arrivals = self._arrivals.versions_for(_sources(edges)).select("id", "known_at")
         person_feed_time = batch.agg(F.max("arrived_at")).scalar()
         in_time = seconds_between(arrived_at, known_at) <= self._patience
         overdue = seconds_between(arrived_at, F.coalesce(known_at, person_feed_time)) > self._patience
@@ -91,6 +92,10 @@ class AwaitSource(StreamJob):
         return _with_progress(lookup(edges, arrivals, {"fromid": "id"}).withColumns(decision).drop("known_at"))
 
 
+def _sources(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("fromid").alias("id"))
+
+
 def _with_progress(edges: DataFrame) -> DataFrame:
     stage = F.array_position(F.lit(list(_STATUSES)), F.col("status"))
     earliness = -F.unix_micros("released_at")

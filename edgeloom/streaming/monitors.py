@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.functions.values import floor_time, seconds_between
 from edgeloom.operators.changes import CHANGE_ORDER, is_delete
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import rows_for, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import SEED, StreamJob, first_deliveries
@@ -80,7 +80,7 @@ class FollowerCounts(StreamJob):
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
         follow, version = ["fromid", "toid"], F.struct(*CHANGE_ORDER, LIVE)
-        stored = lookup(self._follows.table.read(), changes.select(follow).distinct(), follow, "semi")
+        stored = rows_for(self._follows.table.read(), changes.select(follow))
         held_before = F.max(F.when(F.col("is_stored"), version))[LIVE].eqNullSafe(True)
         gains = (
             union_all([stored.withColumn("is_stored", F.lit(True)), changes])

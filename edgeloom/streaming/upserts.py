@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.keyed import greatest_per_key, lookup
+from edgeloom.operators.keyed import greatest_per_key, rows_for
 from edgeloom.sources.tables import Step, Table
 
 LIVE = "_live"
@@ -46,7 +46,7 @@ class UpsertTable:
 
     def versions_for(self, wanted: DataFrame) -> DataFrame:
         """The newest version, live or not, of the keys that agree with a row of ``wanted`` in all its columns."""
-        return self._newest(lookup(self.table.read(), wanted.distinct(), wanted.columns, "semi", match_nulls=True))
+        return self._newest(rows_for(self.table.read(), wanted))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return greatest_per_key(versions, self.key, [*self.order, LIVE])
