@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # A vertex's edges are only spread over several tasks once they outnumber this and a partition's fair share.
 MIN_SLICE_EDGES = 100_000
 # Iterations that run as one Spark job before their state is written out.
@@ -139,5 +142,6 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
             state = step(state)
         state, seen = scratch.measure(state, active=F.count_if("active"))
         scratch.release(previous)
+        _log.info("%d vertices are still active", seen["active"])
         if not seen["active"]:
             return state

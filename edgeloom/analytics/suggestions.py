@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.cohesion import degree_table
@@ -12,41 +12,43 @@ from edgeloom.operators.keyed import lookup, top_per_key, union_all
 from edgeloom.scratch import Scratch, materialize
 
 HUB_DEGREE = 256
-MAX_HUBS_PER_VERTEX = 6
+MAIN_HUBS = 8
 _PAIR = ["id", "candidate_id"]
 
 
-def contact_suggestions(graph: PropertyGraph, limit: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def contact_suggestions(graph: PropertyGraph, limit: int = 5) -> DataFrame:
     """For each vertex, the non-contacts with most ``shared_contacts``, by ``position``. Direction doesn't matter."""
     numbering = Numbering.of(graph)
-    top = top_shared_contacts(materialize(numbering.pairs(graph)), limit, hub_degree)
-    return numbering.decode(top, *_PAIR)
+    return numbering.decode(top_shared_contacts(materialize(numbering.pairs(graph)), limit), *_PAIR)
 
 
 def top_shared_contacts(
-    pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE, max_hubs: int = MAX_HUBS_PER_VERTEX
+    pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE, main_hubs: int = MAIN_HUBS
 ) -> DataFrame:
-    """:func:`contact_suggestions` for stored distinct pairs. The thresholds choose a method, never the result.
+    """:func:`contact_suggestions` for stored, distinct, numbered pairs. The thresholds never change the result.
 
-    Paths through an ordinary vertex are listed, at most ``hub_degree`` per edge. Paths through hubs are not, as long as
-    both ends are *simple*: no hub themselves, and in contact with at most ``max_hubs``. What two such vertices share
-    through hubs is just the ``overlap`` of their hub sets.
+    A hub has more than ``hub_degree`` contacts. Each vertex carries the set of its ``main_hubs`` largest ones, and
+    what two vertices share through those is the ``overlap`` of their sets, with no path listed. All other paths are
+    listed and counted: at most ``hub_degree`` per edge through ordinary vertices, and those through lesser hubs.
     """
     contacts = both_ways(pairs).toDF("id", "via")
     scratch = Scratch(pairs.sparkSession)
-    hubs, hub_count = scratch.count(degree_table(pairs).where(F.col("degree") > hub_degree).select("id"))
-    if hub_count:
-        contacts = scratch.keep(_with_hub_sets(contacts, hubs, hub_degree, max_hubs))
-        to_hub = F.col("to_hub")
+    degrees, found = scratch.measure(degree_table(pairs), hubs=F.count_if(F.col("degree") > hub_degree))
+    if found["hubs"]:
+        hubs = degrees.where(F.col("degree") > hub_degree).toDF("via", "hub_size")
+        to_hub = F.col("hub_size").isNotNull()
+        main = top_per_key(lookup(contacts, hubs, ["via"], "inner"), ["id"], [F.desc("hub_size"), "via"], main_hubs)
+        hub_sets = scratch.keep(main.groupBy("id").agg(F.sort_array(F.collect_list("via")).alias("hubs")))
+        described = scratch.keep(lookup(lookup(contacts, hubs, ["via"]), hub_sets, ["id"]))
         evidence = [
-            _through_ordinary(contacts.where(~to_hub)),
-            _nominated_by_hubs(contacts.where(to_hub), limit, hub_degree),
-            _listed_through_hubs(contacts.where(to_hub)),
+            _paths_through_ordinary(described.where(~to_hub)),
+            _paths_through_lesser_hubs(described.where(to_hub)),
+            _nominees(hub_sets.join(degrees, "id"), contacts, limit, hub_degree),
         ]
     else:
-        evidence = [_through_ordinary(contacts.withColumn("hubs", F.lit(None).cast("array<bigint>")))]
+        evidence = [_paths_through_ordinary(contacts.withColumn("hubs", F.lit(None).cast("array<bigint>")))]
 
-    known = both_ways(pairs).toDF(*_PAIR).withColumn("is_contact", F.lit(True))
+    known = contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))
     shared = F.count("path") + F.coalesce(F.max("overlap"), F.lit(0))
     scored = (
         union_all([*evidence, known])
@@ -59,48 +61,47 @@ def top_shared_contacts(
     return top.select("id", "position", "candidate_id", "shared_contacts")
 
 
-def _with_hub_sets(contacts: DataFrame, hubs: DataFrame, hub_degree: int, max_hubs: int) -> DataFrame:
-    """Mark the contacts that lead ``to_hub``, and add the ``degree`` and ``hubs`` of simple vertices that know any."""
-    marked = lookup(contacts, hubs.withColumn("to_hub", F.lit(True)), {"via": "id"}).fillna(False, ["to_hub"])
-    counts = marked.groupBy("id").agg(F.count("*").alias("degree"), F.count_if("to_hub").alias("hub_count"))
-    simple = counts.where((F.col("degree") <= hub_degree) & F.col("hub_count").between(1, max_hubs))
-    hub_sets = (
-        lookup(marked.where("to_hub"), simple, ["id"], "inner")
-        .groupBy("id", "degree")
-        .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+def _path(start: str, end: str) -> Column:
+    """The evidence from one path between two ``(id, hubs)`` structs."""
+    return F.struct(
+        F.col(start)["id"].alias("id"),
+        F.col(end)["id"].alias("candidate_id"),
+        F.lit(True).alias("path"),
+        F.array_size(F.array_intersect(F.col(start)["hubs"], F.col(end)["hubs"])).alias("overlap"),
     )
-    return lookup(marked, hub_sets, ["id"])
 
 
-def _through_ordinary(contacts: DataFrame) -> DataFrame:
-    """One row per path through a vertex that is no hub."""
+def _paths_through_ordinary(contacts: DataFrame) -> DataFrame:
     circles = contacts.groupBy("via").agg(F.collect_list(F.struct("id", "hubs")).alias("circle"))
     ends = circles.withColumn("one", F.explode_outer("circle")).select("one", F.explode_outer("circle").alias("other"))
-    overlap = F.array_size(F.array_intersect("one.hubs", "other.hubs"))
-    return ends.select("one.id", "other.id", F.lit(True), overlap).toDF(*_PAIR, "path", "overlap")
+    return ends.select(_path("one", "other").alias("found")).select("found.*")
 
 
-def _nominated_by_hubs(contacts: DataFrame, limit: int, hub_degree: int) -> DataFrame:
-    """The simple candidates that a simple vertex could pick for their shared hubs alone.
+def _paths_through_lesser_hubs(contacts: DataFrame) -> DataFrame:
+    """The paths through a hub that is not a main hub of both ends. The largest hubs have none."""
+    is_main = F.array_contains("hubs", F.col("via"))
+    ends = contacts.select("via", F.struct("id", "hubs").alias("one"), is_main.alias("main"))
+    outsiders = ends.where(~F.col("main")).select("via", F.col("one").alias("other"))
+    paths = F.array(_path("other", "one"), F.when(F.col("main"), _path("one", "other")))
+    return lookup(ends, outsiders, ["via"], "inner").select(F.inline(paths))
 
-    Among all who know a given set of hubs, ties go to the least ids. So for each subset of its hubs, a vertex need
-    only look at the least few members: its limit, plus itself and its contacts, who don't count.
+
+def _nominees(hub_sets: DataFrame, contacts: DataFrame, limit: int, hub_degree: int) -> DataFrame:
+    """The candidates that a vertex could pick for their common main hubs alone.
+
+    Among all who have a given set of main hubs, ties go to the least ids. So for each subset of its own, a vertex need
+    only look at the least few members: its limit, plus itself and its contacts, who don't count. Only a hub that
+    knows nearly all of those few has to look at every member.
     """
-    hub_sets = contacts.where(F.col("via") == F.get("hubs", 0))
     masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1))
     subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
-    subsets = hub_sets.withColumn("mask", masks).select("id", "degree", subset.alias("subset"))
-    least = top_per_key(subsets, ["subset"], ["id"], limit + 1 + hub_degree)
+    members = hub_sets.withColumn("mask", masks).select("id", "degree", subset.alias("subset"))
+    least = top_per_key(members, ["subset"], ["id"], limit + 1 + hub_degree)
     least = least.groupBy("subset").agg(F.sort_array(F.collect_list("id")).alias("least"))
-    looked_at = F.explode(F.slice("least", 1, (limit + 1 + F.col("degree")).cast("int")))
-    return lookup(subsets, least, ["subset"]).select("id", looked_at, F.size("subset")).toDF(*_PAIR, "overlap")
-
-
-def _listed_through_hubs(contacts: DataFrame) -> DataFrame:
-    """One row per path through a hub that has an end which is not simple."""
-    is_simple = F.col("hubs").isNotNull()
-    others = contacts.where(~is_simple).select(F.col("id").alias("other"), "via")
-    outward = F.struct(F.col("other").alias("id"), F.col("id").alias("candidate_id"))
-    inward = F.when(is_simple, F.struct("id", F.col("other").alias("candidate_id")))
-    paths = lookup(contacts, others, ["via"], "inner").select(F.inline(F.array(outward, inward)))
-    return paths.withColumn("path", F.lit(True))
+    few = F.slice("least", 1, (limit + 1 + F.least("degree", F.lit(hub_degree))).cast("int"))
+    nominees = lookup(members, least, ["subset"]).select("id", "degree", "subset", F.explode(few).alias("candidate_id"))
+
+    known = lookup(nominees.where(F.col("degree") > hub_degree), contacts, {"id": "id", "candidate_id": "via"}, "semi")
+    wanting = known.groupBy("id", "subset").count().where(F.col("count") > hub_degree)
+    everyone = lookup(members.select(F.col("id").alias("candidate_id"), "subset"), wanting, ["subset"], "inner")
+    return union_all([nominees, everyone]).select(*_PAIR, F.size("subset").alias("overlap"))

@@ -56,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     keyed.add_argument("--buckets", type=int, help="by default, one per core")
     for labelled in (whole_run, loading, keyed):
         labelled.add_argument("--label-column", default="relationtype")
+    for plain in (whole_run, loading):
+        plain.add_argument("--upsert-key", nargs="+", metavar="FIELD", help="replace documents that agree in these")
 
     command("compact", _compact, "collection")
     auditing = command("audit", _audit, "resources", "output")
@@ -94,6 +96,7 @@ def _run(options: argparse.Namespace) -> None:
         person_table=options.person_table,
         relation_table=options.relation_table,
         label_column=options.label_column,
+        upsert_key=options.upsert_key,
     )
     _report("documents in the collection", collection.read())
     _report("lines in quarantine", copy.CuratedZone(spark, options.curated).quarantine.read())
@@ -122,6 +125,7 @@ def _load(options: argparse.Namespace) -> None:
         format=options.format,
         options=dict(options.option),
         label_column=options.label_column,
+        upsert_key=options.upsert_key,
     )
     _report("documents in the collection", collection.read())
 

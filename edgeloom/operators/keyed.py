@@ -60,6 +60,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return reduced.select(*whole, *totals)
 
 
+def upsert_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row per key: the greatest new one, or else the greatest old one. The columns may differ."""
+    both = union_all([old, new.withColumn("_is_new", F.lit(True))])
+    return greatest_per_key(both, keys, ["_is_new"]).drop("_is_new")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``position``.
 

@@ -14,6 +14,7 @@ from edgeloom.functions.values import column
 from edgeloom.operators.columns import SchemaError, conform, require_columns
 from edgeloom.operators.documents import edge_documents, plain_documents, unique_keyed_documents
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
+from edgeloom.operators.keyed import upsert_rows
 from edgeloom.operators.stored import to_stored
 from edgeloom.plans.copy import CuratedZone, copy_tables
 from edgeloom.scratch import Scratch
@@ -38,13 +39,25 @@ def load_graph(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
     label_column: str = "relationtype",
+    upsert_key: Sequence[str] | None = None,
 ) -> Table:
-    """Append a document for every person and every relation to a collection, in one write and without a shuffle."""
+    """Append a document for every person and every relation to a collection, in one write and without a shuffle.
+
+    With an ``upsert_key``, such as ``("name", "id")``, a document replaces those that have the same key instead.
+    """
     collection = Table(spark, collection_path, format=format, options=options)
-    collection.append(plain_documents(read_graph(spark, person_path, relation_path, label_column)))
+    _store(plain_documents(read_graph(spark, person_path, relation_path, label_column)), collection, upsert_key)
     return collection
 
 
+def _store(documents: DataFrame, collection: Table, upsert_key: Sequence[str] | None) -> None:
+    if upsert_key is None:
+        collection.append(documents)
+    else:
+        stored = collection.read() if collection.exists() else documents.limit(0)
+        collection.replace(upsert_rows(stored, documents, upsert_key))
+
+
 def send_graph(graph: PropertyGraph, format: str, options: Mapping[str, str]) -> None:
     """Append the plain documents through any Spark connector, such as that of a document store.
 
@@ -66,11 +79,12 @@ def load_files(
     label_column: str = "relationtype",
     person_properties: Sequence[str] | None = None,
     relation_properties: Sequence[str] | None = None,
+    upsert_key: Sequence[str] | None = None,
 ) -> Table:
     """The whole run: copy the raw files to curated tables and, if that succeeds, append their graph's documents.
 
     By default documents carry every column of their table. Naming the properties fixes their shape, whatever
-    columns the senders add or leave out.
+    columns the senders add or leave out. ``upsert_key`` is as in :func:`load_graph`.
     """
     zone = copy_tables(spark, raw_path, curated_path, dialect=dialect)
     if absent := {person_table, relation_table} - set(zone.table_names()):
@@ -78,7 +92,8 @@ def load_files(
     persons = _graph_table(zone, person_table, ["id"], person_properties)
     relations = _graph_table(zone, relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
     collection = Table(spark, collection_path)
-    collection.append(plain_documents(PropertyGraph.from_tables(persons, relations, label_column=label_column)))
+    graph = PropertyGraph.from_tables(persons, relations, label_column=label_column)
+    _store(plain_documents(graph), collection, upsert_key)
     return collection
 
 

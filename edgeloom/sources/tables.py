@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -26,9 +27,13 @@ from pyspark.sql.types import StructType
 from edgeloom.functions.values import column
 from edgeloom.sources.filesystem import Folder
 
+_log = logging.getLogger(__name__)
+
 _WRITE = "_write"
 _BUCKET = "_bucket"
 _MIN_BUCKETS = 16
+# Small row groups let a keyed read skip most of a bucket, and let several tasks share the file of a hot key.
+_KEYED_ROW_GROUP_ROWS = 50_000
 RESERVED_COLUMNS = (_WRITE, _BUCKET)
 
 
@@ -154,20 +159,22 @@ class Table:
             return
         fields = _merged_fields(current.fields if keep_old else (), rows.schema)
         folder = f"{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
-        writer = rows.write
+        writer, defaults = rows.write, {"compression": "snappy"}
         if current.partition_key:
             key = column(current.partition_key)
             # Unlike a repartition, a rebalance spreads the bucket of a hot key over several tasks.
             placed = rows.withColumn(_BUCKET, _bucket_of(key, current.buckets)).hint("rebalance", _BUCKET)
             writer = placed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
-        defaults = {"compression": "snappy"} if current.format == "parquet" else {}
-        writer.format(current.format).options(**{**defaults, **self._options}).save(f"{self.path}/{folder}")
+            defaults["parquet.block.row.count.limit"] = str(_KEYED_ROW_GROUP_ROWS)
+        options = {**defaults, **self._options} if current.format == "parquet" else self._options
+        writer.format(current.format).options(**options).save(f"{self.path}/{folder}")
         self._commit(current, [*current.folders, folder] if keep_old else [folder], fields, step)
 
     def _commit(self, base: Commit, folders: Sequence[str], fields: Sequence[dict], step: Step | None) -> None:
         progress = {**base.progress, step.writer: step.number} if step else base.progress
         commit = dataclasses.replace(base, number=base.number + 1, folders=folders, fields=fields, progress=progress)
         self._commits.publish_text(_commit_name(commit.number), json.dumps(dataclasses.asdict(commit)))
+        _log.info("%s is at commit %d, with %d folders", self.path, commit.number, len(folders))
 
 
 def _commit_name(number: int) -> str:

@@ -73,10 +73,10 @@ def test_triangles(graph):
     assert bag(cohesion.triangle_counts(graph).select("id", "triangles")) == bag(expected)
 
 
-@pytest.mark.parametrize(("hub_degree", "max_hubs"), [(1000, 6), (10, 6), (10, 1), (2, 3)])
-def test_suggestions_are_the_same_whatever_counts_as_a_hub(contacts, hub_degree, max_hubs):
+@pytest.mark.parametrize(("hub_degree", "main_hubs"), [(1000, 6), (10, 6), (10, 1), (2, 3), (0, 2)])
+def test_suggestions_are_the_same_whatever_counts_as_a_hub(contacts, hub_degree, main_hubs):
     numbering = Numbering.of(contacts)
-    top = suggestions.top_shared_contacts(materialize(numbering.pairs(contacts)), 5, hub_degree, max_hubs)
+    top = suggestions.top_shared_contacts(materialize(numbering.pairs(contacts)), 5, hub_degree, main_hubs)
     assert bag(numbering.decode(top, "id", "candidate_id")) == bag(PLAIN_CONTACTS.suggestions(5))
 
 

@@ -62,6 +62,15 @@ def test_appending_twice_doubles_the_documents(spark, tmp_path, format, options,
     assert list((tmp_path / "collection").rglob(f"*.{suffix}"))
 
 
+def test_upserting_replaces_documents_by_key(spark, tmp_path):
+    first = write_tables(spark, tmp_path / "first")
+    second = write_tables(spark, tmp_path / "second", [("a", "Alice", None), ("a", "Ally", "1")], SAMPLE_RELATIONS * 2)
+    for tables in (first, second, second):
+        collection = load.load_graph(spark, *tables, f"{tmp_path}/collection", upsert_key=["name", "id"])
+    changed = [(*person, *SAMPLE_DOCUMENTS[0][3:]) for person in (("a", "Alice", None), ("a", "Ally", "1"))]
+    assert bag(collection.read()) == bag(changed + SAMPLE_DOCUMENTS[1:])
+
+
 def test_documents_can_go_through_any_connector(spark, tmp_path):
     load.send_graph(graph_of(spark, SAMPLE_PERSONS, SAMPLE_RELATIONS), "json", {"path": str(tmp_path)})
     assert bag(spark.read.json(str(tmp_path)).select(FIELDS)) == bag(SAMPLE_DOCUMENTS)
