@@ -18,10 +18,10 @@ from edgeloom.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-# A vertex's edges are only spread over several tasks once they outnumber this and a partition's fair share.
-MIN_SLICE_EDGES = 100_000
+# Up to this many edges, each a few numbers wide, are broadcast instead of partitioned.
+MAX_BROADCAST_EDGES = 200_000
 # Iterations that run as one Spark job before their state is written out.
-STEPS_PER_WRITE = 5
+STEPS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -70,47 +70,58 @@ class Numbering:
 
 @dataclass(frozen=True)
 class Routes:
-    """Edges that stay partitioned and sorted by source, so that an iteration shuffles only vertex state.
+    """Edges that stay where they are, so that an iteration shuffles only vertex state.
 
-    Adaptive execution can't split a join against data that is already in place, so the edges of hubs are salted into
-    slices, and a hub's state is copied to each of its slices.
+    A small graph is broadcast. A large one is partitioned and sorted by source. Adaptive execution can't split a
+    join against data that is already in place, so the edges of ``hubs`` are salted into slices, and a hub's state is
+    copied to each of its slices.
     """
 
     edges: DataFrame
-    hubs: DataFrame | None
+    is_small: bool
+    hubs: DataFrame | None = None
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each state row once per edge that leaves its ``id``. In the result, ``id`` is the receiving end."""
-        state, keys = state.withColumnRenamed("id", "src"), ["src"]
-        if self.hubs is not None:
-            slices = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
-            state = state.join(F.broadcast(self.hubs), "src", "left").withColumn("slice", F.explode(slices))
-            keys.append("slice")
-        return self.edges.join(state.hint("merge"), keys).drop("slice", "slices").withColumnRenamed("dst", "id")
+        state = state.withColumnRenamed("id", "src")
+        if self.is_small:
+            sent = F.broadcast(self.edges).join(state, "src")
+        elif self.hubs is None:
+            sent = self.edges.join(state.hint("merge"), "src")
+        else:
+            copies = _with_slices(state, self.hubs, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
+            sent = self.edges.join(copies.hint("merge"), ["src", "slice"]).drop("slice")
+        return sent.withColumnRenamed("dst", "id")
 
 
 @contextmanager
 def routes(edges: DataFrame) -> Iterator[Routes]:
-    """Cache the edges as :class:`Routes` during a ``with`` block. A lost cache is rebuilt from a stored copy."""
+    """Hold the edges as :class:`Routes` during a ``with`` block. A lost cache is rebuilt from a stored copy."""
     partitions = shuffle_partitions(edges.sparkSession)
     with Scratch(edges.sparkSession) as scratch:
         edges, total = scratch.count(edges)
-        slice_edges, hubs, keys = max(MIN_SLICE_EDGES, math.ceil(total / (2 * partitions))), None, ["src"]
-        if total > slice_edges:
-            # At most 2 * partitions vertices have this many edges, so broadcasting them is safe at any scale.
-            slices = F.ceil(F.count("*") / slice_edges).cast("int").alias("slices")
-            found, hub_count = scratch.count(edges.groupBy("src").agg(slices).where(F.col("slices") > 1))
-            if hub_count:
-                hubs, keys = found, ["src", "slice"]
-                salt = F.pmod(F.hash("dst"), F.coalesce("slices", F.lit(1)))
-                edges = edges.join(F.broadcast(hubs), "src", "left").withColumn("slice", salt).drop("slices")
+        if total <= MAX_BROADCAST_EDGES:
+            yield Routes(edges, is_small=True)
+            return
+        # A hub has over half a partition's share of the edges. So there are fewer than 2 * partitions to broadcast.
+        slices = F.ceil(F.count("*") / math.ceil(total / (2 * partitions))).cast("int").alias("slices")
+        hubs, hub_count = scratch.count(edges.groupBy("src").agg(slices).where(F.col("slices") > 1))
+        keys = ["src", "slice"] if hub_count else ["src"]
+        if hub_count:
+            edges = _with_slices(edges, hubs, lambda slices: F.pmod(F.hash("dst"), slices))
         placed = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
         try:
-            yield Routes(placed, hubs)
+            yield Routes(placed, is_small=False, hubs=hubs if hub_count else None)
         finally:
             placed.unpersist()
 
 
+def _with_slices(rows: DataFrame, hubs: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``slice`` that ``choose`` picks, given how many the row's source has."""
+    counted = rows.join(F.broadcast(hubs), "src", "left")
+    return counted.withColumn("slice", choose(F.coalesce("slices", F.lit(1)))).drop("slices")
+
+
 def with_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add an edge from each vertex to itself, over which it hears its own state without a second join."""
     return union_all([edges, vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))])

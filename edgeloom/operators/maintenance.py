@@ -26,13 +26,13 @@ def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(~in_batch, content)).alias("old"),
             F.max(F.when(in_batch, F.struct("precedence", content.alias("content"))))["content"].alias("new"),
+            F.when(F.every(in_batch), "inserted").when(F.some(in_batch), "replaced").otherwise("kept").alias("action"),
         )
     )
     old, new = F.col("old"), F.col("new")
     winner = F.when(new.isNull() | new["body"].eqNullSafe(old["body"]), old).otherwise(new)
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("replaced")
     whole = (F.col(name) if name in KEY else winner[name].alias(name) for name in stored.columns)
-    return merged.select(*whole, action.alias("action"))
+    return merged.select(*whole, "action")
 
 
 def backfill_keys(stored: DataFrame, persons: DataFrame) -> DataFrame:

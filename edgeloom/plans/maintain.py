@@ -1,7 +1,8 @@
 """Upkeep of a stored collection.
 
 Each job replaces the collection in one commit: if it fails, the old documents stay readable, and if it is repeated,
-nothing changes. Each returns a report of what it did.
+nothing changes. Each returns a report of what it did. A report is lazy and reads the state before the job,
+so use it before that state's folders are removed.
 """
 
 from __future__ import annotations
@@ -17,13 +18,12 @@ from edgeloom.operators import maintenance
 from edgeloom.operators.changes import RELATION_KEY, is_delete, last_person_changes
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
 from edgeloom.operators.stored import KEY, current_documents, to_stored
-from edgeloom.scratch import Scratch, materialize
+from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Table, write_table
 
 
 def _rewrite(collection: Table, annotated: DataFrame) -> DataFrame:
-    """Store the collection's own columns of ``annotated``, and return all of it without computing it again."""
-    annotated = materialize(annotated)
+    """Store the collection's own columns of ``annotated``, and return all of it."""
     collection.replace(annotated.select(collection.latest().schema.names))
     return annotated
 
@@ -75,8 +75,7 @@ def erase_people(collection: Table, person_changes: DataFrame) -> DataFrame:
     erased = last_person_changes(person_changes).where(is_delete())
     documents = maintenance.mark_erased(collection.read(), erased)
     stays = F.col("reason").isNull()
-    documents = materialize(documents.withColumn("body", F.when(stays, F.col("body"))))
-    collection.replace(documents.where(stays).drop("reason"))
+    _rewrite(collection, documents.where(stays))
     return documents.where(~stays).select("doc_no", *KEY, "reason")
 
 

@@ -35,12 +35,14 @@ class DelimitedFiles:
         ``modified_at`` and ``position`` (which rises through a file) under the output names that it maps them to.
         """
         output_names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-        values = [
-            self.dialect.value(F.get("fields", F.array_position("names", name).cast("int") - 1)).alias(output)
-            for name, output in output_names.items()
-        ]
-        origin = [F.col(name).alias(output) for name, output in (lineage or {}).items()]
-        return self._records.where(F.col("reason").isNull() & (F.col("line") != "")).select(*origin, *values)
+        origin = lineage or {}
+        written = {
+            f"field_{index}": F.get("fields", F.array_position("names", name).cast("int") - 1)
+            for index, name in enumerate(output_names)
+        }
+        good = self._records.where(F.col("reason").isNull() & (F.col("line") != "")).withColumns(written)
+        values = good.select(*origin, *(self.dialect.value(F.col(name)) for name in written))
+        return values.toDF(*origin.values(), *output_names.values())
 
     def bad_lines(self) -> DataFrame:
         """What :meth:`rows` leaves out: ``file_path``, ``line_no`` (from 1), ``reason`` and the ``line`` itself."""
@@ -57,16 +59,14 @@ class DelimitedFiles:
     @cached_property
     def _records(self) -> DataFrame:
         lines, line = self._lines(), F.col("line")
-        if self.dialect.multiline:
-            records = _join_lines(lines, self.dialect)
-        else:
-            records = lines.withColumn("broken", ~self.dialect.is_well_quoted(line))
+        multiline = self.dialect.multiline
+        records = _join_lines(lines, self.dialect) if multiline else lines.withColumn("broken", F.lit(False))
         # Behind a generator, the fields are split once and not again for each filter on them.
         records = records.withColumn("fields", F.explode(F.array(self.dialect.split(line))))
         reason = (
             F.when(line == "", None)
             .when(F.col("names").isNull(), "bad_header")
-            .when(F.col("broken"), "broken_quoting")
+            .when(F.col("broken") | ~self.dialect.is_well_quoted(line, F.col("fields")), "broken_quoting")
             .when(F.size("fields") < F.size("names"), "too_few_fields")
             .when(F.size("fields") > F.size("names"), "too_many_fields")
             .when(F.col("garbled"), "invalid_utf8")

@@ -53,12 +53,12 @@ class Dialect:
         """The pattern of a record that goes on in the next line, if records may do so."""
         return f"(?s)(?:{self._field}{re.escape(self.delimiter)})*+{self._opened}" if self.multiline else None
 
-    def is_well_quoted(self, record: Column) -> Column:
-        """Whether every field is bare or wholly quoted."""
-        return record.rlike(rf"(?s)\A{self._field}(?:{re.escape(self.delimiter)}{self._field})*+\z")
+    def is_well_quoted(self, record: Column, fields: Column | None = None) -> Column:
+        """Whether every field is bare or wholly quoted. Pass ``fields`` if the record has been split already."""
+        return F.array_join(self.split(record) if fields is None else fields, self.delimiter) == record
 
     def split(self, record: Column) -> Column:
-        """The fields of a well-quoted record, as written."""
+        """The fields of a record as written, up to the first whose quoting is broken."""
         terminated = F.concat(record, F.lit(self.delimiter))
         return F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({self._field}){re.escape(self.delimiter)}"), 1)
 

@@ -58,6 +58,6 @@ def odd_data(small_data, tmp_path_factory) -> str:
 
 @pytest.fixture
 def everything_is_large(monkeypatch):
-    """Lower the sizes from which groups are cut and hubs are sliced, so that small inputs take those paths."""
+    """Lower the sizes from which groups are cut and edges are partitioned, so that small inputs go those ways."""
     monkeypatch.setattr("edgeloom.operators.ordered.MIN_BLOCK_ROWS", 1)
-    monkeypatch.setattr("edgeloom.analytics.iteration.MIN_SLICE_EDGES", 1)
+    monkeypatch.setattr("edgeloom.analytics.iteration.MAX_BROADCAST_EDGES", 0)
