@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import Numbering, from_self, routes, until_stable, with_loops
+from edgeloom.analytics.iteration import Numbering, routes, until_stable
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup
 from edgeloom.scratch import materialize
@@ -50,7 +50,7 @@ def triangle_counts(graph: PropertyGraph) -> DataFrame:
     counts = found.groupBy("id").agg(F.sum(share).alias("triangles"))
     neighbours = F.col("degree")
     return (
-        lookup(numbering.table, degrees.join(counts, "id", "left"), {"number": "id"})
+        numbering.attach(degrees.join(counts, "id", "left"))
         .fillna(0, ["degree", "triangles"])
         .select(
             "id",
@@ -69,34 +69,50 @@ def core_numbers(graph: PropertyGraph) -> DataFrame:
     only changes travel over the edges and a hub's state stays small.
     """
     numbering = Numbering.of(graph)
-    bound, former, zero = F.col("bound"), F.col("former"), F.lit(0).cast("bigint")
-
-    def entry(level: Column, votes: int) -> Column:
-        return F.struct(level.alias("level"), F.lit(votes).cast("bigint").alias("votes"))
-
-    speaks = F.col("active") | from_self()
-    news = F.when(from_self(), F.col("tally")).otherwise(F.array(entry(former, -1), entry(bound, 1)))
-    own_bound = F.when(from_self(), bound).alias("former")
-    # A vertex needn't tell apart the neighbours that are at or above its own bound.
-    level = F.when(F.col("level") > former, former).otherwise(F.col("level")).alias("level")
-    at_least = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("level")))
-    h_index = F.coalesce(F.max(F.when(F.col("level") > 0, F.least("level", "at_least"))), zero)
-    update = [
-        h_index.alias("bound"),
-        F.max(former).alias("former"),
-        F.collect_list(F.when((F.col("level") > 0) & (F.col("votes") != 0), F.struct("level", "votes"))).alias("tally"),
-        (h_index < F.max(former)).alias("active"),
-    ]
-
-    with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
+    bound = F.col("bound")
+    vote_moves = F.explode(F.create_map("former", F.lit(-1), "bound", F.lit(1))).alias("level", "votes")
+    has_news = F.col("news").isNotNull()
+    recount = {"tally": F.when(has_news, _add_tallies("tally", "news")).otherwise(F.col("tally")), "former": bound}
+    lowered = F.when(has_news, _h_index("tally")).otherwise(bound)
+
+    with routes(both_ways(numbering.pairs(graph))) as network:
 
         def step(state: DataFrame) -> DataFrame:
-            heard = network.send(state).where(speaks).select("id", own_bound, F.inline_outer(news))
-            tallies = heard.groupBy("id", level).agg(F.sum("votes").alias("votes"), F.max("former").alias("former"))
-            return tallies.withColumn("at_least", at_least).groupBy("id").agg(*update)
-
-        start = network.edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("bound"))
-        start = start.withColumns({"former": zero, "tally": F.array(entry(zero, 0)), "active": F.lit(True)})
-        final = until_stable(start, step)
-    neighbours = F.aggregate("tally", zero, lambda total, cell: total + cell["votes"]).alias("neighbours")
-    return numbering.decode(final.select("id", neighbours, bound.cast("int").alias("core_number")), "id")
+            news = (
+                network.send(state.where("active").select("id", "former", "bound"))
+                .select("id", vote_moves)
+                .where("level > 0")
+                .groupBy("id", "level")
+                .agg(F.sum("votes").alias("votes"))
+                .groupBy("id")
+                .agg(F.map_from_entries(F.collect_list(F.struct("level", "votes"))).alias("news"))
+            )
+            state = state.join(news, "id", "left").withColumns(recount).withColumn("bound", lowered)
+            return state.withColumn("active", bound < F.col("former")).drop("news")
+
+        start = network.edges.groupBy(F.col("src").alias("id")).agg(
+            F.count("*").alias("neighbours"),
+            F.count("*").alias("bound"),
+            F.lit(0).cast("bigint").alias("former"),
+            F.create_map().cast("map<bigint,bigint>").alias("tally"),
+            F.lit(True).alias("active"),
+        )
+        final = until_stable(start, step, steps_per_write=1)
+    cores = final.select("id", "neighbours", bound.cast("int").alias("core_number"))
+    return numbering.attach(cores).fillna(0, ["neighbours", "core_number"])
+
+
+def _add_tallies(left: str, right: str) -> Column:
+    sums = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
+    return F.map_filter(sums, lambda _, votes: votes != 0)
+
+
+def _h_index(tally: str) -> Column:
+    """The greatest h for which at least h votes are at level h or above."""
+
+    def descend(so_far: Column, entry: Column) -> Column:
+        votes = so_far["votes"] + entry["value"]
+        return F.struct(votes.alias("votes"), F.greatest(so_far["h"], F.least(entry["key"], votes)).alias("h"))
+
+    nothing = F.expr("struct(0L AS votes, 0L AS h)")
+    return F.aggregate(F.sort_array(F.map_entries(tally), asc=False), nothing, descend)["h"]

@@ -57,6 +57,10 @@ class Numbering:
         """Replace numbers by ids in the named columns."""
         return self._translate(rows, names, "number", "id", "left")
 
+    def attach(self, results: DataFrame) -> DataFrame:
+        """Every vertex id, with the columns of the row whose ``id`` is its number; null if there is none."""
+        return lookup(self.table, results, {"number": "id"}).drop("number")
+
     def _between_others(self, graph: PropertyGraph) -> DataFrame:
         return self.encode(graph.edges.select("src", "dst").where(F.col("src") != F.col("dst")), "src", "dst")
 
@@ -144,12 +148,17 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int)
     return state
 
 
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until it leaves no row ``active``, however long that takes, and return the stored result."""
+def until_stable(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_write: int = STEPS_PER_WRITE
+) -> DataFrame:
+    """Apply ``step`` until it leaves no row ``active``, however long that takes, and return the stored result.
+
+    A step that reads its input twice must be written out every time, or the plan would double with each.
+    """
     scratch = Scratch(state.sparkSession)
     while True:
         previous = state
-        for _ in range(STEPS_PER_WRITE):
+        for _ in range(steps_per_write):
             state = step(state)
         state, seen = scratch.measure(state, active=F.count_if("active"))
         scratch.release(previous)

@@ -39,7 +39,7 @@ def pagerank(
             for stretch in stretches
         )
         scores = materialize(union_all(parts).groupBy("id").agg(F.sum("score").alias("score")))
-    return lookup(numbering.table, scores, {"number": "id"}).drop("number").fillna(0.0, ["score"])
+    return numbering.attach(scores).fillna(0.0, ["score"])
 
 
 def _mass(step: int) -> str:

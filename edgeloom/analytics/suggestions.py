@@ -16,16 +16,25 @@ MAIN_HUBS = 8
 _PAIR = ["id", "candidate_id"]
 
 
-def contact_suggestions(graph: PropertyGraph, limit: int = 5) -> DataFrame:
-    """For each vertex, the non-contacts with most ``shared_contacts``, by ``position``. Direction doesn't matter."""
+def contact_suggestions(
+    graph: PropertyGraph, limit: int = 5, hub_degree: int = HUB_DEGREE, main_hubs: int = MAIN_HUBS
+) -> DataFrame:
+    """For each vertex, the non-contacts with most ``shared_contacts``, by ``position``. Direction doesn't matter.
+
+    The two thresholds choose between the methods of :func:`count_shared_contacts` and never change the result.
+    """
     numbering = Numbering.of(graph)
-    return numbering.decode(top_shared_contacts(materialize(numbering.pairs(graph)), limit), *_PAIR)
+    counted = count_shared_contacts(materialize(numbering.pairs(graph)), limit, hub_degree, main_hubs)
+    top = top_per_key(counted, ["id"], [F.desc("shared_contacts"), "candidate_id"], limit)
+    return numbering.decode(top.select("id", "position", "candidate_id", "shared_contacts"), *_PAIR)
 
 
-def top_shared_contacts(
+def count_shared_contacts(
     pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE, main_hubs: int = MAIN_HUBS
 ) -> DataFrame:
-    """:func:`contact_suggestions` for stored, distinct, numbered pairs. The thresholds never change the result.
+    """The ``shared_contacts`` of each ``id`` and ``candidate_id`` two steps apart in stored, distinct, numbered pairs.
+
+    Left out are only candidates who share nothing but hubs and provably aren't among a vertex's best ``limit``.
 
     A hub has more than ``hub_degree`` contacts. Each vertex carries the set of its ``main_hubs`` largest ones, and
     what two vertices share through those is the ``overlap`` of their sets, with no path listed. All other paths are
@@ -50,15 +59,14 @@ def top_shared_contacts(
 
     known = contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))
     shared = F.count("path") + F.coalesce(F.max("overlap"), F.lit(0))
-    scored = (
+    return (
         union_all([*evidence, known])
         .where(F.col("id") != F.col("candidate_id"))
         .groupBy(_PAIR)
         .agg(shared.alias("shared_contacts"), F.max("is_contact").alias("is_contact"))
         .where(F.col("is_contact").isNull())
+        .drop("is_contact")
     )
-    top = top_per_key(scored, ["id"], [F.desc("shared_contacts"), "candidate_id"], limit)
-    return top.select("id", "position", "candidate_id", "shared_contacts")
 
 
 def _path(start: str, end: str) -> Column:

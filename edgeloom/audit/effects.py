@@ -39,25 +39,55 @@ def apply_effect(resources: DataFrame, rule: Rule, effect: Effect | str = Effect
 def apply_assignments(resources: DataFrame, rule: Rule, assignments: DataFrame) -> DataFrame:
     """For each resource that the rule covers: its ``assignments``, their strictest ``effect``, and the ``outcome``.
 
-    An assignment covers the resource at its ``scope_path`` and those below. Each resource id is expanded to its few
-    ancestors, which turns the prefix test into an equi-join.
+    An assignment covers the resource at its ``scope_path`` and those below.
     """
-    effects = F.lit([effect.value for effect in Effect])
-    named = F.nullif(F.array_position(effects, F.col("effect")), F.lit(0))
-    scopes = assignments.groupBy("scope_path").agg(
-        F.count("*").alias("assignments"), F.max(F.coalesce(named, F.lit(len(Effect))).cast("int")).alias("strictness")
-    )
-    ancestry = (
-        with_finding(resources.where(rule.applies), rule)
-        .select("id", "finding", F.explode(F.sequence(F.lit(1), F.size(F.split("id", "/")))).alias("depth"))
-        .withColumn("scope_path", F.expr("substring_index(id, '/', depth)"))
-    )
+    findings = with_finding(resources.where(rule.applies), rule).select("id", "finding")
     covered = (
-        lookup(ancestry, scopes, ["scope_path"])
+        lookup(_with_scopes(findings, "id"), _by_scope(assignments), ["scope"])
         .groupBy("id", "finding")
         .agg(
             F.coalesce(F.sum("assignments"), F.lit(0)).alias("assignments"),
-            F.try_element_at(effects, F.max("strictness")).alias("effect"),
+            _effect_of(F.max("strictness")).alias("effect"),
         )
     )
     return covered.withColumn("outcome", outcome(F.col("effect"), F.col("finding"))).drop("finding")
+
+
+def review_assignments(resources: DataFrame, rule: Rule, assignments: DataFrame) -> DataFrame:
+    """For each assignment: its ``effect``, the ``resources`` that it covers, and a ``status``.
+
+    That is ``unused`` if it covers none, ``overridden`` if a stricter one holds for its whole scope, else ``in_force``.
+    """
+    sizes = _with_scopes(resources.where(rule.applies), "id").groupBy("scope").agg(F.count("*").alias("resources"))
+    own = assignments.select("assignment_id", "scope_path", _strictness().alias("own"))
+    ruling = lookup(_with_scopes(own, "scope_path"), _by_scope(assignments), ["scope"])
+    ruling = ruling.groupBy(own.columns).agg(F.max("strictness").alias("strictest"))
+    overridden = F.col("strictest") > F.col("own")
+    return lookup(ruling, sizes, {"scope_path": "scope"}).select(
+        "assignment_id",
+        "scope_path",
+        _effect_of(F.col("own")).alias("effect"),
+        F.coalesce("resources", F.lit(0)).alias("resources"),
+        F.when(F.isnull("resources"), "unused").when(overridden, "overridden").otherwise("in_force").alias("status"),
+    )
+
+
+def _with_scopes(rows: DataFrame, path: str) -> DataFrame:
+    """One row per ``scope`` that a path lies in, its own included. That turns a prefix test into an equi-join."""
+    depths = rows.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(F.split(path, "/")))))
+    return depths.withColumn("scope", F.expr(f"substring_index({path}, '/', depth)")).drop("depth")
+
+
+def _by_scope(assignments: DataFrame) -> DataFrame:
+    scopes = assignments.groupBy(F.col("scope_path").alias("scope"))
+    return scopes.agg(F.count("*").alias("assignments"), F.max(_strictness()).alias("strictness"))
+
+
+def _strictness() -> Column:
+    """The place of an assignment's effect in :class:`Effect`. A missing or unknown effect is the default."""
+    place = F.array_position(F.lit([effect.value for effect in Effect]), F.col("effect"))
+    return F.when(place > 0, place).otherwise(len(Effect)).cast("int")
+
+
+def _effect_of(strictness: Column) -> Column:
+    return F.try_element_at(F.lit([effect.value for effect in Effect]), strictness)

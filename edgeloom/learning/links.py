@@ -9,45 +9,33 @@ from pyspark.sql import functions as F
 from edgeloom.analytics.cohesion import degree_table
 from edgeloom.analytics.degrees import ages
 from edgeloom.analytics.iteration import Numbering
-from edgeloom.analytics.suggestions import top_shared_contacts
+from edgeloom.analytics.suggestions import count_shared_contacts
 from edgeloom.concurrency import together
 from edgeloom.functions.values import stable_random
 from edgeloom.learning.features import feature_vector, linear_score
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup, top_per_key
-from edgeloom.scratch import Scratch
+from edgeloom.scratch import Scratch, materialize
 
 _PAIR = ["id", "candidate_id"]
-# With fewer hidden contacts found than this, a fitted model would be noise.
+# With fewer different hits or misses than this, a fitted model would be noise.
 _MIN_EXAMPLES = 30
 
 
-def propose_contacts(
-    graph: PropertyGraph, limit: int = 5, shortlist: int = 15, hidden_share: float = 0.15, seed: int = 0
-) -> DataFrame:
+def propose_contacts(graph: PropertyGraph, limit: int = 5, hidden_share: float = 0.15, seed: int = 0) -> DataFrame:
     """Up to ``limit`` likely new contacts per vertex, by ``position``, each with a ``score`` from 0 to 1.
 
-    The model has two stages: each vertex's exact ``shortlist`` by shared contacts, then a logistic regression that
-    orders it. To train that, a share of the present contacts is hidden and must be found again from the rest.
+    A logistic regression scores the contacts of each vertex's contacts. To train it, a share of the present contacts
+    is hidden and must be found again from the rest.
     """
     spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
-    scratch = Scratch(spark)
     pairs, people = together(
-        spark, lambda: scratch.keep(numbering.pairs(graph)), lambda: scratch.keep(numbering.encode(ages(graph), "id"))
+        spark, lambda: materialize(numbering.pairs(graph)), lambda: materialize(numbering.encode(ages(graph), "id"))
     )
     is_hidden = stable_random("src", "dst", seed=seed) < hidden_share
-
-    def train() -> LogisticRegressionModel | None:
-        examples = mark_pairs(_candidates(pairs.where(~is_hidden), people, shortlist), pairs.where(is_hidden), "found")
-        examples, seen = scratch.measure(examples, hits=F.count_if("found"), misses=F.count_if(~F.col("found")))
-        if min(seen.values()) < _MIN_EXAMPLES:
-            return None
-        examples = examples.select(feature_vector(_features()), F.col("found").cast("double")).toDF("features", "label")
-        return LogisticRegression(maxIter=15, regParam=0.001).fit(examples)
-
-    model, candidates = together(spark, train, lambda: scratch.keep(_candidates(pairs, people, shortlist)))
+    model = _train(mark_pairs(_candidates(pairs.where(~is_hidden), people, limit), pairs.where(is_hidden), "found"))
     log_odds = F.log("shared_contacts") if model is None else linear_score(model, _features())
-    scored = candidates.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    scored = _candidates(pairs, people, limit).withColumn("score", 1 / (1 + F.exp(-log_odds)))
     top = top_per_key(scored.select(*_PAIR, "score"), ["id"], [F.desc("score"), "candidate_id"], limit)
     return numbering.decode(top.select("id", "position", "candidate_id", "score"), *_PAIR)
 
@@ -58,13 +46,25 @@ def mark_pairs(proposals: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     return lookup(proposals, connected, _PAIR).fillna(False, [name])
 
 
-def _candidates(pairs: DataFrame, people: DataFrame, shortlist: int) -> DataFrame:
-    profiles = degree_table(pairs).join(people, "id").select("id", F.struct("degree", "age"))
-    candidates = lookup(top_shared_contacts(pairs, shortlist), profiles.toDF("id", "own"), ["id"])
-    return lookup(candidates, profiles.toDF("candidate_id", "other"), ["candidate_id"]).drop("position")
+def _candidates(pairs: DataFrame, people: DataFrame, limit: int) -> DataFrame:
+    profiles = degree_table(pairs).join(people, "id")
+    candidates = lookup(count_shared_contacts(pairs, limit), profiles, ["id"])
+    candidates = lookup(candidates, profiles.toDF("candidate_id", "other_degree", "other_age"), ["candidate_id"])
+    return candidates.withColumn("age_gap", F.abs(F.col("age") - F.col("other_age"))).drop("age", "other_age")
+
+
+def _train(examples: DataFrame) -> LogisticRegressionModel | None:
+    """Examples are a few small numbers each, so equal ones are counted first and the fit runs on a small table."""
+    counted = examples.groupBy(examples.drop(*_PAIR).columns).count()
+    found = F.col("found")
+    with Scratch(examples.sparkSession) as scratch:
+        counted, kinds = scratch.measure(counted, hits=F.count_if(found), misses=F.count_if(~found))
+        if min(kinds.values()) < _MIN_EXAMPLES:
+            return None
+        weighted = counted.withColumns({"features": feature_vector(_features()), "label": found.cast("double")})
+        return LogisticRegression(weightCol="count", maxIter=15, regParam=0.001).fit(weighted)
 
 
 def _features() -> list[Column]:
-    shared, own, other = F.col("shared_contacts"), F.col("own.degree"), F.col("other.degree")
-    age_gap = F.abs(F.col("own.age") - F.col("other.age"))
-    return [F.log(shared), shared / (own + other - shared), F.log(own), F.log(other), F.sqrt(age_gap), age_gap.isNull()]
+    shared, own, other, gap = map(F.col, ("shared_contacts", "degree", "other_degree", "age_gap"))
+    return [F.log(shared), shared / (own + other - shared), F.log(own), F.log(other), F.sqrt(gap), gap.isNull()]

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.values import seconds_between, utc_date
 from edgeloom.operators.documents import SINK_PARTITION
 from edgeloom.operators.keyed import greatest_per_key, union_all
 from edgeloom.operators.ordered import scan_ordered
 
 CHANGE_ORDER = ("changed_at", "change_id")
 RELATION_KEY = ("fromid", "toid", "relationtype")
+LATE_SECONDS = 2 * 3600
 
 
 def is_delete() -> Column:
@@ -34,6 +36,23 @@ def last_person_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes.where(F.col("id").isNotNull()), ["id"], CHANGE_ORDER)
 
 
+def delivery_report(feed: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """How well a feed delivered, per UTC date of arrival: its distinct changes, the repeats, and their delays."""
+    delay = seconds_between(F.col("changed_at"), F.col("arrived_at"))
+    return (
+        feed.groupBy(*CHANGE_ORDER, "arrived_at")
+        .count()
+        .groupBy(utc_date(F.col("arrived_at")).alias("arrival_date"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.sum(F.col("count") - 1).alias("repeats"),
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay > late_seconds).alias("late"),
+            F.max(delay).alias("longest_delay_seconds"),
+        )
+    )
+
+
 def merge_relations(relations: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct edges that remain after the changes, leaving out rows with a null end.
 

@@ -24,16 +24,22 @@ def lookup(
     ``on`` lists the key columns, or maps those of ``rows`` to those of ``table``.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and no later step
-    reuses its partitioning. An aggregation on the join key, before or after, quietly defeats it. A null-safe
-    comparison is shuffled on derived keys, which no aggregation shares, so this join can always be split.
+    reuses its partitioning. An aggregation on the join key, before or after, quietly defeats it. This join is
+    shuffled on values derived from the keys, which no aggregation shares, so it can be split regardless.
     """
     pairs = on.items() if isinstance(on, Mapping) else [(name, name) for name in on]
+    own_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     conditions, hidden = [], {}
     for own_key, table_key in pairs:
         hidden[table_key] = f"_lookup_{len(hidden)}"
-        conditions.append(column(own_key).eqNullSafe(F.col(hidden[table_key])))
-        if not match_nulls:
-            table = table.where(column(table_key).isNotNull())
+        own, other = column(own_key), F.col(hidden[table_key])
+        if not match_nulls and own_types[own_key] == table_types[table_key] == "bigint":
+            # Complements are still single numbers, for which Spark has a faster sort and hash table.
+            conditions.append(F.bitwise_not(own) == F.bitwise_not(other))
+        else:
+            # Spark shuffles a null-safe comparison on the pair (key or a default, whether the key is null).
+            conditions.append(own.eqNullSafe(other))
+            table = table if match_nulls else table.where(column(table_key).isNotNull())
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 

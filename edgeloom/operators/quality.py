@@ -63,6 +63,15 @@ def header_drift(headers: DataFrame, expected: Mapping[str, Sequence[str]]) -> D
     )
 
 
+def resent_files(fingerprints: DataFrame) -> DataFrame:
+    """The files that repeat an earlier file of their ``table_name``, each with the path it was ``first_sent_as``."""
+    content = ["table_name", "fingerprint"]
+    earliest = F.min(F.struct("modified_at", "file_path"))["file_path"].alias("first_sent_as")
+    files = lookup(fingerprints, fingerprints.groupBy(content).agg(earliest), content)
+    repeats = files.where(F.col("file_path") != F.col("first_sent_as"))
+    return repeats.select("file_path", "table_name", "first_sent_as", "lines")
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact statistics for every column, read as text, from one scan and one count per distinct value."""
 

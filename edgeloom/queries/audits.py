@@ -34,6 +34,12 @@ def policy_effects_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.apply_assignments(resources, network.exposure_rule(), assignments)
 
 
+def policy_assignment_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assignments of the exposure rule are in force, and which cover nothing or are overridden."""
+    resources, assignments = table(spark, data_dir, "resources"), table(spark, data_dir, "policy_assignments")
+    return effects.review_assignments(resources, network.exposure_rule(), assignments)
+
+
 def firewall_baseline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firewall rule that a database, storage account or vault breaks."""
     return rules.violations(table(spark, data_dir, "resources"), network.FIREWALL_BASELINE).select("id", "rule", "type")

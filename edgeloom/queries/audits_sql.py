@@ -28,6 +28,20 @@ SELECT id, assignments, effect,
 FROM covered
 """
 
+POLICY_ASSIGNMENT_REVIEW = """
+WITH ranked AS (
+    SELECT assignment_id, scope_path, CASE effect WHEN 'Disabled' THEN 1 WHEN 'Audit' THEN 2 ELSE 3 END AS strictness
+    FROM policy_assignments),
+reviewed AS (
+    SELECT *,
+        (SELECT count(*) FROM resources WHERE type = 'database' AND starts_with(id || '/', scope_path || '/')) AS n,
+        (SELECT max(strictness) FROM ranked o WHERE starts_with(a.scope_path || '/', o.scope_path || '/')) AS strictest
+    FROM ranked a)
+SELECT assignment_id, scope_path, ['Disabled', 'Audit', 'Deny'][strictness] AS effect, n AS resources,
+       CASE WHEN n = 0 THEN 'unused' WHEN strictest > strictness THEN 'overridden' ELSE 'in_force' END AS status
+FROM reviewed
+"""
+
 FIREWALL_BASELINE_AUDIT = f"""
 WITH covered AS (SELECT * FROM {exposure_sql("resources")} WHERE type IN ('database', 'storage', 'vault')),
 readable AS (SELECT * FROM covered WHERE settings IS NOT NULL)

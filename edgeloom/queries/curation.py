@@ -51,6 +51,14 @@ def partition_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.compare_partition_keys(people_graph(spark, data_dir), ["id", "name", "age"])
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, early and late changes per feed and day, to spot a faulty sender or clock."""
+    return union_all(
+        changes.delivery_report(table(spark, data_dir, name)).select(F.lit(name).alias("feed"), "*")
+        for name in ("person_changes", "relation_changes")
+    )
+
+
 def relation_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation table after the feed's additions and deletions, written and read back."""
     relations, feed = table(spark, data_dir, "relations"), table(spark, data_dir, "relation_changes")

@@ -79,6 +79,17 @@ placed AS (SELECT fromid, toid FROM (SELECT DISTINCT * FROM relations) UNION ALL
 {" UNION ALL ".join(map(_candidate, ("id", "name", "age")))}
 """
 
+FEED_DELIVERY_REPORT = """
+WITH deliveries AS (
+    SELECT *, (epoch_us(arrived_at) - epoch_us(changed_at)) / 1e6 AS delay
+    FROM (SELECT 'person_changes' AS feed, * FROM person_changes
+          UNION ALL BY NAME SELECT 'relation_changes' AS feed, * FROM relation_changes))
+SELECT feed, CAST(make_timestamp(epoch_us(arrived_at)) AS DATE) AS arrival_date, count(DISTINCT change_id) AS changes,
+       count(*) - changes AS repeats, count(DISTINCT change_id) FILTER (delay < 0) AS early,
+       count(DISTINCT change_id) FILTER (delay > 7200) AS late, max(delay) AS longest_delay_seconds
+FROM deliveries GROUP BY feed, arrival_date
+"""
+
 RELATION_CHANGES_MERGE = """
 WITH latest AS (
     SELECT * FROM relation_changes WHERE fromid IS NOT NULL AND toid IS NOT NULL

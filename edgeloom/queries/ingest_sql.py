@@ -59,6 +59,17 @@ SELECT file_path, table_name,
 FROM compared
 """
 
+RESENT_FILE_REPORT = f"""
+WITH {RAW_RECORDS},
+contents AS (
+    SELECT file_path, modified_at, table_name, names, list_sort(list(line)) AS content
+    FROM records WHERE names IS NOT NULL GROUP BY ALL)
+SELECT file_path, table_name,
+       first(file_path) OVER (PARTITION BY table_name, names, content ORDER BY modified_at, file_path) AS first_sent_as,
+       len(content) AS lines
+FROM contents QUALIFY file_path <> first_sent_as
+"""
+
 COPY_RAW_TO_CURATED = f"""
 WITH {RAW_RECORDS},
 found AS (SELECT DISTINCT table_name, unnest(names) AS column_name FROM headers),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.scratch import new_folder
-from edgeloom.sources.raw_folder import restore_files
+from edgeloom.sources.raw_folder import RawFolder, restore_files
 from edgeloom.sources.tables import Table
 
 
@@ -30,11 +30,14 @@ def contact_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     return people_graph(spark, data_dir).with_label("knows")
 
 
+def restored_files(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> RawFolder:
+    """The files of an archive table in a new folder, listed with the times at which they first landed."""
+    return restore_files(table(spark, data_dir, archive), new_folder(spark, archive))
+
+
 def restored_folder(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> str:
-    """A new folder that holds the files of an archive table."""
-    root = new_folder(spark, archive)
-    restore_files(table(spark, data_dir, archive), root)
-    return root
+    """The path of such a folder, for jobs that find the files themselves."""
+    return restored_files(spark, data_dir, archive).root
 
 
 def stored_collection(spark: SparkSession, data_dir: str) -> Table:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from edgeloom.audit.network import exposure_rule
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
 from edgeloom.operators.stored import KEY
-from edgeloom.queries.inputs import restored_folder, table
+from edgeloom.queries.inputs import restored_files, table
 from edgeloom.scratch import new_folder
 from edgeloom.streaming.alerts import RuleAlerts
 from edgeloom.streaming.collection import EdgeUpsert, FilesToGraph, VertexUpsert
@@ -19,10 +18,9 @@ from edgeloom.streaming.replay import replay
 
 def stream_files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after upserting the documents of each raw file as it lands, with the file that each came from."""
-    job = FilesToGraph(spark, new_folder(spark, "stream"), restored_folder(spark, data_dir))
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    landings = table(spark, data_dir, "raw_files").select("file_path", size, "modified_at")
-    replay(job, landings, arrival="modified_at", deliveries=3)
+    raw = restored_files(spark, data_dir)
+    job = FilesToGraph(spark, new_folder(spark, "stream"), raw.root)
+    replay(job, raw.files, arrival="modified_at", deliveries=3)
     return job.collection.read().select(*KEY, "age", "entity", "label", IS_EDGE, SOURCE, SINK, "file_path")
 
 

@@ -56,6 +56,16 @@ class DelimitedFiles:
             records = records.withColumn("line_no", F.expr("header_line + earlier + position.index + 1"))
         return records.where(is_bad).select("file_path", "line_no", "reason", "line")
 
+    def fingerprints(self) -> DataFrame:
+        """For each file with a good header and any ``lines`` after it: a 128-bit ``fingerprint`` of its content.
+
+        Line ends, empty lines and the order of lines make no difference, so the parts of a file can be added up.
+        """
+        sums = (F.sum(F.xxhash64(F.lit(seed), "names", "line").cast("decimal(38,0)")) for seed in range(2))
+        lines = self._lines().where(F.col("names").isNotNull() & (F.col("line") != ""))
+        by_file = lines.groupBy("file_path", "modified_at")
+        return by_file.agg(F.count("*").alias("lines"), F.array(*sums).alias("fingerprint"))
+
     @cached_property
     def _records(self) -> DataFrame:
         lines, line = self._lines(), F.col("line")

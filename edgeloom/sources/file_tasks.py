@@ -39,7 +39,6 @@ BLOCKS = pa.schema(
         "text": pa.binary(),
     }
 )
-WRITTEN = pa.schema({"file_path": pa.string()})
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -120,7 +119,7 @@ def read_ranges(root: Location, skip_lines: int, unfinished: str | None, batches
 
 
 def write(root: Location, batches: Batches) -> Batches:
-    """Write each row's content to its path. A retried task writes the same bytes again."""
+    """Write each row's content to its path and pass the other columns on. A retried task writes the same bytes."""
     files, base = _connect(root)
     for batch in batches:
         for row in batch.to_pylist():
@@ -130,4 +129,4 @@ def write(root: Location, batches: Batches) -> Batches:
             files.create_dir(posixpath.dirname(path))
             with files.open_output_stream(path, compression=None) as stream:
                 stream.write(row["content"])
-        yield batch.select(WRITTEN.names)
+        yield batch.drop_columns("content")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from edgeloom.scratch import Scratch
+from edgeloom.scratch import Scratch, materialize
 from edgeloom.sources import file_tasks
 from edgeloom.sources.filesystem import Folder
 
@@ -129,11 +129,14 @@ class RawFolder:
         )
 
 
-def restore_files(archive: DataFrame, root: str) -> None:
-    """Write an archive table of ``file_path`` and ``content`` out as UTF-8 files below ``root``."""
-    spark = archive.sparkSession
-    folder = Folder(spark, root)
+def restore_files(archive: DataFrame, root: str) -> RawFolder:
+    """Write an archive table of ``file_path``, ``modified_at`` and ``content`` out as UTF-8 files below ``root``.
+
+    Storage stamps the files with the time of writing. The returned listing has their original times.
+    """
+    folder = Folder(archive.sparkSession, root)
     folder.create()
-    contents = archive.select("file_path", F.col("content").cast("binary"))
-    written = contents.mapInArrow(partial(file_tasks.write, folder.location()), from_arrow_schema(file_tasks.WRITTEN))
-    written.write.format("noop").mode("append").save()
+    content = F.col("content").cast("binary")
+    rows = archive.select("file_path", F.length(content).cast("bigint").alias("size_bytes"), "modified_at", content)
+    written = rows.mapInArrow(partial(file_tasks.write, folder.location()), rows.drop("content").schema)
+    return RawFolder(root, materialize(written))

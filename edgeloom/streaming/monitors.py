@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.functions.values import floor_time, seconds_between
-from edgeloom.operators.changes import CHANGE_ORDER, is_delete
+from edgeloom.operators.changes import CHANGE_ORDER, LATE_SECONDS, is_delete
 from edgeloom.operators.keyed import rows_for, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
@@ -24,7 +24,7 @@ class RelationActivity(StreamJob):
     Lateness comes from the row's own two times. A watermark on event time would drop rows depending on batch borders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, late_seconds: int = 7200, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, late_seconds: int = LATE_SECONDS, horizon: str | None = None):
         super().__init__(spark, path)
         self._is_late = seconds_between(F.col("changed_at"), F.col("arrived_at")) > late_seconds
         self._horizon = horizon

@@ -89,6 +89,7 @@ ODD_ROWS = {
         ("person", at(0), 'id,age\n"top",1'),
         ("_hidden/.also/person.txt", at(0), '\n\r\nname,id,ID\r\n"",h1,H1\r\n,"h\\"2\\\\",\nname,id,ID\n \nx,y,z\r'),
         ("o:d [d]*{1}/100% #?=é/relation.gz", LATER, 'toid,fromid,id\n"a","b\\q",1\n"a\\",b,1\na"b,c,1\n,,\n'),
+        ("again/person.csv", at(0), '\ufeffid,age\r\n\r\n"top",1\r\n'),
         ("odd/person.bad.txt", LATER, "id,id\n1,2\n"),
         ("odd/person.blank.txt", at(0), '\ufeffid,""\n1,2\n'),
         ("odd/person.quoted.txt", LATER, f'"age","id","a,b"\n7,"{LONG}", \x85\n'),

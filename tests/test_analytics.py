@@ -9,10 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.analytics import cohesion, communities, components, paths, patterns, similarity, suggestions
-from edgeloom.analytics.iteration import Numbering
 from edgeloom.analytics.pagerank import pagerank
 from edgeloom.queries import analytics as queries
-from edgeloom.scratch import materialize
 from tests.brute_force import PlainGraph
 from tests.helpers import bag, graph_of
 
@@ -75,9 +73,8 @@ def test_triangles(graph):
 
 @pytest.mark.parametrize(("hub_degree", "main_hubs"), [(1000, 6), (10, 6), (10, 1), (2, 3), (0, 2)])
 def test_suggestions_are_the_same_whatever_counts_as_a_hub(contacts, hub_degree, main_hubs):
-    numbering = Numbering.of(contacts)
-    top = suggestions.top_shared_contacts(materialize(numbering.pairs(contacts)), 5, hub_degree, main_hubs)
-    assert bag(numbering.decode(top, "id", "candidate_id")) == bag(PLAIN_CONTACTS.suggestions(5))
+    found = suggestions.contact_suggestions(contacts, 5, hub_degree, main_hubs)
+    assert bag(found) == bag(PLAIN_CONTACTS.suggestions(5))
 
 
 @pytest.mark.parametrize("busy_degree", [1000, 4, 0])

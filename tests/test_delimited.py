@@ -9,6 +9,7 @@ from edgeloom.sources.delimited import DelimitedFiles
 from edgeloom.sources.dialect import Dialect
 from edgeloom.sources.raw_folder import RawFolder, restore_files
 from tests.helpers import bag, write_files
+from tests.odd_rows import at
 
 
 class UnclosedQuoteError(Exception):
@@ -143,7 +144,7 @@ def test_listing_in_several_passes_finds_every_file(spark, tmp_path):
 
 
 def test_restoring_refuses_paths_that_leave_the_folder(spark, tmp_path):
-    archive = spark.createDataFrame([("../outside.txt", "x")], "file_path string, content string")
+    archive = spark.createDataFrame([("../outside.txt", at(0), "x")], ["file_path", "modified_at", "content"])
     with pytest.raises(Exception, match="no plain path"):
         restore_files(archive, str(tmp_path / "raw"))
     assert not (tmp_path / "outside.txt").exists()

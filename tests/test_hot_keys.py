@@ -28,7 +28,9 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_between_two_aggregations_is_split(spark, skewed, how):
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_a_lookup_between_two_aggregations_is_split(spark, skewed, how, key_type):
+    skewed = skewed.replace("hot", "999").withColumn("key", F.col("key").cast(key_type))
     table = skewed.where(F.col("key") > "3").groupBy("key").agg(F.max("place").alias("last"))
     summary = F.max(F.hash("*"))
     with session_settings(spark, AS_IF_LARGE):
