@@ -100,17 +100,16 @@ def _spread_ranks(links: DataFrame, seed: int) -> DataFrame:
     own_upstream, own_downstream = (F.max(F.when(from_self(), F.col(name))) for name in ("upstream", "downstream"))
     alive = (F.count_if(along) > 0) & (F.count_if(~along) > 0)
     changed = ~alive | (upstream > own_upstream) | (downstream > own_downstream)
-    update = {"upstream": upstream, "downstream": downstream, "alive": alive, "active": changed, "own": own_upstream}
-    update = [value.alias(name) for name, value in update.items()]
+    update = [upstream.alias("upstream"), downstream.alias("downstream"), alive.alias("alive"), changed.alias("active")]
 
     with routes(with_loops(channels, vertices)) as network:
 
         def step(state: DataFrame) -> DataFrame:
-            return network.send(state.where("alive")).groupBy("id").agg(*update).where("own IS NOT NULL").drop("own")
+            heard = network.send(state.where("alive")).groupBy("id")
+            return heard.agg(*update, F.bool_or(from_self()).alias("was_alive")).where("was_alive").drop("was_alive")
 
-        rank, yes = _rank("id", seed), F.lit(True)
-        start = vertices.withColumns({"upstream": rank, "downstream": rank, "alive": yes})
-        return until_stable(start, step)
+        rank = _rank("id", seed)
+        return until_stable(vertices.withColumns({"upstream": rank, "downstream": rank, "alive": F.lit(True)}), step)
 
 
 def _follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
@@ -120,14 +119,17 @@ def _follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The edges between different roots."""
     return _follow(_follow(edges, "src", roots), "dst", roots).where(F.col("src") != F.col("dst"))
 
 
 def _compose(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two mappings to roots, applied one after the other."""
     return _follow(first, "root", second).union(second.join(first, "id", "anti"))
 
 
 def _named(numbering: Numbering, roots: DataFrame) -> DataFrame:
+    """Name each root's component after its least id. A vertex without a root is alone."""
     members = _follow(numbering.table, "number", roots)
     components = members.groupBy("number").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
     return lookup(members, components, ["number"]).drop("number")

@@ -53,8 +53,9 @@ def open_two_step_paths(graph: PropertyGraph, first: str, second: str, busy_degr
 def _busy_middles(inward: DataFrame, onward: DataFrame, busy_degree: int) -> DataFrame:
     """The middle vertices with most paths, each with its own ``bit``. At most 63 rows."""
     degrees = inward.groupBy("b").count().toDF("b", "ins").join(onward.groupBy("b").count().toDF("b", "outs"), "b")
-    busy = degrees.where(F.least("ins", "outs") > busy_degree).withColumn("calm", -1.0 * F.col("ins") * F.col("outs"))
-    return preview(busy, ["calm", "b"], _MASK_BITS).select("b", F.expr("shiftleft(1L, position - 1)").alias("bit"))
+    busy = degrees.where(F.least("ins", "outs") > busy_degree).withColumn("paths", F.col("ins") * 1.0 * F.col("outs"))
+    busiest = preview(busy, [F.desc("paths"), "b"], _MASK_BITS)
+    return busiest.select("b", F.expr("shiftleft(1L, position - 1)").alias("bit"))
 
 
 def _with_busy_paths(

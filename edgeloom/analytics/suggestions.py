@@ -103,13 +103,16 @@ def _nominees(hub_sets: DataFrame, contacts: DataFrame, limit: int, hub_degree:
     """
     masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1))
     subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
-    members = hub_sets.withColumn("mask", masks).select("id", "degree", subset.alias("subset"))
-    least = top_per_key(members, ["subset"], ["id"], limit + 1 + hub_degree)
+    members = hub_sets.withColumn("mask", masks).withColumn("subset", subset).drop("mask")
+    least = top_per_key(members.select("subset", "id"), ["subset"], ["id"], limit + 1 + hub_degree)
     least = least.groupBy("subset").agg(F.sort_array(F.collect_list("id")).alias("least"))
     few = F.slice("least", 1, (limit + 1 + F.least("degree", F.lit(hub_degree))).cast("int"))
-    nominees = lookup(members, least, ["subset"]).select("id", "degree", "subset", F.explode(few).alias("candidate_id"))
+    nominees = lookup(members, least, ["subset"]).withColumn("candidate_id", F.explode(few)).drop("least")
 
     known = lookup(nominees.where(F.col("degree") > hub_degree), contacts, {"id": "id", "candidate_id": "via"}, "semi")
-    wanting = known.groupBy("id", "subset").count().where(F.col("count") > hub_degree)
-    everyone = lookup(members.select(F.col("id").alias("candidate_id"), "subset"), wanting, ["subset"], "inner")
-    return union_all([nominees, everyone]).select(*_PAIR, F.size("subset").alias("overlap"))
+    wanting = known.groupBy("id", "hubs", "subset").count().where(F.col("count") > hub_degree)
+    others = members.select("subset", "id", "hubs").toDF("subset", "candidate_id", "candidate_hubs")
+    everyone = lookup(others, wanting, ["subset"], "inner")
+    return nominees.select(*_PAIR, F.size("subset").alias("overlap")).union(
+        everyone.select(*_PAIR, F.size(F.array_intersect("hubs", "candidate_hubs")))
+    )

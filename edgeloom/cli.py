@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.audit.effects import Effect, apply_effect
 from edgeloom.audit.network import DATABASE, exposure_rule
+from edgeloom.operators.columns import SchemaError
 from edgeloom.plans import copy, load, maintain
 from edgeloom.queries.catalog import all_queries
 from edgeloom.session import build_session
@@ -17,9 +18,12 @@ from edgeloom.sources.tables import Table, read_table, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. A problem with its input ends it with a one-line message and status 1."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (copy.BadRecordsError, SchemaError, FileNotFoundError) as problem:
+        raise SystemExit(f"edgeloom: {problem}") from problem
 
 
 def _parser() -> argparse.ArgumentParser:

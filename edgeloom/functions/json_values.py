@@ -61,7 +61,10 @@ def json_type(value: Column) -> Column:
 
 
 def with_string_field(value: Column, name: str, text: Column) -> Column:
-    """The object as JSON text with one top-level field set, or left out if ``text`` is null."""
+    """The object as JSON text with one top-level field set, or left out if ``text`` is null.
+
+    The other fields keep their values, though not their order or spelling.
+    """
     others = F.map_filter(fields(value), lambda key, _: key != name)
     added = F.map_concat(others, F.create_map(F.lit(name), text.cast("variant")))
     return F.to_json(F.when(text.isNull(), others).otherwise(added))

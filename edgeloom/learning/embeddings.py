@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.iteration import Numbering, repeat, routes, with_loops
@@ -20,7 +20,7 @@ def embed(graph: PropertyGraph, dimensions: int = 32, iterations: int = 4, seed:
     numbering = Numbering.of(graph)
     # One column per dimension keeps the sums in generated code and lets tasks add them up before the shuffle.
     axes = [f"x{index}" for index in range(dimensions)]
-    length: Column = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
 
     with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
 

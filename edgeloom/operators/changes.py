@@ -31,6 +31,12 @@ def has_both_ends() -> Column:
     return F.col("fromid").isNotNull() & F.col("toid").isNotNull()
 
 
+def before_all_changes(order: Sequence[str] = CHANGE_ORDER) -> dict[str, Column]:
+    """A null time and number, for starting rows: they sort before every change."""
+    time, number = order
+    return {time: F.lit(None).cast("timestamp"), number: F.lit(None).cast("bigint")}
+
+
 def last_person_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each non-null id."""
     return greatest_per_key(changes.where(F.col("id").isNotNull()), ["id"], CHANGE_ORDER)

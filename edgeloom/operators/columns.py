@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.encoding import Encoder, percent_encode
@@ -55,7 +55,7 @@ def encode_columns(rows: DataFrame, names: Iterable[str], encoder: Encoder = per
     return rows.withColumns({name: encoder(column(name)) for name in names})
 
 
-def preview(rows: DataFrame, order: Sequence[str], size: int = 1000) -> DataFrame:
+def preview(rows: DataFrame, order: Sequence[Column | str], size: int = 1000) -> DataFrame:
     """The first rows in a repeatable order, numbered in ``position``. Each task hands on at most ``size`` rows."""
     first = rows.orderBy(*order).limit(size)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")

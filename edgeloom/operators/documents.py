@@ -120,14 +120,13 @@ def unique_keyed_documents(graph: PropertyGraph, partition_key: str) -> DataFram
     )
     edges = lookup(lookup(graph.edges, homes, ["src"], "inner"), sinks, ["dst"], "inner")
     documents = union_all([vertices.withColumn("_is_vertex", F.lit(True)), edge_documents(edges, graph.label_column)])
-    helpers = ("_is_vertex", "_sources", "_sinks")
     properties = [name for name in vertices.columns if name not in ("id", "label", partition_key)]
     return greatest_per_key(
         documents,
         [partition_key, "id"],
         ["_is_vertex", *properties, "label", SOURCE, SINK, SINK_PARTITION],
         candidates=F.sum(F.coalesce(F.col("_sources") * F.col("_sinks"), F.lit(1))),
-    ).drop(*helpers)
+    ).drop("_is_vertex", "_sources", "_sinks")
 
 
 def as_json(names: Sequence[str]) -> Column:

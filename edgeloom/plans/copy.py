@@ -95,7 +95,8 @@ def copy_new_files(
     """Add the files that no earlier run took to the curated tables, each row with its ``_source_file``.
 
     A run first records which files it takes, and each table remembers the last run that it holds. So a run that
-    stopped midway is finished by the next call, with the same files and without doubling rows.
+    stopped midway is finished by the next call, with the same files and without doubling rows. A zone is filled
+    either this way or by :func:`copy_tables`, not both.
     """
     zone = CuratedZone(spark, curated_path)
     ledger = zone.ledger

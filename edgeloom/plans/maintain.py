@@ -40,6 +40,7 @@ def upsert_documents(
     if IS_EDGE in documents.columns:
         unusable |= F.col(IS_EDGE).eqNullSafe(True) & (F.col(SOURCE).isNull() | F.col(SINK).isNull())
     batch = to_stored(documents.where(~unusable), datetime.now(UTC), precedence=F.struct(F.lit(0), *precedence))
+    collection.declare(batch.drop("precedence").schema)
     merged, _ = together(
         collection.spark,
         lambda: _rewrite(collection, maintenance.upsert(collection.read(), batch)),

@@ -22,7 +22,7 @@ class Dialect:
     """How a family of files is written.
 
     ``skip_lines`` lines at the start of each file are ignored, whatever they hold. With ``multiline``, a line end
-    inside quotes belongs to the value.
+    inside quotes belongs to the value. For files that double their quotes, make the quote the ``escape`` too.
     """
 
     delimiter: str = ","
@@ -33,15 +33,19 @@ class Dialect:
 
     def __post_init__(self):
         marks = (self.delimiter, self.quote, self.escape)
-        if any(len(mark) != 1 or not mark.isascii() or mark in "\r\n" for mark in marks) or len(set(marks)) != 3:
-            raise ValueError("delimiter, quote and escape must be three different ASCII characters, not line ends")
+        if any(len(mark) != 1 or not mark.isascii() or mark in "\r\n" for mark in marks):
+            raise ValueError("delimiter, quote and escape must be single ASCII characters, and not line ends")
+        if self.delimiter in (self.quote, self.escape):
+            raise ValueError("the delimiter must differ from the quote and the escape")
         if self.skip_lines < 0:
             raise ValueError("skip_lines can't be negative")
 
     @property
     def _opened(self) -> str:
+        """A quoted field up to its closing quote."""
         quote, escape = re.escape(self.quote), re.escape(self.escape)
-        return f"{quote}[^{quote}{escape}]*+(?:{escape}.[^{quote}{escape}]*+)*+"
+        plain, escaped = f"[^{quote}{escape}]*+", escape + (quote if escape == quote else ".")
+        return f"{quote}{plain}(?:{escaped}{plain})*+"
 
     @property
     def _field(self) -> str:
@@ -80,6 +84,7 @@ class Dialect:
 
     @property
     def _shielded(self) -> str:
+        """An escape with the character that it shields."""
         escape = re.escape(self.escape)
         return f"{escape}([{re.escape(self.quote)}{escape}])"
 

@@ -23,6 +23,10 @@ class Folder:
         uri = self._files.makeQualified(self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)

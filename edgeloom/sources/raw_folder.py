@@ -55,8 +55,10 @@ class RawFolder:
         A task descends into a limited number of folders and hands back the rest, which the next pass spreads over
         the cluster. So one large subtree doesn't leave the listing to one task.
         """
-        scratch = Scratch(spark)
-        walk = partial(file_tasks.walk, Folder(spark, root).location(), folders_per_task)
+        top, scratch = Folder(spark, root), Scratch(spark)
+        if not top.exists():
+            raise FileNotFoundError(f"there is no raw folder {root}")
+        walk = partial(file_tasks.walk, top.location(), folders_per_task)
         folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
         while True:
             entries = folders.mapInArrow(walk, from_arrow_schema(file_tasks.ENTRIES))

@@ -46,7 +46,7 @@ class Step(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
-    """One state of a table."""
+    """One state of a table. ``progress`` has the number of each writer's last :class:`Step`."""
 
     format: str
     partition_key: str | None
@@ -58,10 +58,12 @@ class Commit:
 
     @property
     def schema(self) -> StructType:
+        """The columns of all the folders together."""
         return StructType.fromJson({"type": "struct", "fields": list(self.fields)})
 
     def includes(self, step: Step) -> bool:
-        return self.progress.get(step.writer, step.number - 1) >= step.number
+        """Whether the step has been committed."""
+        return step.writer in self.progress and self.progress[step.writer] >= step.number
 
 
 class Table:
@@ -157,6 +159,9 @@ class Table:
         current = self.latest()
         if step and current.includes(step):
             return
+        asked = self._unwritten
+        if asked.partition_key not in (None, current.partition_key) or asked.format not in ("parquet", current.format):
+            raise ValueError(f"{self.path} is stored as {current.format} with partition key {current.partition_key}")
         fields = _merged_fields(current.fields if keep_old else (), rows.schema)
         folder = f"{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
         writer, defaults = rows.write, {"compression": "snappy"}

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.audit.reports import REQUEST_ORDER
 from edgeloom.audit.rules import Rule, with_finding
+from edgeloom.operators.changes import before_all_changes
 from edgeloom.operators.keyed import lookup, rows_for
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
@@ -30,8 +31,8 @@ class RuleAlerts(StreamJob):
 
         findings = with_finding(resources, rule).where(F.col("finding").isNotNull())
         self._baseline.append(findings.select("id", "finding").toDF("resource_id", "verdict"), SEED)
-        unrequested = {"requested_at": F.lit(None).cast("timestamp"), "request_id": F.lit(None).cast("bigint")}
-        self.alerts.apply(self._baseline.read().withColumns({**unrequested, "is_new": F.lit(False)}), SEED)
+        standing = self._baseline.read().withColumns(before_all_changes(REQUEST_ORDER))
+        self.alerts.apply(standing.withColumn("is_new", F.lit(False)), SEED)
 
     def _writers(self, requests: DataFrame) -> list[DataStreamWriter]:
         request = F.struct(*REQUEST_ORDER, "finding")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.concurrency import together
 from edgeloom.functions.encoding import percent_decode, percent_encode
-from edgeloom.operators.changes import CHANGE_ORDER, RELATION_KEY, has_both_ends, is_delete
+from edgeloom.operators.changes import CHANGE_ORDER, RELATION_KEY, before_all_changes, has_both_ends, is_delete
 from edgeloom.operators.documents import SINK_PARTITION, as_json, edge_documents, plain_documents
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
 from edgeloom.operators.keyed import greatest_per_key, lookup, rows_for, union_all
@@ -90,8 +90,7 @@ class VertexUpsert(StreamJob):
         self.collection = UpsertTable(self._table("collection", "name"), KEY, CHANGE_ORDER)
         self.quarantine = UpsertTable(self._table("quarantine"), ["change_id"], [])
         start = greatest_per_key(persons.select(*_PERSON_COLUMNS).where(F.col("id").isNotNull()), ["id"])
-        unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("bigint")}
-        self.collection.apply(self._documents(start.withColumns(unchanged), F.lit(True)), SEED)
+        self.collection.apply(self._documents(start.withColumns(before_all_changes()), F.lit(True)), SEED)
 
     def _writers(self, person_changes: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(person_changes, self._apply)]

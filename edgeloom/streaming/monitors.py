@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.functions.values import floor_time, seconds_between
-from edgeloom.operators.changes import CHANGE_ORDER, LATE_SECONDS, is_delete
+from edgeloom.operators.changes import CHANGE_ORDER, LATE_SECONDS, before_all_changes, is_delete
 from edgeloom.operators.keyed import rows_for, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
@@ -66,9 +66,8 @@ class FollowerCounts(StreamJob):
         self._follows = UpsertTable(self._table("follows"), ["fromid", "toid"], CHANGE_ORDER)
         self.counts = UpsertTable(self._table("counts"), ["id"], [BATCH])
 
-        unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("bigint")}
         start = relations.where(self._counted).select("fromid", "toid").distinct()
-        self._follows.apply(start.withColumns(unchanged), SEED)
+        self._follows.apply(start.withColumns(before_all_changes()), SEED)
         counts = self._follows.table.read().groupBy(F.col("toid").alias("id"))
         counts = counts.agg(F.count("*").alias("followers_before"), F.count("*").alias("followers_now"))
         self.counts.apply(counts.withColumn(BATCH, F.lit(-1)), SEED)

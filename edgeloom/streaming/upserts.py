@@ -13,6 +13,8 @@ from edgeloom.operators.keyed import greatest_per_key, rows_for
 from edgeloom.sources.tables import Step, Table
 
 LIVE = "_live"
+# Fewer writes between two foldings make reads cheaper and batches dearer.
+MAX_WRITES = 32
 
 
 @dataclass(frozen=True)
@@ -20,18 +22,17 @@ class UpsertTable:
     """Batches are appended as versions, and reading takes each key's greatest version in ``order``.
 
     A version whose ``_live`` is false deletes its key. It is kept, so that an older change which arrives later can't
-    bring the key back. After ``max_writes`` batches the versions are folded into one write again.
+    bring the key back. After ``MAX_WRITES`` batches the versions are folded into one write again.
     """
 
     table: Table
     key: Sequence[str]
     order: Sequence[str]
-    max_writes: int = 32
 
     def apply(self, rows: DataFrame, step: Step | None = None) -> None:
         """Store a batch of versions. Rows without a ``_live`` column are live."""
         rows = rows if LIVE in rows.columns else rows.withColumn(LIVE, F.lit(True))
-        if len(self.table.latest().folders) < self.max_writes:
+        if len(self.table.latest().folders) < MAX_WRITES:
             self.table.append(rows, step)
         else:
             self.table.replace(self._newest(self.table.read().unionByName(rows)), step)

@@ -1,3 +1,5 @@
+import pytest
+
 from edgeloom.cli import main
 from edgeloom.queries.catalog import all_queries
 from edgeloom.sources.tables import read_table, write_table
@@ -17,6 +19,11 @@ def test_from_files_to_a_keyed_collection(spark, tmp_path, capsys):
     assert {"documents in the collection: 3", "dangling edges: 1"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_bad_input_ends_with_a_short_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no raw folder"):
+        main(["run", f"{tmp_path}/nowhere", f"{tmp_path}/curated", f"{tmp_path}/collection"])
+
+
 def test_compacting_names_the_unused_folder(spark, small_data, tmp_path, capsys):
     write_table(read_table(spark, f"{small_data}/stored_documents.parquet"), str(tmp_path))
     main(["compact", str(tmp_path)])

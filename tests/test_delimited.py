@@ -1,5 +1,7 @@
 """Reading delimited files. The damaged lines here are made up."""
 
+import csv
+import io
 import random
 
 import pytest
@@ -129,6 +131,14 @@ def test_another_dialect(spark, tmp_path):
     assert bag(files.rows(["x", "y", "absent"])) == bag([('"007"', "a|'b^", None), (None, "", None)])
 
 
+def test_doubled_quotes_read_as_the_standard_library_writes_them(spark, tmp_path):
+    rng, text = random.Random(2), io.StringIO()
+    rows = [["".join(rng.choices('a",\n\\', k=rng.randint(1, 6))) for _ in range(2)] for _ in range(200)]
+    csv.writer(text).writerows([["p", "q"], *rows])
+    folder = RawFolder.discover(spark, write_files(tmp_path, {"t.csv": text.getvalue()}))
+    assert bag(DelimitedFiles(folder, Dialect(escape='"', multiline=True)).rows(["p", "q"])) == bag(rows)
+
+
 @pytest.mark.parametrize("settings", [{"delimiter": '"'}, {"quote": ""}, {"escape": "\n"}, {"skip_lines": -1}])
 def test_an_impossible_dialect_is_refused(settings):
     with pytest.raises(ValueError):

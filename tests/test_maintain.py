@@ -65,6 +65,14 @@ def test_an_upsert_replaces_whole_documents_and_can_fail_or_be_repeated(spark, c
     assert bag(collection.read()) == once
 
 
+def test_an_upsert_can_start_a_collection(spark, tmp_path):
+    collection = Table(spark, f"{tmp_path}/new", partition_key="name")
+    batch = plain_documents(graph_of(spark, [("a", "Ann", "9"), ("a", "Ann", "10")], []))
+    actions = maintain.upsert_documents(collection, batch, f"{tmp_path}/rejected", precedence=["age"])
+    assert bag(actions) == bag([("Ann", "a", "inserted")])
+    assert documents_in(collection) == {None: ("Ann", "a", {"age": "9", "entity": "person"})}
+
+
 def test_compaction_can_fail_or_be_repeated(collection):
     with crash_before_commit("collection"):
         maintain.compact(collection)

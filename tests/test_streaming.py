@@ -31,8 +31,9 @@ class Inbox:
 
 
 @pytest.fixture
-def run_scrambled(spark, odd_data, tmp_path):
+def run_scrambled(spark, odd_data, tmp_path, monkeypatch):
     """Deliver feeds in three random parts, with a new job object for each start and a crash during the second."""
+    monkeypatch.setattr("edgeloom.streaming.upserts.MAX_WRITES", 2)
 
     def run(make_job, feed_names, crash_at):
         feeds = [table(spark, odd_data, name) for name in feed_names]

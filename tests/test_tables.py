@@ -43,6 +43,13 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, write):
     assert not table.latest().includes(Step("job"))
 
 
+@pytest.mark.parametrize("layout", [{"partition_key": "id"}, {"format": "json"}])
+def test_a_layout_other_than_the_stored_one_is_refused(spark, tmp_path, layout):
+    Table(spark, str(tmp_path)).append(spark.range(1))
+    with pytest.raises(ValueError, match="is stored as parquet"):
+        Table(spark, str(tmp_path), **layout).append(spark.range(1))
+
+
 def test_a_step_is_written_once(spark, tmp_path):
     for step in (Step("a", 0), Step("a", 1), Step("a", 1), Step("a", 0), Step("b", 0)):
         Table(spark, str(tmp_path)).append(spark.range(1), step)
@@ -70,8 +77,9 @@ def test_a_keyed_read_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     assert Table(spark, str(tmp_path)).read_keys([]).count() == 0
 
 
-def test_upserts_keep_the_newest_version_and_deletes_outlast_folding(spark, tmp_path):
-    table = UpsertTable(Table(spark, str(tmp_path)), ["key"], ["version"], max_writes=2)
+def test_upserts_keep_the_newest_version_and_deletes_outlast_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("edgeloom.streaming.upserts.MAX_WRITES", 2)
+    table = UpsertTable(Table(spark, str(tmp_path)), ["key"], ["version"])
     batches = [
         [("a", 1, True), (None, 1, True)],
         [("a", 5, False)],
