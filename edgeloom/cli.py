@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     keyed = command("load-keyed", _load_keyed, "persons", "relations", "collection", "reports")
     keyed.add_argument("--partition-key", default="name")
-    keyed.add_argument("--buckets", type=int, help="by default, one per core")
+    keyed.add_argument("--buckets", type=int, help="by default one per core, and at least 16")
     for labelled in (whole_run, loading, keyed):
         labelled.add_argument("--label-column", default="relationtype")
     for plain in (whole_run, loading):

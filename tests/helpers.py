@@ -96,7 +96,7 @@ def session_settings(spark, settings: dict[str, str]):
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

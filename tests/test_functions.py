@@ -43,6 +43,7 @@ def test_every_unicode_character_encodes_as_in_urllib_and_decodes_again(spark):
 
 def test_percent_decoding_is_strict(spark):
     assert_maps(spark, percent_decode, {"a+b": "a+b", "+%2b%c3%A9": "++é", "%2541": "%41", "%EF%BF%BD": "\ufffd"})
+    # Made up: cut escapes, and bytes that are no UTF-8.
     malformed = ["%", "%4", "%zz", "%+1", "%-1", "%C3", "%C3x%A9", "%80", "%C0%80", "%ED%A0%80", "%F4%90%80%80"]
     assert_maps(spark, percent_decode, dict.fromkeys(malformed))
 

@@ -91,6 +91,14 @@ def test_a_hub_is_spread_over_partitions_and_still_reaches_everyone(spark):
         assert bag(network.send(state)) == bag(edges.withColumn("value", F.col("src") * 2))
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_an_iteration_shuffles_the_state_and_not_the_edges(spark):
+    edges = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    with routes(edges) as network:
+        plan = executed_plan(network.send(spark.range(1000, numPartitions=3)))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_hot_partition_key_is_written_by_several_tasks(spark, skewed, tmp_path):
     table = Table(spark, str(tmp_path), partition_key="key")
     with session_settings(spark, AS_IF_LARGE):
