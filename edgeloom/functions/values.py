@@ -27,9 +27,14 @@ def plausible_age(text: Column) -> Column:
     return F.when(years <= OLDEST_PLAUSIBLE_AGE, years)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, _ASCII_UPPER, _ASCII_UPPER.lower())
+
+
 def fold_id(text: Column) -> Column:
     """The form under which ids look alike: no outer spaces, and ASCII letters in lower case."""
-    return F.translate(F.trim(text), _ASCII_UPPER, _ASCII_UPPER.lower())
+    return ascii_lower(F.trim(text))
 
 
 def floor_time(instant: Column, seconds: int) -> Column:
