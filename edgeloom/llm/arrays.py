@@ -1,0 +1,35 @@
+"""Building blocks for work on arrays within a row, in Spark SQL functions only."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once. Spark would compute it anew wherever a lambda mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by an associative function. The elements must not be null.
+
+    Appending to an array copies it, so a plain fold would be quadratic. This doubles the reach in each pass.
+    """
+
+    def widen(done: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(done, lambda own, at: F.when(at < reach, own).otherwise(combine(done[at - reach], own)))
+
+    def scan(bound: Column) -> Column:
+        last_step = F.floor(F.log2(F.greatest(F.size(bound), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), last_step), bound, widen)
+
+    return bind(values, scan)
