@@ -6,16 +6,30 @@ different types in different rows. Paths are dotted field names, such as ``netwo
 
 from __future__ import annotations
 
+import operator
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.arrays import bind, running
+
 # How the name of a variant's SQL type starts, and the JSON type it stands for. All other SQL types are numbers.
 _JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
-_END = "~end~"
+# Drawn anew in every run, so that no stored text can hold it.
+_END = uuid.uuid4().hex
+# A string, a mark of structure, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+# JSON text never holds this character unescaped.
+_CUT = "\x01"
 
 
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the JSON object that ``text`` holds; null if it holds anything else or repeats a field name."""
+    """Add the JSON object that ``text`` holds; null if it holds anything else. Of repeated fields, the last counts.
+
+    Spark refuses repeated fields unless the session allows them, so this turns that setting on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. A list that must end in a marker reveals any text after the object.
     listed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get(name, "$[1]", "string") == _END)
@@ -60,11 +74,30 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
 
 
-def with_string_field(value: Column, name: str, text: Column) -> Column:
-    """The object as JSON text with one top-level field set, or left out if ``text`` is null.
+def with_string_field(source: Column, name: str, text: Column) -> Column:
+    """The ``source`` text of a JSON object with one top-level field set, or left out if ``text`` is null.
 
-    The other fields keep their values, though not their order or spelling.
+    The field comes last. All other members stay as they were written, byte for byte.
     """
-    others = F.map_filter(fields(value), lambda key, _: key != name)
-    added = F.map_concat(others, F.create_map(F.lit(name), text.cast("variant")))
-    return F.to_json(F.when(text.isNull(), others).otherwise(added))
+    member = F.regexp_replace(F.to_json(F.struct(text.alias(name))), r"\A.|.\z", "")
+
+    def is_other(written: Column) -> Column:
+        return F.get(F.json_object_keys(F.concat(F.lit("{"), written, F.lit("}"))), 0) != name
+
+    def rejoined(parts: Column) -> Column:
+        others = F.filter(F.slice(parts, 2, F.size(parts) - 2), is_other)
+        members = F.concat_ws(",", others, F.when(text.isNotNull(), member))
+        return F.concat(parts[0], F.lit("{"), members, F.lit("}"), F.element_at(parts, -1))
+
+    return bind(bind(F.regexp_extract_all(source, F.lit(_TOKEN), 0), _top_level_parts), rejoined)
+
+
+def _top_level_parts(tokens: Column) -> Column:
+    """The text before an object, that of each of its members, and the text after it."""
+    steps = F.transform(tokens, lambda token: token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"))
+
+    def marked(token: Column, depth_after: Column) -> Column:
+        is_border = F.when(token == "}", depth_after == 0).otherwise(token.isin("{", ",") & (depth_after == 1))
+        return F.when(is_border, _CUT).otherwise(token)
+
+    return F.split(F.array_join(F.zip_with(tokens, running(steps, operator.add), marked), ""), _CUT)

@@ -18,8 +18,11 @@ CASES = [
     ("database", '{"isVirtualNetworkFilterEnabled":true}', "compliant"),
     ("database", '{"isVirtualNetworkFilterEnabled":true,"ipRules":[{}]}', "compliant"),
     ("database", '{"publicNetworkAccess":"Disabled"', "unreadable"),
-    ("database", '{"publicNetworkAccess":"Disabled","publicNetworkAccess":"Enabled"}', "unreadable"),
+    ("database", '{"publicNetworkAccess":"Disabled","publicNetworkAccess":"Enabled"}', "exposed"),
     ("storage", "{}", "not_applicable"),
+    ("database", '{"publicNetworkAccess":"Enabled","tags":{"a":1,"a":1}}', "exposed"),
+    ("database", '{"publicNetworkAccess":"Disabled"},"~end~"] junk', "unreadable"),
+    ("database", '{"publicNetworkAccess":"Disabled"}] junk', "unreadable"),
 ]
 
 
