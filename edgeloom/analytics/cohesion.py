@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import Numbering, routes, until_stable
+from edgeloom.analytics.iteration import Numbering, routes, until_quiet
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup
 from edgeloom.scratch import materialize
@@ -66,20 +66,19 @@ def core_numbers(graph: PropertyGraph) -> DataFrame:
 
     Every vertex starts with its degree as a ``bound`` and lowers it to the h-index of its neighbours' bounds until
     nothing changes (Montresor, De Pellegrini and Miorandi, 2013). It keeps a ``tally`` of those bounds by value, so
-    only changes travel over the edges and a hub's state stays small.
+    only changes travel over the edges and a hub's state stays small. A pass writes only the vertices that heard news.
     """
     numbering = Numbering.of(graph)
     bound = F.col("bound")
     vote_moves = F.explode(F.create_map("former", F.lit(-1), "bound", F.lit(1))).alias("level", "votes")
-    has_news = F.col("news").isNotNull()
-    recount = {"tally": F.when(has_news, _add_tallies("tally", "news")).otherwise(F.col("tally")), "former": bound}
-    lowered = F.when(has_news, _h_index("tally")).otherwise(bound)
+    recount = {"tally": _add_tallies("tally", "news"), "former": bound}
+    lowered = _h_index("tally")
 
     with routes(both_ways(numbering.pairs(graph))) as network:
 
-        def step(state: DataFrame) -> DataFrame:
-            news = (
-                network.send(state.where("active").select("id", "former", "bound"))
+        def news_from(active: DataFrame) -> DataFrame:
+            return (
+                network.send(active.select("id", "former", "bound"))
                 .select("id", vote_moves)
                 .where("level > 0")
                 .groupBy("id", "level")
@@ -87,8 +86,9 @@ def core_numbers(graph: PropertyGraph) -> DataFrame:
                 .groupBy("id")
                 .agg(F.map_from_entries(F.collect_list(F.struct("level", "votes"))).alias("news"))
             )
-            state = state.join(news, "id", "left").withColumns(recount).withColumn("bound", lowered)
-            return state.withColumn("active", bound < F.col("former")).drop("news")
+
+        def update(state: DataFrame) -> DataFrame:
+            return state.withColumns(recount).withColumn("bound", lowered).withColumn("active", bound < F.col("former"))
 
         start = network.edges.groupBy(F.col("src").alias("id")).agg(
             F.count("*").alias("neighbours"),
@@ -97,7 +97,7 @@ def core_numbers(graph: PropertyGraph) -> DataFrame:
             F.create_map().cast("map<bigint,bigint>").alias("tally"),
             F.lit(True).alias("active"),
         )
-        final = until_stable(start, step, steps_per_write=1)
+        final = until_quiet(start, news_from, update)
     cores = final.select("id", "neighbours", bound.cast("int").alias("core_number"))
     return numbering.attach(cores).fillna(0, ["neighbours", "core_number"])
 

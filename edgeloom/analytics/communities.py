@@ -1,25 +1,15 @@
-"""Circles of acquaintances, and balanced shards that keep them together. Direction doesn't matter."""
+"""Circles of acquaintances. Direction doesn't matter."""
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import Numbering, Routes, from_self, repeat, routes, with_loops
-from edgeloom.functions.values import stable_random
+from edgeloom.analytics.iteration import Numbering, Routes, repeat, routes, with_loops
 from edgeloom.operators.graph import PropertyGraph, both_ways
-from edgeloom.operators.keyed import lookup, union_all
-from edgeloom.operators.ordered import scan_ordered
-from edgeloom.scratch import Scratch
-
-# Label propagation steps after which circles are still small, and further ones that let them grow together.
-_FINE_STEPS = 2
-_COARSE_STEPS = 4
-# Refinement stops after this many passes in a row without a better result.
-_PATIENCE = 3
+from edgeloom.operators.keyed import lookup
 
 
 def label_propagation(graph: PropertyGraph, iterations: int = 10) -> DataFrame:
@@ -29,78 +19,13 @@ def label_propagation(graph: PropertyGraph, iterations: int = 10) -> DataFrame:
     """
     numbering = Numbering.of(graph)
     with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
-        labels = repeat(numbering.vertices.withColumn("community", F.col("id")), partial(_vote, network), iterations)
+        labels = repeat(numbering.vertices.withColumn("community", F.col("id")), partial(vote, network), iterations)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return numbering.decode(lookup(labels, sizes, ["community"]), "id", "community")
 
 
-def _vote(network: Routes, labels: DataFrame) -> DataFrame:
+def vote(network: Routes, labels: DataFrame) -> DataFrame:
+    """One iteration: each ``id`` takes the ``community`` that it hears most often, and the least on a tie."""
     tallies = network.send(labels).groupBy("id", "community").count()
     winner = F.min(F.struct(-F.col("count"), "community"))["community"]
     return tallies.groupBy("id").agg(winner.alias("community"))
-
-
-def locality_shards(
-    graph: PropertyGraph, shards: int = 8, slack: float = 0.25, target: float = 0.5, max_passes: int = 30
-) -> DataFrame:
-    """Give each vertex a ``shard``, and count its ``contacts`` and the ``local_contacts`` in that shard.
-
-    No shard exceeds an even share by more than ``slack``. Vertices are lined up by community and the line is cut
-    into equal parts. While less than ``target`` of all contacts are local, vertices then move towards their contacts
-    as far as there is room (after Ugander and Backstrom, 2013).
-    """
-    numbering = Numbering.of(graph)
-    capacity = math.ceil((1 + slack) * numbering.count / shards)
-    scratch = Scratch(graph.edges.sparkSession)
-    with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
-        placement = _cut_by_community(network, numbering, shards)
-        best, most_local, best_pass = None, -1, 0
-        for attempt in range(max_passes):
-            assessed, totals = scratch.measure(
-                _assess(network, placement), contacts=F.sum("contacts"), local=F.sum("local_contacts")
-            )
-            if (totals["local"] or 0) > most_local:
-                best, most_local, best_pass = assessed, totals["local"] or 0, attempt
-            if most_local >= target * (totals["contacts"] or 0) or attempt - best_pass >= _PATIENCE:
-                break
-            placement = _move(assessed, capacity, seed=attempt)
-    return numbering.decode(best.select("id", "shard", "contacts", "local_contacts"), "id")
-
-
-def _cut_by_community(network: Routes, numbering: Numbering, shards: int) -> DataFrame:
-    """A community too large for one shard is cut between the small circles that it grew from."""
-    vote = partial(_vote, network)
-    fine = repeat(numbering.vertices.withColumn("community", F.col("id")), vote, _FINE_STEPS)
-    labels = repeat(fine, vote, _COARSE_STEPS).join(fine.withColumnRenamed("community", "circle"), "id")
-    line = scan_ordered(labels, [], ["community", "circle", "id"], sum_before={"place": F.lit(1)})
-    return line.select("id", F.floor(F.col("place") * shards / max(numbering.count, 1)).cast("int").alias("shard"))
-
-
-def _assess(network: Routes, placement: DataFrame) -> DataFrame:
-    """Count each vertex's contacts, and find the other shard that holds most of them (``rival``)."""
-    is_home, there = F.col("is_home"), F.col("there")
-    return (
-        network.send(placement)
-        .groupBy("id", "shard")
-        .agg(F.bool_or(from_self()).alias("is_home"), F.count_if(~from_self()).alias("there"))
-        .groupBy("id")
-        .agg(
-            F.max(F.when(is_home, F.col("shard"))).alias("shard"),
-            F.sum(there).alias("contacts"),
-            F.max(F.when(is_home, there)).alias("local_contacts"),
-            F.max(F.when(~is_home, F.struct(there, "shard"))).alias("rival"),
-        )
-    )
-
-
-def _move(assessed: DataFrame, capacity: int, seed: int) -> DataFrame:
-    """Admit those who gain most to each shard's free places. Only half may ask, lest contacts just swap places."""
-    loss = F.col("local_contacts") - F.col("rival.there")
-    asks = (loss <= 0).eqNullSafe(True) & (stable_random("id", seed=seed) < 0.5)
-    requests = assessed.where(asks).select("id", "shard", F.col("rival.shard").alias("wanted"), loss.alias("loss"))
-    queue = scan_ordered(requests, ["wanted"], ["loss", "id"], sum_before={"ahead": F.lit(1)})
-    admitted = F.col("count") + F.col("ahead") < capacity
-    moved = lookup(queue, assessed.groupBy("shard").count(), {"wanted": "shard"}).select(
-        "id", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard")
-    )
-    return union_all([moved, assessed.where(~asks).select("id", "shard")])

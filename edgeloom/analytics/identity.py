@@ -9,25 +9,30 @@ from pyspark.sql import functions as F
 
 from edgeloom.analytics.components import component_roots
 from edgeloom.analytics.iteration import Numbering
-from edgeloom.analytics.similarity import similar_sets
+from edgeloom.analytics.similarity import candidate_pairs, verify_pairs
 from edgeloom.functions.values import plausible_age
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import greatest_per_key, lookup
+from edgeloom.operators.pairing import set_classes
 from edgeloom.scratch import materialize
 
+# Names are put in blocks by this many of their first characters.
+_BLOCK_CHARS = 10
+
 
 @dataclasses.dataclass(frozen=True)
 class MatchRule:
     """Two vertices are one person if their contacts, their names and their ages all agree well enough.
 
-    Similarities run from 0 to 1: Jaccard for contacts, and one minus the relative edit distance for names. An unknown
-    age contradicts none, but a vertex without a name matches nobody.
+    Similarities run from 0 to 1: Jaccard for contacts, and one minus the relative edit distance for names, which may
+    differ by ``max_name_edits`` at most. An unknown age contradicts none, but a vertex without a name matches nobody.
     """
 
     contact_label: str = "knows"
     contact_similarity: float = 0.5
     min_shared_contacts: int = 2
     name_similarity: float = 0.8
+    max_name_edits: int = 2
     max_age_gap: int = 1
 
 
@@ -43,29 +48,35 @@ def comparable_name(name: Column) -> Column:
 def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """For each ``id`` that matches another: its ``person_id``, the least id of all that matches connect it to.
 
-    ``match_score`` is the mean of name and contact similarity for the id's best match. Candidates come from an exact
-    similarity join on contacts, so a name that very many people share never pairs them all up.
+    ``match_score`` is the mean of name and contact similarity for the id's best match. Ids with the same name, age and
+    contacts are joined to one of them, and only that one is compared with others, by :func:`alias_candidates`.
     """
     numbering = Numbering.of(graph)
     contacts = both_ways(materialize(numbering.pairs(graph.with_label(rule.contact_label)))).toDF("id", "member")
-    candidates = similar_sets(contacts, rule.contact_similarity, rule.min_shared_contacts)
-    profiles = graph.vertices.groupBy("id").agg(
-        F.struct(F.max(comparable_name(F.col("name"))).alias("name"), F.max(plausible_age(F.col("age"))).alias("age"))
-    )
-    profiles = numbering.encode(profiles.toDF("id", "profile"), "id")
-    for side in ("a", "b"):
-        candidates = lookup(candidates, profiles.withColumnRenamed("profile", side), {f"id_{side}": "id"})
-
+    traits = F.max(comparable_name(F.col("name"))).alias("name"), F.max(plausible_age(F.col("age"))).alias("age")
+    profiles = numbering.encode(graph.vertices.groupBy("id").agg(*traits), "id").join(set_classes(contacts), "id")
+    profiles = profiles.where(F.col("name").isNotNull() & (F.col("size") >= rule.min_shared_contacts))
+    alike = ["class_id", "name", "age"]
+    firsts = profiles.groupBy(alike).agg(F.min("id").alias("first"))
+    profiles = materialize(lookup(profiles, firsts, alike, match_nulls=True))
+    distinct = profiles.where("id = first")
+
+    def with_profiles(pairs: DataFrame, one: str, other: str) -> DataFrame:
+        for key, side in ((one, "a"), (other, "b")):
+            pairs = lookup(pairs, distinct.select("id", F.struct("name", "age").alias(side)), {key: "id"})
+        return pairs
+
+    edits = F.levenshtein("a.name", "b.name", rule.max_name_edits)
     longer = F.greatest(F.length("a.name"), F.length("b.name"))
-    name_similarity = (longer - F.levenshtein("a.name", "b.name")) / longer
+    name_similarity = F.when(edits >= 0, (longer - edits) / longer)
     age_gap = F.coalesce(F.abs(F.col("a.age") - F.col("b.age")), F.lit(0))
-    matches = candidates.where(
-        (F.col("shared") >= rule.min_shared_contacts)
-        & (age_gap <= rule.max_age_gap)
-        & (name_similarity >= rule.name_similarity)
-    )
-    score = (name_similarity + F.col("similarity")) / 2
-    matches = materialize(matches.select("id_a", "id_b", score).toDF("src", "dst", "score"))
+    candidates = with_profiles(alias_candidates(contacts, distinct, rule), "id", "other")
+    candidates = candidates.where((age_gap <= rule.max_age_gap) & (name_similarity >= rule.name_similarity))
+    similar = verify_pairs(candidates.drop("a", "b"), contacts, rule.contact_similarity)
+    similar = with_profiles(similar.where(F.col("shared") >= rule.min_shared_contacts), "id_a", "id_b")
+    scored = similar.select("id_a", "id_b", (name_similarity + F.col("similarity")) / 2)
+    equal = profiles.where("id <> first").select("first", "id", F.lit(1.0))
+    matches = materialize(scored.union(equal).toDF("src", "dst", "score"))
 
     best = both_ways(matches).groupBy(F.col("src").alias("id")).agg(F.max("score").alias("match_score"))
     members = component_roots(matches.select("src", "dst")).join(best, "id")
@@ -74,6 +85,29 @@ def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFr
     return numbering.decode(aliases, "id", "person_id")
 
 
+def alias_candidates(contacts: DataFrame, profiles: DataFrame, rule: MatchRule) -> DataFrame:
+    """The pairs of ``profiles`` (``id``, ``name``) that are worth comparing, as by :func:`candidate_pairs`.
+
+    They meet at a rare contact, so a name that very many people share never pairs them all up. Or they meet at a hub
+    and have the same name after a few deletions, as all similar names do, so that a hub doesn't pair up strangers.
+    """
+    spellings = F.array(F.left("name", F.lit(_BLOCK_CHARS)))
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1)))
+
+    for edits in range(1, rule.max_name_edits + 1):
+        # Against a name that is longer by every edit, these edits weigh least.
+        may_match = F.length("name") / (F.length("name") + edits) >= rule.name_similarity
+        profiles = profiles.withColumn("spellings", spellings)
+        shorter = F.array_distinct(F.flatten(F.transform("spellings", shortened)))
+        spellings = F.when(may_match, shorter).otherwise(F.col("spellings"))
+    blocks = profiles.select("id", F.explode(spellings).alias("block")).withColumn("block", F.xxhash64("block"))
+    own_contacts = lookup(contacts, profiles.select("id"), ["id"], "semi")
+    return candidate_pairs(own_contacts, rule.contact_similarity, rule.min_shared_contacts, blocks)
+
+
 def merge_aliases(graph: PropertyGraph, aliases: DataFrame) -> PropertyGraph:
     """One vertex per person, and the distinct edges between people. Edges between two aliases of one person go.
 

@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ _log = logging.getLogger(__name__)
 MAX_BROADCAST_EDGES = 200_000
 # Iterations that run as one Spark job before their state is written out.
 STEPS_PER_WRITE = 4
+# Tables of changed vertices that pile up before they are folded into one.
+MAX_CHANGE_TABLES = 24
 
 
 @dataclass(frozen=True)
@@ -148,20 +151,48 @@ def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int)
     return state
 
 
-def until_stable(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_write: int = STEPS_PER_WRITE
-) -> DataFrame:
-    """Apply ``step`` until it leaves no row ``active``, however long that takes, and return the stored result.
-
-    A step that reads its input twice must be written out every time, or the plan would double with each.
-    """
+def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` until it leaves no row ``active``, however long that takes, and return the stored result."""
     scratch = Scratch(state.sparkSession)
     while True:
         previous = state
-        for _ in range(steps_per_write):
+        for _ in range(STEPS_PER_WRITE):
             state = step(state)
         state, seen = scratch.measure(state, active=F.count_if("active"))
         scratch.release(previous)
         _log.info("%d vertices are still active", seen["active"])
         if not seen["active"]:
             return state
+
+
+def until_quiet(
+    state: DataFrame, news_from: Callable[[DataFrame], DataFrame], update: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like :func:`until_stable`, for algorithms in which most vertices soon fall silent.
+
+    ``news_from`` turns the ``active`` rows into one row per ``id`` that hears from them. ``update`` gets their
+    state beside the news. A pass shuffles and writes only these rows, as new versions on top of the old ones.
+    """
+    scratch, columns = Scratch(state.sparkSession), state.columns
+
+    def newest(versions: DataFrame) -> DataFrame:
+        whole = F.struct(*(name for name in versions.columns if name != "id"))
+        return versions.groupBy("id").agg(F.max_by(whole, "_version").alias("row")).select("id", "row.*")
+
+    changed, tables = state, []
+    for version in count():
+        changed = changed.select(*columns, F.lit(version).alias("_version"))
+        changed, seen = scratch.measure(changed, active=F.count_if("active"))
+        tables.append(changed)
+        _log.info("%d vertices are still active", seen["active"])
+        if not seen["active"]:
+            break
+        if len(tables) > MAX_CHANGE_TABLES:
+            # The first table, which has every vertex, stays as it is.
+            folded, tables[1:-1] = tables[1:-1], [scratch.keep(newest(scratch.combined(tables[1:-1])))]
+            for table in folded:
+                scratch.release(table)
+        # Stored, so that Spark knows its size and broadcasts it when it is small.
+        news = scratch.keep(news_from(changed.where("active")))
+        changed = update(newest(scratch.combined(tables).join(news, "id")))
+    return newest(scratch.combined(tables)).select(columns)

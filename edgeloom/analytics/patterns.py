@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from edgeloom.analytics.iteration import Numbering
 from edgeloom.concurrency import together
-from edgeloom.operators.columns import preview
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.pairing import set_classes, with_members
 from edgeloom.scratch import Scratch
 
 BUSY_DEGREE = 64
-# The bits of a signed 64-bit number that can stand for busy middle vertices.
-_MASK_BITS = 63
 
 
 def open_two_step_paths(graph: PropertyGraph, first: str, second: str, busy_degree: int = BUSY_DEGREE) -> DataFrame:
@@ -23,8 +21,8 @@ def open_two_step_paths(graph: PropertyGraph, first: str, second: str, busy_degr
     Returns ``id``, the number of ``paths`` and the distinct ``people`` they start from; all counts are exact.
 
     A middle vertex multiplies its incoming by its outgoing edges. That is harmless unless both exceed
-    ``busy_degree``. The busiest such vertices become bits in a mask on each ``a`` and ``c``, and their paths are
-    counted between classes of equal masks. All other paths are listed.
+    ``busy_degree``. Paths through such vertices, however many there are, are counted between classes of ends that
+    have the same busy neighbours. All other paths are listed.
     """
     spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
     scratch = Scratch(spark)
@@ -33,9 +31,10 @@ def open_two_step_paths(graph: PropertyGraph, first: str, second: str, busy_degr
         lambda: scratch.keep(numbering.links(graph.with_label(first)).toDF("a", "b")),
         lambda: scratch.keep(numbering.links(graph.with_label(second)).toDF("b", "c")),
     )
-    busy, busy_count = scratch.count(_busy_middles(inward, onward, busy_degree))
+    degrees = inward.groupBy("b").count().toDF("b", "ins").join(onward.groupBy("b").count().toDF("b", "outs"), "b")
+    busy, busy_count = scratch.count(degrees.where(F.least("ins", "outs") > busy_degree).select("b"))
 
-    quiet = inward.join(F.broadcast(busy), "b", "anti") if busy_count else inward
+    quiet = lookup(inward, busy, ["b"], "anti") if busy_count else inward
     barred = onward.toDF("a", "c").union(numbering.vertices.select("id", "id"))
     ends = (
         union_all([lookup(quiet, onward, ["b"], "inner"), barred])
@@ -43,48 +42,34 @@ def open_two_step_paths(graph: PropertyGraph, first: str, second: str, busy_degr
         .agg(F.count("b").alias("listed"), (F.count("*") == F.count("b")).alias("is_open"))
     )
     if busy_count:
-        counts = _with_busy_paths(ends, inward, onward, busy, scratch)
+        counts = _with_busy_paths(ends, *(lookup(edges, busy, ["b"], "semi") for edges in (inward, onward)), scratch)
     else:
         counts = ends.where("is_open").select("c", F.col("listed").alias("paths"), F.lit(1).alias("people"))
     totals = counts.groupBy(F.col("c").alias("id")).agg(F.sum("paths").alias("paths"), F.sum("people").alias("people"))
     return numbering.decode(totals.where(F.col("paths") > 0), "id")
 
 
-def _busy_middles(inward: DataFrame, onward: DataFrame, busy_degree: int) -> DataFrame:
-    """The middle vertices with most paths, each with its own ``bit``. At most 63 rows."""
-    degrees = inward.groupBy("b").count().toDF("b", "ins").join(onward.groupBy("b").count().toDF("b", "outs"), "b")
-    busy = degrees.where(F.least("ins", "outs") > busy_degree).withColumn("paths", F.col("ins") * 1.0 * F.col("outs"))
-    busiest = preview(busy, [F.desc("paths"), "b"], _MASK_BITS)
-    return busiest.select("b", F.expr("shiftleft(1L, position - 1)").alias("bit"))
+def _with_busy_paths(ends: DataFrame, inward: DataFrame, onward: DataFrame, scratch: Scratch) -> DataFrame:
+    """Partial counts per ``c``: all paths over the busy edges, then corrections for the listed and barred pairs."""
 
+    def classes(edges: DataFrame, end: str) -> DataFrame:
+        found = set_classes(edges.select(end, "b").toDF("id", "member"))
+        return scratch.keep(found.select("id", "class_id").toDF(end, f"{end}_class"))
 
-def _with_busy_paths(
-    ends: DataFrame, inward: DataFrame, onward: DataFrame, busy: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Partial counts per ``c``: all paths through busy vertices, then corrections for the listed and barred pairs."""
-    a_masks, c_masks = (
-        scratch.keep(edges.join(F.broadcast(busy), "b").groupBy(end).agg(F.bit_or("bit").alias(f"{end}_mask")))
-        for edges, end in ((inward, "a"), (onward, "c"))
-    )
-    common = F.col("a_mask").bitwiseAND(F.col("c_mask"))
-    overlap = F.coalesce(F.bit_count(common), F.lit(0))
+    a_classes, c_classes = together(ends.sparkSession, lambda: classes(inward, "a"), lambda: classes(onward, "c"))
+    # A class is named after one of its members, whose edges stand for those of all.
+    a_edges = lookup(inward.toDF("a_class", "b"), a_classes.groupBy("a_class").count(), ["a_class"], "inner")
+    c_edges = lookup(onward.toDF("b", "c_class"), c_classes.where("c = c_class"), ["c_class"], "semi")
+    met = with_members(a_edges, c_edges, ["b"], ["c_class"]).groupBy("a_class", "c_class", "count")
+    overlaps = scratch.keep(met.agg(F.count("*").alias("overlap")))
 
-    def by_bit(classes: DataFrame, mask: str) -> DataFrame:
-        bits = F.explode(F.lit([1 << index for index in range(_MASK_BITS)]))
-        return classes.withColumn("bit", bits).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    a_classes, c_classes = a_masks.groupBy("a_mask").count(), c_masks.select("c_mask").distinct()
-    # Two classes meet once for every bit they share; only the meeting at the lowest one counts.
-    reach = (
-        lookup(by_bit(a_classes, "a_mask"), by_bit(c_classes, "c_mask"), ["bit"], "inner")
-        .where(F.col("bit") == common.bitwiseAND(-common))
-        .groupBy("c_mask")
-        .agg(F.sum(F.col("count") * overlap).alias("paths"), F.sum("count").alias("people"))
-    )
-    is_open, counted = F.col("is_open"), (overlap > 0).cast("int")
-    corrections = lookup(lookup(ends, a_masks, ["a"]), c_masks, ["c"]).select(
+    overlap, is_open = F.coalesce("overlap", F.lit(0)), F.col("is_open")
+    totals = F.sum(overlap * F.col("count")).alias("paths"), F.sum("count").alias("people")
+    reach = overlaps.groupBy("c_class").agg(*totals)
+    ends = lookup(lookup(lookup(ends, a_classes, ["a"]), c_classes, ["c"]), overlaps, ["a_class", "c_class"])
+    corrections = ends.select(
         "c",
         F.when(is_open, F.col("listed")).otherwise(-overlap).alias("paths"),
-        (is_open.cast("int") - counted).alias("people"),
+        (is_open.cast("int") - (overlap > 0).cast("int")).alias("people"),
     )
-    return corrections.unionByName(lookup(c_masks, reach, ["c_mask"], "inner").drop("c_mask"))
+    return corrections.unionByName(lookup(c_classes, reach, ["c_class"], "inner").drop("c_class"))

@@ -9,10 +9,13 @@ from edgeloom.analytics.iteration import Numbering
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup
 from edgeloom.operators.ordered import scan_ordered
+from edgeloom.operators.pairing import with_members
 from edgeloom.scratch import materialize
 
 # Keeps floating-point error from excluding a pair that is exactly at the threshold.
 _TOLERANCE = 1e-9
+# Up to this many sets that share a member are paired directly, which is cheaper than dividing them into blocks.
+COMMON_MEMBER = 64
 
 
 def similar_contacts(graph: PropertyGraph, threshold: float = 0.5, min_contacts: int = 3) -> DataFrame:
@@ -24,11 +27,21 @@ def similar_contacts(graph: PropertyGraph, threshold: float = 0.5, min_contacts:
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All ``(id_a, id_b, shared, similarity)`` at or above the threshold, from distinct ``(id, member)`` rows.
+    """All ``(id_a, id_b, shared, similarity)`` at or above the threshold, from distinct ``(id, member)`` rows."""
+    return verify_pairs(candidate_pairs(memberships, threshold, min_size), memberships, threshold)
+
+
+def candidate_pairs(
+    memberships: DataFrame, threshold: float, min_size: int = 1, blocks: DataFrame | None = None
+) -> DataFrame:
+    """The pairs of a smaller set ``id`` and a larger ``other`` that may be similar, with the sum of their ``sizes``.
 
     Each set is ordered from its rarest member to its commonest. Two sets can only be similar if they meet early in
-    that order, so a member that most sets have, such as a hub, comes too late to pair anything up. Sets are never
-    gathered into lists.
+    that order, so a member that most sets have, such as a hub, mostly comes too late to pair anything up. Sets are
+    never gathered into lists.
+
+    A caller who wants only pairs that also have a ``block`` in common lists each id's ``blocks``. Sets made of nothing
+    but common members are then paired within those.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -43,20 +56,28 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     )
     left = F.col("size") - F.col("skipped")
     prefixes = ranked.where((left >= threshold * F.col("size")) & (F.col("frequency") > 1))
-    prefixes = materialize(prefixes.select("member", F.struct("size", "id", left.alias("left")).alias("set")))
+    prefixes = prefixes.withColumn("block", F.lit(0).cast("bigint"))
+    if blocks is not None:
+        is_common = F.col("frequency") > COMMON_MEMBER
+        divided = lookup(prefixes.where(is_common).drop("block"), blocks, ["id"], "inner")
+        prefixes = prefixes.where(~is_common).unionByName(divided)
+    prefixes = materialize(prefixes.select("member", "block", F.struct("size", "id", left.alias("left")).alias("set")))
 
     def needed(size: Column, other_size: Column) -> Column:
         return (size + other_size) * threshold / (1 + threshold)
 
     small, large = F.col("small"), F.col("large")
     smaller = prefixes.withColumnRenamed("set", "small").where(small["left"] >= needed(small["size"], small["size"]))
-    candidates = (
-        lookup(prefixes.withColumnRenamed("set", "large"), smaller, ["member"], "inner")
+    return (
+        with_members(prefixes.withColumnRenamed("set", "large"), smaller, ["member", "block"], ["small"])
         .where((small < large) & (F.least(small["left"], large["left"]) >= needed(small["size"], large["size"])))
         .select(small["id"].alias("id"), large["id"].alias("other"), (small["size"] + large["size"]).alias("sizes"))
         .distinct()
     )
-    # Checking the smaller set's members against the larger set costs nothing for the larger one's size.
+
+
+def verify_pairs(candidates: DataFrame, memberships: DataFrame, threshold: float) -> DataFrame:
+    """Those of :func:`candidate_pairs` that reach the threshold. A pair costs only the size of its smaller set."""
     members = memberships.select("id", "member")
     common = lookup(lookup(candidates, members, ["id"], "inner"), members, {"other": "id", "member": "member"}, "semi")
     overlaps = common.groupBy("id", "other", "sizes").agg(F.count("*").alias("shared"))
@@ -65,4 +86,4 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
         F.greatest("id", "other").alias("id_b"),
         "shared",
         (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    ).where(F.col("similarity") >= threshold - _TOLERANCE)

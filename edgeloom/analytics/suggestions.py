@@ -1,118 +1,149 @@
-"""Contacts of contacts, ranked exactly, without listing all pairs of a hub's contacts."""
+"""Contacts of contacts, ranked exactly, without listing all pairs of a hub's contacts.
+
+Paths through ordinary vertices are listed and counted. What two vertices share through hubs is the *overlap* of their
+sets of hubs, and vertices with equal sets form one *class*. The best strangers by overlap are found in whichever of two
+exact ways costs a class less: by looking up each *subset* of its hubs, or by *comparing* it with all classes that it
+meets at a hub. So a crowd around the same hubs is cheap because it is one class, and a crowd of different small sets
+because it has few subsets.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.cohesion import degree_table
 from edgeloom.analytics.iteration import Numbering
+from edgeloom.concurrency import together
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup, top_per_key, union_all
+from edgeloom.operators.pairing import set_classes, with_members
 from edgeloom.scratch import Scratch, materialize
 
 HUB_DEGREE = 256
-MAIN_HUBS = 8
 _PAIR = ["id", "candidate_id"]
+_CLASS_PAIR = ["class_id", "other_class"]
 
 
-def contact_suggestions(
-    graph: PropertyGraph, limit: int = 5, hub_degree: int = HUB_DEGREE, main_hubs: int = MAIN_HUBS
-) -> DataFrame:
+def contact_suggestions(graph: PropertyGraph, limit: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """For each vertex, the non-contacts with most ``shared_contacts``, by ``position``. Direction doesn't matter.
 
-    The two thresholds choose between the methods of :func:`count_shared_contacts` and never change the result.
+    A vertex with more than ``hub_degree`` contacts is a hub. That chooses the method and never changes the result.
     """
     numbering = Numbering.of(graph)
-    counted = count_shared_contacts(materialize(numbering.pairs(graph)), limit, hub_degree, main_hubs)
-    top = top_per_key(counted, ["id"], [F.desc("shared_contacts"), "candidate_id"], limit)
-    return numbering.decode(top.select("id", "position", "candidate_id", "shared_contacts"), *_PAIR)
+    return numbering.decode(best_strangers(materialize(numbering.pairs(graph)), limit, hub_degree), *_PAIR)
 
 
-def count_shared_contacts(
-    pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE, main_hubs: int = MAIN_HUBS
-) -> DataFrame:
-    """The ``shared_contacts`` of each ``id`` and ``candidate_id`` two steps apart in stored, distinct, numbered pairs.
+def best_strangers(pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """:func:`contact_suggestions` for stored, distinct, numbered pairs. Ties go to the least number."""
+    counted = count_shared_contacts(pairs, limit, hub_degree)
+    top = top_per_key(counted, ["id"], [F.desc("shared_contacts"), "candidate_id"], limit)
+    return top.select("id", "position", "candidate_id", "shared_contacts")
+
 
-    Left out are only candidates who share nothing but hubs and provably aren't among a vertex's best ``limit``.
+def count_shared_contacts(pairs: DataFrame, limit: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """The ``shared_contacts`` of each ``id`` with enough non-contacts that its best ``limit`` are among them, exactly.
 
-    A hub has more than ``hub_degree`` contacts. Each vertex carries the set of its ``main_hubs`` largest ones, and
-    what two vertices share through those is the ``overlap`` of their sets, with no path listed. All other paths are
-    listed and counted: at most ``hub_degree`` per edge through ordinary vertices, and those through lesser hubs.
+    Candidates who share nothing but hubs and are not among the best may be missing or counted too low.
     """
-    contacts = both_ways(pairs).toDF("id", "via")
+    contacts = both_ways(pairs).toDF("id", "member")
     scratch = Scratch(pairs.sparkSession)
     degrees, found = scratch.measure(degree_table(pairs), hubs=F.count_if(F.col("degree") > hub_degree))
-    if found["hubs"]:
-        hubs = degrees.where(F.col("degree") > hub_degree).toDF("via", "hub_size")
-        to_hub = F.col("hub_size").isNotNull()
-        main = top_per_key(lookup(contacts, hubs, ["via"], "inner"), ["id"], [F.desc("hub_size"), "via"], main_hubs)
-        hub_sets = scratch.keep(main.groupBy("id").agg(F.sort_array(F.collect_list("via")).alias("hubs")))
-        described = scratch.keep(lookup(lookup(contacts, hubs, ["via"]), hub_sets, ["id"]))
-        evidence = [
-            _paths_through_ordinary(described.where(~to_hub)),
-            _paths_through_lesser_hubs(described.where(to_hub)),
-            _nominees(hub_sets.join(degrees, "id"), contacts, limit, hub_degree),
-        ]
-    else:
-        evidence = [_paths_through_ordinary(contacts.withColumn("hubs", F.lit(None).cast("array<bigint>")))]
-
-    known = contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))
-    shared = F.count("path") + F.coalesce(F.max("overlap"), F.lit(0))
-    return (
-        union_all([*evidence, known])
-        .where(F.col("id") != F.col("candidate_id"))
-        .groupBy(_PAIR)
-        .agg(shared.alias("shared_contacts"), F.max("is_contact").alias("is_contact"))
-        .where(F.col("is_contact").isNull())
-        .drop("is_contact")
+    if not found["hubs"]:
+        paths = _paths(contacts).select(F.col("one.id"), F.col("other.id").alias("candidate_id"), "path")
+        return _tally([paths], contacts).withColumnRenamed("paths", "shared_contacts")
+
+    hubs = degrees.where(F.col("degree") > hub_degree).select(F.col("id").alias("member"))
+    # A vertex must look past itself and its contacts, who don't count.
+    wanted = degrees.select("id", (F.col("degree") + 1 + limit).alias("wanted"))
+    people, class_hubs = _classes(lookup(contacts, hubs, ["member"], "semi"), wanted, scratch)
+    overlaps, by_subset = together(
+        pairs.sparkSession, lambda: scratch.keep(_compared_overlaps(class_hubs)), lambda: _nominees_by_subset(people)
     )
-
-
-def _path(start: str, end: str) -> Column:
-    """The evidence from one path between two ``(id, hubs)`` structs."""
-    return F.struct(
-        F.col(start)["id"].alias("id"),
-        F.col(end)["id"].alias("candidate_id"),
-        F.lit(True).alias("path"),
-        F.array_size(F.array_intersect(F.col(start)["hubs"], F.col(end)["hubs"])).alias("overlap"),
+    ordinary = lookup(lookup(contacts, hubs, ["member"], "anti"), people.drop("wanted"), ["id"])
+    is_compared = F.col("one.hubs").isNull() | F.col("other.hubs").isNull()
+    paths = _paths(ordinary).select(
+        F.col("one.id"),
+        F.col("other.id").alias("candidate_id"),
+        "path",
+        F.array_size(F.array_intersect("one.hubs", "other.hubs")).alias("overlap"),
+        F.when(is_compared, F.col("one.class_id")).alias("class_id"),
+        F.col("other.class_id").alias("other_class"),
     )
+    tallied = _tally([paths, by_subset, _nominees_by_comparison(people, overlaps)], contacts)
+    tallied = lookup(tallied, overlaps.withColumnRenamed("overlap", "compared"), _CLASS_PAIR)
+    shared = F.col("paths") + F.coalesce("compared", "overlap", F.lit(0))
+    return tallied.select(*_PAIR, shared.alias("shared_contacts"))
 
 
-def _paths_through_ordinary(contacts: DataFrame) -> DataFrame:
-    circles = contacts.groupBy("via").agg(F.collect_list(F.struct("id", "hubs")).alias("circle"))
-    ends = circles.withColumn("one", F.explode_outer("circle")).select("one", F.explode_outer("circle").alias("other"))
-    return ends.select(_path("one", "other").alias("found")).select("found.*")
+def _paths(contacts: DataFrame) -> DataFrame:
+    """The rows of ``one`` and the ``other`` end of every path through an ordinary ``member``."""
+    end = F.struct(*contacts.drop("member").columns)
+    circles = contacts.groupBy("member").agg(F.collect_list(end).alias("circle"))
+    ends = circles.withColumn("one", F.explode_outer("circle"))
+    return ends.select("one", F.explode_outer("circle").alias("other"), F.lit(True).alias("path"))
 
 
-def _paths_through_lesser_hubs(contacts: DataFrame) -> DataFrame:
-    """The paths through a hub that is not a main hub of both ends. The largest hubs have none."""
-    is_main = F.array_contains("hubs", F.col("via"))
-    ends = contacts.select("via", F.struct("id", "hubs").alias("one"), is_main.alias("main"))
-    outsiders = ends.where(~F.col("main")).select("via", F.col("one").alias("other"))
-    paths = F.array(_path("other", "one"), F.when(F.col("main"), _path("one", "other")))
-    return lookup(ends, outsiders, ["via"], "inner").select(F.inline(paths))
+def _tally(evidence: list[DataFrame], contacts: DataFrame) -> DataFrame:
+    """For each pair of strangers: its number of ``paths``, and the greatest value of every other column."""
+    rows = union_all([*evidence, contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))])
+    greatest = (F.max(name).alias(name) for name in rows.columns if name not in (*_PAIR, "path"))
+    tallied = rows.where("id <> candidate_id").groupBy(_PAIR).agg(F.count("path").alias("paths"), *greatest)
+    return tallied.where(F.col("is_contact").isNull()).drop("is_contact")
 
 
-def _nominees(hub_sets: DataFrame, contacts: DataFrame, limit: int, hub_degree: int) -> DataFrame:
-    """The candidates that a vertex could pick for their common main hubs alone.
+def _classes(to_hubs: DataFrame, wanted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each ``id`` with its ``class_id`` and how many candidates it has ``wanted``, and each class with its hubs.
 
-    Among all who have a given set of main hubs, ties go to the least ids. So for each subset of its own, a vertex need
-    only look at the least few members: its limit, plus itself and its contacts, who don't count. Only a hub that
-    knows nearly all of those few has to look at every member.
+    Only classes that go by subsets, whose sets are therefore short, get their ``hubs`` as a list.
     """
-    masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1))
-    subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
-    members = hub_sets.withColumn("mask", masks).withColumn("subset", subset).drop("mask")
-    least = top_per_key(members.select("subset", "id"), ["subset"], ["id"], limit + 1 + hub_degree)
-    least = least.groupBy("subset").agg(F.sort_array(F.collect_list("id")).alias("least"))
-    few = F.slice("least", 1, (limit + 1 + F.least("degree", F.lit(hub_degree))).cast("int"))
-    nominees = lookup(members, least, ["subset"]).withColumn("candidate_id", F.explode(few)).drop("least")
-
-    known = lookup(nominees.where(F.col("degree") > hub_degree), contacts, {"id": "id", "candidate_id": "via"}, "semi")
-    wanting = known.groupBy("id", "hubs", "subset").count().where(F.col("count") > hub_degree)
-    others = members.select("subset", "id", "hubs").toDF("subset", "candidate_id", "candidate_hubs")
-    everyone = lookup(others, wanting, ["subset"], "inner")
-    return nominees.select(*_PAIR, F.size("subset").alias("overlap")).union(
-        everyone.select(*_PAIR, F.size(F.array_intersect("hubs", "candidate_hubs")))
-    )
+    people = scratch.keep(set_classes(to_hubs).join(wanted, "id"))
+    subset_cost = F.pow(2, F.max("size")) * (F.count("*") + F.max("wanted"))
+    classes = people.groupBy("class_id").agg(subset_cost.alias("subset_cost"))
+    class_hubs = lookup(to_hubs.toDF("class_id", "member"), classes, ["class_id"], "inner")
+    meetings = lookup(class_hubs, class_hubs.groupBy("member").count(), ["member"])
+    choice = meetings.groupBy("class_id").agg((F.sum("count") <= F.max("subset_cost")).alias("is_compared"))
+    class_hubs = scratch.keep(lookup(class_hubs.drop("subset_cost"), choice, ["class_id"]))
+    lists = class_hubs.where(~F.col("is_compared")).groupBy("class_id").agg(F.sort_array(F.collect_list("member")))
+    return scratch.keep(lookup(people.drop("size"), lists.toDF("class_id", "hubs"), ["class_id"])), class_hubs
+
+
+def _compared_overlaps(class_hubs: DataFrame) -> DataFrame:
+    """The ``overlap`` of all classes that meet at a hub and of which at least one is compared, in both directions."""
+    compared = class_hubs.where("is_compared").select("member", F.col("class_id").alias("other_class"))
+    met = with_members(class_hubs, compared, ["member"], ["other_class"]).groupBy(*_CLASS_PAIR, "is_compared").count()
+    forth = F.struct(*_CLASS_PAIR)
+    back = F.struct(F.col("other_class").alias("class_id"), F.col("class_id").alias("other_class"))
+    directions = F.when(F.col("is_compared"), F.array(forth)).otherwise(F.array(forth, back))
+    return met.select(F.inline(directions), F.col("count").cast("int").alias("overlap"))
+
+
+def _nominees_by_subset(people: DataFrame) -> DataFrame:
+    """Among all who have a given set of hubs, ties go to the least ids, so each subset nominates only those."""
+    listed = people.where(F.col("hubs").isNotNull())
+
+    def by_subset(rows: DataFrame) -> DataFrame:
+        masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("bigint") - 1))
+        subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
+        return rows.withColumn("mask", masks).withColumn("subset", subset).drop("mask", "hubs")
+
+    asking = by_subset(listed.groupBy("class_id", "hubs").agg(F.max("wanted").alias("wanted")))
+    members = by_subset(listed.select(F.col("id").alias("candidate_id"), "hubs"))
+    nominated = with_members(asking, members, ["subset"], ["candidate_id"], first=F.col("wanted"))
+    overlap = F.max(F.size("subset")).alias("overlap")
+    return _shortlists(listed, nominated.groupBy("class_id", "candidate_id").agg(overlap))
+
+
+def _nominees_by_comparison(people: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Each class that was met nominates its least ids."""
+    asking = lookup(overlaps, people.groupBy("class_id").agg(F.max("wanted").alias("wanted")), ["class_id"])
+    members = people.select(F.col("class_id").alias("other_class"), F.col("id").alias("candidate_id"))
+    return _shortlists(people, with_members(asking, members, ["other_class"], ["candidate_id"], first=F.col("wanted")))
+
+
+def _shortlists(people: DataFrame, nominees: DataFrame) -> DataFrame:
+    """For each person, as many of their class's nominees as they want, greatest ``overlap`` first."""
+    ranked = nominees.select("class_id", "candidate_id", (-F.col("overlap")).alias("rank"))
+    asking = people.select("id", "class_id", "wanted")
+    chosen = with_members(asking, ranked, ["class_id"], ["rank", "candidate_id"], first=F.col("wanted"))
+    return chosen.select(*_PAIR, (-F.col("rank")).alias("overlap"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import math
+
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.cohesion import degree_table
 from edgeloom.analytics.degrees import ages
 from edgeloom.analytics.iteration import Numbering
-from edgeloom.analytics.suggestions import count_shared_contacts
+from edgeloom.analytics.suggestions import best_strangers
 from edgeloom.concurrency import together
 from edgeloom.functions.values import stable_random
 from edgeloom.learning.features import feature_vector, linear_score
@@ -18,25 +20,26 @@ from edgeloom.operators.keyed import lookup, top_per_key
 from edgeloom.scratch import Scratch, materialize
 
 _PAIR = ["id", "candidate_id"]
-# With fewer different hits or misses than this, a fitted model would be noise.
-_MIN_EXAMPLES = 30
 
 
-def propose_contacts(graph: PropertyGraph, limit: int = 5, hidden_share: float = 0.15, seed: int = 0) -> DataFrame:
+def propose_contacts(
+    graph: PropertyGraph, limit: int = 5, shortlist: int = 25, hidden_share: float = 0.15, seed: int = 0
+) -> DataFrame:
     """Up to ``limit`` likely new contacts per vertex, by ``position``, each with a ``score`` from 0 to 1.
 
-    A logistic regression scores the contacts of each vertex's contacts. To train it, a share of the present contacts
-    is hidden and must be found again from the rest.
+    Whatever the degrees involved, a vertex's candidates are the ``shortlist`` strangers with whom it shares most
+    contacts. A logistic regression ranks them, and the shortlist's order settles ties. To train it, a share of the
+    present contacts is hidden and must be found again from the rest.
     """
     spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
     pairs, people = together(
         spark, lambda: materialize(numbering.pairs(graph)), lambda: materialize(numbering.encode(ages(graph), "id"))
     )
     is_hidden = stable_random("src", "dst", seed=seed) < hidden_share
-    model = _train(mark_pairs(_candidates(pairs.where(~is_hidden), people, limit), pairs.where(is_hidden), "found"))
-    log_odds = F.log("shared_contacts") if model is None else linear_score(model, _features())
-    scored = _candidates(pairs, people, limit).withColumn("score", 1 / (1 + F.exp(-log_odds)))
-    top = top_per_key(scored.select(*_PAIR, "score"), ["id"], [F.desc("score"), "candidate_id"], limit)
+    examples = mark_pairs(_candidates(pairs.where(~is_hidden), people, shortlist), pairs.where(is_hidden), "found")
+    log_odds, candidates = together(spark, lambda: _learn(examples), lambda: _candidates(pairs, people, shortlist))
+    scored = candidates.select(*_PAIR, "shared_contacts", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    top = top_per_key(scored, ["id"], [F.desc("score"), F.desc("shared_contacts"), "candidate_id"], limit)
     return numbering.decode(top.select("id", "position", "candidate_id", "score"), *_PAIR)
 
 
@@ -46,23 +49,29 @@ def mark_pairs(proposals: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     return lookup(proposals, connected, _PAIR).fillna(False, [name])
 
 
-def _candidates(pairs: DataFrame, people: DataFrame, limit: int) -> DataFrame:
+def _candidates(pairs: DataFrame, people: DataFrame, shortlist: int) -> DataFrame:
     profiles = degree_table(pairs).join(people, "id")
-    candidates = lookup(count_shared_contacts(pairs, limit), profiles, ["id"])
+    candidates = lookup(best_strangers(pairs, shortlist).drop("position"), profiles, ["id"])
     candidates = lookup(candidates, profiles.toDF("candidate_id", "other_degree", "other_age"), ["candidate_id"])
     return candidates.withColumn("age_gap", F.abs(F.col("age") - F.col("other_age"))).drop("age", "other_age")
 
 
-def _train(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Examples are a few small numbers each, so equal ones are counted first and the fit runs on a small table."""
+def _learn(examples: DataFrame) -> Column:
+    """The log-odds that a candidate is ``found``. With only hits or only misses, that is the smoothed rate of hits.
+
+    Examples are a few small numbers each, so equal ones are counted first and the fit runs on a small table. The
+    fewer there are, the more the weights are held back.
+    """
     counted = examples.groupBy(examples.drop(*_PAIR).columns).count()
     found = F.col("found")
     with Scratch(examples.sparkSession) as scratch:
-        counted, kinds = scratch.measure(counted, hits=F.count_if(found), misses=F.count_if(~found))
-        if min(kinds.values()) < _MIN_EXAMPLES:
-            return None
+        counted, seen = scratch.measure(counted, hits=F.sum(F.when(found, F.col("count"))), total=F.sum("count"))
+        hits, total = seen["hits"] or 0, seen["total"] or 0
+        if hits in (0, total):
+            return F.lit(math.log((hits + 1) / (total - hits + 1)))
         weighted = counted.withColumns({"features": feature_vector(_features()), "label": found.cast("double")})
-        return LogisticRegression(weightCol="count", maxIter=15, regParam=0.001).fit(weighted)
+        model = LogisticRegression(weightCol="count", maxIter=15, regParam=0.001 + 1 / total).fit(weighted)
+        return linear_score(model, _features())
 
 
 def _features() -> list[Column]:

@@ -30,16 +30,17 @@ def scan_ordered(
     sum_before: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     first_after: Mapping[str, Column] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add columns that look at the other rows of the same key, which ``order`` must sort without ties.
 
     Each mapping goes from a new column's name to a value. ``sum_before`` sums it over all earlier rows, 0 if there
     are none. ``last_before`` and ``first_after`` take the nearest non-null one. Null keys are equal and nulls sort
-    first. The rows are stored first, so their lineage runs only once.
+    first. The rows are stored first, in ``scratch`` if one is given, so their lineage runs only once.
     """
     sums, lasts, firsts = sum_before or {}, last_before or {}, first_after or {}
     output = [*rows.columns, *sums, *lasts, *firsts]
-    scratch = Scratch(rows.sparkSession)
+    scratch = scratch or Scratch(rows.sparkSession)
     rows, total = scratch.count(rows)
     rows = rows.withColumns({"_key": F.struct(F.lit(0), *keys), "_place": F.struct(*order), **sums, **lasts, **firsts})
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.analytics import cohesion, communities, components, degrees, paths, patterns, similarity, suggestions
 from edgeloom.analytics.pagerank import pagerank as rank
+from edgeloom.analytics.sharding import locality_shards
 from edgeloom.functions.values import small_number
 from edgeloom.queries.inputs import contact_graph, people_graph
 
@@ -96,8 +97,8 @@ def landmark_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many shortest chains of acquaintance run through each person, which shows the brokers."""
-    return paths.betweenness(contact_graph(spark, data_dir))
+    """About how many shortest chains of relations run through each person, which shows the brokers."""
+    return paths.betweenness(people_graph(spark, data_dir))
 
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +108,4 @@ def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFra
 
 def locality_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight balanced shards that keep contacts together, as a partition key for cheaper traversals."""
-    return communities.locality_shards(contact_graph(spark, data_dir), shards=8)
+    return locality_shards(contact_graph(spark, data_dir), shards=8)

@@ -35,14 +35,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +67,10 @@ def everything_is_large(monkeypatch):
     """Lower the sizes from which groups are cut and edges are partitioned, so that small inputs go those ways."""
     monkeypatch.setattr("edgeloom.operators.ordered.MIN_BLOCK_ROWS", 1)
     monkeypatch.setattr("edgeloom.analytics.iteration.MAX_BROADCAST_EDGES", 0)
+    monkeypatch.setattr("edgeloom.operators.pairing.PAGE_ROWS", 4)
+
+
+@pytest.fixture(params=["broadcast", "partitioned"])
+def either_way_of_holding_edges(request, monkeypatch):
+    """Run a test with the edges of iterative algorithms broadcast, and again with them partitioned."""
+    monkeypatch.setattr("edgeloom.analytics.iteration.MAX_BROADCAST_EDGES", 10**6 * (request.param == "broadcast"))

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.analytics import cohesion, communities, components, paths, patterns, similarity, suggestions
+from edgeloom.analytics import cohesion, components, paths, patterns, sharding, similarity, suggestions
 from edgeloom.analytics.pagerank import pagerank
 from edgeloom.queries import analytics as queries
 from tests.brute_force import PlainGraph
@@ -57,11 +57,12 @@ def test_a_long_chain_is_one_component(spark):
     assert bag(found) == bag((key, "0000", 2000) for key in ids)
 
 
-def test_strongly_connected_components(graph):
+def test_strongly_connected_components(graph, either_way_of_holding_edges):
     assert bag(components.strongly_connected_components(graph)) == bag(PLAIN.components(PLAIN.out))
 
 
-def test_core_numbers(graph):
+def test_core_numbers(graph, either_way_of_holding_edges, monkeypatch):
+    monkeypatch.setattr("edgeloom.analytics.iteration.MAX_CHANGE_TABLES", 3)
     assert bag(cohesion.core_numbers(graph)) == bag(PLAIN.core_numbers())
 
 
@@ -71,9 +72,9 @@ def test_triangles(graph):
     assert bag(cohesion.triangle_counts(graph).select("id", "triangles")) == bag(expected)
 
 
-@pytest.mark.parametrize(("hub_degree", "main_hubs"), [(1000, 6), (10, 6), (10, 1), (2, 3), (0, 2)])
-def test_suggestions_are_the_same_whatever_counts_as_a_hub(contacts, hub_degree, main_hubs):
-    found = suggestions.contact_suggestions(contacts, 5, hub_degree, main_hubs)
+@pytest.mark.parametrize("hub_degree", [1000, 10, 2, 0])
+def test_suggestions_are_the_same_whatever_counts_as_a_hub(contacts, hub_degree):
+    found = suggestions.contact_suggestions(contacts, 5, hub_degree)
     assert bag(found) == bag(PLAIN_CONTACTS.suggestions(5))
 
 
@@ -92,16 +93,18 @@ def test_similar_contacts_misses_no_pair(contacts, threshold, min_contacts):
     assert bag(found) == bag(PLAIN_CONTACTS.similar_pairs(threshold, min_contacts))
 
 
-def test_betweenness_from_every_origin_is_exact(contacts):
-    found = dict(paths.betweenness(contacts, samples=1000).select("id", "betweenness").collect())
-    assert found == pytest.approx(PLAIN_CONTACTS.betweenness())
+def test_betweenness_from_every_origin_is_exact(contacts, either_way_of_holding_edges):
+    found = paths.betweenness(contacts, tolerance=0, batch=50).collect()
+    assert {row.id: row.betweenness for row in found} == pytest.approx(PLAIN_CONTACTS.betweenness())
+    assert all(row.standard_error == 0 for row in found)
 
 
 def test_sampled_betweenness_finds_the_broker(spark):
     circles = [[f"{side}{number}" for number in range(12)] for side in "abc"]
     relations = [pair for circle in circles for pair in combinations(circle, 2)]
     relations += [("broker", member) for circle in circles for member in circle[:3]]
-    found = paths.betweenness(graph_of(spark, ["broker", *sum(circles, [])], relations), samples=10)
+    graph = graph_of(spark, ["broker", *sum(circles, [])], relations)
+    found = paths.betweenness(graph, tolerance=0.05, leaders=1, batch=10)
     top = found.orderBy(F.desc("betweenness")).first()
     assert (top.id, top.betweenness) == ("broker", pytest.approx(3 * 12 * 12, rel=0.15))
 
@@ -129,10 +132,12 @@ def test_shards_keep_most_contacts_together(spark, small_data):
     assert assert_balanced_and_counted(placed, PlainGraph.read(small_data, "knows"), 8) >= 0.5
 
 
-def test_refinement_improves_shards_within_their_capacity(contacts):
-    placements = (communities.locality_shards(contacts, 4, target=1, max_passes=passes) for passes in (1, 3))
+def test_refinement_improves_shards_within_their_capacity_and_reports_a_shortfall(contacts, monkeypatch, caplog):
+    monkeypatch.setattr("edgeloom.analytics.sharding._COOLING_STEPS", 4)
+    placements = (sharding.locality_shards(contacts, 4, target=target) for target in (0, 1))
     first, refined = (assert_balanced_and_counted(placed.collect(), PLAIN_CONTACTS, 4) for placed in placements)
     assert refined > first
+    assert caplog.text.count("short of the 100.0% wanted") == 1
 
 
 @pytest.mark.parametrize("ids", [[], ["only"]])

@@ -50,7 +50,7 @@ def test_a_value_at_the_threshold_is_found_wherever_it_lies(spark):
     assert bag(hot_values(rows, ["value"])) == bag(("value", key, 1000, 200_000) for key in ("first", "last", ""))
 
 
-def test_reach(spark, odd_data):
+def test_reach(spark, odd_data, either_way_of_holding_edges):
     plain = PlainGraph.read(odd_data)
     estimated = {row.id: row[1:] for row in estimates.approx_reach(spark, odd_data).collect()}
     balls = {key: near | {key} for key, near in plain.around.items()}

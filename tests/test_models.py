@@ -85,7 +85,7 @@ def test_predicted_types_beat_the_commonest(spark, medium_data):
     assert errors <= 0.4 * sum(test[3] != commonest for test in tests)
 
 
-def test_embeddings_put_contacts_and_their_contacts_close(spark, medium_data):
+def test_embeddings_put_contacts_and_their_contacts_close(spark, medium_data, either_way_of_holding_edges):
     plain, rng = PlainGraph.read(medium_data, "knows"), random.Random(0)
     rows = models.vertex_embeddings(spark, medium_data).collect()
     vectors = {row.id: np.array(row.embedding) for row in rows}
