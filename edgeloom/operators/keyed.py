@@ -39,7 +39,9 @@ def lookup(
         else:
             # Spark shuffles a null-safe comparison on the pair (key or a default, whether the key is null).
             conditions.append(own.eqNullSafe(other))
-            table = table if match_nulls else table.where(column(table_key).isNotNull())
+            if not match_nulls:
+                table = table.where(column(table_key).isNotNull())
+                rows = rows.where(own.isNotNull()) if how in ("inner", "semi") else rows
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 

@@ -10,8 +10,7 @@ from edgeloom.operators import documents
 from edgeloom.operators.adjacency import adjacency_pages
 from edgeloom.operators.columns import preview
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
-from edgeloom.operators.graph import PropertyGraph
-from edgeloom.operators.keyed import lookup
+from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.plans.load import export_json_lines
 from edgeloom.queries.inputs import people_graph, table
 from edgeloom.scratch import new_folder
@@ -90,22 +89,27 @@ def trade_graph_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def party_id(label: str, key: str) -> Column:
         return F.concat(F.lit(f"{label}/"), F.col(key).cast("string"))
 
-    def parties(label: str, key: str, name: str) -> DataFrame:
-        rows = table(spark, data_dir, label)
-        return rows.select(party_id(label, key), F.lit(label), name).toDF("id", "entity", "name")
-
+    customers = table(spark, data_dir, "customer").select("c_custkey", F.col("c_name").alias("name"))
+    suppliers = table(spark, data_dir, "supplier").select("s_suppkey", F.col("s_name").alias(SINK_PARTITION))
+    # Each end is joined to its own table by number, the buyer once per order. Ids are built last.
     orders = table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
-    purchases = lookup(table(spark, data_dir, "lineitem"), orders, {"l_orderkey": "o_orderkey"}, "inner").select(
+    orders = lookup(orders, customers, {"o_custkey": "c_custkey"}, "inner")
+    items = lookup(table(spark, data_dir, "lineitem"), orders, {"l_orderkey": "o_orderkey"}, "inner")
+    purchases = lookup(items, suppliers, {"l_suppkey": "s_suppkey"}, "inner").select(
         party_id("customer", "o_custkey").alias("src"),
         party_id("supplier", "l_suppkey").alias("dst"),
         F.lit("buys from").alias("relationtype"),
+        "name",
+        SINK_PARTITION,
         F.col("l_quantity").alias("quantity"),
         F.col("l_shipdate").cast("date").alias("ship_date"),
     )
-    vertices = parties("customer", "c_custkey", "c_name").union(parties("supplier", "s_suppkey", "s_name"))
-    return documents.keyed_documents(PropertyGraph(vertices, purchases), "name").select(
-        "id", "label", "name", IS_EDGE, SOURCE, SINK, SINK_PARTITION, "quantity", "ship_date"
+    parties = union_all(
+        rows.select(party_id(label, rows.columns[0]), F.lit(label), rows.columns[1]).toDF("id", "entity", "name")
+        for label, rows in (("customer", customers), ("supplier", suppliers))
     )
+    shaped = union_all([documents.vertex_documents(parties, partition_key="name"), documents.edge_documents(purchases)])
+    return shaped.select("id", "label", "name", IS_EDGE, SOURCE, SINK, SINK_PARTITION, "quantity", "ship_date")
 
 
 def adjacency_documents(spark: SparkSession, data_dir: str) -> DataFrame:
