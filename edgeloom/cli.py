@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.audit.effects import Effect, apply_effect
 from edgeloom.audit.network import DATABASE, exposure_rule
 from edgeloom.operators.columns import SchemaError
-from edgeloom.plans import copy, load, maintain
+from edgeloom.plans import copy, load, maintain, send
 from edgeloom.queries.catalog import all_queries
 from edgeloom.session import build_session
 from edgeloom.sources.dialect import STANDARD, Dialect
@@ -44,21 +44,28 @@ def _parser() -> argparse.ArgumentParser:
     mode = copying.add_mutually_exclusive_group()
     mode.add_argument("--new-only", action="store_true", help="add the files that no earlier run took")
     mode.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
-    for reading in (whole_run, copying):
+    sending = command("send", _send, "raw", "curated", "reports")
+    sending.add_argument("--format", required=True, help="the connector's data source name")
+    sending.add_argument("--vertices", choices=["plain", "drop", "keep", "bag"], default="plain")
+    sending.add_argument("--partition-key", help="put each edge under its source's value of this column")
+    sending.add_argument("--encode", nargs="+", default=[], metavar="COLUMN", help="vertex columns to percent-encode")
+    for reading in (whole_run, copying, sending):
         for mark in ("delimiter", "quote", "escape"):
             reading.add_argument(f"--{mark}", default=getattr(STANDARD, mark))
         reading.add_argument("--skip-lines", type=int, default=0, help="lines before each file's header")
         reading.add_argument("--multiline", action="store_true", help="quoted values may span lines")
-    whole_run.add_argument("--person-table", default="person")
-    whole_run.add_argument("--relation-table", default="relation")
+    for modelling in (whole_run, sending):
+        modelling.add_argument("--person-table", default="person")
+        modelling.add_argument("--relation-table", default="relation")
 
     loading = command("load", _load, "persons", "relations", "collection")
     loading.add_argument("--format", default="parquet")
-    loading.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    for writing in (loading, sending):
+        writing.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     keyed = command("load-keyed", _load_keyed, "persons", "relations", "collection", "reports")
     keyed.add_argument("--partition-key", default="name")
     keyed.add_argument("--buckets", type=int, help="by default one per core, and at least 16")
-    for labelled in (whole_run, loading, keyed):
+    for labelled in (whole_run, loading, keyed, sending):
         labelled.add_argument("--label-column", default="relationtype")
     for plain in (whole_run, loading):
         plain.add_argument("--upsert-key", nargs="+", metavar="FIELD", help="replace documents that agree in these")
@@ -106,6 +113,26 @@ def _run(options: argparse.Namespace) -> None:
     _report("lines in quarantine", copy.CuratedZone(spark, options.curated).quarantine.read())
 
 
+def _send(options: argparse.Namespace) -> None:
+    """Copy raw files to curated tables and send their graph to a store through its connector."""
+    spark = _session(options)
+    send.send_files(
+        spark,
+        options.raw,
+        options.curated,
+        options.reports,
+        send.Connector(options.format, dict(options.option)),
+        send.Shape(options.vertices, options.partition_key, options.encode),
+        dialect=_dialect(options),
+        person_table=options.person_table,
+        relation_table=options.relation_table,
+        label_column=options.label_column,
+    )
+    _report("lines in quarantine", copy.CuratedZone(spark, options.curated).quarantine.read())
+    _report("people without an id", read_table(spark, f"{options.reports}/people_without_id"))
+    _report("dangling edges", read_table(spark, f"{options.reports}/dangling_edges"))
+
+
 def _copy(options: argparse.Namespace) -> None:
     """Copy raw files to one Parquet table per table name."""
     where = (_session(options), options.raw, options.curated)

@@ -19,12 +19,13 @@ def broken_links(stored: DataFrame) -> DataFrame:
     """The edges that a traversal can't follow.
 
     ``source_state`` and ``sink_state`` are ``ok`` if a vertex lies where the edge points, ``wrong_partition`` if
-    that id only exists under other names, else ``missing``.
+    that id only exists under other names, else ``missing``. Bodies are parsed once, into a narrow table of pointers.
     """
-    documents = unpack(stored, SOURCE, SINK, SINK_PARTITION)
+    pointers = (SOURCE, SINK, SINK_PARTITION)
+    documents = materialize(unpack(stored, *pointers).select("doc_no", *KEY, "is_edge", *pointers))
     placed = documents.where(~F.col("is_edge")).select(*KEY).distinct()
     anywhere = placed.select("id").distinct()
-    edges = documents.where("is_edge").select("doc_no", *KEY, SOURCE, SINK, SINK_PARTITION)
+    edges = documents.where("is_edge")
     for state, partition, vertex in (("source_state", "name", SOURCE), ("sink_state", SINK_PARTITION, SINK)):
         there = placed.withColumn("there", F.lit("ok"))
         edges = lookup(edges, there, {partition: "name", vertex: "id"}, match_nulls=True)

@@ -9,14 +9,15 @@ from edgeloom.functions import json_values as js
 from edgeloom.functions.encoding import percent_decode, percent_encode
 from edgeloom.operators.documents import SINK, SINK_PARTITION, SOURCE
 from edgeloom.operators.keyed import lookup, union_all
-from edgeloom.operators.stored import KEY, WRITE_ORDER, owner, unpack
+from edgeloom.operators.stored import KEY, WRITE_ORDER, new_number, owner, unpack
 
 
-def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert(stored: DataFrame, batch: DataFrame, first_no: int) -> DataFrame:
     """One document per key: the batch's, whole, or else the latest stored one. Needs one shuffle and no join.
 
     ``batch`` has stored rows and a ``precedence``, of which the greatest wins among those with one key. ``action``
-    is ``inserted``, ``replaced`` or ``kept``. A replacement with an equal body leaves the row as it is.
+    is ``inserted``, ``replaced`` or ``kept``. A replacement with an equal body leaves the row as it is, and the
+    other new rows are numbered from ``first_no``.
     """
     content = F.struct(*WRITE_ORDER, *(name for name in stored.columns if name not in (*KEY, *WRITE_ORDER)))
     in_batch = F.col("in_batch")
@@ -32,7 +33,7 @@ def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     winner = F.when(new.isNull() | new["body"].eqNullSafe(old["body"]), old).otherwise(new)
     whole = (F.col(name) if name in KEY else winner[name].alias(name) for name in stored.columns)
-    return merged.select(*whole, "action")
+    return merged.select(*whole, "action").withColumn("doc_no", F.coalesce("doc_no", new_number(first_no)))
 
 
 def backfill_keys(stored: DataFrame, persons: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def _rekey(documents: DataFrame, move: Column, repoint: Column) -> DataFrame:
     """Take ``name`` from the owner where ``move``, and ``_sinkPartition`` from the sink where ``repoint``."""
     sink_name = F.col("sink.name")
     rewrite = repoint & ~sink_name.eqNullSafe(F.col(SINK_PARTITION))
-    new_body = js.with_string_field(F.try_parse_json("body"), SINK_PARTITION, sink_name)
+    new_body = js.with_string_field(F.col("body"), SINK_PARTITION, sink_name)
     return documents.withColumns(
         {
             "name": F.when(move, F.col("owner.name")).otherwise(F.col("name")),

@@ -6,6 +6,7 @@ A row has the document's key (``name``, ``id``), its other fields as JSON in ``b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,29 +14,60 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import json_values as js
 from edgeloom.functions.encoding import percent_encode
+from edgeloom.functions.values import column
 from edgeloom.operators.documents import IS_EDGE, SOURCE, as_json
 from edgeloom.operators.keyed import greatest_per_key
 
 KEY = ("name", "id")
 WRITE_ORDER = ("written_at", "doc_no")
+STORED_COLUMNS = ("doc_no", "written_at", *KEY, "body")
 
 
-def to_stored(documents: DataFrame, written_at: datetime, **extra: Column) -> DataFrame:
+def to_stored(documents: DataFrame, written_at: datetime, first_no: int | None = None, **extra: Column) -> DataFrame:
     """Pack flat documents into stored rows, with any ``extra`` columns beside the body.
 
-    They get no ``doc_no``, since the writes of one load have no order.
+    They are numbered from ``first_no``, with gaps and in no order. Without it, numbering is left to the caller.
     """
-    name = F.col("name") if "name" in documents.columns else F.lit(None)
+    doc_no = F.lit(None).cast("bigint") if first_no is None else new_number(first_no)
+    packed = {"doc_no": doc_no, "written_at": F.lit(written_at), **_packed(documents.columns), **extra}
+    return documents.select([value.alias(name) for name, value in packed.items()])
+
+
+def in_stored_form(documents: DataFrame, first_no: int, write_time: str) -> DataFrame:
+    """Give every row of a table the stored columns, whether it has them already or is a flat document.
+
+    Flat documents count as written at the time in the column ``write_time``. Rows without a number get one from
+    ``first_no`` on. Other columns keep their values only in the rows that were stored rows before.
+    """
+    own = [name for name in documents.columns if name != write_time]
+    packed = {"doc_no": new_number(first_no), "written_at": F.col(write_time)}
+    if not has_stored_columns(own):
+        return documents.select([value.alias(name) for name, value in {**packed, **_packed(own)}.items()])
+    others = [name for name in own if name not in STORED_COLUMNS]
+    packed |= _packed([*KEY, *others])
     return documents.select(
-        F.lit(None).cast("bigint").alias("doc_no"),
-        F.lit(written_at).alias("written_at"),
-        name.cast("string").alias("name"),
-        F.col("id").cast("string"),
-        as_json([field for field in documents.columns if field not in KEY]).alias("body"),
-        *(value.alias(label) for label, value in extra.items()),
+        *(F.coalesce(name, value).alias(name) for name, value in packed.items()),
+        *(F.when(F.col("body").isNotNull(), column(name)).alias(name) for name in others),
     )
 
 
+def has_stored_columns(names: Sequence[str]) -> bool:
+    """Whether a table with these columns can hold stored rows."""
+    return set(STORED_COLUMNS) <= set(names)
+
+
+def new_number(first_no: int) -> Column:
+    """A different ``doc_no`` for each row, from ``first_no`` on."""
+    return F.monotonically_increasing_id() + first_no
+
+
+def _packed(names: Sequence[str]) -> dict[str, Column]:
+    """The key and body of a flat document with these columns."""
+    name = F.col("name") if "name" in names else F.lit(None)
+    body = as_json([field for field in names if field not in KEY])
+    return {"name": name.cast("string"), "id": F.col("id").cast("string"), "body": body}
+
+
 def unpack(stored: DataFrame, *fields: str) -> DataFrame:
     """Add the ``parsed`` body (null if unreadable), ``is_edge``, and the named fields, null unless strings."""
     parsed = F.col("parsed")

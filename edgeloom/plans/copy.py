@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from edgeloom.concurrency import together
 from edgeloom.functions.values import column
+from edgeloom.operators.columns import SchemaError
 from edgeloom.operators.keyed import union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.delimited import DelimitedFiles
@@ -64,7 +65,7 @@ class CuratedZone:
 
     def table_names(self) -> list[str]:
         """The names of the copied tables."""
-        return list(_columns_by_table(self.catalog.read().distinct()))
+        return sorted(row.table_name for row in self.catalog.read().select("table_name").distinct().collect())
 
 
 def copy_tables(
@@ -75,22 +76,31 @@ def copy_tables(
     dialect: Dialect = STANDARD,
     wildcard: str = "*",
     fail_on_bad_records: bool = False,
+    max_columns: int | None = MAX_COLUMNS,
 ) -> CuratedZone:
-    """Replace the curated tables with the content of all matching raw files.
+    """Replace the curated tables with the content of all matching raw files, and retire those that have none left.
 
     Tables and columns are found from the file names and headers. Bad records go to the zone's quarantine, or, with
-    ``fail_on_bad_records``, stop the copy before any table is touched.
+    ``fail_on_bad_records``, stop the copy before any table is touched. So do more than ``max_columns`` columns in all
+    tables together, which mostly means that files lack their headers; None lifts that limit.
     """
     zone = CuratedZone(spark, curated_path)
-    files = DelimitedFiles(RawFolder.discover(spark, raw_path, wildcard), dialect)
-    if fail_on_bad_records and (bad := files.bad_lines().orderBy("file_path", "line_no").first()):
-        raise BadRecordsError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}")
-    _copy(files, zone, run_no=None)
+    with Scratch(spark) as scratch:
+        files = DelimitedFiles(RawFolder.discover(spark, raw_path, wildcard), dialect, scratch)
+        if fail_on_bad_records and (bad := files.bad_lines().orderBy("file_path", "line_no").first()):
+            raise BadRecordsError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}")
+        _copy(files, zone, None, max_columns)
     return zone
 
 
 def copy_new_files(
-    spark: SparkSession, raw_path: str, curated_path: str, *, dialect: Dialect = STANDARD, wildcard: str = "*"
+    spark: SparkSession,
+    raw_path: str,
+    curated_path: str,
+    *,
+    dialect: Dialect = STANDARD,
+    wildcard: str = "*",
+    max_columns: int | None = MAX_COLUMNS,
 ) -> CuratedZone:
     """Add the files that no earlier run took to the curated tables, each row with its ``_source_file``.
 
@@ -104,7 +114,8 @@ def copy_new_files(
 
     def finish(run_no: int) -> None:
         taken = RawFolder(raw_path, ledger.read().where(F.col("run_no") == run_no))
-        _copy(DelimitedFiles(taken, dialect), zone, run_no)
+        with Scratch(spark) as parsed:
+            _copy(DelimitedFiles(taken, dialect, parsed), zone, run_no, max_columns)
         ledger.mark(Step(_FINISHED, run_no))
 
     progress = ledger.latest().progress
@@ -166,7 +177,7 @@ def describe_files(zone: CuratedZone) -> DataFrame:
     )
 
 
-def _copy(files: DelimitedFiles, zone: CuratedZone, run_no: int | None) -> None:
+def _copy(files: DelimitedFiles, zone: CuratedZone, run_no: int | None, max_columns: int | None) -> None:
     """Write the files' tables and bad lines: in place of the old ones, or added to them as a numbered run."""
 
     def write(table: Table, rows: DataFrame) -> None:
@@ -179,26 +190,25 @@ def _copy(files: DelimitedFiles, zone: CuratedZone, run_no: int | None) -> None:
         table = zone.table(name)
         stored_names = _stored_names(header_names, table.latest().schema if run_no else [])
         lineage = {"file_path": SOURCE_FILE} if run_no else {}
-        rows = DelimitedFiles(files.folder.of_tables(name), files.dialect).rows(stored_names, lineage)
+        rows = files.rows(stored_names, lineage, table=name)
         labelled = (column(to).alias(to, metadata={_HEADER_NAME: header}) for header, to in stored_names.items())
         write(table, rows.select(*labelled, *lineage.values()))
 
-    def copy_good_records() -> None:
-        columns = files.headers().select(table_name(F.col("file_path")), F.explode("names")).distinct()
-        with Scratch(zone.spark) as scratch:
-            columns = scratch.keep(columns.toDF("table_name", "column_name"))
-            copies = (partial(copy_table, name, names) for name, names in _columns_by_table(columns).items())
-            together(zone.spark, *copies)
-            write(zone.catalog, columns)
-
-    together(zone.spark, copy_good_records, lambda: write(zone.quarantine, files.bad_lines()))
+    columns = files.columns()
+    tables = _columns_by_table(columns, max_columns)
+    copies = (partial(copy_table, name, header_names) for name, header_names in tables.items())
+    together(zone.spark, *copies, lambda: write(zone.quarantine, files.bad_lines()))
+    if run_no is None and zone.catalog.exists():
+        for name in set(zone.table_names()) - set(tables):
+            zone.table(name).retire()
+    write(zone.catalog, columns)
 
 
-def _columns_by_table(columns: DataFrame) -> dict[str, list[str]]:
+def _columns_by_table(columns: DataFrame, max_columns: int | None) -> dict[str, list[str]]:
     """Fetch the distinct table and column names, which are schema and not data."""
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} different columns; do they lack their headers?")
+    found = columns.collect() if max_columns is None else columns.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
+        raise SchemaError(f"the files have over {max_columns} different columns; do they lack their headers?")
     tables: dict[str, list[str]] = {}
     for table, name in sorted(found):
         tables.setdefault(table, []).append(name)

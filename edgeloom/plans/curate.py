@@ -32,11 +32,8 @@ def merge_relation_changes(
 
     ``relations`` may be the table at ``merged_path`` itself.
     """
-    return together(
-        relations.sparkSession,
-        lambda: write_table(merge_relations(relations, changes), merged_path),
-        lambda: write_table(union_all([relations, changes]).where(~has_both_ends()), quarantine_path),
-    )[0]
+    write_table(union_all([relations, changes]).where(~has_both_ends()), quarantine_path)
+    return write_table(merge_relations(relations, changes), merged_path)
 
 
 def repair_dangling_edges(
@@ -50,11 +47,8 @@ def repair_dangling_edges(
     corrected = edges.withColumns({"src": F.col("new_src"), "dst": F.col("new_dst")}).select(graph.edges.columns)
     repaired = PropertyGraph(union_all([graph.vertices.limit(0), unmatched]), corrected, graph.label_column)
     _, relations = graph.to_tables()
-    together(
-        edges.sparkSession,
-        lambda: write_graph(repaired, placeholder_path, relation_path),
-        lambda: write_table(relations.where(~has_both_ends()), quarantine_path),
-    )
+    write_table(relations.where(~has_both_ends()), quarantine_path)
+    write_graph(repaired, placeholder_path, relation_path)
     return (
         edges.where((F.col("src_fix") != "none") | (F.col("dst_fix") != "none"))
         .groupBy("src", "dst", graph.label, "src_fix", "new_src", "dst_fix", "new_dst")

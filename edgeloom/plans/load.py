@@ -17,6 +17,7 @@ from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
 from edgeloom.operators.keyed import upsert_rows
 from edgeloom.operators.stored import to_stored
 from edgeloom.plans.copy import CuratedZone, copy_tables
+from edgeloom.plans.maintain import next_number
 from edgeloom.scratch import Scratch
 from edgeloom.sources.dialect import STANDARD, Dialect
 from edgeloom.sources.tables import Step, Table, read_table, write_table
@@ -58,15 +59,6 @@ def _store(documents: DataFrame, collection: Table, upsert_key: Sequence[str] |
         collection.replace(upsert_rows(stored, documents, upsert_key))
 
 
-def send_graph(graph: PropertyGraph, format: str, options: Mapping[str, str]) -> None:
-    """Append the plain documents through any Spark connector, such as that of a document store.
-
-    Vertices go first, so that the store never sees an edge before its ends. Atomicity is up to the connector.
-    """
-    for documents in (graph.vertices, edge_documents(graph.edges, graph.label_column)):
-        documents.write.format(format).options(**options).mode("append").save()
-
-
 def load_files(
     spark: SparkSession,
     raw_path: str,
@@ -87,16 +79,28 @@ def load_files(
     columns the senders add or leave out. ``upsert_key`` is as in :func:`load_graph`.
     """
     zone = copy_tables(spark, raw_path, curated_path, dialect=dialect)
-    if absent := {person_table, relation_table} - set(zone.table_names()):
-        raise SchemaError(f"no raw file with a good header belongs to {sorted(absent)}")
-    persons = _graph_table(zone, person_table, ["id"], person_properties)
-    relations = _graph_table(zone, relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
+    graph = curated_graph(zone, person_table, relation_table, label_column, person_properties, relation_properties)
     collection = Table(spark, collection_path)
-    graph = PropertyGraph.from_tables(persons, relations, label_column=label_column)
     _store(plain_documents(graph), collection, upsert_key)
     return collection
 
 
+def curated_graph(
+    zone: CuratedZone,
+    person_table: str = "person",
+    relation_table: str = "relation",
+    label_column: str = "relationtype",
+    person_properties: Sequence[str] | None = None,
+    relation_properties: Sequence[str] | None = None,
+) -> PropertyGraph:
+    """The graph of two copied tables, with all their columns or with exactly the named properties."""
+    if absent := [name for name in (person_table, relation_table) if not zone.table(name).exists()]:
+        raise SchemaError(f"no raw file with a good header belongs to {absent}")
+    persons = _graph_table(zone, person_table, ["id"], person_properties)
+    relations = _graph_table(zone, relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
+    return PropertyGraph.from_tables(persons, relations, label_column=label_column)
+
+
 def _graph_table(zone: CuratedZone, name: str, required: Sequence[str], properties: Sequence[str] | None) -> DataFrame:
     rows = zone.table(name).read()
     require_columns(rows, required, f"table {name!r}")
@@ -162,7 +166,10 @@ def append_once(
     written_at = datetime.now(UTC)
     parts = {"vertices": graph.vertices, "edges": edge_documents(graph.edges, graph.label_column)}
     for number, (part, documents) in enumerate(parts.items()):
-        collection.append(to_stored(documents, written_at, load_id=F.lit(load_id)), Step(f"load {load_id}", number))
+        step = Step(f"load {load_id}", number)
+        if not collection.latest().includes(step):
+            first_no = next_number(collection.read()) if collection.exists() else 1
+            collection.append(to_stored(documents, written_at, first_no, load_id=F.lit(load_id)), step)
         if after_write:
             after_write(part)
 

@@ -1,8 +1,8 @@
-"""Upkeep of a stored collection.
+"""Upkeep of a collection.
 
 Each job replaces the collection in one commit: if it fails, the old documents stay readable, and if it is repeated,
-nothing changes. Each returns a report of what it did. A report is lazy and reads the state before the job,
-so use it before that state's folders are removed.
+nothing changes. It takes flat documents, as loads write them, as well as stored rows, and leaves stored rows. Its
+report is read back from the files that it wrote, so use it before the next job replaces those.
 """
 
 from __future__ import annotations
@@ -14,18 +14,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.concurrency import together
-from edgeloom.operators import maintenance
+from edgeloom.functions.values import column
+from edgeloom.operators import inspection, maintenance
 from edgeloom.operators.changes import RELATION_KEY, is_delete, last_person_changes
+from edgeloom.operators.columns import SchemaError
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
-from edgeloom.operators.stored import KEY, current_documents, to_stored
-from edgeloom.scratch import Scratch
+from edgeloom.operators.keyed import lookup
+from edgeloom.operators.stored import (
+    KEY,
+    STORED_COLUMNS,
+    current_documents,
+    has_stored_columns,
+    in_stored_form,
+    to_stored,
+)
+from edgeloom.scratch import Scratch, materialize
 from edgeloom.sources.tables import Table, write_table
 
 
-def _rewrite(collection: Table, annotated: DataFrame) -> DataFrame:
-    """Store the collection's own columns of ``annotated``, and return all of it."""
-    collection.replace(annotated.select(collection.latest().schema.names))
-    return annotated
+def stored_rows(collection: Table) -> DataFrame:
+    """The collection in its stored form, which inspections and upkeep work on, each row with a number of its own."""
+    if collection.latest().partition_key not in (None, *KEY):
+        raise SchemaError(f"upkeep needs a collection keyed on one of {KEY}, or on nothing")
+    rows = collection.read()
+    if has_stored_columns(rows.columns) and rows.where("body IS NULL OR doc_no IS NULL").count() == 0:
+        return rows
+    packed = in_stored_form(collection.read(write_time="_write_time"), next_number(rows), "_write_time")
+    others = {f"values_{at}": name for at, name in enumerate(packed.columns) if name not in STORED_COLUMNS}
+    counts = {label: F.count(column(name)) for label, name in others.items()}
+    packed, found = Scratch(collection.spark).measure(packed, documents=F.count("*"), **counts)
+    return packed.drop(*(name for label, name in others.items() if not found[label]))
+
+
+def next_number(documents: DataFrame) -> int:
+    """A ``doc_no`` above all that a collection's rows have."""
+    highest = documents.agg(F.max("doc_no")).first()[0] if has_stored_columns(documents.columns) else None
+    return (highest or 0) + 1
 
 
 def upsert_documents(
@@ -34,50 +58,57 @@ def upsert_documents(
     """Replace the stored documents that have the keys of flat ``documents``, and insert the others.
 
     Of several new documents with one key, the greatest in the ``precedence`` columns wins. Those without an id or
-    an end go to ``rejected_path``. Returns the ``action`` taken for each key of the collection.
+    an end go to ``rejected_path``. Returns the whole collection, with the ``action`` taken for each key.
     """
     unusable = F.col("id").isNull()
     if IS_EDGE in documents.columns:
         unusable |= F.col(IS_EDGE).eqNullSafe(True) & (F.col(SOURCE).isNull() | F.col(SINK).isNull())
     batch = to_stored(documents.where(~unusable), datetime.now(UTC), precedence=F.struct(F.lit(0), *precedence))
     collection.declare(batch.drop("precedence").schema)
-    merged, _ = together(
+    stored = stored_rows(collection)
+    merged = maintenance.upsert(stored, batch, next_number(stored))
+    return together(
         collection.spark,
-        lambda: _rewrite(collection, maintenance.upsert(collection.read(), batch)),
+        lambda: collection.replace_annotated(merged, ["action"]),
         lambda: write_table(documents.where(unusable), rejected_path),
-    )
-    return merged.select(*KEY, "action")
+    )[0]
 
 
 def compact(collection: Table) -> DataFrame:
-    """Keep only the latest write of each key. Returns how many ``versions`` each key had."""
-    latest = current_documents(collection.read(), versions=F.count("*"))
-    return _rewrite(collection, latest).select(*KEY, "versions")
+    """Keep only the latest write of each key. Returns the documents, with how many ``versions`` each had."""
+    return collection.replace_annotated(current_documents(stored_rows(collection), versions=F.count("*")), ["versions"])
+
+
+def check_links(collection: Table) -> DataFrame:
+    """The edges that a traversal can't follow, as by :func:`inspection.broken_links`. Changes nothing."""
+    return inspection.broken_links(stored_rows(collection))
 
 
 def backfill_edge_keys(collection: Table, persons: DataFrame) -> DataFrame:
     """Move edges that were loaded without partition keys to their source. Returns each, ``resolved`` or not."""
-    documents = _rewrite(collection, maintenance.backfill_keys(collection.read(), persons))
+    documents = maintenance.backfill_keys(stored_rows(collection), persons)
+    documents = collection.replace_annotated(documents, [SINK_PARTITION, "resolved"])
     return documents.where(F.col("resolved").isNotNull()).select("doc_no", "id", "resolved", "name", SINK_PARTITION)
 
 
 def propagate_renames(collection: Table, person_changes: DataFrame) -> DataFrame:
     """Bring every partition key in line with its person's latest name. Returns the documents that changed."""
     names = last_person_changes(person_changes).where(~is_delete()).select("id", "name")
-    documents = _rewrite(collection, maintenance.apply_names(collection.read(), names))
+    documents = maintenance.apply_names(stored_rows(collection), names)
+    documents = collection.replace_annotated(documents, [SINK_PARTITION, "old_name", "changed"])
     return documents.where("changed").select("doc_no", "id", "old_name", "name", SINK_PARTITION)
 
 
 def erase_people(collection: Table, person_changes: DataFrame) -> DataFrame:
     """Remove the people whose last change is a delete, with all their edges. Returns the keys that went.
 
-    The documents stay on storage until the collection's :meth:`Table.unused_folders` are removed.
+    No reader sees the documents again, but they stay on storage until :meth:`Table.unused_folders` are removed.
     """
-    erased = last_person_changes(person_changes).where(is_delete())
-    documents = maintenance.mark_erased(collection.read(), erased)
-    stays = F.col("reason").isNull()
-    _rewrite(collection, documents.where(stays))
-    return documents.where(~stays).select("doc_no", *KEY, "reason")
+    stored = stored_rows(collection)
+    marked = maintenance.mark_erased(stored, last_person_changes(person_changes).where(is_delete()))
+    erased = materialize(marked.where(F.col("reason").isNotNull()).select("doc_no", *KEY, "reason"))
+    collection.replace(lookup(stored, erased.select("doc_no"), ["doc_no"], "anti"))
+    return erased
 
 
 def export_tables(stored: DataFrame, person_path: str, relation_path: str, quarantine_path: str) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators import inspection
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import union_all
 from edgeloom.operators.stored import KEY
 from edgeloom.plans import maintain
 from edgeloom.queries.inputs import people_graph, stored_collection, table
@@ -52,10 +52,7 @@ def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after dropping superseded writes, with the number of versions that each key had."""
-    collection = stored_collection(spark, data_dir)
-    versions = maintain.compact(collection)
-    compacted = lookup(collection.read(), versions, KEY, match_nulls=True)
-    return compacted.select(*KEY, "doc_no", "written_at", "body", "versions")
+    return maintain.compact(stored_collection(spark, data_dir)).select(*KEY, "doc_no", "written_at", "body", "versions")
 
 
 def collection_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.degrees import edge_counts
+from edgeloom.analytics.identity import DEFAULT_RULE, MatchRule
 from edgeloom.operators import changes, quality
+from edgeloom.operators.graph import PropertyGraph
 from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.plans import curate
 from edgeloom.queries.inputs import people_graph, table
 from edgeloom.scratch import new_folder
 
+# Accounts that were typed in again have slips in name and age and only some of their contacts. Strangers often share
+# a bot and a popular page, so it takes a third contact.
+RETYPED_ACCOUNTS = MatchRule(contact_similarity=0.3, min_shared_contacts=3, name_similarity=0.6, max_age_gap=3)
+
 
 def curated_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, the longest and commonest value, and values that need encoding, per curated column."""
@@ -81,8 +87,23 @@ def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``match_score`` is null for an id that matches no other.
     """
-    graph = people_graph(spark, data_dir)
-    merged, aliases = curate.resolve_identities(graph, new_folder(spark, "person"), new_folder(spark, "relation"))
+    return _resolved(people_graph(spark, data_dir), DEFAULT_RULE)
+
+
+def imported_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the accounts of a second system: merge each with the known person or other account that it repeats.
+
+    Lists the ids of both systems like :func:`person_identity_resolution`, and whether each ``is_imported``.
+    """
+    tables = ([name, f"imported_{name}"] for name in ("persons", "relations"))
+    graph = PropertyGraph.from_tables(*(union_all(table(spark, data_dir, name) for name in both) for both in tables))
+    imported = table(spark, data_dir, "imported_persons").select("id", F.lit(True).alias("is_imported")).distinct()
+    return lookup(_resolved(graph, RETYPED_ACCOUNTS), imported, ["id"]).fillna(False, ["is_imported"])
+
+
+def _resolved(graph: PropertyGraph, rule: MatchRule) -> DataFrame:
+    paths = (new_folder(graph.edges.sparkSession, purpose) for purpose in ("person", "relation"))
+    merged, aliases = curate.resolve_identities(graph, *paths, rule)
     people = graph.ids().join(aliases, "id", "left").withColumn("person_id", F.coalesce("person_id", "id"))
     return _with_edge_counts(people, "person_id", merged.edges)
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.scratch import new_folder
-from edgeloom.sources.raw_folder import RawFolder, restore_files
+from edgeloom.sources.archive import restore_files
+from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.raw_folder import RawFolder
 from edgeloom.sources.tables import Table
 
 
@@ -30,14 +37,26 @@ def contact_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     return people_graph(spark, data_dir).with_label("knows")
 
 
-def restored_files(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> RawFolder:
-    """The files of an archive table in a new folder, listed with the times at which they first landed."""
+def restored_folder(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> str:
+    """The path of a new folder with the files of an archive table."""
     return restore_files(table(spark, data_dir, archive), new_folder(spark, archive))
 
 
-def restored_folder(spark: SparkSession, data_dir: str, archive: str = "raw_files") -> str:
-    """The path of such a folder, for jobs that find the files themselves."""
-    return restored_files(spark, data_dir, archive).root
+def restored_files(spark: SparkSession, data_dir: str) -> RawFolder:
+    """The raw files, found in such a folder."""
+    return RawFolder.discover(spark, restored_folder(spark, data_dir))
+
+
+@contextmanager
+def mounted(spark: SparkSession, path: str) -> Iterator[str]:
+    """An address for a folder that means something only to this session, and only during the ``with`` block."""
+    store, (scheme, authority, folder) = f"store-{uuid.uuid4().hex}", Folder(spark, path).location()
+    link = f"fs.viewfs.mounttable.{store}.link./raw"
+    spark.conf.set(link, f"{scheme}://{authority}{quote(folder)}")
+    try:
+        yield f"viewfs://{store}/raw"
+    finally:
+        spark.conf.unset(link)
 
 
 def stored_collection(spark: SparkSession, data_dir: str) -> Table:

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE, plain_documents
-from edgeloom.operators.keyed import lookup
 from edgeloom.operators.stored import KEY, unpack
 from edgeloom.plans import load, maintain
-from edgeloom.queries.inputs import people_graph, restored_folder, stored_collection, table_path
+from edgeloom.plans.refresh import KeyedCollection
+from edgeloom.plans.send import Connector, Shape, send_files
+from edgeloom.queries.inputs import mounted, people_graph, restored_folder, stored_collection, table, table_path
 from edgeloom.scratch import new_folder
+from edgeloom.sources.archive import restore_files
 from edgeloom.sources.tables import Table
+from edgeloom.streaming.replay import by_arrival
 
 
 def files_to_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +50,7 @@ def collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the plain documents into the stored collection, and show each resulting document with its fate."""
     collection, fields = stored_collection(spark, data_dir), ("entity", "age", "label", SOURCE, SINK)
     documents = plain_documents(people_graph(spark, data_dir))
-    actions = maintain.upsert_documents(collection, documents, new_folder(spark, "rejected"), precedence=fields)
-    merged = lookup(collection.read(), actions, KEY, match_nulls=True)
+    merged = maintain.upsert_documents(collection, documents, new_folder(spark, "rejected"), precedence=fields)
     return unpack(merged, *fields).select(*KEY, "action", *fields)
 
 
@@ -74,3 +76,30 @@ def graph_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_new & F.col("is_edge")).alias("edge_copies"),
         )
     )
+
+
+def keyed_collection_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a collection keyed on name, then bring it up to date from both change feeds in two runs."""
+    collection = KeyedCollection(spark, new_folder(spark, "collection"))
+    collection.load(table(spark, data_dir, "persons"), table(spark, data_dir, "relations"))
+    for feeds in by_arrival([table(spark, data_dir, "person_changes"), table(spark, data_dir, "relation_changes")]):
+        collection.refresh(*feeds)
+    return collection.read().select(*KEY, "label", "age", IS_EDGE, SOURCE, SINK, SINK_PARTITION)
+
+
+def storage_to_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a store that only the session's settings define, through curated tables, to a connector that takes JSON.
+
+    Vertices are encoded and bagged, and edges are keyed. The result shows the value in each bag.
+    """
+    properties = ["name", "age", "town"]
+    connector = Connector("json", {"path": new_folder(spark, "store"), "lineSep": "\n"})
+    # Like HDFS, the mounted store allows no colon in a path.
+    storable = F.replace(F.replace("file_path", F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
+    archive = table(spark, data_dir, "raw_files").withColumn("file_path", storable)
+    with mounted(spark, restore_files(archive, new_folder(spark, "raw"))) as raw:
+        places = raw, new_folder(spark, "curated"), new_folder(spark, "reports")
+        shape = Shape("bag", partition_key="name", encoded=properties)
+        sent = send_files(spark, *places, connector, shape, person_properties=properties, relation_properties=["since"])
+    values = (F.get(name, 0)["_value"].alias(name) for name in ("age", "town"))
+    return sent.select("id", "label", "name", *values, "since", IS_EDGE, SOURCE, SINK, SINK_PARTITION)

@@ -46,3 +46,32 @@ FROM (SELECT name, id, 'earlier' AS origin FROM stored_documents
       UNION ALL SELECT NULL, {edge_id_sql()}, 'edge' FROM relations)
 GROUP BY ALL
 """
+
+KEYED_COLLECTION_REFRESH = f"""
+WITH people AS (
+    SELECT id, name, age FROM (FROM persons UNION ALL BY NAME FROM person_changes) WHERE id IS NOT NULL
+    QUALIFY op IS DISTINCT FROM 'delete' AND row_number() OVER (PARTITION BY id
+        ORDER BY changed_at DESC NULLS LAST, change_id DESC, name DESC NULLS LAST, age DESC NULLS LAST) = 1),
+links AS (
+    SELECT fromid, toid, relationtype FROM (FROM relations UNION ALL BY NAME FROM relation_changes)
+    QUALIFY op IS DISTINCT FROM 'delete' AND row_number() OVER (PARTITION BY fromid, toid, relationtype
+        ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)
+SELECT name, id, label, age, _isEdge, _vertexId, _sink, _sinkPartition
+FROM (SELECT name, url_encode(id) AS id, 'person' AS label, age FROM people
+      UNION ALL BY NAME
+      SELECT s.name, d.name AS _sinkPartition, {EDGE_FIELDS}
+      FROM links JOIN people s ON fromid = s.id JOIN people d ON toid = d.id)
+QUALIFY row_number() OVER (PARTITION BY name, id
+    ORDER BY _isEdge NULLS FIRST, label DESC NULLS LAST, _vertexId DESC, _sink DESC) = 1
+"""
+
+STORAGE_TO_CONNECTOR_LOAD = f"""
+WITH {RAW_RECORDS}
+SELECT id, label, name, age, town, since, _isEdge, _vertexId, _sink, _sinkPartition
+FROM (SELECT url_encode(id) AS id, 'person' AS label, url_encode(name) AS name, url_encode(age) AS age,
+             url_encode(town) AS town
+      FROM raw_person WHERE id IS NOT NULL
+      UNION ALL BY NAME
+      SELECT url_encode(s.name) AS name, url_encode(d.name) AS _sinkPartition, since, {EDGE_FIELDS}
+      FROM raw_relation JOIN raw_person s ON fromid = s.id JOIN raw_person d ON toid = d.id)
+"""

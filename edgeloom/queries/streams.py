@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.audit.network import exposure_rule
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
 from edgeloom.operators.stored import KEY
-from edgeloom.queries.inputs import restored_files, table
+from edgeloom.queries.inputs import table
 from edgeloom.scratch import new_folder
+from edgeloom.sources.archive import restore_files
 from edgeloom.streaming.alerts import RuleAlerts
 from edgeloom.streaming.collection import EdgeUpsert, FilesToGraph, VertexUpsert
 from edgeloom.streaming.holding import AwaitSource
 from edgeloom.streaming.monitors import BATCH, FollowerCounts, RelationActivity, WriteBursts
-from edgeloom.streaming.replay import replay
+from edgeloom.streaming.replay import by_arrival, replay
+from edgeloom.streaming.watcher import FolderWatcher
 
 
 def stream_files_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after upserting the documents of each raw file as it lands, with the file that each came from."""
-    raw = restored_files(spark, data_dir)
-    job = FilesToGraph(spark, new_folder(spark, "stream"), raw.root)
-    replay(job, raw.files, arrival="modified_at", deliveries=3)
+    archive, raw = table(spark, data_dir, "raw_files"), new_folder(spark, "raw")
+    watcher = FolderWatcher(spark, raw, new_folder(spark, "watcher"), manifest=archive)
+    job = FilesToGraph(spark, new_folder(spark, "stream"), raw)
+    for (landed,) in by_arrival([archive], "modified_at", deliveries=3):
+        restore_files(landed, raw)
+        watcher.poll()
+        job.catch_up(watcher.stream())
     return job.collection.read().select(*KEY, "age", "entity", "label", IS_EDGE, SOURCE, SINK, "file_path")
 
 

@@ -6,7 +6,7 @@ iterative job. It also tells the planner the data's real size and lets later rea
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 from typing import Any, Self
@@ -18,22 +18,33 @@ from edgeloom.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this run has made for itself in each shared folder.
+_run_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may go without naming one."""
+    """The folder that every executor can reach. A single-machine session that names none uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgeloom-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used before. It lasts until the application ends."""
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _run_folders:
+            path = f"{shared}/edgeloom-{uuid.uuid4().hex}"
+            folder = Folder(spark, path)
+            folder.create()
+            folder.remove_at_exit()
+            _run_folders[shared] = path
+    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 class Scratch:
@@ -80,5 +91,5 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays for as long as the shared folder's retention allows."""
+    """Compute ``rows`` once into a table that stays until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)

@@ -9,122 +9,137 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.operators.ordered import scan_ordered
+from edgeloom.scratch import Scratch
 from edgeloom.sources.dialect import STANDARD, Dialect
-from edgeloom.sources.raw_folder import RawFolder
-
-_FILE = ("file_path", "modified_at", "names")
+from edgeloom.sources.lines import FILE_COLUMNS, FileLines
+from edgeloom.sources.raw_folder import RawFolder, table_name
 
 
 @dataclass(frozen=True)
 class DelimitedFiles:
-    """The files of a raw folder, read in one dialect. All values are strings; nothing is trimmed or converted."""
+    """The files of a raw folder, read in one dialect. All values are strings; nothing is trimmed or converted.
+
+    The files are read and parsed once, when records are first asked for, into a table in ``scratch``. Good rows, bad
+    lines and column names all come from there.
+    """
 
     folder: RawFolder
     dialect: Dialect = STANDARD
+    scratch: Scratch | None = None
 
     def headers(self) -> DataFrame:
-        """One row per file: ``file_path`` and its column ``names``, which are null without a good header."""
-        headers = self.folder.headers(self.dialect.skip_lines, self.dialect.unfinished)
-        return headers.select("file_path", self.dialect.names(F.col("header")).alias("names"))
-
-    def rows(self, columns: Sequence[str] | Mapping[str, str], lineage: Mapping[str, str] | None = None) -> DataFrame:
-        """The good records. A column that a file's header lacks is null.
+        """One row per file: ``file_path`` and its column ``names``, null without a good header. Parses no record."""
+        found = FileLines(self.folder, self.dialect).headers()
+        return self.folder.files.select("file_path").join(found, "file_path", "left")
+
+    def columns(self) -> DataFrame:
+        """The distinct ``table_name`` and ``column_name`` of all good headers."""
+        return self._layouts.select("table_name", F.explode("names").alias("column_name")).distinct()
+
+    def rows(
+        self,
+        columns: Sequence[str] | Mapping[str, str],
+        lineage: Mapping[str, str] | None = None,
+        table: str | None = None,
+    ) -> DataFrame:
+        """The good records, of all files or of one ``table``. A column that a file's header lacks is null.
 
         ``columns`` lists header names, or maps them to output names. ``lineage`` adds any of ``file_path``,
-        ``modified_at`` and ``position`` (which rises through a file) under the output names that it maps them to.
+        ``modified_at`` and ``line_no`` under the output names that it maps them to.
         """
         output_names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
         origin = lineage or {}
-        written = {
-            f"field_{index}": F.get("fields", F.array_position("names", name).cast("int") - 1)
-            for index, name in enumerate(output_names)
-        }
-        good = self._records.where(F.col("reason").isNull() & (F.col("line") != "")).withColumns(written)
-        values = good.select(*origin, *(self.dialect.value(F.col(name)) for name in written))
+        good = self._records().where(F.col("reason").isNull())
+        if table is not None:
+            good = good.where(F.col("table_name") == table)
+        if "modified_at" in origin:
+            good = self._dated(good)
+        places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in output_names))
+        layouts = self._layouts.select("table_name", "layout", places.alias("places"))
+        good = lookup(good, layouts, ["table_name", "layout"])
+        written = {f"field_{index}": F.get("fields", F.get("places", index)) for index in range(len(output_names))}
+        values = good.withColumns(written).select(*origin, *(self.dialect.value(F.col(name)) for name in written))
         return values.toDF(*origin.values(), *output_names.values())
 
     def bad_lines(self) -> DataFrame:
         """What :meth:`rows` leaves out: ``file_path``, ``line_no`` (from 1), ``reason`` and the ``line`` itself."""
-        is_bad = F.col("reason").isNotNull()
-        records = self._records
-        if not self.dialect.multiline:
-            # The last line of each block goes along to tell how many lines the block has.
-            marked = records.where(is_bad | F.col("ends_block")).drop("modified_at", "names", "fields")
-            block_lines = F.when(F.col("ends_block"), F.col("position.index"))
-            records = scan_ordered(marked, ["file_path"], ["position"], sum_before={"earlier": block_lines})
-            records = records.withColumn("line_no", F.expr("header_line + earlier + position.index + 1"))
-        return records.where(is_bad).select("file_path", "line_no", "reason", "line")
+        return self._records().where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line")
 
     def fingerprints(self) -> DataFrame:
         """For each file with a good header and any ``lines`` after it: a 128-bit ``fingerprint`` of its content.
 
         Line ends, empty lines and the order of lines make no difference, so the parts of a file can be added up.
         """
-        sums = (F.sum(F.xxhash64(F.lit(seed), "names", "line").cast("decimal(38,0)")) for seed in range(2))
-        lines = self._lines().where(F.col("names").isNotNull() & (F.col("line") != ""))
-        by_file = lines.groupBy("file_path", "modified_at")
-        return by_file.agg(F.count("*").alias("lines"), F.array(*sums).alias("fingerprint"))
+        line = F.coalesce("line", F.array_join("fields", self.dialect.delimiter))
+        sums = (F.sum(F.xxhash64(F.lit(seed), "layout", line).cast("decimal(38,0)")) for seed in range(2))
+        by_file = self._records().where(F.col("width").isNotNull()).groupBy("file_path")
+        return self._dated(by_file.agg(F.count("*").alias("lines"), F.array(*sums).alias("fingerprint")))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.folder.files.select("file_path", "modified_at"), ["file_path"])
 
-    @cached_property
     def _records(self) -> DataFrame:
-        lines, line = self._lines(), F.col("line")
-        multiline = self.dialect.multiline
-        records = _join_lines(lines, self.dialect) if multiline else lines.withColumn("broken", F.lit(False))
-        # Behind a generator, the fields are split once and not again for each filter on them.
-        records = records.withColumn("fields", F.explode(F.array(self.dialect.split(line))))
+        return self._lines.where("line_no > header_line AND NOT is_empty")
+
+    @cached_property
+    def _layouts(self) -> DataFrame:
+        """The ``names`` of each table's different good headers."""
+        headers = self._lines.where("line_no = header_line AND names IS NOT NULL")
+        return self._scratch.keep(headers.select("table_name", "layout", "names").distinct())
+
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return self.scratch or Scratch(self.folder.files.sparkSession)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """All records, and also the empty lines, the headers and what precedes them."""
+        spark, scratch, lines = self.folder.files.sparkSession, self._scratch, FileLines(self.folder, self.dialect)
+        if not self.dialect.multiline:
+            return lines.store(lambda single: self._parse(single.withColumn("broken", F.lit(False))), scratch)
+        with Scratch(spark) as unjoined:
+            single = lines.store(lambda unchanged: unchanged, unjoined)
+            headers = single.where("line_no = header_line").withColumn("broken", F.lit(False)).drop("crlf")
+            records = _join_lines(single.where("line_no > header_line"), self.dialect, unjoined)
+            return scratch.keep(self._parse(union_all([records.drop("record"), headers])))
+
+    def _parse(self, records: DataFrame) -> DataFrame:
+        """Add the ``fields`` as written and the ``reason`` why a record is bad. Only bad ones keep their ``line``."""
+        line = F.col("line")
         reason = (
-            F.when(line == "", None)
-            .when(F.col("names").isNull(), "bad_header")
+            F.when(F.col("width").isNull(), "bad_header")
             .when(F.col("broken") | ~self.dialect.is_well_quoted(line, F.col("fields")), "broken_quoting")
-            .when(F.size("fields") < F.size("names"), "too_few_fields")
-            .when(F.size("fields") > F.size("names"), "too_many_fields")
+            .when(F.size("fields") < F.col("width"), "too_few_fields")
+            .when(F.size("fields") > F.col("width"), "too_many_fields")
             .when(F.col("garbled"), "invalid_utf8")
         )
-        return records.withColumn("reason", reason)
-
-    def _lines(self) -> DataFrame:
-        """One row per line. What follows a block's last line feed, mostly nothing, is marked ``ends_block``."""
-        blocks = self.folder.blocks(self.dialect.skip_lines, self.dialect.unfinished)
-        blocks = blocks.withColumns({"names": self.dialect.names(F.col("header")), "pieces": F.split("text", "\n")})
-        pieces = blocks.withColumns({"last": F.size("pieces") - 1, "valid": F.is_valid_utf8("text")}).select(
-            *_FILE, "header_line", "offset", "last", "valid", F.posexplode_outer("pieces").alias("index", "written")
-        )
-        written, ends_block = F.col("written"), F.col("index") == F.col("last")
-        crlf = written.endswith("\r") & ~ends_block
-        return pieces.select(
-            *_FILE,
-            "header_line",
-            F.struct("offset", "index").alias("position"),
-            ends_block.alias("ends_block"),
-            crlf.alias("crlf"),
-            # Splitting has turned invalid bytes into replacement characters.
-            (~F.col("valid") & written.contains("\N{REPLACEMENT CHARACTER}")).alias("garbled"),
-            F.when(crlf, F.left(written, F.length(written) - 1)).otherwise(written).alias("line"),
+        return (
+            records.withColumn("fields", self.dialect.split(line))
+            .withColumns({"reason": reason, "is_empty": line == "", "table_name": table_name(F.col("file_path"))})
+            .withColumn("line", F.when(F.col("reason").isNotNull(), line))
+            .drop("broken", "garbled", "crlf")
         )
 
 
-def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
+def _join_lines(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataFrame:
     """Join lines into records where a quoted value spans them, without reading any file in one task.
 
     A line starts inside a value if an odd number of quotes precede it in its file. That holds up to the first
     broken record. From there on no border can be trusted, so the remaining lines stay single and count as broken.
     """
-    lines = scan_ordered(
-        lines.where(~F.col("ends_block") | (F.col("line") != "")).withColumn("quotes", dialect.count_quotes("line")),
-        ["file_path"],
-        ["position"],
-        sum_before={"quotes_before": F.col("quotes"), "lines_before": F.lit(1)},
-    )
+    lines = lines.withColumn("quotes", dialect.count_quotes("line"))
+    counted = {"quotes_before": F.col("quotes")}
+    lines = scan_ordered(lines, ["file_path"], ["line_no"], sum_before=counted, scratch=scratch)
     starts_inside = F.col("quotes_before") % 2 == 1
     ends_inside = (F.col("quotes_before") + F.col("quotes")) % 2 == 1
     completed = F.concat_ws("", F.when(starts_inside, dialect.quote), "line", F.when(ends_inside, f"\n{dialect.quote}"))
-    line_no = F.col("header_line") + F.col("lines_before") + 1
+    line_no = F.col("line_no")
     lines = scan_ordered(
         lines.select(
-            *_FILE,
-            "position",
-            line_no.alias("line_no"),
+            *FILE_COLUMNS,
+            "line_no",
             "line",
             "garbled",
             F.when(~ends_inside, "").when(F.col("crlf"), "\r\n").otherwise("\n").alias("quoted_line_end"),
@@ -135,13 +150,13 @@ def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
         ["line_no"],
         last_before={"earlier_fault": F.col("fault")},
         first_after={"later_fault": F.col("fault"), "later_end": F.col("end")},
+        scratch=scratch,
     )
     record_end, nearest_fault = F.coalesce("end", "later_end"), F.coalesce("earlier_fault", "fault", "later_fault")
     broken = record_end.isNull() | F.coalesce(nearest_fault <= record_end, F.lit(False))
     record = F.when(broken, F.col("line_no")).otherwise(record_end)
     text = F.when(broken, F.col("line")).otherwise(F.concat("line", "quoted_line_end")).alias("text")
-    return lines.groupBy(*_FILE, broken.alias("broken"), record.alias("record")).agg(
-        F.min("position").alias("position"),
+    return lines.groupBy(*FILE_COLUMNS, broken.alias("broken"), record.alias("record")).agg(
         F.min("line_no").alias("line_no"),
         F.bool_or("garbled").alias("garbled"),
         F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "").alias("line"),

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -47,15 +49,28 @@ class Dialect:
         plain, escaped = f"[^{quote}{escape}]*+", escape + (quote if escape == quote else ".")
         return f"{quote}{plain}(?:{escaped}{plain})*+"
 
-    @property
-    def _field(self) -> str:
+    def _field(self, barred: str = "") -> str:
+        """A field that has none of the ``barred`` characters outside quotes."""
         quote = re.escape(self.quote)
-        return f"(?>{self._opened}{quote}|[^{re.escape(self.delimiter)}{quote}]*+)"
+        return f"(?>{self._opened}{quote}|[^{re.escape(self.delimiter)}{quote}{barred}]*+)"
+
+    @property
+    def header_pattern(self) -> str:
+        """Matches every file, up to and including its header's line end. The first group is the header.
+
+        Java and Python read it alike. A header that spans lines but is broken counts as its first line only.
+        """
+        field, line = self._field(r"\n"), r"[^\n]*+"
+        header = rf"{field}(?:{re.escape(self.delimiter)}{field})*+\r?(?![^\n])|{line}" if self.multiline else line
+        skipped = rf"(?:{line}\n?){{0,{self.skip_lines}}}+"
+        return rf"(?s)\A(?:{_BYTE_ORDER_MARK})?+{skipped}(?:\r?\n)*+({header})\n?"
 
     @property
     def unfinished(self) -> str | None:
-        """The pattern of a record that goes on in the next line, if records may do so."""
-        return f"(?s)(?:{self._field}{re.escape(self.delimiter)})*+{self._opened}" if self.multiline else None
+        """The pattern of a record that is well quoted as far as it goes, if records may span lines."""
+        field, escape = self._field(r"\n"), re.escape(self.escape)
+        pattern = rf"(?s)(?:{field}{re.escape(self.delimiter)})*+(?:{self._opened}{escape}?|{field}\r?)"
+        return pattern if self.multiline else None
 
     def is_well_quoted(self, record: Column, fields: Column | None = None) -> Column:
         """Whether every field is bare or wholly quoted. Pass ``fields`` if the record has been split already."""
@@ -64,7 +79,7 @@ class Dialect:
     def split(self, record: Column) -> Column:
         """The fields of a record as written, up to the first whose quoting is broken."""
         terminated = F.concat(record, F.lit(self.delimiter))
-        return F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({self._field}){re.escape(self.delimiter)}"), 1)
+        return F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({self._field()}){re.escape(self.delimiter)}"), 1)
 
     def value(self, field: Column) -> Column:
         """What a written field stands for."""
@@ -76,7 +91,7 @@ class Dialect:
         """The column names in a header; null if it is absent or broken, or a name is empty or repeated."""
         names = F.transform(self.split(header), lambda field: F.coalesce(self.value(field), F.lit("")))
         distinct = F.size(F.array_remove(F.array_distinct(names), "")) == F.size(names)
-        return F.when(F.is_valid_utf8(header) & self.is_well_quoted(header) & distinct, names)
+        return F.when(self.is_well_quoted(header) & distinct, names)
 
     def count_quotes(self, line: Column) -> Column:
         """The number of quotes in a line that open or close a field."""

@@ -1,18 +1,21 @@
-"""Small bookkeeping files, reached through the same Hadoop file systems as Spark's own readers and writers."""
+"""Listings and small files, reached through the same Hadoop file systems as Spark's own readers and writers."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_FOLDERS_AT_ONCE = 1_000
+
 
 class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
@@ -23,6 +26,10 @@ class Folder:
         uri = self._files.makeQualified(self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
+    def uri(self) -> str:
+        """The path with the session's defaults filled in, as Spark's readers take it."""
+        return self._files.makeQualified(self._path).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._path)
@@ -31,9 +38,44 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, below: str = "") -> list[str]:
+        """The names of the files and folders directly inside, or inside a subfolder; none if that isn't there."""
+        if not self.has(below):
+            return []
+        paths = self._texts(self._each(self._entries(self._child(below)), "getPath"))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def walk(self) -> Iterator[list[list]]:
+        """The files at any depth, in batches of three lists: relative paths, sizes, and modification milliseconds."""
+        pending, prefix = [self._path], len(self.uri()) + 1
+        while pending:
+            entries = self._entries(pending.pop())
+            folders = self._each(self._where(entries, "isDirectory"), "getPath")
+            for some in self._commons("ListUtils").partition(folders, _FOLDERS_AT_ONCE):
+                pending.append(self._commons("IteratorUtils").toArray(some.iterator(), self._path.getClass()))
+            files, getters = self._where(entries, "isFile"), ("getPath", "getLen", "getModificationTime")
+            paths, sizes, times = (self._texts(self._each(files, getter)) for getter in getters)
+            yield [[path[prefix:] for path in paths], list(map(int, sizes)), list(map(int, times))]
+
+    # The helpers below work on whole Java lists. Several calls into the JVM for each file would take far longer.
+
+    def _entries(self, folders):
+        iterators = self._commons("IteratorUtils")
+        return iterators.toList(iterators.getIterator(self._files.listStatus(folders)))
+
+    def _where(self, objects, test: str):
+        return self._commons("ListUtils").select(objects, self._commons("PredicateUtils").invokerPredicate(test))
+
+    def _each(self, objects, getter: str):
+        call = self._commons("TransformerUtils").invokerTransformer(getter)
+        return self._commons("CollectionUtils").collect(objects, call)
+
+    def _texts(self, objects) -> list[str]:
+        joined = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join("\0", objects)
+        return joined.split("\0") if joined else []
+
+    def _commons(self, name: str):
+        return getattr(self._jvm, f"org.apache.commons.collections4.{name}")
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
@@ -47,6 +89,22 @@ class Folder:
         finally:
             stream.close()
 
+    def read_bytes(self, name: str, start: int, count: int) -> bytes:
+        """A part of a file; less than ``count`` bytes only where the file ends."""
+        stream = self._files.open(self._child(name))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder inside, making the folders above its new place. Nothing is replaced."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"{name} could not be moved to {target.toString()}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         draft, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
@@ -61,3 +119,7 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder with all that it holds. Only for scratch folders that the running job made."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, once the application ends."""
+        self._files.deleteOnExit(self._path)

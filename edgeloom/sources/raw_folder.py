@@ -1,23 +1,33 @@
-"""The raw zone: a folder tree of text files, listed and read by Spark tasks."""
+"""The raw zone: a folder tree of text files, on any file system that the session is configured for.
+
+Spark's own readers fetch the bytes. This module only tells them which files to take, including those that they would
+pass over for their names.
+"""
 
 from __future__ import annotations
 
 import dataclasses
-import math
 import re
-from functools import cached_property, partial, reduce
+import uuid
+from collections.abc import Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from edgeloom.scratch import Scratch, materialize
-from edgeloom.sources import file_tasks
+from edgeloom.functions.encoding import percent_decode
+from edgeloom.operators.keyed import union_all
 from edgeloom.sources.filesystem import Folder
 
-_MIN_RANGE_BYTES = 1 << 19
-_MAX_RANGE_BYTES = 1 << 27
-_MAX_FILES_PER_TASK = 1000
+WHOLE_FILE_BYTES = 16 << 20
+
+_LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")})
+# Spark takes paths with such a part for unfinished work, and Hadoop's local checksums trip over a colon.
+_AWKWARD = r"(?:\A|/)[_.]|\._COPYING_|:"
+_ALIAS_ROOT = "viewfs://edgeloom-"
+# Files that are read whole at any size: the line reader would try to decompress them, or their name has a colon.
+_UNSPLITTABLE = r"(?:\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)|:[^/]*)\z"
 
 
 def file_name(file_path: Column) -> Column:
@@ -40,105 +50,90 @@ def matches_wildcard(file_path: Column, wildcard: str) -> Column:
 class RawFolder:
     """Some files below ``root``. ``files`` has their relative ``file_path``, ``size_bytes`` and ``modified_at``.
 
-    Files are read in ranges of ``range_bytes``, so a large one is shared among many tasks. By default that size
-    follows from the amount of data and the number of cores.
+    A file of up to ``whole_bytes`` is read in one piece, and a larger one is shared among tasks. If ``selection`` is
+    set, the files are all below the root whose ``file_path`` meets it, and needn't be named to Spark one by one.
     """
 
     root: str
     files: DataFrame
-    range_bytes: int | None = None
+    whole_bytes: int = WHOLE_FILE_BYTES
+    selection: Column | None = None
 
     @classmethod
-    def discover(cls, spark: SparkSession, root: str, wildcard: str = "*", folders_per_task: int = 512) -> RawFolder:
-        """Find the matching files at any depth, including empty ones and those whose names Spark would hide.
-
-        A task descends into a limited number of folders and hands back the rest, which the next pass spreads over
-        the cluster. So one large subtree doesn't leave the listing to one task.
-        """
-        top, scratch = Folder(spark, root), Scratch(spark)
+    def discover(cls, spark: SparkSession, root: str, wildcard: str = "*") -> RawFolder:
+        """Find the matching files at any depth, including empty ones and those whose names Spark would hide."""
+        top = Folder(spark, root)
         if not top.exists():
             raise FileNotFoundError(f"there is no raw folder {root}")
-        walk = partial(file_tasks.walk, top.location(), folders_per_task)
-        folders, passes = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
-        while True:
-            entries = folders.mapInArrow(walk, from_arrow_schema(file_tasks.ENTRIES))
-            entries, seen = scratch.measure(entries, folders=F.count_if("is_folder"))
-            passes.append(entries)
-            if not seen["folders"]:
-                break
-            tasks = min(seen["folders"], spark.sparkContext.defaultParallelism)
-            folders = entries.where("is_folder").select("file_path").repartition(tasks)
-        files = (
-            reduce(DataFrame.union, passes)
-            .where(~F.col("is_folder") & matches_wildcard(F.col("file_path"), wildcard))
-            .select("file_path", "size_bytes", F.timestamp_micros("modified_micros").alias("modified_at"))
-        )
-        return cls(root, files)
+        listing = pa.Table.from_batches((pa.record_batch(batch, _LISTING) for batch in top.walk()), _LISTING)
+        files = spark.createDataFrame(listing.combine_chunks())
+        return cls(root, files, selection=F.lit(True)).where(matches_wildcard(F.col("file_path"), wildcard))
+
+    @property
+    def storage(self) -> Folder:
+        """The root, for looking into single files."""
+        return Folder(self.files.sparkSession, self.root)
 
     def where(self, condition: Column) -> RawFolder:
-        """The files that meet a condition. The others are never opened."""
-        return dataclasses.replace(self, files=self.files.where(condition))
+        """The files whose ``file_path`` meets a condition. The others are never opened."""
+        selection = None if self.selection is None else self.selection & condition
+        return dataclasses.replace(self, files=self.files.where(condition), selection=selection)
 
     def of_tables(self, *names: str) -> RawFolder:
         """The files of the named tables."""
         return self.where(table_name(F.col("file_path")).isin(*names))
 
-    def headers(self, skip_lines: int = 0, unfinished: str | None = None) -> DataFrame:
-        """Each file's ``header``: its first non-empty line after the skipped ones, or null. Reads no further.
-
-        A header that matches the pattern ``unfinished`` goes on in the next line.
-        """
-        tasks = math.ceil(self._volume[0] / _MAX_FILES_PER_TASK)
-        ranges = self.files.withColumns({"start": F.lit(0), "stop": F.lit(0)})
-        return self._read(ranges, tasks, skip_lines, unfinished).select("file_path", "header")
-
-    def blocks(self, skip_lines: int = 0, unfinished: str | None = None) -> DataFrame:
-        """The text after each header, cut between lines into blocks of about a megabyte.
-
-        Columns: ``file_path``, ``modified_at``, ``header``, ``header_line`` (its line number), ``offset``, ``text``.
-        """
-        file_count, total_bytes = self._volume
-        per_core = math.ceil(total_bytes / self.files.sparkSession.sparkContext.defaultParallelism)
-        size = self.range_bytes or min(max(per_core, _MIN_RANGE_BYTES), _MAX_RANGE_BYTES)
-        tasks = math.ceil(max(total_bytes / max(size, _MIN_RANGE_BYTES), file_count / _MAX_FILES_PER_TASK))
-        ranges = (
-            self.files.withColumn("start", F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(size))))
-            .where(F.col("start") < F.col("size_bytes"))
-            .withColumn("stop", F.least(F.col("start") + size, "size_bytes"))
-        )
-        return self._read(ranges, tasks, skip_lines, unfinished)
-
-    @cached_property
-    def _volume(self) -> tuple[int, int]:
-        file_count, total_bytes = self.files.agg(F.count("*"), F.sum("size_bytes")).first()
-        return file_count, total_bytes or 0
-
-    def _read(self, ranges: DataFrame, tasks: int, skip_lines: int, unfinished: str | None) -> DataFrame:
-        location = Folder(self.files.sparkSession, self.root).location()
-        read = partial(file_tasks.read_ranges, location, skip_lines, unfinished)
-        return (
-            ranges.select("file_path", F.unix_micros("modified_at").alias("modified_micros"), "start", "stop")
-            .repartition(max(tasks, 1))
-            .mapInArrow(read, from_arrow_schema(file_tasks.BLOCKS))
-            .select(
-                "file_path",
-                F.timestamp_micros("modified_micros").alias("modified_at"),
-                F.col("header").cast("string"),
-                "header_line",
-                "offset",
-                F.col("text").cast("string"),
-            )
-        )
-
-
-def restore_files(archive: DataFrame, root: str) -> RawFolder:
-    """Write an archive table of ``file_path``, ``modified_at`` and ``content`` out as UTF-8 files below ``root``.
-
-    Storage stamps the files with the time of writing. The returned listing has their original times.
-    """
-    folder = Folder(archive.sparkSession, root)
-    folder.create()
-    content = F.col("content").cast("binary")
-    rows = archive.select("file_path", F.length(content).cast("bigint").alias("size_bytes"), "modified_at", content)
-    written = rows.mapInArrow(partial(file_tasks.write, folder.location()), rows.drop("content").schema)
-    return RawFolder(root, materialize(written))
+    def dated(self, manifest: DataFrame) -> RawFolder:
+        """The files with the ``modified_at`` that a manifest gives their ``file_path``, for files that were copied."""
+        times = manifest.select("file_path", F.col("modified_at").alias("stated"))
+        files = self.files.join(times, "file_path", "left").withColumn("modified_at", F.nvl("stated", "modified_at"))
+        return dataclasses.replace(self, files=files.drop("stated"))
+
+    def large_files(self) -> dict[str, int]:
+        """The path and size of the files that are worth splitting."""
+        return dict(self.files.where(self._is_large()).select("file_path", "size_bytes").collect())
+
+    def texts(self, also: Sequence[str] = ()) -> DataFrame:
+        """The ``file_path`` and whole ``text`` of the files that aren't empty or large, and of those in ``also``."""
+        is_whole = (F.col("size_bytes") > 0) & ~self._is_large()
+        in_tree = ~F.col("file_path").rlike(_AWKWARD) & F.lit(self.selection is not None)
+        named = [*also, *(row.file_path for row in self.files.where(is_whole & ~in_tree).select("file_path").collect())]
+        scans = [self._scan_files("binaryFile", named)] if named or self.selection is None else []
+        if self.selection is not None:
+            tree = self._scan("binaryFile", [self.storage.uri()], {"recursiveFileLookup": "true"})
+            scans.append(tree.where(is_whole & in_tree & self.selection))
+        return union_all(scan.select("file_path", F.col("content").cast("string").alias("text")) for scan in scans)
+
+    def lines(self, paths: Sequence[str]) -> DataFrame:
+        """The ``file_path`` and ``text`` of each line, its ``split``, and a ``row`` that counts up within that."""
+        split, row = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+        scan = self._scan_files("text", paths, lineSep="\n")
+        return scan.select("file_path", F.col("value").alias("text"), split, row)
+
+    def _is_large(self) -> Column:
+        return (F.col("size_bytes") > self.whole_bytes) & ~F.col("file_path").rlike(_UNSPLITTABLE)
+
+    def _scan_files(self, format: str, paths: Sequence[str], **options: str) -> DataFrame:
+        """Scan files by name. Spark refuses awkward names even then, so the scan mounts those under an alias."""
+        root, (scheme, authority, base) = self.storage.uri(), self.storage.location()
+        mount, locations = f"{_ALIAS_ROOT}{uuid.uuid4().hex}", []
+        for path in paths:
+            if not re.search(_AWKWARD, path.rpartition("/")[2]) and ":" not in path:
+                locations.append(f"{root}/{path}")
+                continue
+            alias = f"/{path.encode().hex()}"
+            locations.append(mount + alias)
+            link = f"fs.viewfs.mounttable.{mount.partition('//')[2]}.link.{alias}"
+            options[link] = f"{scheme}://{authority}{quote(base.rstrip('/'))}/{quote(path)}"
+            options |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+        return self._scan(format, locations, options)
+
+    def _scan(self, format: str, locations: Sequence[str], options: dict[str, str]) -> DataFrame:
+        """The rows of Spark's reader, with their file's ``size_bytes`` and its ``file_path`` below the root."""
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
+        scan = self.files.sparkSession.read.format(format).options(**options).load(literal)
+        uri = F.col("_metadata.file_path")
+        absolute = percent_decode(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""))
+        below_root = F.substr(absolute, F.lit(len(self.storage.location()[2].rstrip("/")) + 2))
+        path = F.when(uri.startswith(_ALIAS_ROOT), F.unhex("_metadata.file_name").cast("string")).otherwise(below_root)
+        return scan.select("*", "_metadata", path.alias("file_path"), F.col("_metadata.file_size").alias("size_bytes"))

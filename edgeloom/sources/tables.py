@@ -1,13 +1,15 @@
 """Tables and collections on shared storage.
 
-Spark's own append and overwrite modes can leave a half-written table behind. Here every write goes to a new
-folder and becomes visible through a small commit file, which lists the folders that make up the table::
+Spark's own append and overwrite modes can leave a half-written table behind, and overwrite deletes its input if a job
+reads the table that it replaces. Here every write goes to a new hidden folder and counts once a small commit file
+names it. Its files then move up into the table's folder, where any plain reader finds just the current rows::
 
+    people/part-....snappy.parquet
     people/_commits/0000000002.json
-    people/_write=1-5f0c.../_bucket=7/part-....snappy.parquet
-    people/_write=2-a41e.../...
+    people/_retired/2/part-....snappy.parquet
+    people/_writes/_write=3-a41e.../
 
-Nothing is overwritten or deleted, so a job may read the table that it replaces. One writer at a time is assumed.
+Replaced files are set aside and never deleted. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -25,12 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.functions.values import column
+from edgeloom.operators.keyed import rows_for, union_all
 from edgeloom.sources.filesystem import Folder
 
 _log = logging.getLogger(__name__)
 
+# How many buckets a keyed table gets unless its writer says so. By default there is one per core.
+BUCKETS_SETTING = "spark.edgeloom.buckets"
+
 _WRITE = "_write"
 _BUCKET = "_bucket"
+_WRITES = "_writes"
+_RETIRED = "_retired"
+# Left in a replacing write's folder once the files that it replaces have been set aside.
+_CLEARED = "_CLEARED"
 _MIN_BUCKETS = 16
 # Small row groups let a keyed read skip most of a bucket, and let several tasks share the file of a hot key.
 _KEYED_ROW_GROUP_ROWS = 50_000
@@ -51,8 +61,11 @@ class Commit:
     format: str
     partition_key: str | None
     buckets: int
+    snapshots: bool
     number: int = 0
+    # The hidden folders that may hold rows, and whether they take the place of the files in the table's own folder.
     folders: Sequence[str] = ()
+    replaces: bool = False
     fields: Sequence[dict[str, Any]] = ()
     progress: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
@@ -71,6 +84,9 @@ class Table:
 
     With a ``partition_key``, rows are hashed into ``buckets`` folders and sorted by that key, so that one key's
     rows lie together however many keys there are. The first write settles the format and layout.
+
+    With ``snapshots``, files stay in their hidden folders. Only this class can then read the table, but a DataFrame
+    stays valid whatever is written later, and nothing is renamed, which suits streams and object stores.
     """
 
     def __init__(
@@ -82,13 +98,16 @@ class Table:
         options: Mapping[str, str] | None = None,
         partition_key: str | None = None,
         buckets: int | None = None,
+        snapshots: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._options = dict(options or {})
+        self._root = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
-        buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
-        self._unwritten = Commit(format, partition_key, buckets)
+        one_per_core = max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(one_per_core)))
+        self._unwritten = Commit(format, partition_key, buckets, snapshots)
 
     def latest(self) -> Commit:
         """The current state; number 0 before the first write."""
@@ -102,13 +121,13 @@ class Table:
         return Commit(**json.loads(self._commits.read_text(_commit_name(number)))) if number else self._unwritten
 
     def exists(self) -> bool:
-        """Whether anything was committed."""
-        return self._commits.has(_commit_name(1))
+        """Whether anything was committed, and the table wasn't retired since."""
+        return bool(self.latest().fields)
 
     def declare(self, schema: StructType) -> None:
         """Make the table readable before its first rows arrive. Does nothing if it exists."""
         if not self.exists():
-            self._commit(self._unwritten, (), _merged_fields((), schema), None)
+            self._commit(self._settled(), (), _merged_fields((), schema), None)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, which may bring new columns or lack old ones. A step that was committed before is skipped."""
@@ -118,14 +137,39 @@ class Table:
         """Make ``rows`` the whole table. A step that was committed before is skipped."""
         self._write(rows, step, keep_old=False)
 
+    def replace_annotated(self, rows: DataFrame, notes: Sequence[str]) -> DataFrame:
+        """Like :meth:`replace`, and read ``rows`` back. The columns ``notes`` are stored but no part of the table."""
+        self._write(rows, None, keep_old=False, notes=notes)
+        return self._scan(dataclasses.replace(self.latest(), fields=_merged_fields((), rows.schema))).drop(_BUCKET)
+
+    def retire(self) -> None:
+        """Set all rows aside. The table no longer exists until it is written again."""
+        self._settle(self._commit(self._settled(), (), (), None, True))
+
     def mark(self, step: Step) -> None:
         """Record a step as done without changing any row."""
-        current = self.latest()
+        current = self._settled()
         self._commit(current, current.folders, current.fields, step)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
-        return self._scan(self.latest()).drop(_BUCKET)
+    def read(self, write_time: str | None = None) -> DataFrame:
+        """The rows as of now, optionally with a column ``write_time`` that tells when each one's file was written.
+
+        Later appends don't change the returned DataFrame. Without ``snapshots`` it lasts until the table is replaced.
+        """
+        return self._scan(self.latest(), write_time).drop(_BUCKET)
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all its columns, nulls being equal.
+
+        If the partition key is among them, only the buckets of its values are opened.
+        """
+        current = self.latest()
+        rows = self._scan(current)
+        if current.partition_key in wanted.columns:
+            key = column(current.partition_key).cast(current.schema[current.partition_key].dataType)
+            buckets = wanted.agg(F.collect_set(_bucket_of(key, current.buckets))).first()[0]
+            rows = rows.where(F.col(_BUCKET).isin(buckets))
+        return rows_for(rows.drop(_BUCKET), wanted)
 
     def read_keys(self, keys: Sequence[Any]) -> DataFrame:
         """The rows of the given partition keys, None included. Only their buckets are opened."""
@@ -141,29 +185,41 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of replaced or failed writes, which may be removed once no reader uses an older state."""
         current = self.latest()
-        writes = {name: re.match(rf"{_WRITE}=(\d+)-", name) for name in Folder(self.spark, self.path).names()}
-        settled = [name for name, write in writes.items() if write and int(write[1]) <= current.number]
-        return [f"{self.path}/{name}" for name in settled if name not in current.folders]
-
-    def _scan(self, commit: Commit) -> DataFrame:
-        if commit.number == 0:
-            raise FileNotFoundError(f"nothing was committed to {self.path}")
+        writes = {f"{_WRITES}/{name}": re.match(rf"{_WRITE}=(\d+)-", name) for name in self._root.names(_WRITES)}
+        ended = [name for name, write in writes.items() if write and int(write[1]) <= current.number]
+        retired = [f"{_RETIRED}/{name}" for name in self._root.names(_RETIRED)]
+        return [f"{self.path}/{name}" for name in (*retired, *ended) if name not in current.folders]
+
+    def _scan(self, commit: Commit, write_time: str | None = None) -> DataFrame:
+        if not commit.fields:
+            raise FileNotFoundError(f"there is no table at {self.path}")
         schema = commit.schema.add(_BUCKET, "integer") if commit.partition_key else commit.schema
-        if not commit.folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self.spark.read.format(commit.format).options(**self._options, basePath=self.path)
-        folders = [f"{self.path}/{folder}" for folder in commit.folders]
-        return reader.schema(schema.add(_WRITE, "string")).load(folders).drop(_WRITE)
 
-    def _write(self, rows: DataFrame, step: Step | None, keep_old: bool) -> None:
-        current = self.latest()
+        def load(folders: Sequence[str], base: str) -> DataFrame:
+            reader = self.spark.read.format(commit.format).options(**self._options, basePath=f"{self.path}/{base}")
+            rows = reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
+            times = [F.col("_metadata.file_modification_time").alias(write_time)] if write_time else []
+            return rows.select(*map(column, schema.names), *times)
+
+        # If a writer stopped while it was moving files up, some are still in its folder.
+        hidden = commit.folders if commit.snapshots else list(filter(self._root.has, commit.folders))
+        parts = [load(hidden, _WRITES)] if hidden else []
+        if not commit.snapshots and not self._is_stale(commit):
+            parts.append(load([""], ""))
+        if parts:
+            return union_all(parts)
+        schema = schema.add(write_time, "timestamp") if write_time else schema
+        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+    def _write(self, rows: DataFrame, step: Step | None, keep_old: bool, notes: Sequence[str] = ()) -> None:
+        current = self._settled()
         if step and current.includes(step):
             return
         asked = self._unwritten
         if asked.partition_key not in (None, current.partition_key) or asked.format not in ("parquet", current.format):
             raise ValueError(f"{self.path} is stored as {current.format} with partition key {current.partition_key}")
-        fields = _merged_fields(current.fields if keep_old else (), rows.schema)
-        folder = f"{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
+        fields = _merged_fields(current.fields if keep_old else (), rows.drop(*notes).schema)
+        folder = f"{_WRITES}/{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
         writer, defaults = rows.write, {"compression": "snappy"}
         if current.partition_key:
             key = column(current.partition_key)
@@ -173,13 +229,53 @@ class Table:
             defaults["parquet.block.row.count.limit"] = str(_KEYED_ROW_GROUP_ROWS)
         options = {**defaults, **self._options} if current.format == "parquet" else self._options
         writer.format(current.format).options(**options).save(f"{self.path}/{folder}")
-        self._commit(current, [*current.folders, folder] if keep_old else [folder], fields, step)
-
-    def _commit(self, base: Commit, folders: Sequence[str], fields: Sequence[dict], step: Step | None) -> None:
+        folders = [*current.folders, folder] if keep_old and current.snapshots else [folder]
+        self._settle(self._commit(current, folders, fields, step, not keep_old))
+        if not current.snapshots:
+            Folder(self.spark, f"{self.path}/{folder}").remove()
+
+    def _commit(
+        self, base: Commit, folders: Sequence[str], fields: Sequence[dict], step: Step | None, replaces: bool = False
+    ) -> Commit:
         progress = {**base.progress, step.writer: step.number} if step else base.progress
-        commit = dataclasses.replace(base, number=base.number + 1, folders=folders, fields=fields, progress=progress)
+        content = {"folders": folders, "replaces": replaces, "fields": fields, "progress": progress}
+        commit = dataclasses.replace(base, number=base.number + 1, **content)
         self._commits.publish_text(_commit_name(commit.number), json.dumps(dataclasses.asdict(commit)))
-        _log.info("%s is at commit %d, with %d folders", self.path, commit.number, len(folders))
+        _log.info("%s is at commit %d", self.path, commit.number)
+        return commit
+
+    def _settled(self) -> Commit:
+        """The current state, after finishing any moves that its writer left undone."""
+        current = self.latest()
+        self._settle(current)
+        return current
+
+    def _settle(self, commit: Commit) -> None:
+        """Make the table's own folder hold exactly the commit's files. Safe to repeat after a stop at any point."""
+        if commit.snapshots:
+            return
+        if self._is_stale(commit):
+            for name in filter(_is_data, self._root.names()):
+                self._root.move(name, f"{_RETIRED}/{commit.number}/{name}")
+            for folder in commit.folders:
+                self._root.publish_text(f"{folder}/{_CLEARED}", "")
+        for folder in commit.folders:
+            for name in filter(_is_data, self._root.names(folder)):
+                if not self._root.has(name):
+                    self._root.move(f"{folder}/{name}", name)
+                    continue
+                for file in self._root.names(f"{folder}/{name}"):
+                    self._root.move(f"{folder}/{name}/{file}", f"{name}/{file}")
+
+    def _is_stale(self, commit: Commit) -> bool:
+        """Whether the table's own folder may still hold files that the commit replaces."""
+        has = self._root.has
+        return commit.replaces and all(has(folder) and not has(f"{folder}/{_CLEARED}") for folder in commit.folders)
+
+
+def _is_data(name: str) -> bool:
+    """Whether an entry of a table's folder holds rows. Whatever else lies there is left alone."""
+    return name.startswith(("part-", f"{_BUCKET}=")) or name.endswith(".parquet")
 
 
 def _commit_name(number: int) -> str:
@@ -205,7 +301,7 @@ def _merged_fields(known: Sequence[dict], schema: StructType) -> list[dict]:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a :class:`Table`, or else plain Parquet, with its own schema."""
     table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    return table.read() if table.latest().number else spark.read.parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

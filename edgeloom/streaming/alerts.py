@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeloom.audit.reports import REQUEST_ORDER
 from edgeloom.audit.rules import Rule, with_finding
 from edgeloom.operators.changes import before_all_changes
-from edgeloom.operators.keyed import lookup, rows_for
+from edgeloom.operators.keyed import lookup
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import SEED, StreamJob
@@ -26,7 +26,7 @@ class RuleAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, resources: DataFrame, rule: Rule):
         super().__init__(spark, path)
         self._rule = rule
-        self._baseline = self._table("baseline")
+        self._baseline = self._table("baseline", "resource_id")
         self.alerts = UpsertTable(self._table("alerts"), ["resource_id"], REQUEST_ORDER)
 
         findings = with_finding(resources, rule).where(F.col("finding").isNotNull())
@@ -41,7 +41,7 @@ class RuleAlerts(StreamJob):
 
     def _publish(self, changed: DataFrame, step: Step, scratch: Scratch) -> None:
         finding = F.col("finding")
-        baseline = rows_for(self._baseline.read(), changed.select("resource_id"))
+        baseline = self._baseline.read_for(changed.select("resource_id"))
         alerts = lookup(changed, baseline, ["resource_id"]).select(
             "resource_id",
             finding.alias("verdict"),

@@ -7,51 +7,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.concurrency import together
-from edgeloom.functions.encoding import percent_decode, percent_encode
+from edgeloom.functions.encoding import percent_encode
 from edgeloom.operators.changes import CHANGE_ORDER, RELATION_KEY, before_all_changes, has_both_ends, is_delete
 from edgeloom.operators.documents import SINK_PARTITION, as_json, edge_documents, plain_documents
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
-from edgeloom.operators.keyed import greatest_per_key, lookup, rows_for, union_all
+from edgeloom.operators.keyed import greatest_per_key, lookup, union_all
 from edgeloom.operators.stored import KEY
 from edgeloom.scratch import Scratch
 from edgeloom.sources.delimited import DelimitedFiles
 from edgeloom.sources.dialect import STANDARD, Dialect
-from edgeloom.sources.filesystem import Folder
 from edgeloom.sources.raw_folder import RawFolder, table_name
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import SEED, StreamJob
 from edgeloom.streaming.upserts import LIVE, UpsertTable
 
 _PERSON_COLUMNS = ("id", "name", "age")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream with the ``file_path``, ``size_bytes`` and ``modified_at`` of each file that lands below ``root``.
-
-    As always in Spark, paths with a part that starts with ``_`` or ``.`` count as unfinished and are passed over.
-    """
-    root_path = Folder(spark, root).location()[2].rstrip("/")
-    listed = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", ""))
-    return listed.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select(
-        F.substr(path, F.lit(len(root_path) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
 
 
 class FilesToGraph(StreamJob):
     """Upserts the plain documents of person and relation files as they land. The newest file's last line wins.
 
-    The input stream announces files below ``raw_path``: :func:`watch_folder`, or a storage service's notifications
-    in the same three columns. Bad lines and records without an id or an end go to ``quarantine``.
+    The input stream announces files below ``raw_path``: that of a ``FolderWatcher``, or a storage service's
+    notifications in the same columns. Bad lines and records without an id or an end go to ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, path: str, raw_path: str, dialect: Dialect = STANDARD):
         super().__init__(spark, path)
         self._raw_path, self._dialect = raw_path, dialect
-        self._origin = ("modified_at", "file_path", "position")
+        self._origin = ("modified_at", "file_path", "line_no")
         self.collection = UpsertTable(self._table("collection", "name"), KEY, self._origin)
         self.quarantine = self._table("quarantine")
 
@@ -59,9 +42,9 @@ class FilesToGraph(StreamJob):
         return [self._each_batch(landed_files, self._apply)]
 
     def _apply(self, landed: DataFrame, step: Step, scratch: Scratch) -> None:
-        files = DelimitedFiles(RawFolder(self._raw_path, landed).of_tables("person", "relation"), self._dialect)
-        rows = files.rows([*_PERSON_COLUMNS, *RELATION_KEY], {name: name for name in self._origin})
-        records, bad_lines = together(self.spark, lambda: scratch.keep(rows), files.bad_lines)
+        folder = RawFolder(self._raw_path, landed).of_tables("person", "relation")
+        files = DelimitedFiles(folder, self._dialect, scratch)
+        records = files.rows([*_PERSON_COLUMNS, *RELATION_KEY], {name: name for name in self._origin})
 
         is_person = table_name(F.col("file_path")) == "person"
         usable = F.when(is_person, F.col("id").isNotNull()).otherwise(has_both_ends())
@@ -75,14 +58,15 @@ class FilesToGraph(StreamJob):
         together(
             self.spark,
             lambda: self.collection.apply(plain_documents(graph), step),
-            lambda: self.quarantine.append(union_all([bad_lines, keyless]), step),
+            lambda: self.quarantine.append(union_all([files.bad_lines(), keyless]), step),
         )
 
 
 class VertexUpsert(StreamJob):
     """Keeps one vertex document per person, starting from ``persons`` and following a stream of person changes.
 
-    A rename deletes the document under the old name in the same commit. Changes without an id go to ``quarantine``.
+    A rename deletes the document under the old name in the same commit. That name is looked up in a copy of the
+    documents that is bucketed by id. Changes without an id go to ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, path: str, persons: DataFrame):
@@ -90,7 +74,9 @@ class VertexUpsert(StreamJob):
         self.collection = UpsertTable(self._table("collection", "name"), KEY, CHANGE_ORDER)
         self.quarantine = UpsertTable(self._table("quarantine"), ["change_id"], [])
         start = greatest_per_key(persons.select(*_PERSON_COLUMNS).where(F.col("id").isNotNull()), ["id"])
-        self.collection.apply(self._documents(start.withColumns(before_all_changes()), F.lit(True)), SEED)
+        self._by_id = UpsertTable(self._table("by-id", "id"), ["id"], CHANGE_ORDER)
+        self._by_id.apply(self._documents(start.withColumns(before_all_changes()), F.lit(True)), SEED)
+        self.collection.apply(self._by_id.table.read(), SEED)
 
     def _writers(self, person_changes: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(person_changes, self._apply)]
@@ -102,7 +88,7 @@ class VertexUpsert(StreamJob):
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
         offered = self._documents(changes.where(F.col("id").isNotNull()), ~is_delete())
-        stored = rows_for(self.collection.table.read(), offered.select("id"))
+        stored = self._by_id.table.read_for(offered.select("id"))
         version, old, new = F.struct(*offered.columns[1:]), F.col("old"), F.col("new")
         newer = (
             union_all([stored.select("id", version.alias("old")), offered.select("id", version.alias("new"))])
@@ -118,6 +104,8 @@ class VertexUpsert(StreamJob):
             lambda: self.collection.apply(writes, step),
             lambda: self.quarantine.apply(changes.where(F.col("id").isNull()), step),
         )
+        # Last, so that a replay of this batch finds the same old names.
+        self._by_id.apply(offered, step)
 
 
 class EdgeUpsert(StreamJob):
@@ -130,14 +118,14 @@ class EdgeUpsert(StreamJob):
         super().__init__(spark, path)
         self.collection = UpsertTable(self._table("collection", "name"), KEY, CHANGE_ORDER)
         self.quarantine = UpsertTable(self._table("quarantine"), ["change_id"], [])
-        self._people = self._table("people")
+        self._people = self._table("people", "id")
         self._people.append(persons.groupBy("id").agg(F.struct(F.max("name").alias("name")).alias("person")), SEED)
 
     def _writers(self, relation_changes: DataFrame) -> list[DataStreamWriter]:
         return [self._each_batch(relation_changes, self._apply)]
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
-        people = rows_for(self._people.read(), changes.select(F.explode(F.array("fromid", "toid")).alias("id")))
+        people = self._people.read_for(changes.select(F.explode(F.array("fromid", "toid")).alias("id")))
         routed = lookup(changes, people.withColumnRenamed("person", "source"), {"fromid": "id"})
         routed = scratch.keep(lookup(routed, people.withColumnRenamed("person", "sink"), {"toid": "id"}))
         routable = F.col("source").isNotNull() & F.col("sink").isNotNull()

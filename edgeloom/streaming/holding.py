@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from edgeloom.concurrency import together
 from edgeloom.functions.values import seconds_between
 from edgeloom.operators.changes import is_delete
-from edgeloom.operators.keyed import lookup, rows_for, union_all
+from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
-from edgeloom.streaming.job import StreamJob
+from edgeloom.streaming.job import SEED, StreamJob
 from edgeloom.streaming.upserts import LIVE, UpsertTable
 
 # More input only ever moves an edge along this list, or to an earlier release.
@@ -32,12 +32,16 @@ class AwaitSource(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, persons: DataFrame, patience_seconds: int = 3600):
         super().__init__(spark, path)
-        self._known, self._patience = persons.select("id"), patience_seconds
-        self._arrivals = UpsertTable(self._table("arrivals"), ["id"], ["earliness"])
+        self._patience = patience_seconds
+        self._known = self._table("known", "id")
+        self._known.append(persons.select("id"), SEED)
+        self._arrivals = UpsertTable(self._table("arrivals", "id"), ["id"], ["earliness"])
         self._unready, self.released, self.expired = (
-            UpsertTable(self._table(name), ["fromid", "change_id"], [_PROGRESS])
-            for name in ("unready", "released", "expired")
+            UpsertTable(self._table(*layout), ["fromid", "change_id"], [_PROGRESS])
+            for layout in (["unready", "fromid"], ["released"], ["expired"])
         )
+        # The sources that have a held edge, replaced after each batch.
+        self._awaited = self._table("awaited")
 
     def close(self) -> None:
         """Give up on the edges that are still held, because the feeds have ended."""
@@ -58,10 +62,11 @@ class AwaitSource(StreamJob):
         self._arrivals.apply(people.withColumn("earliness", -F.unix_micros("known_at")), step)
 
         edges = batch.where(F.col("edge").isNotNull()).select("edge.*")
-        edges = lookup(edges, rows_for(self._known, _sources(edges)), {"fromid": "id"}, "anti")
+        edges = lookup(edges, self._known.read_for(_sources(edges)), {"fromid": "id"}, "anti")
         open_edges = edges.withColumn("former", F.lit(None).cast("string"))
         if self._unready.table.exists():
-            earlier = lookup(self._unready.read(), people, {"fromid": "id"})
+            in_question = self._awaited.read().union(people.select("id"))
+            earlier = lookup(self._unready.versions_for(in_question).where(LIVE), people, {"fromid": "id"})
             earlier = earlier.where((F.col("status") == "held") | F.col("known_at").isNotNull())
             open_edges = open_edges.union(earlier.select(*edges.columns, "status"))
 
@@ -74,7 +79,10 @@ class AwaitSource(StreamJob):
 
         together(self.spark, lambda: write(self.released, "waited", "ready"), lambda: write(self.expired, "expired"))
         # Last, so that a replay of this batch finds the same open edges.
+        awaited = decided.where(status == "held").select("fromid").distinct()
+        self._awaited.declare(awaited.schema)
         write(self._unready, "held", "expired", "waited")
+        self._awaited.replace(awaited, step)
 
     def _decide(self, edges: DataFrame, batch: DataFrame) -> DataFrame:
         arrived_at, known_at = F.col("arrived_at"), F.col("known_at")

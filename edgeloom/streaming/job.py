@@ -21,6 +21,9 @@ class StreamJob(ABC):
 
     Spark replays an unfinished batch with the same rows and number, and every table skips a batch number that it
     already holds. Together that applies each input row exactly once, wherever the job stopped.
+
+    State that is looked up by key lies in hash buckets, of which a batch opens only those that it touches. Their number
+    is taken from the setting ``spark.edgeloom.buckets`` at the first start.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,7 +50,7 @@ class StreamJob(ABC):
         """The job's streaming queries, ready to start."""
 
     def _table(self, name: str, partition_key: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_key=partition_key)
+        return Table(self.spark, f"{self.path}/{name}", partition_key=partition_key, snapshots=True)
 
     def _each_batch(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
         """Hand each batch to ``handle`` with its step and a scratch folder that lasts for the batch.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from edgeloom.functions.values import floor_time, seconds_between
 from edgeloom.operators.changes import CHANGE_ORDER, LATE_SECONDS, before_all_changes, is_delete
-from edgeloom.operators.keyed import rows_for, union_all
+from edgeloom.operators.keyed import union_all
 from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import Step
 from edgeloom.streaming.job import SEED, StreamJob, first_deliveries
@@ -63,8 +63,8 @@ class FollowerCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, relations: DataFrame, label: str = "follows"):
         super().__init__(spark, path)
         self._counted = (F.col("relationtype") == label) & (F.col("fromid") != F.col("toid"))
-        self._follows = UpsertTable(self._table("follows"), ["fromid", "toid"], CHANGE_ORDER)
-        self.counts = UpsertTable(self._table("counts"), ["id"], [BATCH])
+        self._follows = UpsertTable(self._table("follows", "fromid"), ["fromid", "toid"], CHANGE_ORDER)
+        self.counts = UpsertTable(self._table("counts", "id"), ["id"], [BATCH])
 
         start = relations.where(self._counted).select("fromid", "toid").distinct()
         self._follows.apply(start.withColumns(before_all_changes()), SEED)
@@ -79,7 +79,7 @@ class FollowerCounts(StreamJob):
 
     def _apply(self, changes: DataFrame, step: Step, scratch: Scratch) -> None:
         follow, version = ["fromid", "toid"], F.struct(*CHANGE_ORDER, LIVE)
-        stored = rows_for(self._follows.table.read(), changes.select(follow))
+        stored = self._follows.table.read_for(changes.select(follow))
         held_before = F.max(F.when(F.col("is_stored"), version))[LIVE].eqNullSafe(True)
         gains = (
             union_all([stored.withColumn("is_stored", F.lit(True)), changes])
@@ -108,7 +108,7 @@ class WriteBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 300, horizon: str | None = None):
         super().__init__(spark, path)
         self._gap, self._horizon = gap_seconds, horizon
-        self.sessions = UpsertTable(self._table("sessions"), ["fromid", "first_at"], [BATCH])
+        self.sessions = UpsertTable(self._table("sessions", "fromid"), ["fromid", "first_at"], [BATCH])
 
     def bursts(self, min_changes: int = 10) -> DataFrame:
         """The sessions with at least this many changes, open ones included."""

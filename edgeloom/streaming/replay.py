@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,20 @@ from edgeloom.operators.keyed import union_all
 from edgeloom.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, *feeds: DataFrame, arrival: str = "arrived_at", deliveries: int = 2) -> None:
-    """Deliver all rows of the feeds to the job, cut by arrival time into equal periods.
-
-    The job's queries stop after each delivery and resume from their checkpoints for the next.
-    """
-    spark, moment = job.spark, F.unix_seconds(arrival)
+def by_arrival(feeds: Sequence[DataFrame], arrival: str = "arrived_at", deliveries: int = 2) -> list[list[DataFrame]]:
+    """All rows of the feeds, cut by arrival time into equal periods. For each period, the part of every feed."""
+    moment = F.unix_seconds(arrival)
     first, last = union_all(feed.select(arrival) for feed in feeds).agg(F.min(moment), F.max(moment)).first()
     period = F.floor((moment - first) * deliveries / (last - first + 1)) if first is not None else F.lit(0)
+    return [[feed.where(F.coalesce(period, F.lit(0)) == delivery) for feed in feeds] for delivery in range(deliveries)]
+
+
+def replay(job: StreamJob, *feeds: DataFrame, deliveries: int = 2) -> None:
+    """Deliver the feeds to the job :func:`by_arrival`. Its queries stop after each delivery and resume for the next."""
+    spark = job.spark
     inboxes = [f"{job.path}/inbox-{index}" for index in range(len(feeds))]
-    for delivery in range(deliveries):
-        writers = (feed.where(F.coalesce(period, F.lit(0)) == delivery).write.mode("append") for feed in feeds)
+    for parts in by_arrival(feeds, deliveries=deliveries):
+        writers = (part.write.mode("append") for part in parts)
         together(spark, *(partial(writer.parquet, inbox) for writer, inbox in zip(writers, inboxes, strict=True)))
         readers = (spark.readStream.schema(feed.schema) for feed in feeds)
         job.catch_up(*(reader.parquet(inbox) for reader, inbox in zip(readers, inboxes, strict=True)))

@@ -1,4 +1,4 @@
-"""A table that takes a stream of upserts and deletes at a cost that follows the batch, not the table."""
+"""A table that takes a stream of upserts and deletes by appending them, and is rewritten only now and then."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.keyed import greatest_per_key, rows_for
+from edgeloom.operators.keyed import greatest_per_key
 from edgeloom.sources.tables import Step, Table
 
 LIVE = "_live"
@@ -29,6 +29,10 @@ class UpsertTable:
     key: Sequence[str]
     order: Sequence[str]
 
+    def __post_init__(self) -> None:
+        if not self.table.latest().snapshots:
+            raise ValueError(f"{self.table.path} holds versions and not rows, so it must be a table with snapshots")
+
     def apply(self, rows: DataFrame, step: Step | None = None) -> None:
         """Store a batch of versions. Rows without a ``_live`` column are live."""
         rows = rows if LIVE in rows.columns else rows.withColumn(LIVE, F.lit(True))
@@ -47,7 +51,7 @@ class UpsertTable:
 
     def versions_for(self, wanted: DataFrame) -> DataFrame:
         """The newest version, live or not, of the keys that agree with a row of ``wanted`` in all its columns."""
-        return self._newest(rows_for(self.table.read(), wanted))
+        return self._newest(self.table.read_for(wanted))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return greatest_per_key(versions, self.key, [*self.order, LIVE])

@@ -75,7 +75,7 @@ def crash_before_commit(table_name: str):
     def crash(table, *arguments):
         if table.path.endswith(f"/{table_name}"):
             raise OSError("made to fail")
-        commit(table, *arguments)
+        return commit(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made to fail"):
         patch.setattr(Table, "_commit", crash)

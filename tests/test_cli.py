@@ -17,6 +17,16 @@ def test_from_files_to_a_keyed_collection(spark, tmp_path, capsys):
     assert "documents in the collection: 4" in capsys.readouterr().out
     main(["load-keyed", *tables, f"{tmp_path}/keyed", f"{tmp_path}/reports", "--label-column", "kind"])
     assert {"documents in the collection: 3", "dangling edges: 1"} <= set(capsys.readouterr().out.splitlines())
+    main(["compact", f"{tmp_path}/keyed"])
+    assert "documents in the collection: 3" in capsys.readouterr().out
+
+
+def test_sending_files_through_a_connector(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"person": "id,name\na b,A B\n", "relation": "fromid,toid,relationtype\n"})
+    target = ["--format", "json", "--option", "path", f"{tmp_path}/store"]
+    shape = ["--vertices", "keep", "--partition-key", "name", "--encode", "name"]
+    main(["send", raw, f"{tmp_path}/curated", f"{tmp_path}/reports", *target, *shape])
+    assert spark.read.json(f"{tmp_path}/store").collect() == [("a%20b", "person", "A%20B")]
 
 
 def test_bad_input_ends_with_a_short_message(spark, tmp_path):
@@ -27,7 +37,7 @@ def test_bad_input_ends_with_a_short_message(spark, tmp_path):
 def test_compacting_names_the_unused_folder(spark, small_data, tmp_path, capsys):
     write_table(read_table(spark, f"{small_data}/stored_documents.parquet"), str(tmp_path))
     main(["compact", str(tmp_path)])
-    assert f"unused: {tmp_path}/_write=1-" in capsys.readouterr().out
+    assert f"unused: {tmp_path}/_retired/2" in capsys.readouterr().out
 
 
 def test_auditing(spark, small_data, tmp_path):

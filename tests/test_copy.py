@@ -2,6 +2,7 @@
 
 import pytest
 
+from edgeloom.operators.columns import SchemaError
 from edgeloom.plans.copy import BadRecordsError, CuratedZone, copy_new_files, copy_tables, describe_files
 from tests.helpers import bag, crash_before_commit, write_files
 
@@ -30,6 +31,25 @@ def test_a_repeated_copy_replaces_tables_and_quarantine(spark, raw, curated):
     assert zone.quarantine.read().count() == 0
 
 
+def test_a_plain_reader_sees_just_the_current_tables(spark, raw, curated):
+    copy_tables(spark, str(raw), curated)
+    zone = copy_tables(spark, str(raw), curated, wildcard="person.*")
+    assert [row.asDict() for row in spark.read.parquet(f"{curated}/person").collect()] == [{"id": "1", "age": "007"}]
+    assert zone.table_names() == ["person"] and not zone.table("club").exists()
+    assert spark.read.schema("name string").parquet(f"{curated}/club").count() == 0
+    assert bag(copy_tables(spark, str(raw), curated).table("club").read()) == bag([("Row, East",)])
+
+
+def test_the_limit_on_columns_can_be_set_or_lifted(spark, raw, curated):
+    with pytest.raises(SchemaError, match="over 2 different columns"):
+        copy_tables(spark, str(raw), curated, max_columns=2)
+    assert copy_tables(spark, str(raw), curated, max_columns=None).catalog.read().count() == 3
+
+
+def test_an_empty_folder_gives_no_tables(spark, tmp_path, curated):
+    assert copy_tables(spark, str(tmp_path), curated).table_names() == []
+
+
 def test_a_strict_copy_fails_before_writing(spark, raw, curated):
     with pytest.raises(BadRecordsError, match="a/person.txt, line 3: too_few_fields"):
         copy_tables(spark, str(raw), curated, fail_on_bad_records=True)

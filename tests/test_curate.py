@@ -24,9 +24,9 @@ def test_merging_the_same_changes_again_leaves_the_same_edges(spark, tmp_path):
 
     once = curate.merge_relation_changes(relations, feed, merged, quarantine)
     assert bag(read_table(spark, quarantine).select("fromid", "toid")) == bag([(None, "b"), ("c", None)])
-    twice = curate.merge_relation_changes(once, feed, merged, quarantine)
-    for table in (once, twice):
-        assert bag(table.select(relations.columns)) == bag([("a", "c", "x"), ("c", "a", "x")])
+    expected = bag([("a", "c", "x"), ("c", "a", "x")])
+    assert bag(once.select(relations.columns)) == expected
+    assert bag(curate.merge_relation_changes(once, feed, merged, quarantine).select(relations.columns)) == expected
 
 
 def test_after_repair_no_end_dangles(spark, tmp_path):
@@ -56,8 +56,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_row_order(spark, small_data, tm
     graph = people_graph(spark, small_data)
     shuffled = PropertyGraph(*(rows.union(rows).repartition(3) for rows in (graph.vertices, graph.edges)))
     first, again, other = (
-        curate.sample_graph(source, *paths(tmp_path, "person", "relation"), probability=0.3, seed=seed)
-        for source, seed in ((graph, 1), (shuffled, 1), (graph, 2))
+        curate.sample_graph(source, *paths(tmp_path / name, "person", "relation"), probability=0.3, seed=seed)
+        for name, source, seed in (("first", graph, 1), ("again", shuffled, 1), ("other", graph, 2))
     )
     assert (bag(first.vertices), bag(first.edges)) == (bag(again.vertices), bag(again.edges))
     assert bag(first.edges) != bag(other.edges)

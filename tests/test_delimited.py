@@ -3,14 +3,18 @@
 import csv
 import io
 import random
+from contextlib import nullcontext
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from edgeloom.queries.inputs import mounted
+from edgeloom.sources.archive import restore_files
 from edgeloom.sources.delimited import DelimitedFiles
 from edgeloom.sources.dialect import Dialect
-from edgeloom.sources.raw_folder import RawFolder, restore_files
-from tests.helpers import bag, write_files
+from edgeloom.sources.raw_folder import WHOLE_FILE_BYTES, RawFolder
+from tests.helpers import bag, executed_plan, session_settings, write_files
 from tests.odd_rows import at
 
 
@@ -86,29 +90,33 @@ def random_body(rng):
 
 @pytest.mark.usefixtures("everything_is_large")
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("range_bytes", [7, None])
-def test_random_files_read_as_by_hand_wherever_they_are_cut(spark, tmp_path, multiline, range_bytes):
+@pytest.mark.parametrize("whole_bytes", [7, WHOLE_FILE_BYTES])
+def test_random_files_read_as_by_hand_wherever_they_are_cut(spark, tmp_path, multiline, whole_bytes):
     rng = random.Random(1)
     bodies = {f"{number}/t.txt": random_body(rng) for number in range(40)}
     bodies["large/t.txt"] = '1,"two\nlines"\n' * 1000 + 'x"y,z\n1,2\n'
     root = write_files(tmp_path, {path: "\ufeffp,q\r\n" + body for path, body in bodies.items()})
-    folder = RawFolder(root, RawFolder.discover(spark, root).files, range_bytes)
+    folder = RawFolder(root, RawFolder.discover(spark, root).files, whole_bytes)
     files = DelimitedFiles(folder, Dialect(multiline=multiline))
 
     by_hand = {path: read_by_hand(body, multiline) for path, body in bodies.items()}
     good = [(path, *values) for path, (records, _) in by_hand.items() for values in records]
     bad = [(path, line_no) for path, (_, line_numbers) in by_hand.items() for line_no in line_numbers]
-    assert bag(files.rows(["p", "q"], {"file_path": "path"})) == bag(good)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1999", "spark.sql.files.openCostInBytes": "0"}):
+        assert bag(files.rows(["p", "q"], {"file_path": "path"})) == bag(good)
     assert bag(files.bad_lines().select("file_path", "line_no")) == bag(bad)
 
 
 def test_a_large_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     lines = [f'{number},"{"v" * 40}"' for number in range(60_000)]
     lines[59_000] = "cut"
-    files = DelimitedFiles(RawFolder.discover(spark, write_files(tmp_path, {"t.txt": "\n".join(["n,v", *lines])})))
-    per_task = files.rows(["n"]).groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 2
-    assert sum(row["count"] for row in per_task) == 59_999
+    folder = RawFolder.discover(spark, write_files(tmp_path, {"t.txt": "\n".join(["n,v", *lines])}))
+    files = DelimitedFiles(replace(folder, whole_bytes=1 << 20))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        rows = files.rows(["n"])
+    per_task = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in rows.inputFiles()]
+    assert max(per_task) < 15_000
+    assert rows.count() == 59_999
     assert bag(files.bad_lines()) == bag([("t.txt", 59_002, "too_few_fields", "cut")])
 
 
@@ -145,10 +153,43 @@ def test_an_impossible_dialect_is_refused(settings):
         Dialect(**settings)
 
 
-def test_listing_in_several_passes_finds_every_file(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [7, WHOLE_FILE_BYTES])
+def test_a_header_of_any_length_may_span_lines(spark, tmp_path, whole_bytes):
+    name = "line\n" * 14_000
+    root = write_files(tmp_path, {"a.txt": f'"{name}",id\r\nx,1\ncut\n', "b.txt": '"never closed\nx,2\n'})
+    files = DelimitedFiles(replace(RawFolder.discover(spark, root), whole_bytes=whole_bytes), Dialect(multiline=True))
+    assert bag(files.rows({"id": "id", name: "long"})) == bag([("1", "x")])
+    assert bag(files.bad_lines().drop("line")) == bag([("a.txt", 14_003, "too_few_fields"), ("b.txt", 2, "bad_header")])
+
+
+@pytest.mark.parametrize("whole_bytes", [3, WHOLE_FILE_BYTES])
+@pytest.mark.parametrize("through_session", [False, True])
+def test_files_of_any_name_are_read_once_from_any_configured_store(spark, tmp_path, whole_bytes, through_session):
+    paths = ["t.txt", "_late/t.txt", "a/_t.txt", ".b/.t", "_k=v/t", "t.gz"]
+    paths += ["[x]{y}*?/t\\.txt", "100% +é#/t"]
+    # Like HDFS, a mount table has no way to spell a colon.
+    paths += [] if through_session else ["12:30/a:b", "12:30/t"]
+    root = write_files(tmp_path / "raw zone", {path: f"n\n{number}\n" for number, path in enumerate(paths)})
+    with mounted(spark, root) if through_session else nullcontext(root) as address:
+        files = DelimitedFiles(replace(RawFolder.discover(spark, address), whole_bytes=whole_bytes))
+        found = files.rows(["n"], {"file_path": "path"})
+    assert bag(found) == bag((path, str(number)) for number, path in enumerate(paths))
+
+
+def test_the_files_are_parsed_once_and_in_the_jvm(spark, tmp_path):
+    folder = RawFolder.discover(spark, write_files(tmp_path, {"t.txt": "a,b\n1,2\ncut\n"}))
+    assert "Arrow" not in executed_plan(folder.texts())
+    files = DelimitedFiles(folder)
+    good = files.rows(["a"])
+    write_files(tmp_path, {"t.txt": "changed\n"})
+    assert (bag(good), files.bad_lines().count(), files.columns().count()) == ({("1",): 1}, 1, 2)
+
+
+def test_the_listing_finds_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("edgeloom.sources.filesystem._FOLDERS_AT_ONCE", 1)
     paths = ["top", "_DONE", ".a/_b/c d/e/f/x.txt", "g/y.TXT", "g/h/x1.txt", "g/h/xAtxt"]
     root = write_files(tmp_path, dict.fromkeys(paths, ""))
-    assert bag(RawFolder.discover(spark, root, folders_per_task=1).files.select("file_path")) == bag(zip(paths))
+    assert bag(RawFolder.discover(spark, root).files.select("file_path")) == bag(zip(paths))
     matching = RawFolder.discover(spark, f"file://{root}/", "x?.txt").files
     assert [row.file_path for row in matching.collect()] == ["g/h/x1.txt"]
 

@@ -2,6 +2,7 @@ import pytest
 
 from edgeloom.operators.columns import SchemaError
 from edgeloom.plans import load
+from edgeloom.plans.send import Connector, Shape, send_files, send_graph
 from edgeloom.sources.tables import Table
 from tests.helpers import (
     PERSONS,
@@ -72,20 +73,41 @@ def test_upserting_replaces_documents_by_key(spark, tmp_path):
 
 
 def test_documents_can_go_through_any_connector(spark, tmp_path):
-    load.send_graph(graph_of(spark, SAMPLE_PERSONS, SAMPLE_RELATIONS), "json", {"path": str(tmp_path)})
+    send_graph(graph_of(spark, SAMPLE_PERSONS, SAMPLE_RELATIONS), Connector("json", {"path": str(tmp_path)}))
     assert bag(spark.read.json(str(tmp_path)).select(FIELDS)) == bag(SAMPLE_DOCUMENTS)
 
 
+@pytest.mark.parametrize(
+    "shape", [Shape("bag", "name", encoded=["name", "age"]), Shape("keep", "name"), Shape("drop")], ids=str
+)
+def test_every_sent_edge_finds_both_ends_in_the_store(spark, tmp_path, shape):
+    more = {"b/person": "id,name,age\nx/y,Mary Ann,3 4\n,Nobody,1\n", "b/relation": "fromid,toid\nx/y,a\na,x/y\n"}
+    places = write_files(tmp_path / "raw", SAMPLE_FILES | more), f"{tmp_path}/curated", f"{tmp_path}/reports"
+    store = send_files(spark, *places, Connector("orc", {"path": f"{tmp_path}/store"}), shape)
+    sent = [row.asDict() for row in store.collect()]
+
+    vertices = {(row.get("name"), row["id"]): row for row in sent if not row["_isEdge"]}
+    edges = [row for row in sent if row["_isEdge"]]
+    assert (len(vertices), len(edges)) == (7, 7)
+    assert {(row.get("name"), row["_vertexId"]) for row in edges} <= set(vertices)
+    assert {(row.get("_sinkPartition"), row["_sink"]) for row in edges} <= set(vertices)
+    if shape.vertices == "bag":
+        assert [member["_value"] for member in vertices["Mary%20Ann", "x%2Fy"]["age"]] == ["3%204"]
+    assert bag(spark.read.parquet(f"{tmp_path}/reports/people_without_id").select("name")) == bag([("Nobody",)])
+    assert spark.read.parquet(f"{tmp_path}/reports/dangling_edges").count() == 3
+
+
 def test_a_keyed_load_reports_what_it_leaves_out_and_can_be_repeated(spark, tmp_path):
     persons = [*SAMPLE_PERSONS, (None, "Nobody", "1"), ("c", "Charlie", "31"), ("d_friend_a", "David", None)]
     tables = write_tables(spark, tmp_path, persons, [*SAMPLE_RELATIONS, ("a", None, "friend")])
-    first, second = (load.load_keyed_graph(spark, *tables, f"{tmp_path}/out", f"{tmp_path}/report") for _ in range(2))
-
-    assert bag(first.people_without_id.select("name")) == bag([("Nobody",)])
-    assert bag(first.dangling_edges) == bag([*SAMPLE_RELATIONS[:3], ("a", None, "friend")])
-    assert bag(first.shared_keys) == bag([("Charlie", "c", 1), ("Fanny", "f_follow_c", 1), ("David", "d_friend_a", 1)])
-    assert second.collection.read().count() == 11
-    assert bag(second.collection.read_keys(["Esther"]).select("id")) == bag(zip(["e", "e_follow_d", "e_follow_f"]))
+    shared_keys = [("Charlie", "c", 1), ("Fanny", "f_follow_c", 1), ("David", "d_friend_a", 1)]
+    for _ in range(2):
+        done = load.load_keyed_graph(spark, *tables, f"{tmp_path}/out", f"{tmp_path}/report")
+        assert bag(done.people_without_id.select("name")) == bag([("Nobody",)])
+        assert bag(done.dangling_edges) == bag([*SAMPLE_RELATIONS[:3], ("a", None, "friend")])
+        assert bag(done.shared_keys) == bag(shared_keys)
+        assert done.collection.read().count() == 11
+        assert bag(done.collection.read_keys(["Esther"]).select("id")) == bag(zip(["e", "e_follow_d", "e_follow_f"]))
 
 
 def test_a_load_that_stops_inside_its_edge_write_is_finished_once(spark, tmp_path):

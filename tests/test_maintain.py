@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 
 from edgeloom.operators.documents import plain_documents
-from edgeloom.plans import maintain
+from edgeloom.operators.stored import STORED_COLUMNS
+from edgeloom.plans import load, maintain
 from edgeloom.sources.tables import Table
-from tests.helpers import PERSONS, bag, crash_before_commit, graph_of
+from tests.helpers import PERSONS, SAMPLE_PERSONS, SAMPLE_RELATIONS, bag, crash_before_commit, graph_of
 
+STORED = "doc_no long, written_at timestamp, name string, id string, body string"
 EDGE = {"label": "knows", "_isEdge": True}
 DOCUMENTS = {
     1: ("Ann", "a%20b", {"label": "person", "age": "30"}),
@@ -31,7 +33,7 @@ def collection(spark, tmp_path):
         for doc_no, (name, key, body) in DOCUMENTS.items()
     ]
     table = Table(spark, f"{tmp_path}/collection", partition_key="name")
-    table.append(spark.createDataFrame(rows, "doc_no long, written_at timestamp, name string, id string, body string"))
+    table.append(spark.createDataFrame(rows, STORED))
     return table
 
 
@@ -54,7 +56,7 @@ def test_an_upsert_replaces_whole_documents_and_can_fail_or_be_repeated(spark, c
         maintain.upsert_documents(collection, batch, rejected)
     assert documents_in(collection) == DOCUMENTS
 
-    actions = maintain.upsert_documents(collection, batch, rejected)
+    actions = maintain.upsert_documents(collection, batch, rejected).select("name", "id", "action")
     assert bag(actions.where("action <> 'kept'")) == bag([("Cy", "c", "replaced"), (None, "c_knows_c", "inserted")])
     assert json.loads(collection.read().where("id = 'c'").first().body) == {"age": "5", "entity": "person"}
     assert documents_in(collection)[2] == DOCUMENTS[2]
@@ -69,15 +71,58 @@ def test_an_upsert_can_start_a_collection(spark, tmp_path):
     collection = Table(spark, f"{tmp_path}/new", partition_key="name")
     batch = plain_documents(graph_of(spark, [("a", "Ann", "9"), ("a", "Ann", "10")], []))
     actions = maintain.upsert_documents(collection, batch, f"{tmp_path}/rejected", precedence=["age"])
-    assert bag(actions) == bag([("Ann", "a", "inserted")])
-    assert documents_in(collection) == {None: ("Ann", "a", {"age": "9", "entity": "person"})}
+    assert bag(actions.select("name", "id", "action")) == bag([("Ann", "a", "inserted")])
+    assert documents_in(collection) == {1: ("Ann", "a", {"age": "9", "entity": "person"})}
+
+
+def test_a_loaded_collection_goes_through_all_upkeep(spark, tmp_path):
+    tables = [f"{tmp_path}/persons", f"{tmp_path}/relations"]
+    for rows, path in zip(graph_of(spark, SAMPLE_PERSONS, SAMPLE_RELATIONS).to_tables(), tables, strict=True):
+        rows.write.parquet(path)
+    collection = load.load_keyed_graph(spark, *tables, f"{tmp_path}/collection", f"{tmp_path}/reports").collection
+
+    def assert_numbered(documents):
+        numbers = [row.doc_no for row in spark.read.parquet(collection.path).collect()]
+        assert None not in numbers and len(set(numbers)) == len(numbers) == documents
+
+    assert maintain.check_links(collection).count() == 0
+    batch = plain_documents(graph_of(spark, [("a", "Alice", "35"), ("h", "Hal", "1")], [("h", "nobody")]))
+    maintain.upsert_documents(collection, batch, f"{tmp_path}/rejected")
+    assert_numbered(13)
+    assert bag(maintain.check_links(collection).select("id", "sink_state")) == bag([("h_knows_nobody", "missing")])
+    erased = maintain.erase_people(collection, changes(spark, ("delete", "e", None)))
+    assert bag(erased.select("id")) == bag(zip(["e", "e_follow_d", "e_follow_f", "a_friend_e"]))
+    assert_numbered(9)
+
+    collection.append(spark.createDataFrame([("a", "Alice", "36")], PERSONS))
+    assert bag(maintain.compact(collection).where("versions > 1").select("id", "body")) == bag([("a", '{"age":"36"}')])
+    assert_numbered(9)
+    assert collection.read().columns == list(STORED_COLUMNS)
+
+
+def test_upkeep_leaves_other_members_as_written_and_reads_repeated_names(spark, tmp_path):
+    others = (
+        ' "n" : 1.0,"big":123456789012345678901234567890123456789012,"far":1e400,"tags":{"a":1,"a":[{},"},\\""]},'
+        '"deep":{"_sinkPartition":"x"},\n"_isEdge":true,"_vertexId":"a","_sink":"\\u0062"'
+    )
+    row = (1, datetime(2025, 1, 1), None, "e", f' {{"\\u005fsinkPartition":null,{others}}}\n')
+    collection = Table(spark, str(tmp_path))
+    collection.append(spark.createDataFrame([row], STORED))
+
+    maintain.backfill_edge_keys(collection, spark.createDataFrame([("a", "A", None), ("b", 'B "1"', None)], PERSONS))
+    assert collection.read().first().body == f' {{{others},"_sinkPartition":"B \\"1\\""}}\n'
+    maintain.propagate_renames(collection, changes(spark, ("upsert", "b", None)))
+    assert collection.read().first().body == f" {{{others}}}\n"
+    maintain.erase_people(collection, changes(spark, ("delete", "a", None)))
+    assert collection.read().count() == 0
 
 
 def test_compaction_can_fail_or_be_repeated(collection):
     with crash_before_commit("collection"):
         maintain.compact(collection)
     assert documents_in(collection) == DOCUMENTS
-    assert bag(maintain.compact(collection).where("versions > 1")) == bag([("Ann", "a%20b", 2)])
+    versions = maintain.compact(collection).select("name", "id", "versions")
+    assert bag(versions.where("versions > 1")) == bag([("Ann", "a%20b", 2)])
     assert maintain.compact(collection).where("versions > 1").count() == 0
     assert documents_in(collection) == {doc_no: DOCUMENTS[doc_no] for doc_no in range(2, 10)}
 

@@ -1,9 +1,11 @@
 """Every query that has expected SQL agrees with it, on the sample tables with odd rows added."""
 
+import re
+
 import pytest
 
 from edgeloom.queries.catalog import all_queries, expected_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_plan, session_settings
 
 QUERIES = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
@@ -14,6 +16,32 @@ def test_query_matches_its_sql(spark, odd_data, name):
 
 
 @pytest.mark.usefixtures("everything_is_large")
-@pytest.mark.parametrize("name", ["adjacency_documents", "edge_keys_as_of", "exposure_periods", "partition_key_skew"])
-def test_cutting_groups_changes_no_result(spark, odd_data, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "adjacency_documents",
+        "edge_keys_as_of",
+        "exposure_periods",
+        "partition_key_skew",
+        "label_propagation_communities",
+        "landmark_shortest_paths",
+    ],
+)
+def test_cutting_groups_and_partitioning_edges_changes_no_result(spark, odd_data, name):
     assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
+
+
+@pytest.mark.parametrize("name", ["collection_upsert", "collection_compaction", "collection_key_backfill"])
+def test_the_result_of_upkeep_is_one_scan_of_what_it_wrote(spark, small_data, name):
+    plan = executed_plan(QUERIES[name](spark, small_data))
+    assert plan.count("FileScan") == 1 and not re.search("Join|Exchange", plan)
+
+
+def test_the_link_check_joins_pointers_that_were_parsed_before(spark, small_data):
+    assert not re.search("(?i)json|body", executed_plan(QUERIES["collection_link_check"](spark, small_data)))
+
+
+def test_the_trade_graph_is_joined_on_numbers(spark, small_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joins = re.findall(r"Join .*", executed_plan(QUERIES["trade_graph_documents"](spark, small_data)))
+    assert len(joins) == 3 and not any("concat" in join for join in joins)

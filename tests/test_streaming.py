@@ -1,16 +1,21 @@
 """The streaming jobs reach the batch answer in any order of delivery, and across a crash in the middle of a batch."""
 
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.audit.network import exposure_rule
 from edgeloom.queries import streams_sql
 from edgeloom.queries.inputs import table
+from edgeloom.sources.tables import Step
 from edgeloom.streaming.alerts import RuleAlerts
-from edgeloom.streaming.collection import EdgeUpsert, FilesToGraph, VertexUpsert, watch_folder
+from edgeloom.streaming.collection import EdgeUpsert, FilesToGraph, VertexUpsert
 from edgeloom.streaming.holding import AwaitSource
 from edgeloom.streaming.monitors import FollowerCounts, RelationActivity, WriteBursts
 from edgeloom.streaming.replay import replay
+from edgeloom.streaming.watcher import FolderWatcher
 from tests.helpers import PERSONS, RELATIONS, assert_matches_sql, bag, connect, crash_before_commit, write_files
 from tests.odd_rows import at
 
@@ -95,6 +100,22 @@ def test_follower_counts(spark, odd_data, run_scrambled):
     assert_final(job.counts.read(), streams_sql.STREAM_FOLLOWER_COUNTS, odd_data)
 
 
+def test_a_small_batch_opens_only_its_part_of_the_state(spark, tmp_path):
+    follows = [(f"fan{number}", f"star{number}", "follows") for number in range(200)]
+    job = FollowerCounts(spark, f"{tmp_path}/job", spark.createDataFrame(follows, RELATIONS))
+    files = {path: pq.ParquetFile(path).read(use_threads=False)[0].to_pylist() for path in tmp_path.rglob("*.parquet")}
+    unrelated = [path for path, keys in files.items() if not {"fan1", "star1"} & set(keys)]
+    assert len(unrelated) == len(files) - 2 > 20
+    for path in unrelated:
+        # Damaged on purpose: opening this file would fail.
+        path.write_bytes(b"not Parquet")
+
+    inbox = Inbox(spark, tmp_path / "inbox", f"{FEED}, {RELATIONS}")
+    inbox.deliver([(1, at(0), at(0), "delete", *follows[1])])
+    job.catch_up(inbox.stream)
+    assert bag(job.counts.read_keys(["star1"]).select("followers_before", "followers_now")) == bag([(1, 0)])
+
+
 def test_write_bursts(spark, odd_data, run_scrambled):
     job = run_scrambled(lambda path: WriteBursts(spark, path), ["relation_changes"], "sessions")
     assert_final(job.bursts(), streams_sql.STREAM_WRITE_BURSTS, odd_data)
@@ -134,15 +155,24 @@ def test_a_watched_folder_keeps_running_and_quarantines(spark, tmp_path):
     # The cut line and the missing id are made up.
     write_files(raw, {"day 1/person.txt": "id,name,age\na,Ann,30\na,Ann,31\n,Nobody,1\ncut\n"})
     job = FilesToGraph(spark, f"{tmp_path}/job", str(raw))
-    [query] = job.start(watch_folder(spark, str(raw)), interval="100 milliseconds")
+    watcher = FolderWatcher(spark, str(raw), f"{tmp_path}/watcher")
+    queries = [watcher.keep_polling("1 second"), *job.start(watcher.stream(), interval="100 milliseconds")]
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while not all(out.latest().includes(Step("stream", number)) for out in (job.collection.table, job.quarantine)):
+            assert time.monotonic() < deadline and all(query.exception() is None for query in queries)
+            time.sleep(0.1)
+
     try:
-        query.processAllAvailable()
+        await_batch(0)
         assert bag(job.collection.read().select("id", "age")) == bag([("a", "31")])
-        upload = {"person.txt": "age,id,name\n29,a,Ann\n", "relation.txt": "fromid,toid\na,b\n"}
+        upload = {"_late/person.txt": "age,id,name\n29,a,Ann\n", ".drop/relation.txt": "fromid,toid\na,b\n"}
         write_files(tmp_path / "upload", upload)
         (tmp_path / "upload").rename(raw / "día 2+")
-        query.processAllAvailable()
+        await_batch(1)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert bag(job.collection.read().select("id", "age")) == bag([("a", "29"), ("a_b", None)])
     assert bag(job.quarantine.read().select("reason")) == bag([("null_key",), ("too_few_fields",)])

@@ -1,10 +1,12 @@
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.scratch import Scratch, shared_folder
+from edgeloom.scratch import Scratch, new_folder, shared_folder
+from edgeloom.sources.filesystem import Folder
 from edgeloom.sources.tables import Step, Table, read_table
 from edgeloom.streaming.upserts import UpsertTable
 from tests.helpers import bag, failing
@@ -22,15 +24,37 @@ def test_appends_of_different_shapes_share_one_table(spark, tmp_path):
         table.append(spark.sql("SELECT 34 AS age"))
 
 
-def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+@pytest.mark.parametrize("snapshots", [False, True])
+def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path, snapshots):
+    table = Table(spark, str(tmp_path), snapshots=snapshots)
     table.append(spark.range(3))
     before = table.read()
     for _ in range(5):
         table.replace(table.read().select((F.col("id") + 1).alias("id")))
     assert bag(table.read()) == bag([(5,), (6,), (7,)])
-    assert bag(before) == bag([(0,), (1,), (2,)])
     assert len(table.unused_folders()) == 5
+    if snapshots:
+        assert bag(before) == bag([(0,), (1,), (2,)])
+    else:
+        assert bag(spark.read.parquet(str(tmp_path))) == bag(table.read())
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 1, 2, 3])
+def test_a_writer_may_stop_while_it_moves_files(spark, tmp_path, moves_before_stop):
+    table, move, moves = Table(spark, str(tmp_path), partition_key="id", buckets=2), Folder.move, count()
+    table.append(spark.range(10))
+
+    def move_or_stop(*arguments):
+        if next(moves) == moves_before_stop:
+            raise OSError("made to fail")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.replace(spark.range(10, 20))
+    assert bag(table.read()) == bag(spark.range(10, 20))
+    table.append(spark.range(20, 30))
+    assert bag(spark.read.parquet(str(tmp_path)).select("id")) == bag(table.read()) == bag(spark.range(10, 30))
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -75,11 +99,13 @@ def test_a_keyed_read_opens_only_the_buckets_of_its_keys(spark, tmp_path):
             path.write_bytes(b"not Parquet")
     assert bag(Table(spark, str(tmp_path)).read_keys(names[:4])) == bag(rows[:8])
     assert Table(spark, str(tmp_path)).read_keys([]).count() == 0
+    wanted = spark.createDataFrame(zip(names[:4]), "name string")
+    assert bag(Table(spark, str(tmp_path)).read_for(wanted)) == bag(rows[:8])
 
 
 def test_upserts_keep_the_newest_version_and_deletes_outlast_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("edgeloom.streaming.upserts.MAX_WRITES", 2)
-    table = UpsertTable(Table(spark, str(tmp_path)), ["key"], ["version"])
+    table = UpsertTable(Table(spark, str(tmp_path), snapshots=True), ["key"], ["version"])
     batches = [
         [("a", 1, True), (None, 1, True)],
         [("a", 5, False)],
@@ -93,7 +119,8 @@ def test_upserts_keep_the_newest_version_and_deletes_outlast_folding(spark, tmp_
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(new_folder(spark, "unused")).parent
+    assert shared.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     with Scratch(spark) as scratch:
         kept, rows = scratch.count(spark.range(5))
@@ -103,8 +130,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
+    monkeypatch.setattr("edgeloom.scratch.SHARED_FOLDER_SETTING", "spark.checkpoint.dir.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
