@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.values import column
@@ -53,6 +53,14 @@ def rows_for(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(table, wanted.distinct(), wanted.columns, "semi", match_nulls=True)
 
 
+def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for aggregates over strings or structs, which Spark computes by sorting. Adds a column ``_key_hash``.
+
+    A sort is fast only where the first eight bytes tell rows apart, so it starts with a hash of the whole key.
+    """
+    return rows.groupBy(F.xxhash64(*map(column, keys)).alias("_key_hash"), *map(column, keys))
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **totals: Column) -> DataFrame:
     """One whole row per key: the greatest in ``order``, null least, with ties settled by the remaining columns.
 
@@ -60,7 +68,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     shuffle, so a hot key sends one row per task.
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    reduced = rows.groupBy(*map(column, keys)).agg(
+    reduced = group_for_sorting(rows, keys).agg(
         F.max(F.struct(*map(column, ranked))).alias("_greatest"),
         *(total.alias(name) for name, total in totals.items()),
     )

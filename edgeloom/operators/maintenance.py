@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions import json_values as js
 from edgeloom.functions.encoding import percent_decode, percent_encode
 from edgeloom.operators.documents import SINK, SINK_PARTITION, SOURCE
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import group_for_sorting, lookup, union_all
 from edgeloom.operators.stored import KEY, WRITE_ORDER, new_number, owner, unpack
 
 
@@ -21,14 +21,11 @@ def upsert(stored: DataFrame, batch: DataFrame, first_no: int) -> DataFrame:
     """
     content = F.struct(*WRITE_ORDER, *(name for name in stored.columns if name not in (*KEY, *WRITE_ORDER)))
     in_batch = F.col("in_batch")
-    merged = (
-        union_all([stored.withColumn("in_batch", F.lit(False)), batch.withColumn("in_batch", F.lit(True))])
-        .groupBy(*KEY)
-        .agg(
-            F.max(F.when(~in_batch, content)).alias("old"),
-            F.max(F.when(in_batch, F.struct("precedence", content.alias("content"))))["content"].alias("new"),
-            F.when(F.every(in_batch), "inserted").when(F.some(in_batch), "replaced").otherwise("kept").alias("action"),
-        )
+    both = union_all([stored.withColumn("in_batch", F.lit(False)), batch.withColumn("in_batch", F.lit(True))])
+    merged = group_for_sorting(both, KEY).agg(
+        F.max(F.when(~in_batch, content)).alias("old"),
+        F.max(F.when(in_batch, F.struct("precedence", content.alias("content"))))["content"].alias("new"),
+        F.when(F.every(in_batch), "inserted").when(F.some(in_batch), "replaced").otherwise("kept").alias("action"),
     )
     old, new = F.col("old"), F.col("new")
     winner = F.when(new.isNull() | new["body"].eqNullSafe(old["body"]), old).otherwise(new)

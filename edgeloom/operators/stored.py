@@ -56,6 +56,15 @@ def has_stored_columns(names: Sequence[str]) -> bool:
     return set(STORED_COLUMNS) <= set(names)
 
 
+def next_number() -> Column:
+    """An aggregate over stored rows: where a long run of unused numbers starts. That is after the highest in use.
+
+    Only if the numbers have run up to the end of their range does it start again at the bottom.
+    """
+    highest = F.coalesce(F.max("doc_no"), F.lit(0))
+    return F.when(highest < 2**62, highest + 1).otherwise(-(2**63))
+
+
 def new_number(first_no: int) -> Column:
     """A different ``doc_no`` for each row, from ``first_no`` on."""
     return F.monotonically_increasing_id() + first_no

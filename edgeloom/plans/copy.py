@@ -6,9 +6,11 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -30,6 +32,13 @@ _HEADER_NAME = "header_name"
 _COPY = "copy"
 _FINISHED = "finished"
 _LEDGER = "file_path string, size_bytes bigint, modified_at timestamp, run_no int"
+_DESCRIPTION = (
+    "table_name string, column_name string, row_count bigint, null_count bigint, empty_count bigint, char_count bigint"
+)
+_COLUMN_COUNTS = (
+    "struct(count(*) AS row_count, count(*) - count({0}) AS null_count, count_if({0} = '') AS empty_count,"
+    " coalesce(sum(length({0})), 0) AS char_count)"
+)
 
 
 class BadRecordsError(ValueError):
@@ -65,7 +74,7 @@ class CuratedZone:
 
     def table_names(self) -> list[str]:
         """The names of the copied tables."""
-        return sorted(row.table_name for row in self.catalog.read().select("table_name").distinct().collect())
+        return sorted(name for (name,) in self.catalog.read().select("table_name").coalesce(1).distinct().collect())
 
 
 def copy_tables(
@@ -134,25 +143,18 @@ def copy_new_files(
 
 def describe_tables(zone: CuratedZone) -> DataFrame:
     """Counts of rows, nulls, empty strings and characters for each column of the written tables."""
-    cells = [zone.catalog.read().withColumn("copies", F.lit(0)).withColumn("value", F.lit(None).cast("string"))]
-    for name in zone.table_names():
+
+    def describe(name: str) -> DataFrame:
         rows = zone.table(name).read()
-        pairs = (
-            F.struct(F.lit(header_name).alias("column_name"), column(stored_name).alias("value"))
-            for header_name, stored_name in _stored_names([], rows.schema).items()
-        )
-        cells.append(rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)), F.lit(1).alias("copies")))
-    value = F.col("value")
-    return (
-        union_all(cells)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            (F.sum("copies") - F.count(value)).alias("null_count"),
-            F.count_if(value == "").alias("empty_count"),
-            F.coalesce(F.sum(F.length(value)), F.lit(0)).alias("char_count"),
-        )
-    )
+        stored_names = _stored_names([], rows.schema)
+        values = rows.select(*map(column, stored_names.values())).toDF(*(f"c{at}" for at in range(len(stored_names))))
+        counts = ", ".join(_COLUMN_COUNTS.format(value) for value in values.columns)
+        counted = values.selectExpr(f"array({counts}) AS counts").select(F.posexplode("counts"))
+        header_name = F.lit(list(stored_names))[F.col("pos")]
+        return counted.select(F.lit(name).alias("table_name"), header_name.alias("column_name"), "col.*")
+
+    described = together(zone.spark, *(partial(describe, name) for name in zone.table_names()))
+    return union_all(described) if described else zone.spark.createDataFrame([], _DESCRIPTION)
 
 
 def describe_files(zone: CuratedZone) -> DataFrame:
@@ -194,25 +196,22 @@ def _copy(files: DelimitedFiles, zone: CuratedZone, run_no: int | None, max_colu
         labelled = (column(to).alias(to, metadata={_HEADER_NAME: header}) for header, to in stored_names.items())
         write(table, rows.select(*labelled, *lineage.values()))
 
-    columns = files.columns()
-    tables = _columns_by_table(columns, max_columns)
+    columns = files.columns(None if max_columns is None else max_columns + 1)
+    if max_columns is not None and len(columns) > max_columns:
+        raise SchemaError(f"the files have over {max_columns} different columns; do they lack their headers?")
+    tables = {name: [pair[1] for pair in pairs] for name, pairs in groupby(columns, key=itemgetter(0))}
     copies = (partial(copy_table, name, header_names) for name, header_names in tables.items())
-    together(zone.spark, *copies, lambda: write(zone.quarantine, files.bad_lines()))
     if run_no is None and zone.catalog.exists():
         for name in set(zone.table_names()) - set(tables):
             zone.table(name).retire()
-    write(zone.catalog, columns)
-
-
-def _columns_by_table(columns: DataFrame, max_columns: int | None) -> dict[str, list[str]]:
-    """Fetch the distinct table and column names, which are schema and not data."""
-    found = columns.collect() if max_columns is None else columns.take(max_columns + 1)
-    if max_columns is not None and len(found) > max_columns:
-        raise SchemaError(f"the files have over {max_columns} different columns; do they lack their headers?")
-    tables: dict[str, list[str]] = {}
-    for table, name in sorted(found):
-        tables.setdefault(table, []).append(name)
-    return tables
+    names = [pa.array(map(itemgetter(place), columns), "string") for place in range(2)]
+    catalog = pa.table(names, ["table_name", "column_name"])
+    together(
+        zone.spark,
+        *copies,
+        lambda: write(zone.quarantine, files.bad_lines()),
+        lambda: write(zone.catalog, zone.spark.createDataFrame(catalog).coalesce(1)),
+    )
 
 
 def _stored_names(header_names: Iterable[str], existing: Iterable[StructField]) -> dict[str, str]:

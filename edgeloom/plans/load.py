@@ -15,9 +15,8 @@ from edgeloom.operators.columns import SchemaError, conform, require_columns
 from edgeloom.operators.documents import edge_documents, plain_documents, unique_keyed_documents
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
 from edgeloom.operators.keyed import upsert_rows
-from edgeloom.operators.stored import to_stored
+from edgeloom.operators.stored import has_stored_columns, next_number, to_stored
 from edgeloom.plans.copy import CuratedZone, copy_tables
-from edgeloom.plans.maintain import next_number
 from edgeloom.scratch import Scratch
 from edgeloom.sources.dialect import STANDARD, Dialect
 from edgeloom.sources.tables import Step, Table, read_table, write_table
@@ -168,7 +167,8 @@ def append_once(
     for number, (part, documents) in enumerate(parts.items()):
         step = Step(f"load {load_id}", number)
         if not collection.latest().includes(step):
-            first_no = next_number(collection.read()) if collection.exists() else 1
+            is_numbered = has_stored_columns(collection.latest().schema.names)
+            first_no = collection.read().agg(next_number()).first()[0] if is_numbered else 1
             collection.append(to_stored(documents, written_at, first_no, load_id=F.lit(load_id)), step)
         if after_write:
             after_write(part)

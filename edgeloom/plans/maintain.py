@@ -26,6 +26,7 @@ from edgeloom.operators.stored import (
     current_documents,
     has_stored_columns,
     in_stored_form,
+    next_number,
     to_stored,
 )
 from edgeloom.scratch import Scratch, materialize
@@ -34,22 +35,22 @@ from edgeloom.sources.tables import Table, write_table
 
 def stored_rows(collection: Table) -> DataFrame:
     """The collection in its stored form, which inspections and upkeep work on, each row with a number of its own."""
+    return _stored_and_next_number(collection)[0]
+
+
+def _stored_and_next_number(collection: Table) -> tuple[DataFrame, int]:
     if collection.latest().partition_key not in (None, *KEY):
         raise SchemaError(f"upkeep needs a collection keyed on one of {KEY}, or on nothing")
-    rows = collection.read()
-    if has_stored_columns(rows.columns) and rows.where("body IS NULL OR doc_no IS NULL").count() == 0:
-        return rows
-    packed = in_stored_form(collection.read(write_time="_write_time"), next_number(rows), "_write_time")
+    rows, first_no = collection.read(), 1
+    if has_stored_columns(rows.columns):
+        first_no, unnumbered = rows.agg(next_number(), F.count_if(F.col("doc_no").isNull())).first()
+        if not unnumbered:
+            return rows, first_no
+    packed = in_stored_form(collection.read(write_time="_write_time"), first_no, "_write_time")
     others = {f"values_{at}": name for at, name in enumerate(packed.columns) if name not in STORED_COLUMNS}
     counts = {label: F.count(column(name)) for label, name in others.items()}
-    packed, found = Scratch(collection.spark).measure(packed, documents=F.count("*"), **counts)
-    return packed.drop(*(name for label, name in others.items() if not found[label]))
-
-
-def next_number(documents: DataFrame) -> int:
-    """A ``doc_no`` above all that a collection's rows have."""
-    highest = documents.agg(F.max("doc_no")).first()[0] if has_stored_columns(documents.columns) else None
-    return (highest or 0) + 1
+    packed, found = Scratch(collection.spark).measure(packed, next_number=next_number(), **counts)
+    return packed.drop(*(name for label, name in others.items() if not found[label])), found["next_number"]
 
 
 def upsert_documents(
@@ -65,8 +66,8 @@ def upsert_documents(
         unusable |= F.col(IS_EDGE).eqNullSafe(True) & (F.col(SOURCE).isNull() | F.col(SINK).isNull())
     batch = to_stored(documents.where(~unusable), datetime.now(UTC), precedence=F.struct(F.lit(0), *precedence))
     collection.declare(batch.drop("precedence").schema)
-    stored = stored_rows(collection)
-    merged = maintenance.upsert(stored, batch, next_number(stored))
+    stored, first_no = _stored_and_next_number(collection)
+    merged = maintenance.upsert(stored, batch, first_no)
     return together(
         collection.spark,
         lambda: collection.replace_annotated(merged, ["action"]),

@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops, streams and copies of many tables run the same stages again and again, which needn't be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgeloom.operators.keyed import lookup, union_all
@@ -16,6 +16,8 @@ from edgeloom.sources.dialect import STANDARD, Dialect
 from edgeloom.sources.lines import FILE_COLUMNS, FileLines
 from edgeloom.sources.raw_folder import RawFolder, table_name
 
+_FEW_LAYOUTS = 64
+
 
 @dataclass(frozen=True)
 class DelimitedFiles:
@@ -34,9 +36,12 @@ class DelimitedFiles:
         found = FileLines(self.folder, self.dialect).headers()
         return self.folder.files.select("file_path").join(found, "file_path", "left")
 
-    def columns(self) -> DataFrame:
-        """The distinct ``table_name`` and ``column_name`` of all good headers."""
-        return self._layouts.select("table_name", F.explode("names").alias("column_name")).distinct()
+    def columns(self, limit: int | None = None) -> list[tuple[str, str]]:
+        """The distinct table and column names of all good headers, sorted; only so many if there is a ``limit``."""
+        if self._few_layouts is not None:
+            return sorted({(row.table_name, name) for row in self._few_layouts for name in row.names})[:limit]
+        names = self._layouts.select("table_name", F.explode("names")).distinct()
+        return sorted(map(tuple, names.collect() if limit is None else names.take(limit)))
 
     def rows(
         self,
@@ -56,9 +61,7 @@ class DelimitedFiles:
             good = good.where(F.col("table_name") == table)
         if "modified_at" in origin:
             good = self._dated(good)
-        places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in output_names))
-        layouts = self._layouts.select("table_name", "layout", places.alias("places"))
-        good = lookup(good, layouts, ["table_name", "layout"])
+        good = self._with_places(good, list(output_names))
         written = {f"field_{index}": F.get("fields", F.get("places", index)) for index in range(len(output_names))}
         values = good.withColumns(written).select(*origin, *(self.dialect.value(F.col(name)) for name in written))
         return values.toDF(*origin.values(), *output_names.values())
@@ -83,11 +86,32 @@ class DelimitedFiles:
     def _records(self) -> DataFrame:
         return self._lines.where("line_no > header_line AND NOT is_empty")
 
+    def _with_places(self, records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        """Add the ``places`` of the wanted columns among each record's fields, -1 for those that its header lacks."""
+        if self._few_layouts is None:
+            places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
+            layouts = self._layouts.select("table_name", "layout", places.alias("places"))
+            return lookup(records, layouts, ["table_name", "layout"])
+        cases = (
+            f"WHEN layout = {layout} THEN array({', '.join(str(names.index(n) if n in names else -1) for n in wanted)})"
+            for _, layout, names in self._few_layouts
+        )
+        return records.withColumn("places", F.expr(f"CASE {' '.join(cases)} WHEN true THEN array(-1) END"))
+
+    def _headers(self) -> DataFrame:
+        headers = self._lines.where("line_no = header_line AND names IS NOT NULL")
+        return headers.select("table_name", "layout", "names").distinct()
+
+    @cached_property
+    def _few_layouts(self) -> list[Row] | None:
+        """Each table's different good headers, if they are few enough to be written into the plan."""
+        found = self._headers().take(_FEW_LAYOUTS + 1)
+        return sorted(found) if len(found) <= _FEW_LAYOUTS else None
+
     @cached_property
     def _layouts(self) -> DataFrame:
-        """The ``names`` of each table's different good headers."""
-        headers = self._lines.where("line_no = header_line AND names IS NOT NULL")
-        return self._scratch.keep(headers.select("table_name", "layout", "names").distinct())
+        """The same as a stored table, for when they are many."""
+        return self._scratch.keep(self._headers())
 
     @cached_property
     def _scratch(self) -> Scratch:

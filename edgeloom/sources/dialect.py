@@ -78,8 +78,9 @@ class Dialect:
 
     def split(self, record: Column) -> Column:
         """The fields of a record as written, up to the first whose quoting is broken."""
-        terminated = F.concat(record, F.lit(self.delimiter))
-        return F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({self._field()}){re.escape(self.delimiter)}"), 1)
+        delimiter, terminated = re.escape(self.delimiter), F.concat(record, F.lit(self.delimiter))
+        with_quotes = F.regexp_extract_all(terminated, F.lit(rf"(?s)\G({self._field()}){delimiter}"), 1)
+        return F.when(record.contains(self.quote), with_quotes).otherwise(F.split(record, delimiter))
 
     def value(self, field: Column) -> Column:
         """What a written field stands for."""

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+# A writer's option, for folders whose completeness is recorded elsewhere.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _FOLDERS_AT_ONCE = 1_000
+_java_class = cache(getattr)
 
 
 class Folder:
@@ -15,7 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
@@ -34,9 +39,9 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._path)
+    def create(self, below: str = "") -> None:
+        """Make the folder, or a subfolder, unless it exists."""
+        self._files.mkdirs(self._child(below))
 
     def names(self, below: str = "") -> list[str]:
         """The names of the files and folders directly inside, or inside a subfolder; none if that isn't there."""
@@ -51,7 +56,8 @@ class Folder:
         while pending:
             entries = self._entries(pending.pop())
             folders = self._each(self._where(entries, "isDirectory"), "getPath")
-            for some in self._commons("ListUtils").partition(folders, _FOLDERS_AT_ONCE):
+            groups = self._commons("ListUtils").partition(folders, _FOLDERS_AT_ONCE)
+            for some in map(groups.get, range(groups.size())):
                 pending.append(self._commons("IteratorUtils").toArray(some.iterator(), self._path.getClass()))
             files, getters = self._where(entries, "isFile"), ("getPath", "getLen", "getModificationTime")
             paths, sizes, times = (self._texts(self._each(files, getter)) for getter in getters)
@@ -71,11 +77,11 @@ class Folder:
         return self._commons("CollectionUtils").collect(objects, call)
 
     def _texts(self, objects) -> list[str]:
-        joined = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join("\0", objects)
+        joined = _java_class(self._jvm, "org.apache.hadoop.util.StringUtils").join("\0", objects)
         return joined.split("\0") if joined else []
 
     def _commons(self, name: str):
-        return getattr(self._jvm, f"org.apache.commons.collections4.{name}")
+        return _java_class(self._jvm, f"org.apache.commons.collections4.{name}")
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
@@ -99,11 +105,9 @@ class Folder:
             stream.close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder inside, making the folders above its new place. Nothing is replaced."""
-        target = self._child(new_name)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
-            raise OSError(f"{name} could not be moved to {target.toString()}")
+        """Rename a file or folder inside, to a name that is free and whose parent exists."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{name} could not be moved to {new_name} in {self.uri()}")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from edgeloom.functions.values import column
 from edgeloom.operators.keyed import rows_for, union_all
-from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.filesystem import NO_SUCCESS_FILE, Folder
 
 _log = logging.getLogger(__name__)
 
@@ -223,12 +223,14 @@ class Table:
         writer, defaults = rows.write, {"compression": "snappy"}
         if current.partition_key:
             key = column(current.partition_key)
-            # Unlike a repartition, a rebalance spreads the bucket of a hot key over several tasks.
-            placed = rows.withColumn(_BUCKET, _bucket_of(key, current.buckets)).hint("rebalance", _BUCKET)
+            # Unlike a repartition, a rebalance spreads the bucket of a hot key over several tasks. Rows without a key
+            # are often the majority and need no sorting, so they stay in the groups that they came in.
+            place = {_BUCKET: _bucket_of(key, current.buckets), _WRITE: F.when(key.isNull(), F.spark_partition_id())}
+            placed = rows.withColumns(place).hint("rebalance", *place).drop(_WRITE)
             writer = placed.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET)
             defaults["parquet.block.row.count.limit"] = str(_KEYED_ROW_GROUP_ROWS)
         options = {**defaults, **self._options} if current.format == "parquet" else self._options
-        writer.format(current.format).options(**options).save(f"{self.path}/{folder}")
+        writer.format(current.format).options(**options, **NO_SUCCESS_FILE).save(f"{self.path}/{folder}")
         folders = [*current.folders, folder] if keep_old and current.snapshots else [folder]
         self._settle(self._commit(current, folders, fields, step, not keep_old))
         if not current.snapshots:
@@ -255,17 +257,19 @@ class Table:
         if commit.snapshots:
             return
         if self._is_stale(commit):
-            for name in filter(_is_data, self._root.names()):
+            if replaced := list(filter(_is_data, self._root.names())):
+                self._root.create(f"{_RETIRED}/{commit.number}")
+            for name in replaced:
                 self._root.move(name, f"{_RETIRED}/{commit.number}/{name}")
             for folder in commit.folders:
-                self._root.publish_text(f"{folder}/{_CLEARED}", "")
-        for folder in commit.folders:
+                self._root.create(f"{folder}/{_CLEARED}")
+        for folder in filter(self._root.has, commit.folders):
+            taken = set(self._root.names())
             for name in filter(_is_data, self._root.names(folder)):
-                if not self._root.has(name):
-                    self._root.move(f"{folder}/{name}", name)
-                    continue
-                for file in self._root.names(f"{folder}/{name}"):
-                    self._root.move(f"{folder}/{name}/{file}", f"{name}/{file}")
+                # A bucket that the table has already takes the new files one by one.
+                paths = [f"{name}/{file}" for file in self._root.names(f"{folder}/{name}")] if name in taken else [name]
+                for path in paths:
+                    self._root.move(f"{folder}/{path}", path)
 
     def _is_stale(self, commit: Commit) -> bool:
         """Whether the table's own folder may still hold files that the commit replaces."""

@@ -23,10 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # The tests run thousands of tiny tasks, for which large memory pages and recompiling are the main costs.
+        # The tests run thousands of tiny tasks, for which large memory pages are the main cost.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.codegen.useIdInClassName": "false",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -182,7 +182,14 @@ def test_the_files_are_parsed_once_and_in_the_jvm(spark, tmp_path):
     files = DelimitedFiles(folder)
     good = files.rows(["a"])
     write_files(tmp_path, {"t.txt": "changed\n"})
-    assert (bag(good), files.bad_lines().count(), files.columns().count()) == ({("1",): 1}, 1, 2)
+    assert (bag(good), files.bad_lines().count(), len(files.columns())) == ({("1",): 1}, 1, 2)
+
+
+def test_any_number_of_different_headers(spark, tmp_path):
+    root = write_files(tmp_path, {f"{number}/t": f"x{number},n\n,{number}\n" for number in range(70)} | {"t": "n\n70"})
+    files = DelimitedFiles(RawFolder.discover(spark, root))
+    assert bag(files.rows(["n"])) == bag((str(number),) for number in range(71))
+    assert (len(files.columns()), len(files.columns(limit=5))) == (71, 5)
 
 
 def test_the_listing_finds_every_file(spark, tmp_path, monkeypatch):
