@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import record, running
+from edgeloom.functions.arrays import record, running
 from edgeloom.llm.rows import broadcast_if_few
 from edgeloom.operators.keyed import lookup
 from edgeloom.operators.ordered import scan_ordered

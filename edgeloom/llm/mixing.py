@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.arrays import bind, record
 from edgeloom.functions.values import column, stable_random
-from edgeloom.llm.arrays import bind, record
 from edgeloom.llm.rows import broadcast_if_few
 from edgeloom.operators.keyed import lookup
 from edgeloom.scratch import Scratch

@@ -17,8 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.arrays import bind, record, running
 from edgeloom.functions.values import column
-from edgeloom.llm.arrays import bind, record, running
 
 
 @dataclass(frozen=True)
