@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ def format_chats(turns: DataFrame, template: Template | None = None, *, turns_pe
     """
     messages = _messages(turns)
     is_late = F.col("position") >= turns_per_part
-    prefixes, found = Scratch(turns.sparkSession).measure(_prefix_hashes(messages), late=F.count_if(is_late))
+    with Scratch(turns.sparkSession) as scratch:
+        hashed = _prefix_hashes(messages, scratch)
+        prefixes, found = Scratch(turns.sparkSession).measure(hashed, late=F.count_if(is_late))
     part = F.floor(F.col("position") / turns_per_part)
     kept = _maximal(prefixes).select("conv_id", "n_copies", F.explode(F.sequence(F.lit(0), part)).alias("part"))
 
@@ -80,19 +83,21 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return filled.withColumn("digest", F.md5(F.concat_ws(":", F.length("role").cast("string"), "role", "text")))
+    content = F.concat_ws(":", F.length("role").cast("string"), "role", "text")
+    return filled.withColumn("digest", F.unhex(F.md5(content)))
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
+def _prefix_hashes(messages: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct message's ``position``, whether it ``is_last``, and the 128-bit hash of the ``prefix`` it ends.
 
     The hash rolls on by adding a hash of the next message and its position. Being a sum, it can be computed block by
     block in a conversation of any length.
     """
     steps = messages.select(_MESSAGE).distinct()
-    numbered = scan_ordered(steps, ["conv_id"], ["turn", "digest"], sum_before={"position": F.lit(1)})
+    scan = partial(scan_ordered, keys=["conv_id"], scratch=scratch)
+    numbered = scan(steps, order=["turn", "digest"], sum_before={"position": F.lit(1)})
     halves = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(28, 0)") for half in ("high", "low")}
-    rolled = scan_ordered(numbered, ["conv_id"], ["position"], sum_before=halves, first_after={"next": F.col("turn")})
+    rolled = scan(numbered, order=["position"], sum_before=halves, first_after={"next": F.col("turn")})
     prefix = F.struct(*((F.col(half) + own).alias(half) for half, own in halves.items()))
     return rolled.select(*_MESSAGE, "position", F.col("next").isNull().alias("is_last"), prefix.alias("prefix"))
 
