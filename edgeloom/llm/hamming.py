@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from edgeloom.llm.rows import broadcast_if_few
 from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.scratch import Scratch
+from edgeloom.session import shuffle_partitions
 
 BITS = 64
 # The variants that a bucket is meant to hold. One with four times as many is split.
@@ -76,8 +77,10 @@ def _bundles(fingerprints: DataFrame, total: int, flips: int, scratch: Scratch)
     rows = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("flipped"))
     while True:
         masks = F.lit(_flip_masks(range(decided, depth), flips).astype(np.int64))
+        # The rows are about to multiply, so they are first spread as widely as their bundles will be.
         rows = (
-            rows.select("fingerprint", "flipped", F.explode(masks).alias("mask"))
+            rows.repartition(shuffle_partitions(rows.sparkSession), "fingerprint", "flipped")
+            .select("fingerprint", "flipped", F.explode(masks).alias("mask"))
             .select("fingerprint", F.col("flipped").bitwiseOR(F.col("mask")).alias("flipped"))
             .where(F.bit_count("flipped") <= flips)
             .withColumn("bucket", _bucket(depth))
