@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property
 from itertools import chain, islice
 
 import ahocorasick
@@ -67,7 +67,7 @@ def find_leaks(
         for first in range(0, (found["last"] or 0) + 1, block_chars):
             block = numbered.where(F.col("number").between(first, first + block_chars - 1))
             items = dict(block.select("number", utf8(F.col("text"))).collect())
-            search = partial(_search, items, error_rate, min_chars)
+            search = _Search(items, error_rate, min_chars)
             leaks = task_function(search, "array<struct<number: bigint, distance: int>>")(utf8(column(text_column)))
             rows = docs.select(column(id_column).alias("id"), F.inline_outer(leaks))
             passes.append(scratch.keep(rows.where(F.col("number").isNotNull())))
@@ -81,26 +81,35 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_i
     return without_ids(docs, find_leaks(docs, benchmark, id_column=id_column, **options).select(column(id_column)))
 
 
-def _search(items: dict[int, bytes], error_rate: float, min_chars: int, texts: list[bytes]) -> Iterator[list]:
-    """For each text, the number and distance of the items in it."""
-    folding = Folding()
+class _Search:
+    """Gives each text of a batch the number and distance of the items in it. A task indexes the items only once."""
+
+    def __init__(self, items: dict[int, bytes], error_rate: float, min_chars: int):
+        self._items, self._error_rate, self._min_chars = items, error_rate, max(min_chars, 1)
+
+    def __call__(self, texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
+        if self._index is None:
+            yield from ([] for _ in texts)
+            return
+        group, size = [], 0
+        for text in _plain(texts):
+            group.append(text)
+            size += len(text)
+            if size >= _CHARS_AT_ONCE:
+                yield from self._index.search(group)
+                group, size = [], 0
+        yield from self._index.search(group)
 
-    def plain(data: bytes) -> str:
-        return spelled(folding.words(decode(data))[1:-1])
-
-    patterns = {number: text for number, data in items.items() if len(text := plain(data)) >= max(min_chars, 1)}
-    if not patterns:
-        yield from ([] for _ in texts)
-        return
-    index = _PieceIndex(patterns, error_rate)
-    group, size = [], 0
-    for text in map(plain, texts):
-        group.append(text)
-        size += len(text)
-        if size >= _CHARS_AT_ONCE:
-            yield from index.search(group)
-            group, size = [], 0
-    yield from index.search(group)
+    @cached_property
+    def _index(self) -> _PieceIndex | None:
+        numbered = zip(self._items, _plain(self._items.values()), strict=True)
+        patterns = {number: text for number, text in numbered if len(text) >= self._min_chars}
+        return _PieceIndex(patterns, self._error_rate) if patterns else None
+
+
+def _plain(texts: Iterable[bytes]) -> Iterator[str]:
+    folding = Folding()
+    return (spelled(folding.words(decode(text))[1:-1]) for text in texts)
 
 
 class _PieceIndex:
