@@ -154,7 +154,10 @@ def _score(element: Element, tally: _Tally) -> float:
 
 
 def _whole_of(best: Element, tallies: dict[Element, _Tally]) -> Element:
-    """The ``article`` around the best element, or else the outermost element that it is just a part or all of."""
+    """The ``article`` around the best element, or else the outermost element that it is just a part or all of.
+
+    A container that nothing marks as content also gives way to a parent that is so marked and has the headline.
+    """
     enclosing = best
     while enclosing and enclosing.tag != "article":
         enclosing = enclosing.parent
@@ -162,6 +165,8 @@ def _whole_of(best: Element, tallies: dict[Element, _Tally]) -> Element:
         return enclosing
     while best.parent and (best.tag in _PART_TAGS or tallies[best.parent].chars == tallies[best].chars):
         best = best.parent
+    if best.parent and best.words.isdisjoint(_CONTENT_WORDS) and not best.parent.words.isdisjoint(_CONTENT_WORDS):
+        return best.parent if tallies[best.parent].has_headline and not tallies[best].has_headline else best
     return best
 
 

@@ -24,7 +24,7 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 # Tags, and words in class, id and role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
+COMMENT_WORDS = frozenset("comment comments discussion disqus feedback replies reply respond responses".split())
 FURNITURE_WORDS = COMMENT_WORDS | set(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr header legal "
@@ -32,6 +32,8 @@ FURNITURE_WORDS = COMMENT_WORDS | set(
     "popup promo recommended related search share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Those of them that are also recognised inside run-together names, such as "sitefooter".
+_STEM = re.compile(r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|header|menu|nav\b|newsletter|sidebar")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -104,8 +106,10 @@ class _Reader(HTMLParser):
 
         _, element, is_silent, is_link = self._open[-1]
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")) if values else ""
-        words = frozenset([tag, *map(str.lower, _WORD.findall(names))])
+        # A heading's id is mostly its own text, made into an anchor.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
+        names = " ".join(values.get(name, "") for name in naming) if values else ""
+        words = frozenset([tag, *map(str.lower, _WORD.findall(names)), *_STEM.findall(names.lower())])
         is_silent = is_silent or tag in _SILENT_TAGS or tag in _FURNITURE_TAGS or _is_hidden(values)
         if is_block:
             element = Element(tag, element, values.get("class", ""), words)

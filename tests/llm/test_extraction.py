@@ -26,6 +26,15 @@ LAYOUTS = {
         f"<div class='sidebar'><p>{NOISE}</p></div></div>",
         ARTICLE,
     ),
+    "run-together names": (
+        f"<div><h1 id='related-work'>Title</h1><p>{ONE}</p><div id='cookiebar'>{NOISE}</div>"
+        f"<ol class='commentlist'><li>{NOISE * 5}</ol></div>",
+        f"Title {ONE}",
+    ),
+    "parts around a body": (
+        f"<main><h1>Title</h1><p>Lead.</p><div><p>{ONE}<p>{TWO}<p>{THREE}</div><ul><li>End</ul></main>{NOISE}",
+        f"Title Lead. {ONE} {TWO} {THREE} End",
+    ),
     "no names at all": (f"<div>{LINKS}</div><div>{BODY}{LINKS}</div><div>{REMARKS}</div><div>{NOISE}</div>", ARTICLE),
     "table layout": (
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<tr><td>All rights reserved</table>",
