@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (copy.BadRecordsError, SchemaError, FileNotFoundError) as problem:
+    except (copy.BadRecordsError, SchemaError, FileNotFoundError, FileExistsError) as problem:
         raise SystemExit(f"edgeloom: {problem}") from problem
 
 

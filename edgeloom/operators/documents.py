@@ -109,21 +109,26 @@ def unique_keyed_documents(graph: PropertyGraph, partition_key: str) -> DataFram
 
     A vertex beats an edge, and then the greatest document wins. Vertex rows are counted per id before the joins, so
     an id that is repeated many times doesn't multiply its edges.
+
+    The same joins find the edges with a missing end. Each distinct one comes as a further row that is no document:
+    it has the edge's columns in ``dangling``, which is null otherwise, and its copies in ``candidates``.
     """
     key = column(partition_key)
     graph = dataclasses.replace(graph, vertices=graph.vertices.where(F.col("id").isNotNull()))
     vertices = vertex_documents(graph.vertices, "entity", partition_key, properties="keep")
-    require_distinct([*graph.edges.columns, partition_key, SINK_PARTITION, "candidates"], "edge documents")
+    require_distinct([*graph.edges.columns, partition_key, SINK_PARTITION, "candidates", "dangling"], "edge documents")
     homes = graph.vertices.groupBy(F.col("id").alias("src"), key).agg(F.count("*").alias("_sources"))
     sinks = homes.groupBy(F.col("src").alias("dst")).agg(
         F.max(key).alias(SINK_PARTITION), F.sum("_sources").alias("_sinks")
     )
-    edges = lookup(lookup(graph.edges, homes, ["src"], "inner"), sinks, ["dst"], "inner")
+    edges = lookup(graph.edges, sinks, ["dst"]).withColumn("_src", F.when(F.col("_sinks").isNotNull(), F.col("src")))
+    dangling = F.when(F.col("_sources").isNull(), F.struct(*map(column, graph.edges.columns)))
+    edges = lookup(edges, homes, {"_src": "src"}).drop("_src").withColumn("dangling", dangling)
     documents = union_all([vertices.withColumn("_is_vertex", F.lit(True)), edge_documents(edges, graph.label_column)])
     properties = [name for name in vertices.columns if name not in ("id", "label", partition_key)]
     return greatest_per_key(
         documents,
-        [partition_key, "id"],
+        [partition_key, "id", "dangling"],
         ["_is_vertex", *properties, "label", SOURCE, SINK, SINK_PARTITION],
         candidates=F.sum(F.coalesce(F.col("_sources") * F.col("_sinks"), F.lit(1))),
     ).drop("_is_vertex", "_sources", "_sinks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,25 +134,21 @@ def load_keyed_graph(
     """
     graph = read_graph(spark, person_path, relation_path, label_column)
     collection = Table(spark, collection_path, partition_key=partition_key, buckets=buckets)
-    winners = unique_keyed_documents(graph, partition_key)
-
-    def write_documents() -> DataFrame:
-        with Scratch(spark) as scratch:
-            documents = scratch.keep(winners)
-            lost = documents.select(column(partition_key), "id", (F.col("candidates") - 1).alias("lost_documents"))
-            return together(
-                spark,
-                lambda: write_table(lost.where(F.col("lost_documents") > 0), f"{report_path}/shared_keys"),
-                lambda: collection.replace(documents.drop("candidates")),
-            )[0]
-
-    reports = together(
-        spark,
-        lambda: write_table(graph.vertices.where(F.col("id").isNull()), f"{report_path}/people_without_id"),
-        lambda: write_table(graph.dangling_edges(), f"{report_path}/dangling_edges"),
-        write_documents,
-    )
-    return KeyedLoad(collection, *reports)
+    candidates, is_document = F.col("candidates"), F.col("dangling").isNull()
+    with Scratch(spark) as scratch:
+        found = scratch.keep(unique_keyed_documents(graph, partition_key))
+        shared = found.where(is_document & (candidates > 1))
+        reports = {
+            "people_without_id": graph.vertices.where(F.col("id").isNull()),
+            "dangling_edges": found.where(~is_document).select("dangling.*", candidates.alias("copies")),
+            "shared_keys": shared.select(column(partition_key), "id", (candidates - 1).alias("lost_documents")),
+        }
+        _, *written = together(
+            spark,
+            lambda: collection.replace(found.where(is_document).drop("candidates", "dangling")),
+            *(partial(write_table, rows, f"{report_path}/{name}") for name, rows in reports.items()),
+        )
+    return KeyedLoad(collection, *written)
 
 
 def append_once(

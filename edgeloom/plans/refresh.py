@@ -101,4 +101,4 @@ def _graph_of(people: DataFrame, relations: DataFrame) -> PropertyGraph:
 
 
 def _documents(graph: PropertyGraph) -> DataFrame:
-    return unique_keyed_documents(graph, "name").drop("candidates")
+    return unique_keyed_documents(graph, "name").where("dangling IS NULL").drop("candidates", "dangling")

@@ -12,9 +12,19 @@ from pyspark.sql import SparkSession
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _FOLDERS_AT_ONCE = 1_000
+_COLLECTIONS = "org.apache.commons.collections4"
 _java_class = cache(getattr)
 
 
+@cache
+def _status_method(jvm, name: str, interface: str):
+    """A method of Hadoop's ``FileStatus``, as a Java function object."""
+    method = jvm.org.apache.hadoop.fs.FileStatus._java_lang_class.getMethod(name, None)
+    handle = jvm.java.lang.invoke.MethodHandles.publicLookup().unreflect(method)
+    function_type = _java_class(jvm, f"{_COLLECTIONS}.{interface}")._java_lang_class
+    return jvm.java.lang.invoke.MethodHandleProxies.asInterfaceInstance(function_type, handle)
+
+
 class Folder:
     """A folder on any file system that the session is configured for."""
 
@@ -69,19 +79,18 @@ class Folder:
         iterators = self._commons("IteratorUtils")
         return iterators.toList(iterators.getIterator(self._files.listStatus(folders)))
 
-    def _where(self, objects, test: str):
-        return self._commons("ListUtils").select(objects, self._commons("PredicateUtils").invokerPredicate(test))
+    def _where(self, entries, test: str):
+        return self._commons("ListUtils").select(entries, _status_method(self._jvm, test, "Predicate"))
 
-    def _each(self, objects, getter: str):
-        call = self._commons("TransformerUtils").invokerTransformer(getter)
-        return self._commons("CollectionUtils").collect(objects, call)
+    def _each(self, entries, getter: str):
+        return self._commons("CollectionUtils").collect(entries, _status_method(self._jvm, getter, "Transformer"))
 
     def _texts(self, objects) -> list[str]:
         joined = _java_class(self._jvm, "org.apache.hadoop.util.StringUtils").join("\0", objects)
         return joined.split("\0") if joined else []
 
     def _commons(self, name: str):
-        return _java_class(self._jvm, f"org.apache.commons.collections4.{name}")
+        return _java_class(self._jvm, f"{_COLLECTIONS}.{name}")
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""

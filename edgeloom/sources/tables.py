@@ -218,6 +218,8 @@ class Table:
         asked = self._unwritten
         if asked.partition_key not in (None, current.partition_key) or asked.format not in ("parquet", current.format):
             raise ValueError(f"{self.path} is stored as {current.format} with partition key {current.partition_key}")
+        if foreign := [name for name in self._root.names() if not _is_data(name) and not name.startswith(("_", "."))]:
+            raise FileExistsError(f"a table needs a folder of its own, but {self.path} holds {foreign[0]}")
         fields = _merged_fields(current.fields if keep_old else (), rows.drop(*notes).schema)
         folder = f"{_WRITES}/{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
         writer, defaults = rows.write, {"compression": "snappy"}
@@ -278,8 +280,8 @@ class Table:
 
 
 def _is_data(name: str) -> bool:
-    """Whether an entry of a table's folder holds rows. Whatever else lies there is left alone."""
-    return name.startswith(("part-", f"{_BUCKET}=")) or name.endswith(".parquet")
+    """Whether an entry of a table's folder holds rows that Spark wrote."""
+    return name.startswith(("part-", f"{_BUCKET}="))
 
 
 def _commit_name(number: int) -> str:

@@ -1,11 +1,12 @@
 import math
 from datetime import datetime
+from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.plans import curate
-from edgeloom.queries.curation import graph_sample, person_identity_resolution
+from edgeloom.queries.curation import graph_sample, imported_account_merge, person_identity_resolution
 from edgeloom.queries.inputs import people_graph
 from edgeloom.sources.tables import read_table
 from tests.helpers import PERSONS, RELATIONS, bag, connect, graph_of
@@ -85,3 +86,20 @@ def test_second_accounts_are_merged_and_lookalikes_are_not(spark, tmp_path):
     assert {key for key, row in people.items() if row.match_score} == {"ann", "ann2", "ann3"}
     # Three contacts and the loop go out; a follower and the loop come in; the edge between two aliases is gone.
     assert (people["ann"].out_edges, people["ann"].in_edges) == (4, 2)
+
+
+def test_imported_accounts_join_people_of_like_name_and_age(spark, medium_data):
+    people = connect(medium_data).sql(
+        "SELECT id, max(lower(name)), max(try_cast(age AS INT)) FROM (FROM persons UNION ALL FROM imported_persons)"
+        " WHERE id IS NOT NULL GROUP BY id"
+    )
+    traits = {key: (name, age) for key, name, age in people.fetchall()}
+    rows = imported_account_merge(spark, medium_data).collect()
+    assert sorted(row.id for row in rows) == sorted(traits)
+
+    imported = [row for row in rows if row.is_imported]
+    assert 0.2 < sum(row.match_score is not None for row in imported) / len(imported) < 0.7
+    merged = [(traits[row.id], traits[row.person_id]) for row in rows if row.id != row.person_id]
+    alike = [SequenceMatcher(None, one[0], other[0]).ratio() > 0.5 for one, other in merged]
+    gaps = [abs(one[1] - other[1]) for one, other in merged if all(0 < (age or 0) <= 120 for _, age in (one, other))]
+    assert sum(alike) >= 0.95 * len(merged) and sum(gap <= 6 for gap in gaps) >= 0.98 * len(gaps)

@@ -112,7 +112,8 @@ def test_a_large_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tm
     lines[59_000] = "cut"
     folder = RawFolder.discover(spark, write_files(tmp_path, {"t.txt": "\n".join(["n,v", *lines])}))
     files = DelimitedFiles(replace(folder, whole_bytes=1 << 20))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+    limits = {"spark.sql.files.maxPartitionBytes": "512k", "spark.sql.sources.binaryFile.maxLength": str(1 << 20)}
+    with session_settings(spark, limits):
         rows = files.rows(["n"])
     per_task = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in rows.inputFiles()]
     assert max(per_task) < 15_000
@@ -185,6 +186,12 @@ def test_the_files_are_parsed_once_and_in_the_jvm(spark, tmp_path):
     assert (bag(good), files.bad_lines().count(), len(files.columns())) == ({("1",): 1}, 1, 2)
 
 
+def test_files_that_are_not_selected_are_not_opened(spark, tmp_path):
+    folder = RawFolder.discover(spark, write_files(tmp_path, {"a/t.txt": "n\n1", "a/other.txt": "too long to be read"}))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert bag(DelimitedFiles(folder.of_tables("t")).rows(["n"])) == bag([("1",)])
+
+
 def test_any_number_of_different_headers(spark, tmp_path):
     root = write_files(tmp_path, {f"{number}/t": f"x{number},n\n,{number}\n" for number in range(70)} | {"t": "n\n70"})
     files = DelimitedFiles(RawFolder.discover(spark, root))

@@ -104,7 +104,7 @@ def test_a_keyed_load_reports_what_it_leaves_out_and_can_be_repeated(spark, tmp_
     for _ in range(2):
         done = load.load_keyed_graph(spark, *tables, f"{tmp_path}/out", f"{tmp_path}/report")
         assert bag(done.people_without_id.select("name")) == bag([("Nobody",)])
-        assert bag(done.dangling_edges) == bag([*SAMPLE_RELATIONS[:3], ("a", None, "friend")])
+        assert bag(done.dangling_edges) == bag((*edge, 1) for edge in [*SAMPLE_RELATIONS[:3], ("a", None, "friend")])
         assert bag(done.shared_keys) == bag(shared_keys)
         assert done.collection.read().count() == 11
         assert bag(done.collection.read_keys(["Esther"]).select("id")) == bag(zip(["e", "e_follow_d", "e_follow_f"]))

@@ -74,6 +74,12 @@ def test_a_layout_other_than_the_stored_one_is_refused(spark, tmp_path, layout):
         Table(spark, str(tmp_path), **layout).append(spark.range(1))
 
 
+def test_a_folder_with_other_content_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+
+
 def test_a_step_is_written_once(spark, tmp_path):
     for step in (Step("a", 0), Step("a", 1), Step("a", 1), Step("a", 0), Step("b", 0)):
         Table(spark, str(tmp_path)).append(spark.range(1), step)
