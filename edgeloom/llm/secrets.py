@@ -108,8 +108,11 @@ class Scanner:
 
         def within(candidate: Column, kind: CharacterClass) -> Column:
             def is_random(run: Column) -> Column:
-                entropy = peak_entropy(run.value, kind.alphabet, self.window)
-                return ~self._is_allowed(run.value) & (entropy >= kind.min_entropy)
+                # Overlapping pages hold every window, bound the memory, and let a long blob stop at its first find.
+                page = f"(?=(.{{{self.window},{self.window + _PAGE_CHARS - 1}}})).{{1,{_PAGE_CHARS}}}"
+                pages = F.regexp_extract_all(run.value, F.lit(page), 1)
+                peaks = F.exists(pages, lambda text: peak_entropy(text, kind.alphabet, self.window) >= kind.min_entropy)
+                return ~self._is_allowed(run.value) & peaks
 
             runs = F.filter(_matches(candidate.value, self._run_of(kind.alphabet)), is_random)
             offset = candidate.start

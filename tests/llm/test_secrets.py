@@ -60,7 +60,8 @@ def test_incremental_entropy_equals_counting_each_window(spark):
 
 
 def test_entropy_finds_unknown_keys_and_the_allow_list_spares_lookalikes(spark):
-    keys = [KEY, HEX.upper(), "x" * 300 + KEY + "z" * 300]
+    buried = ["x" * padding + KEY[:20] + "z" * 900 for padding in range(490, 514)]
+    keys = [KEY, HEX.upper(), KEY * 100_000, *buried]
     uuid = "3f2504e0-4f89-41d3-9a7c-b6e5e82c1d0b"
     harmless = ["QuickBrownFoxJumpsOverLazyDog", uuid, f"sha256-{KEY}", f"{KEY}EXAMPLE"]
     docs = documents(spark, [(number, f"é {value}.") for number, value in enumerate(keys + harmless)])
