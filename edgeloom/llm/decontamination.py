@@ -87,7 +87,7 @@ class _Search:
     def __init__(self, items: dict[int, bytes], error_rate: float, min_chars: int):
         self._items, self._error_rate, self._min_chars = items, error_rate, max(min_chars, 1)
 
-    def __call__(self, texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
+    def __call__(self, texts: Iterable[bytes]) -> Iterator[list[tuple[int, int]]]:
         if self._index is None:
             yield from ([] for _ in texts)
             return

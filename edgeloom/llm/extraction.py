@@ -8,7 +8,7 @@ with those of its siblings that read like more of it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +74,7 @@ def extract_articles(pages: DataFrame, *, html_column: str = "html") -> DataFram
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _main_texts(pages: list[bytes]) -> Iterator[str]:
+def _main_texts(pages: Iterable[bytes]) -> Iterator[str]:
     for page in pages:
         elements, blocks = read_page(decode(page))
         blocks = _without_furniture(elements, blocks)

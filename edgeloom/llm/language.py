@@ -8,7 +8,7 @@ cosine. A text is *rejected* if it lies much farther from that centroid than the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -128,7 +128,7 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
     return weights / np.sqrt(weights @ weights)
 
 
-def _predict(model: LanguageModel, texts: list[bytes]) -> Iterator[tuple[str, float, int, bool]]:
+def _predict(model: LanguageModel, texts: Iterable[bytes]) -> Iterator[tuple[str, float, int, bool]]:
     folding = Folding(keep_digits=False)
     for text in map(decode, texts):
         if not model.languages or not any(map(str.isalpha, text)):
@@ -166,7 +166,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 def _centroids(drawn: DataFrame, idf: np.ndarray, per_language: int, max_examples: int) -> pa.Table:
     """The ``label`` and ``centroid`` of every cluster. Texts are shuffled as n-gram counts, whose size is bounded."""
 
-    def count_ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def count_ngrams(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         folding = Folding(keep_digits=False)
         for text in texts:
             features, counts = np.unique(_ngrams(folding.words(decode(text))), return_counts=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -98,7 +98,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
     return lookup(rooted(rows), names, ["root"])
 
 
-def _fingerprints(shingle_words: int, texts: list[bytes]) -> Iterator[int]:
+def _fingerprints(shingle_words: int, texts: Iterable[bytes]) -> Iterator[int]:
     for text in texts:
         hashes = shingle_hashes(text, shingle_words)
         votes = np.zeros(BITS, np.int64)

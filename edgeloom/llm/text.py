@@ -19,6 +19,8 @@ SPACE = ord(" ")
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
 SHINGLE_SEED = 42
 
+_ROWS_AT_ONCE = 64
+
 
 def utf8(text: Column) -> Column:
     """The text's bytes, none for null. Unlike a string, they reach Python even if they are badly encoded."""
@@ -31,18 +33,24 @@ def decode(data: bytes) -> str:
 
 
 def task_function(work: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
-    """A column function that calls ``work`` once per Arrow batch, with a list per argument, for a result per row."""
+    """A column function that calls ``work`` once per Arrow batch, with each argument's values, for one per row."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arguments in batches:
-            yield pa.array(list(work(*(values.to_pylist() for values in arguments.flatten()))), arrow_type)
+            yield pa.array(list(work(*map(_values, arguments.flatten()))), arrow_type)
 
     function = F.arrow_udf(apply, result_type)
     return lambda *arguments: function(F.struct(*(value.alias(f"_{at}") for at, value in enumerate(arguments))))
 
 
+def _values(array: pa.Array) -> Iterator:
+    """The values as Python objects, a few at a time, so that a batch of texts isn't held twice."""
+    for first in range(0, len(array), _ROWS_AT_ONCE):
+        yield from array.slice(first, _ROWS_AT_ONCE).to_pylist()
+
+
 def code_points(text: str) -> np.ndarray:
     """The text as an array of numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

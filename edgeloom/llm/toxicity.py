@@ -10,7 +10,7 @@ diluted, and a long clean text doesn't collect suspicion.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -110,7 +110,7 @@ def score_toxicity(
 def _without_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``text``, ``toxic`` and ``fold`` of one example per label and least shingle hash, which near copies share."""
 
-    def signatures(texts: list[bytes]) -> Iterator[int]:
+    def signatures(texts: Iterable[bytes]) -> Iterator[int]:
         return (int(shingle_hashes(text, _COPY_SHINGLE_WORDS).view(np.int64).min(initial=2**63 - 1)) for text in texts)
 
     one_per_id = sample.groupBy("id", "toxic").agg(F.min("text").alias("text"))
@@ -124,7 +124,7 @@ def _without_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
 def _lexicons(examples: DataFrame, max_words: int, prior_count: float, scratch: Scratch) -> list[Lexicon]:
     """A lexicon without each fold in turn, and last the one from all examples."""
 
-    def distinct_words(texts: list[bytes]) -> Iterator[str]:
+    def distinct_words(texts: Iterable[bytes]) -> Iterator[str]:
         folding = Folding()
         return (" ".join(set(spelled(folding.aligned(decode(text))).split())) for text in texts)
 
@@ -199,13 +199,13 @@ def _minus_log_p_value(log_e_value: float) -> float:
     return -log_e_value if log_e_value < -30 else -math.log(-math.expm1(-math.exp(log_e_value)))
 
 
-def _held_out_evidence(lexicons: Sequence[Lexicon], texts: list[bytes], folds: list[int]) -> Iterator[float]:
+def _held_out_evidence(lexicons: Sequence[Lexicon], texts: Iterable[bytes], folds: Iterable[int]) -> Iterator[float]:
     folding = Folding()
     for text, fold in zip(texts, folds, strict=True):
         yield _scan(lexicons[fold], folding.aligned(decode(text)))[0]
 
 
-def _assess(model: ToxicityModel, texts: list[bytes]) -> Iterator[tuple[float, list[Passage]]]:
+def _assess(model: ToxicityModel, texts: Iterable[bytes]) -> Iterator[tuple[float, list[Passage]]]:
     folding = Folding()
     for text in texts:
         evidence, passages = _scan(model.lexicon, folding.aligned(decode(text)))
