@@ -147,7 +147,7 @@ def test_refinement_improves_shards_within_their_capacity_and_reports_a_shortfal
         (components.strongly_connected_components, ("only", "only", 1)),
         (cohesion.core_numbers, ("only", 0, 0)),
         (paths.landmark_paths, ("only", "only", 0, None)),
-        (paths.betweenness, ("only", 0.0, 0.0)),
+        (paths.betweenness, ("only", 0.0, 0.0, 0.0)),
     ],
 )
 def test_graphs_without_edges(spark, algorithm, row, ids):

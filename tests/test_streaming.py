@@ -16,7 +16,16 @@ from edgeloom.streaming.holding import AwaitSource
 from edgeloom.streaming.monitors import FollowerCounts, RelationActivity, WriteBursts
 from edgeloom.streaming.replay import replay
 from edgeloom.streaming.watcher import FolderWatcher
-from tests.helpers import PERSONS, RELATIONS, assert_matches_sql, bag, connect, crash_before_commit, write_files
+from tests.helpers import (
+    PERSONS,
+    RELATIONS,
+    assert_matches_sql,
+    bag,
+    connect,
+    crash_before_commit,
+    session_settings,
+    write_files,
+)
 from tests.odd_rows import at
 
 FEED = "change_id long, changed_at timestamp, arrived_at timestamp, op string"
@@ -102,7 +111,8 @@ def test_follower_counts(spark, odd_data, run_scrambled):
 
 def test_a_small_batch_opens_only_its_part_of_the_state(spark, tmp_path):
     follows = [(f"fan{number}", f"star{number}", "follows") for number in range(200)]
-    job = FollowerCounts(spark, f"{tmp_path}/job", spark.createDataFrame(follows, RELATIONS))
+    with session_settings(spark, {"spark.edgeloom.buckets": "16"}):
+        job = FollowerCounts(spark, f"{tmp_path}/job", spark.createDataFrame(follows, RELATIONS))
     files = {path: pq.ParquetFile(path).read(use_threads=False)[0].to_pylist() for path in tmp_path.rglob("*.parquet")}
     unrelated = [path for path, keys in files.items() if not {"fan1", "star1"} & set(keys)]
     assert len(unrelated) == len(files) - 2 > 20
