@@ -80,9 +80,13 @@ def fit_languages(
     if not languages:
         return LanguageModel([], np.ones(_FEATURES), np.zeros((_FEATURES, 0)), np.zeros(0, int), floors)
 
-    idf = _inverse_frequencies(labelled, sum(rows for _, rows, _ in sizes))
+    def by_language(values: list[float]) -> Column:
+        return F.map_from_arrays(F.lit(languages), F.lit(values))[F.col("label")]
+
+    total = sum(rows for _, rows, _ in sizes)
+    idf = _inverse_frequencies(labelled, by_language([total / len(sizes) / rows for _, rows, _ in sizes]), total)
     shares = [max(examples_per_language / rows, least_lot) for _, rows, least_lot in sizes]
-    drawn = labelled.where(F.col("lot") <= F.map_from_arrays(F.lit(languages), F.lit(shares))[F.col("label")])
+    drawn = labelled.where(F.col("lot") <= by_language(shares))
     found = _centroids(drawn, idf, centroids_per_language, examples_per_language)
     centroids = np.ascontiguousarray(np.stack(found["centroid"].to_numpy()).T)
     owners = np.array([languages.index(label) for label in found["label"].to_pylist()])
@@ -143,20 +147,24 @@ def _predict(model: LanguageModel, texts: Iterable[bytes]) -> Iterator[tuple[str
         yield model.languages[language], score, band, bool(score <= model.floors[language, band])
 
 
-def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
-    """The smoothed inverse document frequency of every feature. Each task sends one count per feature."""
+def _inverse_frequencies(labelled: DataFrame, weight: Column, total: int) -> np.ndarray:
+    """The smoothed inverse document frequency of every feature. Each task sends one count per feature.
+
+    The ``weight`` makes all languages count alike. Otherwise the largest one's n-grams would seem to say least, and
+    a short quotation in another language would outvote a text.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folding, holders = Folding(keep_digits=False), np.zeros(_FEATURES, np.int64)
+        folding, holders = Folding(keep_digits=False), np.zeros(_FEATURES)
         for batch in batches:
-            for text in batch[0].to_pylist():
+            for text, count in zip(*batch.columns, strict=True):
                 present = np.zeros(_FEATURES, bool)
-                present.put(_ngrams(folding.words(decode(text))), True)
-                holders[np.flatnonzero(present)] += 1
+                present.put(_ngrams(folding.words(decode(text.as_py()))), True)
+                holders[np.flatnonzero(present)] += count.as_py()
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"feature": seen, "holders": holders[seen]})
 
-    tallies = labelled.select(utf8(F.col("text"))).mapInArrow(tally, "feature bigint, holders bigint")
+    tallies = labelled.select(utf8(F.col("text")), weight).mapInArrow(tally, "feature bigint, holders double")
     counted = tallies.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     frequencies = np.zeros(_FEATURES)
     frequencies[counted["feature"].to_numpy()] = counted["holders"].to_numpy()
