@@ -164,7 +164,8 @@ def _inverse_frequencies(labelled: DataFrame, weight: Column, total: int) -> np.
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"feature": seen, "holders": holders[seen]})
 
-    tallies = labelled.select(utf8(F.col("text")), weight).mapInArrow(tally, "feature bigint, holders double")
+    weighted = labelled.select(utf8(F.col("text")).alias("text"), weight.alias("weight"))
+    tallies = weighted.mapInArrow(tally, "feature bigint, holders double")
     counted = tallies.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     frequencies = np.zeros(_FEATURES)
     frequencies[counted["feature"].to_numpy()] = counted["holders"].to_numpy()
