@@ -92,19 +92,25 @@ def curated_graph(
     label_column: str = "relationtype",
     person_properties: Sequence[str] | None = None,
     relation_properties: Sequence[str] | None = None,
+    strict: bool = True,
 ) -> PropertyGraph:
-    """The graph of two copied tables, with all their columns or with exactly the named properties."""
-    if absent := [name for name in (person_table, relation_table) if not zone.table(name).exists()]:
-        raise SchemaError(f"no raw file with a good header belongs to {absent}")
-    persons = _graph_table(zone, person_table, ["id"], person_properties)
-    relations = _graph_table(zone, relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
-    return PropertyGraph.from_tables(persons, relations, label_column=label_column)
+    """The graph of two copied tables, with all their columns or with exactly the named properties.
 
+    A missing table, or a missing id, end or label column, is an error. Unless ``strict``, it is empty or null instead.
+    """
 
-def _graph_table(zone: CuratedZone, name: str, required: Sequence[str], properties: Sequence[str] | None) -> DataFrame:
-    rows = zone.table(name).read()
-    require_columns(rows, required, f"table {name!r}")
-    return rows if properties is None else conform(rows, [*required, *properties])
+    def graph_table(name: str, required: Sequence[str], properties: Sequence[str] | None) -> DataFrame:
+        table = zone.table(name)
+        if not (exists := table.exists()) and strict:
+            raise SchemaError(f"no raw file with a good header belongs to {name!r}")
+        rows = table.read() if exists else zone.spark.range(0).drop("id")
+        if strict:
+            require_columns(rows, required, f"table {name!r}")
+        return conform(rows, list(dict.fromkeys([*required, *(rows.columns if properties is None else properties)])))
+
+    persons = graph_table(person_table, ["id"], person_properties)
+    relations = graph_table(relation_table, [*ENDPOINT_NAMES, label_column], relation_properties)
+    return PropertyGraph.from_tables(persons, relations, label_column=label_column)
 
 
 @dataclass(frozen=True)

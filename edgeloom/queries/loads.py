@@ -100,6 +100,7 @@ def storage_to_connector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with mounted(spark, restore_files(archive, new_folder(spark, "raw"))) as raw:
         places = raw, new_folder(spark, "curated"), new_folder(spark, "reports")
         shape = Shape("bag", partition_key="name", encoded=properties)
-        sent = send_files(spark, *places, connector, shape, person_properties=properties, relation_properties=["since"])
+        columns = {"person_properties": properties, "relation_properties": ["since"], "strict": False}
+        sent = send_files(spark, *places, connector, shape, **columns)
     values = (F.get(name, 0)["_value"].alias(name) for name in ("age", "town"))
     return sent.select("id", "label", "name", *values, "since", IS_EDGE, SOURCE, SINK, SINK_PARTITION)

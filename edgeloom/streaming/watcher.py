@@ -34,7 +34,8 @@ class FolderWatcher:
         known = self.spark.read.schema(_LISTING).parquet(self._announcements())
         with Scratch(self.spark) as scratch:
             news, count = scratch.count(landed.join(known, "file_path", "anti"))
-            if count:
+            # The first look is announced even if it finds nothing, so that a job has a batch to create its outputs.
+            if count or not known.inputFiles():
                 news.write.mode("append").parquet(self._announcements())
 
     def keep_polling(self, interval: str = "1 minute") -> StreamingQuery:

@@ -1,7 +1,9 @@
 """Every query that has expected SQL agrees with it, on the sample tables with odd rows added."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from edgeloom.queries.catalog import all_queries, expected_sql
@@ -45,3 +47,12 @@ def test_the_trade_graph_is_joined_on_numbers(spark, small_data):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joins = re.findall(r"Join .*", executed_plan(QUERIES["trade_graph_documents"](spark, small_data)))
     assert len(joins) == 3 and not any("concat" in join for join in joins)
+
+
+@pytest.mark.parametrize(
+    "name", ["copy_new_files", "stream_files_to_graph", "storage_to_connector_load", "keyed_collection_refresh"]
+)
+def test_jobs_without_any_input_give_an_empty_result(spark, small_data, tmp_path, name):
+    for path in Path(small_data).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    assert QUERIES[name](spark, str(tmp_path)).count() == 0
