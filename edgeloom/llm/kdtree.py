@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,27 +11,32 @@ _LEAF_POINTS = 64
 _GROWTH = 4
 
 
+def leaf_order(points: np.ndarray) -> np.ndarray:
+    """The rows leaf by leaf. Every split is along the widest dimension, as near the median as leaves stay full."""
+    leaves, pending = [], [np.arange(len(points))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= _LEAF_POINTS:
+            leaves.append(np.sort(rows))
+            continue
+        widest = np.ptp(points[rows], axis=0).argmax()
+        middle = math.ceil(len(rows) / _LEAF_POINTS) // 2 * _LEAF_POINTS
+        rows = rows[np.argpartition(points[rows, widest], middle)]
+        pending += [rows[middle:], rows[:middle]]
+    return np.concatenate(leaves)
+
+
 class KdTree:
-    """Points split again and again at the median of their widest dimension, down to leaves with bounding boxes."""
+    """The leaves of :func:`leaf_order` with their bounding boxes. Distances have the precision of the points."""
 
     def __init__(self, points: np.ndarray):
-        leaves, pending = [], [np.arange(len(points))]
-        while pending:
-            rows = pending.pop()
-            if len(rows) <= _LEAF_POINTS:
-                leaves.append(rows)
-                continue
-            widest, middle = np.ptp(points[rows], axis=0).argmax(), len(rows) // 2
-            rows = rows[np.argpartition(points[rows, widest], middle)]
-            pending += [rows[middle:], rows[:middle]]
-        self._lows = np.array([points[rows].min(axis=0) for rows in leaves])
-        self._highs = np.array([points[rows].max(axis=0) for rows in leaves])
-        # Leaves are padded to one length with the row -1.
-        self._rows = np.full((len(leaves), max(map(len, leaves))), -1)
-        for padded, rows in zip(self._rows, leaves, strict=True):
-            padded[: len(rows)] = rows
+        # The last leaf is filled up with copies of its last point, which are put infinitely far away.
+        self._size, filling = len(points), -len(points) % _LEAF_POINTS
+        self._rows = np.pad(leaf_order(points), (0, filling), "edge").reshape(-1, _LEAF_POINTS)
         self._points = points[self._rows]
+        self._lows, self._highs = self._points.min(axis=1), self._points.max(axis=1)
         self._squares = (self._points**2).sum(axis=2)
+        self._squares[-1, _LEAF_POINTS - filling :] = np.inf
 
     def outwards(self, point: np.ndarray, first_batch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All rows and their squared distances, in growing batches, none nearer than a row of an earlier batch.
@@ -40,23 +46,21 @@ class KdTree:
         gaps = np.maximum(np.maximum(self._lows - point, point - self._highs), 0)
         bounds = np.einsum("ij,ij->i", gaps, gaps)
         closed = np.argsort(bounds, kind="stable")
-        rows, distances = np.zeros(0, int), np.zeros(0)
-        batch, to_open = first_batch, _GROWTH
-        while len(closed) or len(rows):
+        rows, distances = np.zeros(0, int), np.zeros(0, self._points.dtype)
+        unlisted, batch, to_open = self._size, first_batch, _GROWTH
+        while batch := min(batch, unlisted):
             if len(closed) and np.count_nonzero(distances <= bounds[closed[0]]) < batch:
                 more_rows, more_distances = self._open(closed[:to_open], point)
                 rows, distances = np.concatenate([rows, more_rows]), np.concatenate([distances, more_distances])
                 closed, to_open = closed[to_open:], to_open * _GROWTH
                 continue
-            last = min(batch, len(rows)) - 1
-            is_next = distances <= np.partition(distances, last)[last]
-            taken, left = np.flatnonzero(is_next), np.flatnonzero(~is_next)
-            yield rows.take(taken), distances.take(taken)
-            rows, distances, batch = rows.take(left), distances.take(left), batch * _GROWTH
+            taken = np.flatnonzero(distances <= np.partition(distances, batch - 1)[batch - 1])
+            yield rows[taken], distances[taken]
+            distances[taken] = np.inf
+            unlisted, batch = unlisted - len(taken), batch * _GROWTH
 
     def _open(self, leaves: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        leaves = np.sort(leaves)
         products = self._points.take(leaves, axis=0).reshape(-1, len(point)) @ point
         distances = self._squares.take(leaves, axis=0).ravel() - 2 * products + point @ point
-        rows = self._rows.take(leaves, axis=0).ravel()
-        is_real = rows >= 0
-        return rows[is_real], distances[is_real]
+        return self._rows.take(leaves, axis=0).ravel(), distances

@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.values import column
-from edgeloom.llm.kdtree import KdTree
+from edgeloom.llm.kdtree import KdTree, leaf_order
 from edgeloom.operators.keyed import top_per_key
 
 _FEWEST_QUERIES_PER_BLOCK = 64
 _ROWS_AT_ONCE = 512
+# A walk starts with this many times as many points as neighbours are wanted.
+_FIRST_BATCH_FACTOR = 8
 # Covers rounding in projected distances, so that the walk never stops among copies of one vector.
-_SLACK = 1e-9
+_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -137,35 +139,45 @@ def _search_cell(search: _Search, cell: pa.Table) -> pa.Table:
 
 
 class _Shard:
-    """Vectors in the order of their ids, and the kd-tree of their projections."""
+    """Vectors and the kd-tree of their projections. The vectors of a leaf lie side by side, for the cache's sake."""
 
     def __init__(self, search: _Search, ids: np.ndarray, vectors: np.ndarray):
-        self._search, self._ids, self._vectors = search, ids, vectors
-        lengths = np.hypot.reduce(np.abs(vectors), axis=1)
-        self._longest = lengths.max()
-        added = np.sqrt(1 - (lengths / self._longest) ** 2)
-        self._tree = KdTree(np.column_stack([vectors / self._longest, added]) @ search.projection)
+        largest = np.abs(vectors).max()
+        lengths = np.linalg.norm(vectors / largest, axis=1)
+        self._search, self._longest = search, lengths.max() * largest
+        lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - (lengths / lengths.max()) ** 2)])
+        points = (lifted @ search.projection).astype(np.float32)
+        order = leaf_order(points)
+        self._ids, self._vectors, self._tree = ids[order], vectors[order], KdTree(points[order])
+        self._rounded = lifted[order, :-1].astype(np.float32)
+        # The most by which single precision can miss the inner product of two vectors no longer than 1.
+        self._rounding = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best vectors met before the stopping test holds."""
         wanted, length = self._search.neighbours, math.hypot(*query)
-        best, scores, limit = np.zeros(0, int), np.zeros(0), math.inf
-        for rows, distances in self._tree.outwards(query / length @ self._search.projection[:-1], 8 * wanted):
-            rows = rows[(distances <= limit) & (self._ids.take(rows) != query_id)]
-            best, scores = np.concatenate([best, rows]), np.concatenate([scores, self._verify(rows, query)])
-            if len(best) >= wanted:
-                contenders = np.flatnonzero(scores >= np.partition(scores, -wanted)[-wanted])
-                winners = contenders[np.lexsort((best[contenders], -scores[contenders]))[:wanted]]
-                best, scores = best[winners], scores[winners]
-                limit = self._search.stop_ratio * (2 - 2 * scores[-1] / length / self._longest) + _SLACK
+        direction = (query / length).astype(np.float32)
+        projected = (direction @ self._search.projection[:-1]).astype(np.float32)
+        best, scores, to_beat, limit = np.zeros(0, int), np.zeros(0), -math.inf, math.inf
+        for rows, distances in self._tree.outwards(projected, _FIRST_BATCH_FACTOR * wanted):
+            rows = self._contenders(rows.compress(distances <= limit), direction, to_beat)
+            rows = rows[self._ids[rows] != query_id]
+            # Unlike a matrix product, einsum rounds equal rows alike, so that they tie.
+            exact = np.einsum("ij,j->i", self._vectors[rows], query)
+            best, scores = np.concatenate([best, rows]), np.concatenate([scores, exact])
+            winners = np.lexsort((self._ids[best], -scores))[:wanted]
+            best, scores = best[winners], scores[winners]
+            if len(best) == wanted:
+                to_beat = float(scores[-1] / length / self._longest)
+                limit = self._search.stop_ratio * (2 - 2 * to_beat) + _SLACK
             if distances.max() > limit:
                 break
         return self._ids[best], scores
 
-    def _verify(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Exact inner products. Unlike a matrix product, ``einsum`` rounds equal rows alike, so that they tie."""
-        scores = np.empty(len(rows))
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, to_beat: float) -> np.ndarray:
+        """The rows whose scaled inner product may reach ``to_beat``. Single precision tells that at half the cost."""
+        rough = np.empty(len(rows), np.float32)
         for first in range(0, len(rows), _ROWS_AT_ONCE):
             some = slice(first, first + _ROWS_AT_ONCE)
-            np.einsum("ij,j->i", self._vectors.take(rows[some], axis=0), query, out=scores[some])
-        return scores
+            np.dot(self._rounded.take(rows[some], axis=0), direction, out=rough[some])
+        return rows[rough >= to_beat - self._rounding]

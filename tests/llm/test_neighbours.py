@@ -53,3 +53,11 @@ def test_odd_rows(spark):
     assert bag(nearest_neighbours(vectors, vectors)) == bag([(1, 1, 2, -3.0), (2, 1, 1, -3.0)])
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1e-100, 1e100])
+def test_scores_that_single_precision_cannot_hold_or_tell_apart(spark, scale):
+    rows = [(number, [scale * (1 + number * 1e-12), scale]) for number in range(1_000)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), neighbours=3)
+    assert bag(found.select("rank", "vec_id")) == bag([(1, 999), (2, 998), (3, 997)])
