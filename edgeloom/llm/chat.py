@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.arrays import record, running
 from edgeloom.llm.rows import broadcast_if_few
-from edgeloom.operators.keyed import lookup
+from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.operators.ordered import scan_ordered
 from edgeloom.scratch import Scratch
 
 UNKNOWN_ROLE = "unknown"
 
 _MESSAGE = ["conv_id", "turn", "digest"]
+_PART = ["conv_id", "part"]
+_HALVES = ["high", "low"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -45,7 +46,7 @@ class Template:
 
 
 def format_chats(turns: DataFrame, template: Template | None = None, *, turns_per_part: int = 1_000) -> DataFrame:
-    """Render the conversations in ``conv_id``, ``turn``, ``role`` and ``text`` that no longer one begins with.
+    """Render the conversations in ``conv_id``, ``turn``, ``role`` and ``text``, except those that begin a longer one.
 
     Of equal conversations, the one with the least id stays, and ``n_copies`` counts them. Only the order of the turn
     numbers matters. The result has ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text``, and in ``trained_spans``
@@ -56,23 +57,16 @@ def format_chats(turns: DataFrame, template: Template | None = None, *, turns_pe
     without a number come last. A null role is ``unknown`` and a null text is empty. No text is shortened. Rows without
     a ``conv_id`` belong to no conversation. An empty table gives an empty result.
     """
-    messages = _messages(turns)
-    is_late = F.col("position") >= turns_per_part
-    with Scratch(turns.sparkSession) as scratch:
-        hashed = _prefix_hashes(messages, scratch)
-        prefixes, found = Scratch(turns.sparkSession).measure(hashed, late=F.count_if(is_late))
-    part = F.floor(F.col("position") / turns_per_part)
-    kept = _maximal(prefixes).select("conv_id", "n_copies", F.explode(F.sequence(F.lit(0), part)).alias("part"))
-
-    # Only the turns beyond a first part have to be looked up, so texts are shuffled once unless those are many.
-    late = broadcast_if_few(prefixes.where(is_late).select(*_MESSAGE, part.alias("part")), found["late"])
-    parts = (
-        lookup(messages, late, _MESSAGE)
-        .withColumn("part", F.coalesce("part", F.lit(0)))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("messages"))
-    )
-    return _rendered(parts.join(kept, ["conv_id", "part"]), template or Template())
+    scratch = Scratch(turns.sparkSession)
+    messages = _with_parts(_messages(turns), turns_per_part, scratch)
+    kept = _maximal(_prefix_hashes(messages, turns_per_part, scratch))
+    kept = kept.withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
+    parts = messages.groupBy(_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("messages"))
+    return _rendered(parts.join(kept, _PART), template or Template())
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role).cast("string"), role, text)))
 
 
 def _messages(turns: DataFrame) -> DataFrame:
@@ -83,37 +77,64 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    content = F.concat_ws(":", F.length("role").cast("string"), "role", "text")
-    return filled.withColumn("digest", F.unhex(F.md5(content)))
+    return filled.withColumn("digest", _digest(F.col("role"), F.col("text")))
+
+
+def _with_parts(messages: DataFrame, turns_per_part: int, scratch: Scratch) -> DataFrame:
+    """Add each message's ``part``. Only conversations with more rows than a part holds have to be numbered for that."""
+    sizes = messages.groupBy("conv_id").count()
+    long, total = scratch.count(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    steps = lookup(messages, broadcast_if_few(long, total), ["conv_id"], "semi").select(_MESSAGE).distinct()
+    numbered = scan_ordered(steps, ["conv_id"], ["turn", "digest"], sum_before={"before": F.lit(1)}, scratch=scratch)
+    placed = numbered.select(*_MESSAGE, F.floor(F.col("before") / turns_per_part).alias("part"))
+    late, total = scratch.count(placed.where(F.col("part") > 0))
+    return lookup(messages, broadcast_if_few(late, total), _MESSAGE).withColumn("part", F.coalesce("part", F.lit(0)))
 
 
-def _prefix_hashes(messages: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each distinct message's ``position``, whether it ``is_last``, and the 128-bit hash of the ``prefix`` it ends.
+def _prefix_hashes(messages: DataFrame, turns_per_part: int, scratch: Scratch) -> DataFrame:
+    """For each part, whether it ``is_last``, and in ``prefixes`` a 128-bit hash of the conversation up to each turn.
 
-    The hash rolls on by adding a hash of the next message and its position. Being a sum, it can be computed block by
-    block in a conversation of any length.
+    Within a part, the hash rolls on by mixing in a hash of the next message and its position. It is seeded with a sum
+    over the earlier parts, which can be computed block by block in a conversation of any length.
     """
-    steps = messages.select(_MESSAGE).distinct()
-    scan = partial(scan_ordered, keys=["conv_id"], scratch=scratch)
-    numbered = scan(steps, order=["turn", "digest"], sum_before={"position": F.lit(1)})
-    halves = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(28, 0)") for half in ("high", "low")}
-    rolled = scan(numbered, order=["position"], sum_before=halves, first_after={"next": F.col("turn")})
-    prefix = F.struct(*((F.col(half) + own).alias(half) for half, own in halves.items()))
-    return rolled.select(*_MESSAGE, "position", F.col("next").isNull().alias("is_last"), prefix.alias("prefix"))
+    digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
+    parts = scratch.keep(messages.groupBy(_PART).agg(digests.alias("digests")))
+    is_alone = (F.col("part") == 0) & (F.size("digests") < turns_per_part)
+    seeds = {half: F.xxhash64(F.lit(half), "part", "digests").cast("decimal(28, 0)") for half in _HALVES}
+    following = {"next": F.col("part")}
+    chained = scan_ordered(
+        parts.where(~is_alone), ["conv_id"], ["part"], sum_before=seeds, first_after=following, scratch=scratch
+    )
+
+    def rolled(half: str) -> Column:
+        seed = F.when(F.col("part") > 0, F.col(half))
+        steps = F.transform("digests", lambda digest, at: F.xxhash64(F.lit(half), seed, at, digest))
+        return running(steps, lambda earlier, own: earlier.bitwiseXOR(own)).alias(half)
 
+    return union_all([parts.where(is_alone), chained]).select(
+        *_PART, F.col("next").isNull().alias("is_last"), F.arrays_zip(*map(rolled, _HALVES)).alias("prefixes")
+    )
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The ``conv_id``, ``n_copies`` and last ``position`` of the conversations to keep.
+
+def _maximal(parts: DataFrame) -> DataFrame:
+    """The ``conv_id``, ``n_copies`` and last ``part`` of the conversations to keep.
 
     Both sides are reduced to one row per hash first, so a greeting that opens most conversations is no hot key.
     """
-    totals = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.max("position").alias("position")
-    complete = prefixes.where("is_last").groupBy("prefix").agg(*totals)
-    continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
-    return complete.join(continued, "prefix", "anti")
+    last_at = F.when(F.col("is_last"), F.size("prefixes") - 1).otherwise(-1)
+    prefixes = parts.select(*_PART, last_at.alias("last_at"), F.posexplode_outer("prefixes").alias("at", "prefix"))
+    prefixes = prefixes.select(*_PART, "prefix.*", (F.col("at") == F.col("last_at")).alias("is_whole"))
+    totals = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.max("part").alias("part")
+    complete = prefixes.where("is_whole").groupBy(_HALVES).agg(*totals)
+    continued = prefixes.where(~F.col("is_whole")).select(_HALVES).distinct()
+    return complete.join(continued, _HALVES, "anti").drop(*_HALVES)
 
 
 def _rendered(parts: DataFrame, template: Template) -> DataFrame:
+    # Digests don't compress, so computing them again is cheaper than shuffling them with the texts.
+    def sortable(said: Column) -> Column:
+        return record(turn=said.turn, digest=_digest(said.role, said.text), role=said.role, text=said.text)
+
     def piece(message: Column) -> Column:
         head = F.concat(F.lit(template.start), template.defused(message.role), F.lit(template.after_role))
         whole = F.concat(head, template.defused(message.text), F.lit(template.end + template.after_message))
@@ -124,7 +145,7 @@ def _rendered(parts: DataFrame, template: Template) -> DataFrame:
         return F.when(piece.is_trained, record(start=start, end=end))
 
     ends = running(F.transform("pieces.text", lambda text: F.length(text)), operator.add)
-    return parts.withColumn("pieces", F.transform("messages", piece)).select(
+    return parts.withColumn("pieces", F.transform(F.sort_array(F.transform("messages", sortable)), piece)).select(
         "conv_id",
         "part",
         F.size("messages").alias("n_turns"),
