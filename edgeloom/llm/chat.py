@@ -59,7 +59,7 @@ def format_chats(turns: DataFrame, template: Template | None = None, *, turns_pe
     """
     scratch = Scratch(turns.sparkSession)
     messages = _with_parts(_messages(turns), turns_per_part, scratch)
-    kept = _maximal(_prefix_hashes(messages, turns_per_part, scratch))
+    kept = _maximal(_prefix_hashes(messages, turns_per_part, scratch), scratch)
     kept = kept.withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
     parts = messages.groupBy(_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("messages"))
     return _rendered(parts.join(kept, _PART), template or Template())
@@ -116,18 +116,18 @@ def _prefix_hashes(messages: DataFrame, turns_per_part: int, scratch: Scratch) -
     )
 
 
-def _maximal(parts: DataFrame) -> DataFrame:
+def _maximal(parts: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``conv_id``, ``n_copies`` and last ``part`` of the conversations to keep.
 
-    Both sides are reduced to one row per hash first, so a greeting that opens most conversations is no hot key.
+    Copies are folded first, so a crowd of them lists its prefixes once. Those are reduced to one row per hash in each
+    task, so a greeting that opens most conversations is no hot key.
     """
-    last_at = F.when(F.col("is_last"), F.size("prefixes") - 1).otherwise(-1)
-    prefixes = parts.select(*_PART, last_at.alias("last_at"), F.posexplode_outer("prefixes").alias("at", "prefix"))
-    prefixes = prefixes.select(*_PART, "prefix.*", (F.col("at") == F.col("last_at")).alias("is_whole"))
-    totals = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.max("part").alias("part")
-    complete = prefixes.where("is_whole").groupBy(_HALVES).agg(*totals)
-    continued = prefixes.where(~F.col("is_whole")).select(_HALVES).distinct()
-    return complete.join(continued, _HALVES, "anti").drop(*_HALVES)
+    totals = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    distinct = scratch.keep(parts.groupBy("part", "is_last", "prefixes").agg(*totals))
+    whole = F.inline(F.slice("prefixes", -1, 1))
+    unfinished = F.inline(F.slice("prefixes", 1, F.size("prefixes") - F.col("is_last").cast("int")))
+    complete = distinct.where("is_last").select(*_PART, "n_copies", whole)
+    return complete.join(distinct.select(unfinished).distinct(), _HALVES, "anti").drop(*_HALVES)
 
 
 def _rendered(parts: DataFrame, template: Template) -> DataFrame:

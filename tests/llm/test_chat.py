@@ -46,6 +46,21 @@ def test_a_huge_conversation_comes_in_parts(spark):
     assert "".join(row.text for row in parts) == chatml(*said)
 
 
+def test_snapshots_are_found_across_and_at_the_borders_of_parts(spark):
+    draw = random.Random(1)
+    logs = ["".join(draw.choices("ab", k=draw.randint(1, 7))) for _ in range(80)]
+    rows = [(name, at, "user", text) for name, log in enumerate(logs) for at, text in enumerate(log)]
+    # Repeated rows make some short conversations look longer than a part.
+    found = format_chats(spark.createDataFrame(rows + rows[::3], TURNS), turns_per_part=2)
+    maximal = set(logs) - {log[:length] for log in logs for length in range(len(log))}
+    expected = [
+        (logs.index(log), first // 2, logs.count(log), chatml(*(("user", text) for text in log[first : first + 2])))
+        for log in maximal
+        for first in range(0, len(log), 2)
+    ]
+    assert bag(found.select("conv_id", "part", "n_copies", "text")) == bag(expected)
+
+
 def test_odd_rows(spark):
     long = "x" * 1_000_000
     rows = [(1, None, "user", long), (1, 5, None, None), (1, 5, None, None), (None, 0, "user", "stray")]
