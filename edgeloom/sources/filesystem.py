@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A writer's option, for folders whose completeness is recorded elsewhere.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -25,6 +25,14 @@ def _status_method(jvm, name: str, interface: str):
     return jvm.java.lang.invoke.MethodHandleProxies.asInterfaceInstance(function_type, handle)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a DataFrame, from the listings that Spark already holds. Runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sources = (scan.relation() for scan in scans)
+    return sum(source.sizeInBytes() for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation")
+
+
 class Folder:
     """A folder on any file system that the session is configured for."""
 

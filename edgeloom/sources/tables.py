@@ -17,6 +17,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
+import math
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -28,11 +29,11 @@ from pyspark.sql.types import StructType
 
 from edgeloom.functions.values import column
 from edgeloom.operators.keyed import rows_for, union_all
-from edgeloom.sources.filesystem import NO_SUCCESS_FILE, Folder
+from edgeloom.sources.filesystem import NO_SUCCESS_FILE, Folder, scanned_bytes
 
 _log = logging.getLogger(__name__)
 
-# How many buckets a keyed table gets unless its writer says so. By default there is one per core.
+# How many buckets a keyed table gets unless its writer says so.
 BUCKETS_SETTING = "spark.edgeloom.buckets"
 
 _WRITE = "_write"
@@ -41,6 +42,7 @@ _WRITES = "_writes"
 _RETIRED = "_retired"
 # Left in a replacing write's folder once the files that it replaces have been set aside.
 _CLEARED = "_CLEARED"
+BYTES_PER_BUCKET = 1 << 30
 _MIN_BUCKETS = 16
 # Small row groups let a keyed read skip most of a bucket, and let several tasks share the file of a hot key.
 _KEYED_ROW_GROUP_ROWS = 50_000
@@ -83,7 +85,8 @@ class Table:
     """A table whose writes become visible whole or not at all.
 
     With a ``partition_key``, rows are hashed into ``buckets`` folders and sorted by that key, so that one key's
-    rows lie together however many keys there are. The first write settles the format and layout.
+    rows lie together however many keys there are. The first write settles the format and layout. Unless the caller
+    or the session sets their number, it makes a bucket per gigabyte that it reads, and at least one per core.
 
     With ``snapshots``, files stay in their hidden folders. Only this class can then read the table, but a DataFrame
     stays valid whatever is written later, and nothing is renamed, which suits streams and object stores.
@@ -105,9 +108,9 @@ class Table:
         self._options = dict(options or {})
         self._root = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._asked_buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "0"))
         one_per_core = max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
-        buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(one_per_core)))
-        self._unwritten = Commit(format, partition_key, buckets, snapshots)
+        self._unwritten = Commit(format, partition_key, self._asked_buckets or one_per_core, snapshots)
 
     def latest(self) -> Commit:
         """The current state; number 0 before the first write."""
@@ -224,6 +227,9 @@ class Table:
         folder = f"{_WRITES}/{_WRITE}={current.number + 1}-{uuid.uuid4().hex}"
         writer, defaults = rows.write, {"compression": "snappy"}
         if current.partition_key:
+            if not current.number and not self._asked_buckets:
+                by_size = math.ceil(scanned_bytes(rows) / BYTES_PER_BUCKET)
+                current = dataclasses.replace(current, buckets=max(current.buckets, by_size))
             key = column(current.partition_key)
             # Unlike a repartition, a rebalance spreads the bucket of a hot key over several tasks. Rows without a key
             # are often the majority and need no sorting, so they stay in the groups that they came in.

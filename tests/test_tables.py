@@ -142,3 +142,23 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_buckets_follow_the_size_of_the_first_write_unless_they_are_set(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset("spark.edgeloom.buckets")
+    session.range(0, 2_000, numPartitions=1).write.parquet(str(tmp_path / "source"))
+    rows = session.read.parquet(str(tmp_path / "source"))
+    size = sum(file.stat().st_size for file in (tmp_path / "source").glob("part-*"))
+    wanted = 17 + spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("edgeloom.sources.tables.BYTES_PER_BUCKET", size / (wanted - 0.5))
+
+    sized = Table(session, str(tmp_path / "sized"), partition_key="id")
+    sized.append(rows)
+    sized.append(rows.union(rows))
+    assert sized.latest().buckets == wanted
+    assert sized.read_keys([7]).count() == 3
+
+    fixed = Table(session, str(tmp_path / "fixed"), partition_key="id", buckets=2)
+    fixed.append(rows)
+    assert fixed.latest().buckets == 2
