@@ -45,9 +45,9 @@ def explain_exposure(resources: DataFrame, audited_type: str = DATABASE) -> Data
     rule, settings = exposure_rule(audited_type), F.col("settings")
     flags = {"public_access": PUBLIC_ACCESS, "filter_off": FILTER_OFF, "has_ip_rule": HAS_IP_RULE}
     verdict = F.when(rule.applies, F.coalesce(rule.finding(), F.lit("compliant"))).otherwise("not_applicable")
-    assessed = rule.applies & settings.isNotNull()
+    assessed = settings.isNotNull()
     explained = {"verdict": verdict, **{name: F.when(assessed, flag(settings)) for name, flag in flags.items()}}
-    return with_settings(resources).withColumns(explained).drop("settings")
+    return with_settings(resources, rule).withColumns(explained).drop("settings")
 
 
 def ip_coverage(resources: DataFrame, audited_type: str = DATABASE) -> DataFrame:

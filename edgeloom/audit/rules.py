@@ -75,14 +75,18 @@ class Rule:
         return F.when(self.applies, F.when(settings.isNull(), UNREADABLE).when(self.broken_when(settings), self.name))
 
 
-def with_settings(resources: DataFrame) -> DataFrame:
-    """Add the parsed ``settings``: empty if ``properties`` is null, and null if it is no JSON object."""
-    return js.with_object(resources, "settings", F.coalesce("properties", F.lit("{}")))
+def with_settings(resources: DataFrame, rule: Rule | None = None) -> DataFrame:
+    """Add the parsed ``settings``: empty if ``properties`` is null, and null if it is no JSON object.
+
+    Given a ``rule``, the rows that it doesn't cover are not parsed and get null.
+    """
+    text = F.coalesce("properties", F.lit("{}"))
+    return js.with_object(resources, "settings", F.when(rule.applies, text) if rule else text)
 
 
 def with_finding(resources: DataFrame, rule: Rule) -> DataFrame:
     """Add one rule's ``finding`` to every row."""
-    return with_settings(resources).withColumn("finding", rule.finding()).drop("settings")
+    return with_settings(resources, rule).withColumn("finding", rule.finding()).drop("settings")
 
 
 def violations(resources: DataFrame, rules: Sequence[Rule]) -> DataFrame:

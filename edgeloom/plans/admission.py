@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from edgeloom.audit.effects import Effect, apply_effect
 from edgeloom.audit.rules import UNREADABLE, Rule
 from edgeloom.concurrency import together
-from edgeloom.scratch import Scratch
 from edgeloom.sources.tables import write_table
 
 DECISIONS = ("accepted", "denied", UNREADABLE)
@@ -26,7 +25,10 @@ def split_requests(
     """
     outcome = F.col("outcome")
     decision = F.when(outcome.isin(*DECISIONS), outcome).otherwise("accepted")
-    with Scratch(requests.sparkSession) as scratch:
-        decided = scratch.keep(apply_effect(requests.distinct(), rule, effect))
+    # A decision depends on its row alone, so a lost part of the cache comes out the same when it is rebuilt.
+    decided = apply_effect(requests.distinct(), rule, effect).persist()
+    try:
         writes = (partial(write_table, decided.where(decision == name), f"{output_path}/{name}") for name in DECISIONS)
         return dict(zip(DECISIONS, together(requests.sparkSession, *writes), strict=True))
+    finally:
+        decided.unpersist()
