@@ -16,23 +16,22 @@ from edgeloom.operators.keyed import greatest_per_key, lookup
 from edgeloom.operators.pairing import set_classes
 from edgeloom.scratch import materialize
 
-# Names are put in blocks by this many of their first characters.
-_BLOCK_CHARS = 10
+# Keeps floating-point error from taking an edit away from a name that is exactly at the threshold.
+_TOLERANCE = 1e-9
 
 
 @dataclasses.dataclass(frozen=True)
 class MatchRule:
     """Two vertices are one person if their contacts, their names and their ages all agree well enough.
 
-    Similarities run from 0 to 1: Jaccard for contacts, and one minus the relative edit distance for names, which may
-    differ by ``max_name_edits`` at most. An unknown age contradicts none, but a vertex without a name matches nobody.
+    Similarities run from 0 to 1: Jaccard for contacts, and one minus the relative edit distance for names. An unknown
+    age contradicts none, but a vertex without a name matches nobody.
     """
 
     contact_label: str = "knows"
     contact_similarity: float = 0.5
     min_shared_contacts: int = 2
     name_similarity: float = 0.8
-    max_name_edits: int = 2
     max_age_gap: int = 1
 
 
@@ -66,9 +65,9 @@ def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFr
             pairs = lookup(pairs, distinct.select("id", F.struct("name", "age").alias(side)), {key: "id"})
         return pairs
 
-    edits = F.levenshtein("a.name", "b.name", rule.max_name_edits)
+    edits = F.when(F.col("a.name") == F.col("b.name"), 0).otherwise(F.levenshtein("a.name", "b.name"))
     longer = F.greatest(F.length("a.name"), F.length("b.name"))
-    name_similarity = F.when(edits >= 0, (longer - edits) / longer)
+    name_similarity = (longer - edits) / longer
     age_gap = F.coalesce(F.abs(F.col("a.age") - F.col("b.age")), F.lit(0))
     candidates = with_profiles(alias_candidates(contacts, distinct, rule), "id", "other")
     candidates = candidates.where((age_gap <= rule.max_age_gap) & (name_similarity >= rule.name_similarity))
@@ -89,23 +88,51 @@ def alias_candidates(contacts: DataFrame, profiles: DataFrame, rule: MatchRule)
     """The pairs of ``profiles`` (``id``, ``name``) that are worth comparing, as by :func:`candidate_pairs`.
 
     They meet at a rare contact, so a name that very many people share never pairs them all up. Or they meet at a hub
-    and have the same name after a few deletions, as all similar names do, so that a hub doesn't pair up strangers.
+    and one name holds a piece of the other, as all similar names do, so that a hub doesn't pair up all strangers.
     """
-    spellings = F.array(F.left("name", F.lit(_BLOCK_CHARS)))
-
-    def shortened(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1)))
-
-    for edits in range(1, rule.max_name_edits + 1):
-        # Against a name that is longer by every edit, these edits weigh least.
-        may_match = F.length("name") / (F.length("name") + edits) >= rule.name_similarity
-        profiles = profiles.withColumn("spellings", spellings)
-        shorter = F.array_distinct(F.flatten(F.transform("spellings", shortened)))
-        spellings = F.when(may_match, shorter).otherwise(F.col("spellings"))
-    blocks = profiles.select("id", F.explode(spellings).alias("block")).withColumn("block", F.xxhash64("block"))
+
+    def by_name(rows: DataFrame) -> DataFrame:
+        return _name_blocks(lookup(rows, profiles.select("id", "name"), ["id"], "inner"), rule.name_similarity)
+
     own_contacts = lookup(contacts, profiles.select("id"), ["id"], "semi")
-    return candidate_pairs(own_contacts, rule.contact_similarity, rule.min_shared_contacts, blocks)
+    divide = by_name if rule.name_similarity > 0 else None
+    return candidate_pairs(own_contacts, rule.contact_similarity, min_shared=rule.min_shared_contacts, divide=divide)
+
+
+def _name_blocks(rows: DataFrame, similarity: float) -> DataFrame:
+    """Replace ``name`` by each ``block`` that it lies in, with the block where its matches are ``sought``.
+
+    The longer of two names settles how many edits they may differ by. Cut into one piece more than that, it keeps a
+    piece untouched, which is then a stretch of the other name. So pieces seek stretches and stretches seek pieces,
+    within a band of lengths that keeps very long names away from short ones.
+    """
+    name, length = F.col("name"), F.length("name").cast("bigint")
+
+    def piece_count(size: Column) -> Column:
+        edits = F.floor(size * (1 - similarity) + _TOLERANCE)
+        return F.greatest(F.least(edits + 1, size), F.lit(1))
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log2(size))
+
+    def piece(index: Column) -> Column:
+        start, end = (F.floor(cut * length / piece_count(length)) for cut in (index - 1, index))
+        return F.xxhash64(band(length), F.substr(name, start + 1, end - start))
+
+    def shapes(size: Column) -> Column:
+        widths = (rounded(size / piece_count(size)) for rounded in (F.floor, F.ceil))
+        return F.array(*(F.struct(band(size).alias("band"), width.alias("width")) for width in widths))
+
+    def stretches(shape: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(length - shape["width"] + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(shape["band"], F.substr(name, start, shape["width"])))
+
+    longer = F.sequence(length, F.greatest(F.floor(length / similarity + _TOLERANCE), length))
+    held = F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(longer, shapes))), stretches))
+    pieces = F.transform(F.sequence(F.lit(1), piece_count(length)), piece)
+    # A stretch lies in the complement of the equal piece's block, so that two stretches don't meet.
+    blocks = F.array_union(pieces, F.transform(held, lambda stretch: F.bitwise_not(stretch)))
+    return rows.withColumn("block", F.explode(blocks)).withColumn("sought", F.bitwise_not("block")).drop("name")
 
 
 def merge_aliases(graph: PropertyGraph, aliases: DataFrame) -> PropertyGraph:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,11 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 
 
 def candidate_pairs(
-    memberships: DataFrame, threshold: float, min_size: int = 1, blocks: DataFrame | None = None
+    memberships: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    min_shared: int = 1,
+    divide: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The pairs of a smaller set ``id`` and a larger ``other`` that may be similar, with the sum of their ``sizes``.
 
@@ -40,8 +46,9 @@ def candidate_pairs(
     that order, so a member that most sets have, such as a hub, mostly comes too late to pair anything up. Sets are
     never gathered into lists.
 
-    A caller who wants only pairs that also have a ``block`` in common lists each id's ``blocks``. Sets made of nothing
-    but common members are then paired within those.
+    Sets that meet too late to have ``min_shared`` members in common are not paired. A caller with a further condition
+    can ``divide`` the rows of common members, giving each ``id`` its rows of a ``block`` and the block ``sought`` from
+    there. Wanted pairs must seek each other. Sets made of nothing but common members are then paired only that way.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -55,21 +62,22 @@ def candidate_pairs(
         sum_before={"skipped": F.lit(1)},
     )
     left = F.col("size") - F.col("skipped")
-    prefixes = ranked.where((left >= threshold * F.col("size")) & (F.col("frequency") > 1))
-    prefixes = prefixes.withColumn("block", F.lit(0).cast("bigint"))
-    if blocks is not None:
+    prefixes = ranked.where((left >= threshold * F.col("size")) & (left >= min_shared) & (F.col("frequency") > 1))
+    prefixes = prefixes.withColumns(dict.fromkeys(("block", "sought"), F.lit(0).cast("bigint")))
+    if divide is not None:
         is_common = F.col("frequency") > COMMON_MEMBER
-        divided = lookup(prefixes.where(is_common).drop("block"), blocks, ["id"], "inner")
-        prefixes = prefixes.where(~is_common).unionByName(divided)
-    prefixes = materialize(prefixes.select("member", "block", F.struct("size", "id", left.alias("left")).alias("set")))
+        prefixes = prefixes.where(~is_common).unionByName(divide(prefixes.where(is_common).drop("block", "sought")))
+    own_set = F.struct("size", "id", left.alias("left")).alias("set")
+    prefixes = materialize(prefixes.select("member", "block", "sought", own_set))
 
     def needed(size: Column, other_size: Column) -> Column:
         return (size + other_size) * threshold / (1 + threshold)
 
     small, large = F.col("small"), F.col("large")
     smaller = prefixes.withColumnRenamed("set", "small").where(small["left"] >= needed(small["size"], small["size"]))
+    larger = prefixes.select("member", F.col("sought").alias("block"), F.col("set").alias("large"))
     return (
-        with_members(prefixes.withColumnRenamed("set", "large"), smaller, ["member", "block"], ["small"])
+        with_members(larger, smaller.drop("sought"), ["member", "block"], ["small"])
         .where((small < large) & (F.least(small["left"], large["left"]) >= needed(small["size"], large["size"])))
         .select(small["id"].alias("id"), large["id"].alias("other"), (small["size"] + large["size"]).alias("sizes"))
         .distinct()
