@@ -1,44 +1,58 @@
-"""Predicting who will get to know whom."""
+"""Predicting who will get to know whom.
+
+Every stranger two steps away is a candidate, in training and in scoring. Paths through ordinary vertices are listed.
+Around hubs, vertices with the same hubs, degree and age form a *group*. All pairs from two groups that share nothing
+but hubs look the same to the model, so they are counted and scored once for the two groups.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.cohesion import degree_table
 from edgeloom.analytics.degrees import ages
 from edgeloom.analytics.iteration import Numbering
-from edgeloom.analytics.suggestions import best_strangers
+from edgeloom.analytics.suggestions import HUB_DEGREE
 from edgeloom.concurrency import together
 from edgeloom.functions.values import stable_random
 from edgeloom.learning.features import feature_vector, linear_score
 from edgeloom.operators.graph import PropertyGraph, both_ways
-from edgeloom.operators.keyed import lookup, top_per_key
+from edgeloom.operators.keyed import lookup, top_per_key, union_all
+from edgeloom.operators.pairing import set_classes, with_members
 from edgeloom.scratch import Scratch, materialize
 
 _PAIR = ["id", "candidate_id"]
+# All that the model knows about a pair.
+_TRAITS = ["shared_contacts", "degree", "other_degree", "age_gap"]
 
 
 def propose_contacts(
-    graph: PropertyGraph, limit: int = 5, shortlist: int = 25, hidden_share: float = 0.15, seed: int = 0
+    graph: PropertyGraph, limit: int = 5, *, hidden_share: float = 0.15, seed: int = 0, hub_degree: int = HUB_DEGREE
 ) -> DataFrame:
     """Up to ``limit`` likely new contacts per vertex, by ``position``, each with a ``score`` from 0 to 1.
 
-    Whatever the degrees involved, a vertex's candidates are the ``shortlist`` strangers with whom it shares most
-    contacts. A logistic regression ranks them, and the shortlist's order settles ties. To train it, a share of the
-    present contacts is hidden and must be found again from the rest.
+    A logistic regression ranks all strangers with whom a vertex shares a contact. Ties go to more shared contacts and
+    then to the least id. To train it, a share of the present contacts is hidden and must be found again from the rest.
+
+    A vertex with more than ``hub_degree`` contacts is a hub. That chooses the method and never changes the result.
     """
     spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
     pairs, people = together(
         spark, lambda: materialize(numbering.pairs(graph)), lambda: materialize(numbering.encode(ages(graph), "id"))
     )
     is_hidden = stable_random("src", "dst", seed=seed) < hidden_share
-    examples = mark_pairs(_candidates(pairs.where(~is_hidden), people, shortlist), pairs.where(is_hidden), "found")
-    log_odds, candidates = together(spark, lambda: _learn(examples), lambda: _candidates(pairs, people, shortlist))
-    scored = candidates.select(*_PAIR, "shared_contacts", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    log_odds, candidates = together(
+        spark,
+        lambda: _learn(_Candidates.of(pairs, is_hidden, people, hub_degree).examples()),
+        lambda: _Candidates.of(pairs, F.lit(False), people, hub_degree),
+    )
+    score = 1 / (1 + F.exp(-log_odds))
+    scored = candidates.contenders(score, limit).select(*_PAIR, "shared_contacts", score.alias("score"))
     top = top_per_key(scored, ["id"], [F.desc("score"), F.desc("shared_contacts"), "candidate_id"], limit)
     return numbering.decode(top.select("id", "position", "candidate_id", "score"), *_PAIR)
 
@@ -49,23 +63,112 @@ def mark_pairs(proposals: DataFrame, edges: DataFrame, name: str) -> DataFrame:
     return lookup(proposals, connected, _PAIR).fillna(False, [name])
 
 
-def _candidates(pairs: DataFrame, people: DataFrame, shortlist: int) -> DataFrame:
-    profiles = degree_table(pairs).join(people, "id")
-    candidates = lookup(best_strangers(pairs, shortlist).drop("position"), profiles, ["id"])
-    candidates = lookup(candidates, profiles.toDF("candidate_id", "other_degree", "other_age"), ["candidate_id"])
-    return candidates.withColumn("age_gap", F.abs(F.col("age") - F.col("other_age"))).drop("age", "other_age")
+@dataclass(frozen=True)
+class _Candidates:
+    """All pairs of strangers who share a contact.
+
+    ``listed`` has the pairs that an ordinary path, a contact or a hidden contact sets apart, with the ``overlap`` of
+    their hubs. If there are hubs, ``members`` has the group of each vertex around one, and ``meetings`` has all pairs
+    of groups that share one.
+    """
+
+    listed: DataFrame
+    members: DataFrame | None = None
+    meetings: DataFrame | None = None
+
+    @classmethod
+    def of(cls, pairs: DataFrame, is_hidden: Column, people: DataFrame, hub_degree: int) -> _Candidates:
+        scratch, known = Scratch(pairs.sparkSession), pairs.where(~is_hidden)
+        contacts, hidden = both_ways(known).toDF("id", "member"), both_ways(pairs.where(is_hidden))
+        is_hub = F.col("degree") > hub_degree
+        profiles, seen = scratch.measure(degree_table(known).join(people, "id"), hubs=F.count_if(is_hub))
+        if not seen["hubs"]:
+            return cls(_list_pairs(contacts, contacts, hidden, profiles).withColumn("overlap", F.lit(0)))
+
+        hubs = profiles.where(is_hub).select(F.col("id").alias("member"))
+        to_hubs, ordinary = (lookup(contacts, hubs, ["member"], how) for how in ("semi", "anti"))
+        profiles = scratch.keep(lookup(profiles, set_classes(to_hubs).drop("size"), ["id"]))
+        class_hubs = lookup(to_hubs, profiles.where("id = class_id"), ["id"], "semi").toDF("class_id", "member")
+        met = with_members(class_hubs, class_hubs.toDF("other_class_id", "member"), ["member"], ["other_class_id"])
+        overlaps = scratch.keep(met.groupBy("class_id", "other_class_id").agg(F.count("*").alias("overlap")))
+        listed = lookup(_list_pairs(ordinary, contacts, hidden, profiles), overlaps, ["class_id", "other_class_id"])
+
+        crowd, alike = profiles.where(F.col("class_id").isNotNull()), ["class_id", "degree", "age"]
+        groups = scratch.keep(crowd.groupBy(alike).agg(F.min("id").alias("group_id"), F.count("*").alias("size")))
+        members = lookup(crowd, groups, alike, match_nulls=True).select("id", "group_id")
+        meetings = with_members(overlaps, groups, ["class_id"], ["group_id"])
+        meetings = with_members(meetings, _as_other(groups), ["other_class_id"], ["other_group_id"])
+        meetings = _with_age_gap(meetings).withColumnRenamed("overlap", "shared_contacts")
+        return cls(scratch.keep(listed.fillna(0, ["overlap"])), members, meetings)
+
+    def examples(self) -> DataFrame:
+        """The ``count`` of candidates for each set of traits, apart by whether they are ``found`` among the hidden."""
+        counts = [self._listed_strangers().select(*_TRAITS, "found", F.lit(1).alias("count"))]
+        if self.meetings is not None:
+            # Groups count all their pairs as misses, so those that are listed are taken off again.
+            others = F.col("other_size") - (F.col("group_id") == F.col("other_group_id")).cast("int")
+            twice = self.listed.where("overlap > 0").withColumnRenamed("overlap", "shared_contacts")
+            for rows, count in ((self.meetings, F.col("size") * others), (twice, F.lit(-1))):
+                counts.append(rows.select(*_TRAITS, F.lit(False).alias("found"), count.alias("count")))
+        return union_all(counts).groupBy(*_TRAITS, "found").agg(F.sum("count").alias("count")).where("count > 0")
+
+    def contenders(self, score: Column, limit: int) -> DataFrame:
+        """Candidates with their traits, among them each vertex's best ``limit`` by any ``score`` of those traits."""
+        strangers = self._listed_strangers().select(*_PAIR, *_TRAITS)
+        if self.meetings is None:
+            return strangers
+        # A vertex must look past itself and past its listed pairs, for which the score of the groups doesn't hold.
+        passed = self.listed.where("overlap > 0").select(_PAIR)
+        asking = lookup(self.members, passed.groupBy("id").count(), ["id"]).fillna(0, ["count"])
+        asking = materialize(asking.select("id", "group_id", (F.col("count") + 1 + limit).alias("wanted")))
+
+        met = lookup(self.meetings, asking.groupBy("group_id").agg(F.max("wanted").alias("wanted")), ["group_id"])
+        met = met.withColumn("rank", F.struct((-score).alias("score"), (-F.col("shared_contacts")).alias("shared")))
+        so_far = Window.partitionBy("group_id").orderBy("rank")
+        tied = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+        ahead = F.sum("other_size").over(so_far) - F.sum("other_size").over(tied)
+        best = met.withColumn("room", F.col("wanted") - ahead).where("room > 0")
+
+        others = self.members.toDF("candidate_id", "other_group_id")
+        nominees = with_members(best, others, ["other_group_id"], ["candidate_id"], first=F.col("room"))
+        nominees = nominees.select("group_id", "rank", "candidate_id", *_TRAITS)
+        chosen = with_members(asking, nominees, ["group_id"], ["rank", "candidate_id"], first=F.col("wanted"))
+        unlisted = lookup(chosen.where("id <> candidate_id"), passed, _PAIR, "anti")
+        return strangers.unionByName(unlisted.select(*_PAIR, *_TRAITS))
+
+    def _listed_strangers(self) -> DataFrame:
+        counted = self.listed.withColumn("shared_contacts", F.col("paths") + F.col("overlap"))
+        return counted.where(~F.col("is_contact") & (F.col("shared_contacts") > 0))
+
+
+def _list_pairs(ordinary: DataFrame, contacts: DataFrame, hidden: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair that has ``paths`` through an ordinary member, ``is_contact`` or is ``found`` among the hidden."""
+    circles = ordinary.groupBy("member").agg(F.collect_list("id").alias("circle"))
+    paths = circles.withColumn("id", F.explode_outer("circle")).select("id", F.explode_outer("circle"))
+    evidence = {"path": paths, "is_contact": contacts, "found": hidden}
+    rows = union_all(pairs.toDF(*_PAIR).withColumn(name, F.lit(True)) for name, pairs in evidence.items())
+    flags = ((F.count(name) > 0).alias(name) for name in ("is_contact", "found"))
+    tallied = rows.where("id <> candidate_id").groupBy(_PAIR).agg(F.count("path").alias("paths"), *flags)
+    return _with_age_gap(lookup(lookup(tallied, profiles, ["id"]), _as_other(profiles), {"candidate_id": "other_id"}))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _with_age_gap(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("age_gap", F.abs(F.col("age") - F.col("other_age"))).drop("age", "other_age")
 
 
 def _learn(examples: DataFrame) -> Column:
     """The log-odds that a candidate is ``found``. With only hits or only misses, that is the smoothed rate of hits.
 
-    Examples are a few small numbers each, so equal ones are counted first and the fit runs on a small table. The
+    Examples are a few small numbers each, so equal ones come with a ``count`` and the fit runs on a small table. The
     fewer there are, the more the weights are held back.
     """
-    counted = examples.groupBy(examples.drop(*_PAIR).columns).count()
     found = F.col("found")
     with Scratch(examples.sparkSession) as scratch:
-        counted, seen = scratch.measure(counted, hits=F.sum(F.when(found, F.col("count"))), total=F.sum("count"))
+        counted, seen = scratch.measure(examples, hits=F.sum(F.when(found, F.col("count"))), total=F.sum("count"))
         hits, total = seen["hits"] or 0, seen["total"] or 0
         if hits in (0, total):
             return F.lit(math.log((hits + 1) / (total - hits + 1)))

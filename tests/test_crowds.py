@@ -73,7 +73,7 @@ def test_strangers_and_copies_on_two_hubs_are_not_all_compared(spark, paired_row
 def test_link_candidates_follow_one_rule_whether_or_not_the_centre_is_a_hub(spark, people):
     ids = [f"p{number:03}" for number in range(people)]
     proposals = propose_contacts(graph_of(spark, [*ids, "centre"], [("centre", key) for key in ids]), limit=1_000)
-    expected = ((key, other) for key in ids for other in [other for other in ids if other != key][:25])
+    expected = ((key, other) for key in ids for other in ids if other != key)
     assert bag(proposals.select("id", "candidate_id")) == bag(expected)
 
 
