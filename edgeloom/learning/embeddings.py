@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import Numbering, repeat, routes, with_loops
+from edgeloom.analytics.iteration import Numbering, routes, with_loops
 from edgeloom.functions.values import stable_random
 from edgeloom.operators.graph import PropertyGraph, both_ways
+from edgeloom.operators.keyed import union_all
+from edgeloom.scratch import Scratch, materialize
+
+# So many dimensions cross the edges of a large graph at a time, which bounds the shuffle files that exist at once.
+AXES_PER_PASS = 16
 
 
 def embed(graph: PropertyGraph, dimensions: int = 32, iterations: int = 4, seed: int = 0) -> DataFrame:
@@ -20,18 +28,43 @@ def embed(graph: PropertyGraph, dimensions: int = 32, iterations: int = 4, seed:
     numbering = Numbering.of(graph)
     # One column per dimension keeps the sums in generated code and lets tasks add them up before the shuffle.
     axes = [f"x{index}" for index in range(dimensions)]
-    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})")
+    edges = with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)
+    with Scratch(edges.sparkSession) as scratch, routes(edges) as network:
+        width = dimensions if network.is_small else AXES_PER_PASS
+        bands = [axes[first : first + width] for first in range(0, dimensions, width)]
+        linked = network.edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("contacts"))
+        linked = scratch.keep(linked.where(F.col("contacts") > 0))
+        parts = [linked.withColumns(_noise("id", band, seed)) for band in bands]
+        for iteration in range(iterations):
+            weights = scratch.keep(_weights(parts, bands))
+            for index, (part, band) in enumerate(zip(parts, bands, strict=True)):
+                if iteration:
+                    heard = network.send(part.join(weights, "id"))
+                else:
+                    # A random vector follows from its vertex's number, so the receiver draws it instead.
+                    heard = network.send(weights).hint("rebalance", "id").withColumns(_noise("src", band, seed))
+                sums = (F.expr(f"sum({axis} * weight) AS {axis}") for axis in band)
+                parts[index] = scratch.keep(heard.groupBy("id").agg((F.count("*") - 1).alias("contacts"), *sums))
+                scratch.release(part)
+            scratch.release(weights)
+        vectors = reduce(lambda left, right: left.join(right.drop("contacts"), "id"), parts)
+        vectors = vectors.withColumn("length", F.sqrt(_squares(axes)))
+        unit = F.array(*(F.expr(f"float({axis} / length)") for axis in axes))
+        embedded = materialize(vectors.select("id", "contacts", unit.alias("embedding")))
+    return numbering.decode(embedded, "id")
 
-    with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
 
-        def smooth(vectors: DataFrame) -> DataFrame:
-            heard = network.send(vectors.withColumn("weight", 1 / (length * F.sqrt("contacts")))).groupBy("id")
-            sums = (F.expr(f"sum({axis} * weight) AS {axis}") for axis in axes)
-            return heard.agg((F.count("*") - 1).alias("contacts"), *sums)
+def _noise(vertex: str, axes: Sequence[str], seed: int) -> dict[str, Column]:
+    return {axis: stable_random(vertex, F.lit(axis), seed=seed) - 0.5 for axis in axes}
 
-        linked = network.edges.groupBy(F.col("src").alias("id")).agg((F.count("*") - 1).alias("contacts"))
-        noise = {axis: stable_random("id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
-        vectors = repeat(linked.where(F.col("contacts") > 0).withColumns(noise), smooth, iterations)
-    unit = F.array(*(F.expr(f"float({axis} / length)") for axis in axes))
-    embedded = vectors.withColumn("length", length).select("id", "contacts", unit.alias("embedding"))
-    return numbering.decode(embedded, "id")
+
+def _squares(axes: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))
+
+
+def _weights(parts: Sequence[DataFrame], bands: Sequence[Sequence[str]]) -> DataFrame:
+    """The ``weight`` that scales each vector to one over the root of its degree. A part holds one band of axes."""
+    squares = union_all(
+        part.select("id", "contacts", _squares(band).alias("squares")) for part, band in zip(parts, bands, strict=True)
+    )
+    return squares.groupBy("id").agg((1 / (F.sqrt(F.sum("squares")) * F.sqrt(F.max("contacts")))).alias("weight"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext, suppress
 from pathlib import Path
 
 import duckdb
@@ -103,6 +104,51 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffle_files(spark):
+    """Yields a function that gives the sizes of the shuffle files which were made in the block and still exist."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def listing() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = listing()
+
+    def sizes() -> list[int]:
+        found = []
+        for path in listing() - before:
+            with suppress(FileNotFoundError):
+                found.append(path.stat().st_size)
+        return found
+
+    yield sizes
+
+
+@contextmanager
+def shuffled_bytes(spark):
+    """Yields a function that tells how many bytes have been shuffled since the block began."""
+    with pytest.MonkeyPatch.context() as patch, shuffle_files(spark) as sizes:
+        patch.setattr("edgeloom.scratch.short_lived_shuffles", nullcontext, raising=False)
+        yield lambda: sum(sizes())
+
+
+def soon(condition) -> bool:
+    """Whether a condition comes true within a few seconds, as one that waits for Spark's cleanup does."""
+    deadline = time.monotonic() + 5
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return condition()
+
+
+def numbered_graph(spark, people: int, *targets: str) -> PropertyGraph:
+    """People numbered from 0. Each ``id`` knows those that the SQL expressions give, modulo the number of people."""
+    ids = spark.range(people, numPartitions=2)
+    known = ", ".join(f"string(pmod({target}, {people}))" for target in targets)
+    relations = ids.selectExpr("string(id) AS fromid", f"explode(array({known})) AS toid", "'knows' AS relationtype")
+    persons = ids.selectExpr("string(id) AS id", "md5(string(id)) AS name", "string(id % 80) AS age")
+    return PropertyGraph.from_tables(persons, relations)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
