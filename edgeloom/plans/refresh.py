@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.concurrency import together
 from edgeloom.functions.encoding import percent_encode
 from edgeloom.operators.changes import CHANGE_ORDER, RELATION_KEY, before_all_changes, has_both_ends, is_delete
-from edgeloom.operators.documents import edge_id, unique_keyed_documents
+from edgeloom.operators.documents import IS_EDGE, edge_id, unique_keyed_documents
 from edgeloom.operators.graph import PropertyGraph
 from edgeloom.operators.keyed import lookup, rows_for, union_all
 from edgeloom.operators.stored import KEY
@@ -58,8 +58,9 @@ class KeyedCollection:
             lambda: self.quarantine.apply(keyless.withColumnRenamed(LIVE, "is_upsert").drop(_RUN)),
         )
         with Scratch(self._spark) as scratch:
-            writes = self._differences(step.number, scratch) if step.number else _documents(self._graph())
-            self._documents.apply(writes.withColumn(_RUN, F.lit(step.number)), step)
+            # Each stage is stored before the next starts, so that the disk holds the shuffles of only one at a time.
+            writes = self._differences(step.number, scratch) if step.number else self._all_documents(scratch)
+            self._documents.apply(scratch.keep(writes).withColumn(_RUN, F.lit(step.number)), step)
 
     def read(self) -> DataFrame:
         """The current documents."""
@@ -72,10 +73,15 @@ class KeyedCollection:
     def _graph(self) -> PropertyGraph:
         return _graph_of(self._people.read(), self._relations.read())
 
+    def _all_documents(self, scratch: Scratch) -> DataFrame:
+        people, relations = self._people.read().select(*_PERSON), self._relations.read().select(*RELATION_KEY)
+        stored = together(self._spark, lambda: scratch.keep(people), lambda: scratch.keep(relations))
+        return _documents(_graph_of(*stored))
+
     def _differences(self, run_no: int, scratch: Scratch) -> DataFrame:
         """The documents to write and to delete for the changes stored under this run, also by attempts that failed."""
         in_run, versions = F.col(_RUN) == run_no, self._relations.table.read()
-        changed = self._people.table.read().where(in_run).select("id")
+        changed = scratch.keep(self._people.table.read().where(in_run).select("id").distinct())
         touched = [lookup(versions, changed, {end: "id"}, "semi") for end in ("fromid", "toid")]
         touched.append(versions.where(in_run))
         # Different people and relations can have one document id, so all that have an affected id compete again.
@@ -83,11 +89,13 @@ class KeyedCollection:
         affected = union_all([changed.select(own_id), *(relations.select("document_id") for relations in touched)])
         affected = scratch.keep(affected.distinct())
 
-        relations = scratch.keep(self._relations.versions_for(affected).where(LIVE))
+        relations = scratch.keep(self._relations.versions_for(affected).where(LIVE).select(*RELATION_KEY))
         ends = relations.select(F.explode(F.array("fromid", "toid")).alias("id"))
         vertices = rows_for(self._people.table.read().select("id", own_id), affected).select("id")
         people = scratch.keep(self._people.versions_for(ends.union(vertices)).where(LIVE))
-        wanted = rows_for(_documents(_graph_of(people, relations)), affected.toDF("id"))
+        # All of these edges are affected, but some of the people are there only as their ends.
+        built, is_vertex = scratch.keep(_documents(_graph_of(people, relations))), F.col(IS_EDGE).isNull()
+        wanted = built.where(~is_vertex).unionByName(rows_for(built.where(is_vertex), affected.toDF("id")))
         stored = self._documents.versions_for(affected.toDF("id")).where(LIVE)
 
         content = F.struct(*wanted.drop(*KEY).columns)

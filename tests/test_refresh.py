@@ -3,7 +3,7 @@
 import pytest
 
 from edgeloom.plans.refresh import KeyedCollection
-from tests.helpers import PERSONS, RELATIONS, bag, crash_before_commit
+from tests.helpers import PERSONS, RELATIONS, bag, crash_before_commit, numbered_graph, shuffle_files, soon
 from tests.odd_rows import at
 
 FEED = "change_id long, changed_at timestamp, op string"
@@ -51,3 +51,11 @@ def test_a_failed_run_changes_nothing_and_the_next_makes_up_for_it(spark, collec
     assert refresh(spark, collection, relations=unfriended) == vertices | {("Ann", "a_knows_b", None)}
     displaced_edge = ("Ann", "a_knows_b", "Bo")
     assert refresh(spark, collection, [(3, "delete", "a_knows_b", None, None)]) == vertices | {displaced_edge}
+
+
+def test_a_run_leaves_no_shuffle_files_behind(spark, tmp_path):
+    loaded = KeyedCollection(spark, str(tmp_path), buckets=2)
+    with shuffle_files(spark) as sizes:
+        loaded.load(*numbered_graph(spark, 100, "id + 1").to_tables())
+        assert soon(lambda: not sizes())
+    assert loaded.read().count() == 200
