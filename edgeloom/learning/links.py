@@ -23,7 +23,7 @@ from edgeloom.functions.values import stable_random
 from edgeloom.learning.features import feature_vector, linear_score
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup, top_per_key, union_all
-from edgeloom.operators.pairing import set_classes, with_members
+from edgeloom.operators.pairing import set_classes, two_step_paths, with_members
 from edgeloom.scratch import Scratch, materialize
 
 _PAIR = ["id", "candidate_id"]
@@ -68,38 +68,51 @@ class _Candidates:
     """All pairs of strangers who share a contact.
 
     ``listed`` has the pairs that an ordinary path, a contact or a hidden contact sets apart, with the ``overlap`` of
-    their hubs. If there are hubs, ``members`` has the group of each vertex around one, and ``meetings`` has all pairs
-    of groups that share one.
+    their hubs. If there are hubs, ``members`` has the group of each vertex around one, ``meetings`` has all pairs
+    of groups that share one, and ``overlapping`` stores the listed pairs that do. The others are never stored.
     """
 
     listed: DataFrame
     members: DataFrame | None = None
     meetings: DataFrame | None = None
+    overlapping: DataFrame | None = None
 
     @classmethod
     def of(cls, pairs: DataFrame, is_hidden: Column, people: DataFrame, hub_degree: int) -> _Candidates:
         scratch, known = Scratch(pairs.sparkSession), pairs.where(~is_hidden)
-        contacts, hidden = both_ways(known).toDF("id", "member"), both_ways(pairs.where(is_hidden))
-        is_hub = F.col("degree") > hub_degree
-        profiles, seen = scratch.measure(degree_table(known).join(people, "id"), hubs=F.count_if(is_hub))
+        contacts = both_ways(known).toDF("id", "member")
+        marked = both_ways(pairs.withColumn("is_hidden", is_hidden)).toDF(*_PAIR, "is_hidden")
+        degree, is_hub = F.col("degree"), F.col("degree") > hub_degree
+        totals = {"hubs": F.count_if(is_hub), "paths": F.sum(F.when(is_hub, degree).otherwise(degree * degree))}
+        profiles, seen = scratch.measure(degree_table(known).join(people, "id"), **totals)
+        paths = seen["paths"] or 0
         if not seen["hubs"]:
-            return cls(_list_pairs(contacts, contacts, hidden, profiles).withColumn("overlap", F.lit(0)))
-
-        hubs = profiles.where(is_hub).select(F.col("id").alias("member"))
-        to_hubs, ordinary = (lookup(contacts, hubs, ["member"], how) for how in ("semi", "anti"))
-        profiles = scratch.keep(lookup(profiles, set_classes(to_hubs).drop("size"), ["id"]))
-        class_hubs = lookup(to_hubs, profiles.where("id = class_id"), ["id"], "semi").toDF("class_id", "member")
+            listed = _list_pairs(lookup(contacts, profiles, ["id"]), marked, None, paths)
+            return cls(listed.withColumn("overlap", F.lit(0)))
+
+        # Stored, so that Spark knows their sizes and broadcasts them when they are small.
+        hubs = scratch.keep(profiles.where(is_hub).select("id"))
+        to_hubs, ordinary = (lookup(contacts, hubs, {"member": "id"}, how) for how in ("semi", "anti"))
+        crowd = scratch.keep(profiles.join(scratch.keep(set_classes(to_hubs).drop("size")), "id"))
+        class_hubs = lookup(to_hubs, crowd.where("id = class_id"), ["id"], "semi").toDF("class_id", "member")
         met = with_members(class_hubs, class_hubs.toDF("other_class_id", "member"), ["member"], ["other_class_id"])
         overlaps = scratch.keep(met.groupBy("class_id", "other_class_id").agg(F.count("*").alias("overlap")))
-        listed = lookup(_list_pairs(ordinary, contacts, hidden, profiles), overlaps, ["class_id", "other_class_id"])
 
-        crowd, alike = profiles.where(F.col("class_id").isNotNull()), ["class_id", "degree", "age"]
+        # A pair without an ordinary path is a candidate, and so needs traits, only if it lies within the crowd.
+        within = lookup(lookup(marked, crowd, ["id"], "inner"), _as_other(crowd), {"candidate_id": "other_id"}, "inner")
+        within, everyone = scratch.keep(within), lookup(ordinary, crowd.select("id", "class_id"), ["id"])
+        everyone, classes = lookup(everyone, profiles, ["id"]), ["class_id", "other_class_id"]
+        listed = lookup(_list_pairs(everyone, union_all([marked, within]), hubs, paths), overlaps, classes)
+        overlapping = _list_pairs(lookup(ordinary, crowd, ["id"], "inner"), within, hubs, paths)
+        overlapping = scratch.keep(lookup(overlapping, overlaps, classes, "inner"))
+
+        alike = ["class_id", "degree", "age"]
         groups = scratch.keep(crowd.groupBy(alike).agg(F.min("id").alias("group_id"), F.count("*").alias("size")))
         members = lookup(crowd, groups, alike, match_nulls=True).select("id", "group_id")
         meetings = with_members(overlaps, groups, ["class_id"], ["group_id"])
         meetings = with_members(meetings, _as_other(groups), ["other_class_id"], ["other_group_id"])
         meetings = _with_age_gap(meetings).withColumnRenamed("overlap", "shared_contacts")
-        return cls(scratch.keep(listed.fillna(0, ["overlap"])), members, meetings)
+        return cls(listed.fillna(0, ["overlap"]), members, meetings, overlapping)
 
     def examples(self) -> DataFrame:
         """The ``count`` of candidates for each set of traits, apart by whether they are ``found`` among the hidden."""
@@ -107,7 +120,7 @@ class _Candidates:
         if self.meetings is not None:
             # Groups count all their pairs as misses, so those that are listed are taken off again.
             others = F.col("other_size") - (F.col("group_id") == F.col("other_group_id")).cast("int")
-            twice = self.listed.where("overlap > 0").withColumnRenamed("overlap", "shared_contacts")
+            twice = self.overlapping.withColumnRenamed("overlap", "shared_contacts")
             for rows, count in ((self.meetings, F.col("size") * others), (twice, F.lit(-1))):
                 counts.append(rows.select(*_TRAITS, F.lit(False).alias("found"), count.alias("count")))
         return union_all(counts).groupBy(*_TRAITS, "found").agg(F.sum("count").alias("count")).where("count > 0")
@@ -118,7 +131,7 @@ class _Candidates:
         if self.meetings is None:
             return strangers
         # A vertex must look past itself and past its listed pairs, for which the score of the groups doesn't hold.
-        passed = self.listed.where("overlap > 0").select(_PAIR)
+        passed = self.overlapping.select(_PAIR)
         asking = lookup(self.members, passed.groupBy("id").count(), ["id"]).fillna(0, ["count"])
         asking = materialize(asking.select("id", "group_id", (F.col("count") + 1 + limit).alias("wanted")))
 
@@ -141,15 +154,15 @@ class _Candidates:
         return counted.where(~F.col("is_contact") & (F.col("shared_contacts") > 0))
 
 
-def _list_pairs(ordinary: DataFrame, contacts: DataFrame, hidden: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair that has ``paths`` through an ordinary member, ``is_contact`` or is ``found`` among the hidden."""
-    circles = ordinary.groupBy("member").agg(F.collect_list("id").alias("circle"))
-    paths = circles.withColumn("id", F.explode_outer("circle")).select("id", F.explode_outer("circle"))
-    evidence = {"path": paths, "is_contact": contacts, "found": hidden}
-    rows = union_all(pairs.toDF(*_PAIR).withColumn(name, F.lit(True)) for name, pairs in evidence.items())
-    flags = ((F.count(name) > 0).alias(name) for name in ("is_contact", "found"))
-    tallied = rows.where("id <> candidate_id").groupBy(_PAIR).agg(F.count("path").alias("paths"), *flags)
-    return _with_age_gap(lookup(lookup(tallied, profiles, ["id"]), _as_other(profiles), {"candidate_id": "other_id"}))
+def _list_pairs(ordinary: DataFrame, marked: DataFrame, hubs: DataFrame | None, total: int) -> DataFrame:
+    """Each pair that has ``paths`` through an ordinary member, ``is_contact`` or is ``found`` among the hidden.
+
+    The profiles of both ends come along with the paths, so the pairs are never joined to them.
+    """
+    rows, keys = two_step_paths(ordinary, marked, hubs, total), [*_PAIR, "slice"]
+    flags = (F.max("is_hidden").eqNullSafe(name == "found").alias(name) for name in ("is_contact", "found"))
+    traits = (F.max(name).alias(name) for name in rows.drop(*keys, "path", "is_hidden").columns)
+    return _with_age_gap(rows.groupBy(keys).agg(F.count("path").alias("paths"), *flags, *traits).drop("slice"))
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.keyed import lookup
+from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.operators.ordered import scan_ordered
+from edgeloom.session import tasks_for
 
 PAGE_ROWS = 128
 
@@ -33,6 +34,35 @@ def with_members(
     return paired.where(F.col("_place") < F.col("_wanted")).drop("_wanted", "_page", "_place")
 
 
+def two_step_paths(contacts: DataFrame, pairs: DataFrame, hubs: DataFrame | None, total: int) -> DataFrame:
+    """A row for each ``path`` from an ``id`` over a ``member`` to another ``candidate_id``, and the given ``pairs``.
+
+    No member may have very many rows in ``contacts``. Their further columns describe the id, and come again with the
+    prefix ``other_`` for the candidate. The about ``total`` paths are shuffled as one list per contact, so that
+    grouping by ``id``, ``slice`` and ``candidate_id`` needs no further shuffle. Only the ids of ``hubs`` have slices.
+    """
+    tasks, own = tasks_for(contacts.sparkSession, total), contacts.drop("member").columns
+    far = {name: "candidate_id" if name == "id" else f"other_{name}" for name in own}
+    circles = contacts.repartition("member").groupBy("member").agg(F.collect_list(F.struct(*own)).alias("circle"))
+    lists = circles.select("circle", *(F.col("circle")[name].alias(far[name]) for name in own))
+    singles = pairs.withColumns({name: F.array(name) for name in far.values() if name in pairs.columns})
+    rows = union_all([lists.select(F.inline_outer("circle"), *far.values(), F.lit(True).alias("path")), singles])
+
+    def slice_of(candidate: Column) -> Column:
+        return F.pmod(F.xxhash64(candidate), F.lit(tasks))
+
+    if hubs is None:
+        rows = rows.repartition(tasks, "id").withColumn("slice", F.lit(None).cast("bigint"))
+    else:
+        slices = F.when(F.col("_is_hub"), F.array_distinct(F.transform("candidate_id", slice_of)))
+        rows = lookup(rows, hubs.select("id", F.lit(True).alias("_is_hub")), ["id"])
+        rows = rows.withColumn("slice", F.explode_outer(slices)).drop("_is_hub").repartition(tasks, "id", "slice")
+    rows = rows.select(*rows.drop("candidate_id").columns, F.posexplode_outer("candidate_id").alias("_at", far["id"]))
+    rows = rows.withColumns({far[name]: F.get(far[name], "_at") for name in own if name != "id"}).drop("_at")
+    in_slice = F.col("slice").isNull() | (F.col("slice") == slice_of(F.col("candidate_id")))
+    return rows.where(in_slice & (F.col("id") != F.col("candidate_id")))
+
+
 def set_classes(memberships: DataFrame) -> DataFrame:
     """From distinct ``(id, member)`` rows, each id's set ``size`` and ``class_id``: the least id with the same set.
 

@@ -11,7 +11,7 @@ from edgeloom.analytics.iteration import Numbering
 from edgeloom.functions.values import stable_random
 from edgeloom.learning.links import propose_contacts
 from tests.brute_force import PlainGraph
-from tests.helpers import bag, graph_of
+from tests.helpers import bag, graph_of, numbered_graph, session_settings, shuffled_bytes
 
 
 @pytest.mark.parametrize(
@@ -54,3 +54,12 @@ def test_examples_and_proposals_equal_those_of_all_pairs(spark, monkeypatch, opt
     assert bag(proposals) == bag(best)
     known = [relation for relation in relations if frozenset(relation[:2]) not in hidden]
     assert examples == Counter((*values, frozenset(pair) in hidden) for pair, values in traits(known))
+
+
+def test_candidates_are_not_shuffled_to_meet_their_profiles(spark):
+    people, known = 2_000, 6
+    graph = numbered_graph(spark, people, *(f"hash(id, {salt})" for salt in range(known)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_bytes(spark) as shuffled:
+        proposals = propose_contacts(graph)
+        assert len(proposals.collect()) == 5 * people
+        assert shuffled() < 45 * people * (2 * known) ** 2
