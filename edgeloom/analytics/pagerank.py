@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from edgeloom.analytics.iteration import STEPS_PER_WRITE, Numbering, Routes, from_self, routes, with_loops
+from edgeloom.analytics.iteration import Numbering, repeat
+from edgeloom.analytics.packed import cell, numbers
 from edgeloom.operators.graph import PropertyGraph
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import union_all
 from edgeloom.scratch import Scratch, materialize
+from edgeloom.session import shuffle_partitions
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About so many links and vertices make up a block.
+BLOCK_ENTRIES = 2_000_000
+# A source counts as a hub if it shows up so often in a sample, as one with a quarter of a block's entries would.
+_HUB_SIGHTINGS = 50
+
+_PORTS = pa.schema(
+    {"block": pa.int64(), "peer": pa.int64(), "from_hubs": pa.bool_(), "role": pa.string()}
+    | dict.fromkeys(("slots", "channels", "links"), pa.binary())
+)
+_MESSAGES = pa.schema(
+    {"block": pa.int64(), "peer": pa.int64(), "from_hubs": pa.bool_(), "values": pa.binary(), "restart": pa.float64()}
+)
 
 
 def pagerank(
@@ -18,58 +42,105 @@ def pagerank(
 
     A walker restarts, and leaves dead ends, at any vertex, or only at those with a row that meets ``start``.
 
-    The textbook iteration needs the total score at dead ends before it can take its next step. Here a walk that
-    never restarts is followed instead, which is a plain chain of joins. The scores are a weighted sum of that walk's
-    positions, and the weights follow from how much of it survives each step.
+    The link matrix is multiplied block by block. Links between two blocks of vertices are bundled into channels, one
+    per destination, whose order both blocks know. So an iteration shuffles one number per channel, and no ids.
     """
-    numbering = Numbering.of(graph)
-    with Scratch(graph.edges.sparkSession) as scratch:
+    spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
+    with Scratch(spark) as scratch:
         origins, origin_count = numbering.vertices, numbering.count
         if start is not None:
             chosen = graph.vertices.where(start).select("id").distinct()
             origins, origin_count = scratch.count(numbering.encode(chosen, "id"))
-        links = scratch.keep(numbering.links(graph))
-        links = lookup(links, links.groupBy("src").agg(F.count("*").alias("exits")), ["src"])
-        with routes(with_loops(links, numbering.vertices)) as network:
-            first = origins.withColumn(_mass(0), F.lit(1 / max(origin_count, 1)))
-            stretches, surviving = _walk(network, first, iterations, scratch)
-        weights = dict(zip(map(_mass, range(iterations + 1)), _step_weights(surviving, damping), strict=True))
-        parts = (
-            stretch.select("id", sum(F.col(name) * weights[name] for name in stretch.columns[1:]).alias("score"))
-            for stretch in stretches
-        )
-        scores = materialize(union_all(parts).groupBy("id").agg(F.sum("score").alias("score")))
-    return numbering.attach(scores).fillna(0.0, ["score"])
-
-
-def _mass(step: int) -> str:
-    return f"mass_{step}"
-
-
-def _walk(network: Routes, first: DataFrame, steps: int, scratch: Scratch) -> tuple[list[DataFrame], list[float]]:
-    """Stored stretches of the walk, with a column per step for the mass on each vertex, and each step's total."""
-    stretches, surviving = [first], [1.0]
-    for done in range(0, steps, STEPS_PER_WRITE):
-        walk, taken = stretches[-1], []
-        for step in range(done + 1, min(done + STEPS_PER_WRITE, steps) + 1):
-            # Loops have no "exits", so they only carry a vertex's earlier masses along.
-            masses = {name: F.when(from_self(), F.col(name)) for name in taken}
-            masses[_mass(step)] = F.col(_mass(step - 1)) / F.col("exits")
-            sums = (F.sum(F.coalesce(mass, F.lit(0.0))).alias(name) for name, mass in masses.items())
-            walk, taken = network.send(walk).groupBy("id").agg(*sums), list(masses)
-        stretch, totals = scratch.measure(walk, **{name: F.sum(name) for name in taken})
-        stretches.append(stretch)
-        surviving.extend(totals[name] or 0.0 for name in taken)
-    return stretches, surviving
-
-
-def _step_weights(surviving: list[float], damping: float) -> list[float]:
-    """The weight of each step's position in the final scores.
-
-    An iteration moves every weight one step on, damped, and whatever is then missing from a total of 1 restarts.
+        if not origin_count:
+            return numbering.table.select("id", F.lit(0.0).alias("score"))
+        links, total = scratch.count(numbering.links(graph))
+        size = max(1, min(numbering.count, BLOCK_ENTRIES * numbering.count // (total + numbering.count)))
+        in_use = numbering.vertices.select(F.expr(f"id DIV {size}").alias("block")).distinct()
+        blocks = [row.block for row in in_use.collect()]
+        ports = scratch.keep(_ports(links, origins, size))
+        ports = ports.repartition(min(shuffle_partitions(spark), 4 * len(blocks)), "block").persist()
+
+        def advance(key: tuple, own: pa.Table, heard: pa.Table) -> pa.Table:
+            return _messages(key[0].as_py(), blocks, own, _scores(own, heard, size, origin_count), damping)
+
+        def finish(key: tuple, own: pa.Table, heard: pa.Table) -> pa.Table:
+            scores = _scores(own, heard, size, origin_count)
+            return pa.table({"id": key[0].as_py() * size + np.flatnonzero(scores), "score": scores[scores != 0]})
+
+        def step(messages: DataFrame) -> DataFrame:
+            both = ports.groupBy("block").cogroup(messages.groupBy("block"))
+            return both.applyInArrow(advance, from_arrow_schema(_MESSAGES))
+
+        try:
+            silence = spark.createDataFrame(_MESSAGES.empty_table())
+            last = repeat(union_all([silence, in_use.withColumn("restart", F.lit(1.0))]), step, iterations)
+            both = ports.groupBy("block").cogroup(last.groupBy("block"))
+            ranked = materialize(both.applyInArrow(finish, "id bigint, score double"))
+        finally:
+            ports.unpersist()
+    return numbering.attach(ranked).fillna(0.0, ["score"])
+
+
+def _ports(links: DataFrame, origins: DataFrame, size: int) -> DataFrame:
+    """For each block of ``size`` vertices, the ``slots`` where walks start, and those that send to or hear a ``peer``.
+
+    A hub's links have a channel per source instead, so they lie with their destinations and not all in one block.
     """
-    weights = [1.0]
-    for _ in surviving[1:]:
-        moved = [damping * weight for weight in weights]
-        weights = [1 - sum(weight * mass for weight, mass in zip(moved, surviving[1:], strict=False)), *moved]
-    return weights
+
+    def bundle(key: tuple, rows: pa.Table) -> pa.Table:
+        block, peer, from_hubs = (part.as_py() for part in key)
+        src, dst = rows["src"].to_numpy(), rows["dst"].to_numpy()
+        ends, channels, counts = np.unique(src if from_hubs else dst, return_inverse=True, return_counts=True)
+        single = {"slots": cell(ends), "links": cell(counts) if from_hubs else None}
+        many = {"slots": cell(dst if from_hubs else src), "channels": cell(channels)}
+        sending = {"block": block, "peer": peer, "role": "send", **(single if from_hubs else many)}
+        hearing = {"block": peer, "peer": block, "role": "hear", **(many if from_hubs else single)}
+        return pa.Table.from_pylist([{"from_hubs": from_hubs, **port} for port in (sending, hearing)], _PORTS)
+
+    def gather(key: tuple, rows: pa.Table) -> pa.Table:
+        port = {"block": key[0].as_py(), "role": "start", "slots": cell(rows["slot"].to_numpy())}
+        return pa.Table.from_pylist([port], _PORTS)
+
+    sample = links.sample(min(1.0, 4 * _HUB_SIGHTINGS / BLOCK_ENTRIES), seed=0)
+    hubs = sample.groupBy("src").count().where(F.col("count") >= _HUB_SIGHTINGS)
+    placed = links.join(F.broadcast(hubs), "src", "left").selectExpr(
+        f"src DIV {size} AS block",
+        f"dst DIV {size} AS peer",
+        "count IS NOT NULL AS from_hubs",
+        *(f"int({end} % {size}) AS {end}" for end in ("src", "dst")),
+    )
+    starts, schema = origins.selectExpr(f"id DIV {size} AS block", f"id % {size} AS slot"), from_arrow_schema(_PORTS)
+    bundles = placed.groupBy("block", "peer", "from_hubs").applyInArrow(bundle, schema)
+    return bundles.union(starts.groupBy("block").applyInArrow(gather, schema))
+
+
+def _with_role(ports: pa.Table, role: str) -> list[pa.StructScalar]:
+    return [port for batch in ports.to_batches() for port in batch.to_struct_array() if port["role"].as_py() == role]
+
+
+def _scores(ports: pa.Table, heard: pa.Table, size: int, origin_count: int) -> np.ndarray:
+    """The scores in a block: what came over its channels, and each start vertex's share of all that restarts."""
+    scores, messages = np.zeros(size), heard.to_pylist()
+    values = {(message["peer"], message["from_hubs"]): message["values"] for message in messages}
+    for port in _with_role(ports, "hear"):
+        if sent := values.get((port["peer"].as_py(), port["from_hubs"].as_py())):
+            sent, channels = np.frombuffer(sent, "<f8"), port["channels"]
+            np.add.at(scores, numbers(port["slots"]), sent[numbers(channels)] if channels.is_valid else sent)
+    for port in _with_role(ports, "start"):
+        scores[numbers(port["slots"])] += sum(message["restart"] or 0 for message in messages) / origin_count
+    return scores
+
+
+def _messages(block: int, blocks: Sequence[int], ports: pa.Table, scores: np.ndarray, damping: float) -> pa.Table:
+    """What a block sends over its channels, and for every block how much of this one's score will ``restart``."""
+    sending, exits = _with_role(ports, "send"), np.zeros(len(scores))
+    for port in sending:
+        np.add.at(exits, numbers(port["slots"]), numbers(port["links"]) if port["links"].is_valid else 1.0)
+    shares, restart = damping * scores / np.maximum(exits, 1), (scores * np.where(exits, 1 - damping, 1)).sum()
+    messages = [{"block": other, "restart": float(restart)} for other in blocks]
+    for port in sending:
+        sent, channels = shares[numbers(port["slots"])], port["channels"]
+        sent = np.bincount(numbers(channels), sent) if channels.is_valid else sent
+        address = {"block": port["peer"].as_py(), "peer": block, "from_hubs": port["from_hubs"].as_py()}
+        messages.append({**address, "values": cell(sent, "<f8")})
+    return pa.Table.from_pylist(messages, _MESSAGES)
