@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.values import plausible_age
 from edgeloom.operators.graph import PropertyGraph, both_ways
-from edgeloom.operators.keyed import lookup, top_per_key
+from edgeloom.operators.keyed import lookup, spread_by, top_per_key
 
 
 def edge_counts(edges: DataFrame) -> DataFrame:
@@ -44,9 +44,8 @@ def degrees(graph: PropertyGraph) -> DataFrame:
 def top_targets(graph: PropertyGraph, limit: int = 10) -> DataFrame:
     """For each label, the vertices that the most distinct ``sources`` point to, with their greatest name."""
     links = graph.attached_edges().where(F.col("src") != F.col("dst"))
-    counts = links.groupBy(graph.label.alias("label"), F.col("dst").alias("id")).agg(
-        F.count_distinct("src").alias("sources")
-    )
+    links = links.select(graph.label.alias("label"), F.col("dst").alias("id"), "src")
+    counts = spread_by(links, links.columns).distinct().groupBy("label", "id").agg(F.count("*").alias("sources"))
     top = top_per_key(counts, ["label"], [F.desc("sources"), "id"], limit)
     names = graph.vertices.groupBy("id").agg(F.max("name").alias("name"))
     return top.join(names, "id").select("label", "position", "id", "name", "sources")
