@@ -17,7 +17,7 @@ from edgeloom.analytics.iteration import Numbering
 from edgeloom.concurrency import together
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup, top_per_key, union_all
-from edgeloom.operators.pairing import set_classes, with_members
+from edgeloom.operators.pairing import set_classes, two_step_paths, with_members
 from edgeloom.scratch import Scratch, materialize
 
 HUB_DEGREE = 256
@@ -48,12 +48,16 @@ def count_shared_contacts(pairs: DataFrame, limit: int, hub_degree: int = HUB_DE
     """
     contacts = both_ways(pairs).toDF("id", "member")
     scratch = Scratch(pairs.sparkSession)
-    degrees, found = scratch.measure(degree_table(pairs), hubs=F.count_if(F.col("degree") > hub_degree))
+    degree, is_hub = F.col("degree"), F.col("degree") > hub_degree
+    totals = {"hubs": F.count_if(is_hub), "paths": F.sum(F.when(is_hub, degree).otherwise(degree * degree))}
+    degrees, found = scratch.measure(degree_table(pairs), **totals)
+    known = contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))
     if not found["hubs"]:
-        paths = _paths(contacts).select(F.col("one.id"), F.col("other.id").alias("candidate_id"), "path")
-        return _tally([paths], contacts).withColumnRenamed("paths", "shared_contacts")
+        paths = two_step_paths(contacts, known, None, found["paths"] or 0)
+        return _tally(paths).withColumnRenamed("paths", "shared_contacts")
 
-    hubs = degrees.where(F.col("degree") > hub_degree).select(F.col("id").alias("member"))
+    # Stored, so that Spark knows its size and broadcasts it when it is small.
+    hubs = scratch.keep(degrees.where(is_hub).select(F.col("id").alias("member")))
     # A vertex must look past itself and its contacts, who don't count.
     wanted = degrees.select("id", (F.col("degree") + 1 + limit).alias("wanted"))
     people, class_hubs = _classes(lookup(contacts, hubs, ["member"], "semi"), wanted, scratch)
@@ -61,35 +65,27 @@ def count_shared_contacts(pairs: DataFrame, limit: int, hub_degree: int = HUB_DE
         pairs.sparkSession, lambda: scratch.keep(_compared_overlaps(class_hubs)), lambda: _nominees_by_subset(people)
     )
     ordinary = lookup(lookup(contacts, hubs, ["member"], "anti"), people.drop("wanted"), ["id"])
-    is_compared = F.col("one.hubs").isNull() | F.col("other.hubs").isNull()
-    paths = _paths(ordinary).select(
-        F.col("one.id"),
-        F.col("other.id").alias("candidate_id"),
+    evidence = union_all([known, by_subset, _nominees_by_comparison(people, overlaps)])
+    is_compared = F.col("hubs").isNull() | F.col("other_hubs").isNull()
+    rows = two_step_paths(ordinary, evidence, hubs.toDF("id"), found["paths"]).select(
+        *_PAIR,
+        "slice",
         "path",
-        F.array_size(F.array_intersect("one.hubs", "other.hubs")).alias("overlap"),
-        F.when(is_compared, F.col("one.class_id")).alias("class_id"),
-        F.col("other.class_id").alias("other_class"),
+        "is_contact",
+        F.coalesce("overlap", F.array_size(F.array_intersect("hubs", "other_hubs"))).alias("overlap"),
+        F.when(is_compared, F.col("class_id")).alias("class_id"),
+        F.col("other_class_id").alias("other_class"),
     )
-    tallied = _tally([paths, by_subset, _nominees_by_comparison(people, overlaps)], contacts)
-    tallied = lookup(tallied, overlaps.withColumnRenamed("overlap", "compared"), _CLASS_PAIR)
+    tallied = lookup(_tally(rows), overlaps.withColumnRenamed("overlap", "compared"), _CLASS_PAIR)
     shared = F.col("paths") + F.coalesce("compared", "overlap", F.lit(0))
     return tallied.select(*_PAIR, shared.alias("shared_contacts"))
 
 
-def _paths(contacts: DataFrame) -> DataFrame:
-    """The rows of ``one`` and the ``other`` end of every path through an ordinary ``member``."""
-    end = F.struct(*contacts.drop("member").columns)
-    circles = contacts.groupBy("member").agg(F.collect_list(end).alias("circle"))
-    ends = circles.withColumn("one", F.explode_outer("circle"))
-    return ends.select("one", F.explode_outer("circle").alias("other"), F.lit(True).alias("path"))
-
-
-def _tally(evidence: list[DataFrame], contacts: DataFrame) -> DataFrame:
+def _tally(rows: DataFrame) -> DataFrame:
     """For each pair of strangers: its number of ``paths``, and the greatest value of every other column."""
-    rows = union_all([*evidence, contacts.toDF(*_PAIR).withColumn("is_contact", F.lit(True))])
-    greatest = (F.max(name).alias(name) for name in rows.columns if name not in (*_PAIR, "path"))
-    tallied = rows.where("id <> candidate_id").groupBy(_PAIR).agg(F.count("path").alias("paths"), *greatest)
-    return tallied.where(F.col("is_contact").isNull()).drop("is_contact")
+    greatest = (F.max(name).alias(name) for name in rows.columns if name not in (*_PAIR, "slice", "path"))
+    tallied = rows.groupBy(*_PAIR, "slice").agg(F.count("path").alias("paths"), *greatest)
+    return tallied.where(F.col("is_contact").isNull()).drop("is_contact", "slice")
 
 
 def _classes(to_hubs: DataFrame, wanted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

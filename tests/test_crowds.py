@@ -13,7 +13,7 @@ from edgeloom.learning.links import propose_contacts
 from edgeloom.operators.pairing import with_members
 from edgeloom.queries.analytics import betweenness_centrality
 from tests.brute_force import PlainGraph
-from tests.helpers import bag, graph_of
+from tests.helpers import bag, graph_of, numbered_graph, shuffled_bytes
 from tests.test_analytics import assert_balanced_and_counted
 
 
@@ -114,3 +114,12 @@ def test_estimated_betweenness_finds_most_of_the_true_top_hundred(spark, medium_
     top = betweenness_centrality(spark, medium_data).orderBy(F.desc("betweenness")).take(100)
     assert len({row.id for row in top} & set(sorted(exact, key=exact.get)[-100:])) >= 80
     assert sum(abs(row.betweenness - exact[row.id]) <= 3 * row.standard_error for row in top) >= 80
+
+
+def test_paths_for_suggestions_are_shuffled_as_lists(spark):
+    people, known = 3_000, 12
+    graph = numbered_graph(spark, people, *(f"hash(id, {salt})" for salt in range(known)))
+    with shuffled_bytes(spark) as shuffled:
+        found = suggestions.contact_suggestions(graph)
+        assert bag(found) == bag(PlainGraph(map(str, range(people)), graph.edges.collect()).suggestions(5))
+        assert shuffled() < 6 * people * (2 * known) ** 2
