@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.analytics.iteration import Numbering, routes, until_quiet
+from edgeloom.analytics.packed import cell, numbers
 from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import lookup
 from edgeloom.scratch import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The vertices whose state shares a row while cores are found.
+BLOCK_VERTICES = 1024
+_BLOCK_LISTS = ("slot", "neighbours", "former", "bound")
+
 
 def degree_table(pairs: DataFrame) -> DataFrame:
     """The ``degree`` of each ``id`` that occurs in distinct unordered pairs."""
@@ -66,53 +79,56 @@ def core_numbers(graph: PropertyGraph) -> DataFrame:
 
     Every vertex starts with its degree as a ``bound`` and lowers it to the h-index of its neighbours' bounds until
     nothing changes (Montresor, De Pellegrini and Miorandi, 2013). It keeps a ``tally`` of those bounds by value, so
-    only changes travel over the edges and a hub's state stays small. A pass writes only the vertices that heard news.
+    only changes travel over the edges and a hub's state stays small. A row holds the state of a block of vertices,
+    each in its ``slot``, and a pass writes only the blocks that heard news.
     """
     numbering = Numbering.of(graph)
-    bound = F.col("bound")
-    vote_moves = F.explode(F.create_map("former", F.lit(-1), "bound", F.lit(1))).alias("level", "votes")
-    recount = {"tally": _add_tallies("tally", "news"), "former": bound}
-    lowered = _h_index("tally")
+    schema = f"id bigint, {', '.join(f'{name} array<int>' for name in _BLOCK_LISTS)}, tally binary, active boolean"
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("slot", F.col("id") % BLOCK_VERTICES)
+        lists = (F.collect_list(F.col(name).cast("int")).alias(name) for name in rows.drop("id").columns)
+        return rows.groupBy(F.expr(f"id DIV {BLOCK_VERTICES}").alias("id")).agg(*lists)
+
+    def in_rows(blocks: DataFrame) -> DataFrame:
+        rows = blocks.select("id", F.inline(F.arrays_zip(*_BLOCK_LISTS)))
+        return rows.withColumn("id", F.col("id") * BLOCK_VERTICES + F.col("slot"))
 
     with routes(both_ways(numbering.pairs(graph))) as network:
 
         def news_from(active: DataFrame) -> DataFrame:
-            return (
-                network.send(active.select("id", "former", "bound"))
-                .select("id", vote_moves)
-                .where("level > 0")
-                .groupBy("id", "level")
-                .agg(F.sum("votes").alias("votes"))
-                .groupBy("id")
-                .agg(F.map_from_entries(F.collect_list(F.struct("level", "votes"))).alias("news"))
-            )
-
-        def update(state: DataFrame) -> DataFrame:
-            return state.withColumns(recount).withColumn("bound", lowered).withColumn("active", bound < F.col("former"))
-
-        start = network.edges.groupBy(F.col("src").alias("id")).agg(
-            F.count("*").alias("neighbours"),
-            F.count("*").alias("bound"),
-            F.lit(0).cast("bigint").alias("former"),
-            F.create_map().cast("map<bigint,bigint>").alias("tally"),
-            F.lit(True).alias("active"),
-        )
-        final = until_quiet(start, news_from, update)
-    cores = final.select("id", "neighbours", bound.cast("int").alias("core_number"))
+            moves = network.send(in_rows(active).where("bound <> former").select("id", "former", "bound"))
+            news = in_blocks(moves.groupBy("id", "former", "bound").agg(F.count("*").alias("votes")))
+            return news.select("id", F.struct("slot", "former", "bound", "votes").alias("news"))
+
+        degrees = network.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
+        start = in_blocks(degrees.withColumns({"former": F.lit(0), "bound": F.col("neighbours")}))
+        start = start.withColumns({"tally": F.lit(None).cast("binary"), "active": F.lit(True)})
+        final = until_quiet(start, news_from, lambda blocks: blocks.mapInArrow(_lower_bounds, schema))
+    cores = in_rows(final).selectExpr("id", "bigint(neighbours) AS neighbours", "bound AS core_number")
     return numbering.attach(cores).fillna(0, ["neighbours", "core_number"])
 
 
-def _add_tallies(left: str, right: str) -> Column:
-    sums = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
-    return F.map_filter(sums, lambda _, votes: votes != 0)
-
-
-def _h_index(tally: str) -> Column:
-    """The greatest h for which at least h votes are at level h or above."""
+def _lower_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the votes in each block's ``news``, and lower its bounds to the h-indexes.
 
-    def descend(so_far: Column, entry: Column) -> Column:
-        votes = so_far["votes"] + entry["value"]
-        return F.struct(votes.alias("votes"), F.greatest(so_far["h"], F.least(entry["key"], votes)).alias("h"))
-
-    nothing = F.expr("struct(0L AS votes, 0L AS h)")
-    return F.aggregate(F.sort_array(F.map_entries(tally), asc=False), nothing, descend)["h"]
+    A block's tally has, vertex by vertex, the votes for each level from 0 to the bound. Higher votes count there too.
+    """
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        slots, neighbours, _, bound = (block[name].values.to_numpy() for name in _BLOCK_LISTS)
+        news = {name: values.values.to_numpy() for name, values in block["news"].items()}
+        positions = np.zeros(slots.max() + 1, int)
+        positions[slots] = np.arange(len(slots))
+        hearer, owner = positions[news["slot"]], np.repeat(np.arange(len(slots)), bound + 1)
+        last = np.cumsum(bound + 1) - 1
+        first = last - bound
+        tally = numbers(block["tally"]).copy() if block["tally"].is_valid else np.zeros(len(owner), np.int32)
+        for side, votes in (("former", -news["votes"]), ("bound", news["votes"])):
+            np.add.at(tally, first[hearer] + np.minimum(news[side], bound[hearer]), votes)
+        level, so_far = np.arange(len(owner)) - first[owner], tally.cumsum()
+        at_least = so_far[last][owner] - so_far + tally
+        lowered = np.maximum.reduceat(np.minimum(level, at_least), first).astype(np.int32)
+        tally[first + lowered] = at_least[first + lowered]
+        lists = zip(_BLOCK_LISTS, (slots, neighbours, bound, lowered), strict=True)
+        row = {"id": block["id"].as_py(), **dict(lists), "tally": cell(tally[level <= lowered[owner]])}
+        yield pa.RecordBatch.from_pylist([{**row, "active": bool((lowered < bound).any())}])

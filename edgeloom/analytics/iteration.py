@@ -171,7 +171,8 @@ def until_quiet(
     """Like :func:`until_stable`, for algorithms in which most vertices soon fall silent.
 
     ``news_from`` turns the ``active`` rows into one row per ``id`` that hears from them. ``update`` gets their
-    state beside the news. A pass shuffles and writes only these rows, as new versions on top of the old ones.
+    state beside the news. A pass writes only these rows, as new versions on top of the old ones. Versions are folded
+    in time for no pass to read more than twice as many rows as the state has.
     """
     scratch, columns = Scratch(state.sparkSession), state.columns
 
@@ -179,20 +180,33 @@ def until_quiet(
         whole = F.struct(*(name for name in versions.columns if name != "id"))
         return versions.groupBy("id").agg(F.max_by(whole, "_version").alias("row")).select("id", "row.*")
 
-    changed, tables = state, []
+    def fold(first: int) -> None:
+        folded = tables[first:]
+        table, size = scratch.count(newest(scratch.combined(folded)))
+        tables[first:], sizes[first:] = [table], [size]
+        for table in folded:
+            scratch.release(table)
+
+    changed, tables, sizes, news = state, [], [], None
     for version in count():
         changed = changed.select(*columns, F.lit(version).alias("_version"))
-        changed, seen = scratch.measure(changed, active=F.count_if("active"))
+        changed, seen = scratch.measure(changed, active=F.count_if("active"), size=F.count("*"))
         tables.append(changed)
-        _log.info("%d vertices are still active", seen["active"])
+        sizes.append(seen["size"])
+        scratch.release(news)
+        _log.info("%d rows are still active", seen["active"])
         if not seen["active"]:
             break
-        if len(tables) > MAX_CHANGE_TABLES:
-            # The first table, which has every vertex, stays as it is.
-            folded, tables[1:-1] = tables[1:-1], [scratch.keep(newest(scratch.combined(tables[1:-1])))]
-            for table in folded:
-                scratch.release(table)
         # Stored, so that Spark knows its size and broadcasts it when it is small.
         news = scratch.keep(news_from(changed.where("active")))
+        if sizes[-1] == sizes[0]:
+            for table in tables[:-1]:
+                scratch.release(table)
+            del tables[:-1], sizes[:-1]
+        elif sum(sizes[1:]) > sizes[0]:
+            fold(0)
+        elif len(tables) > MAX_CHANGE_TABLES:
+            # The first table, which has every vertex, stays as it is.
+            fold(1)
         changed = update(newest(scratch.combined(tables).join(news, "id")))
     return newest(scratch.combined(tables)).select(columns)
