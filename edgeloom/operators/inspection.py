@@ -9,7 +9,7 @@ from edgeloom.functions import json_values as js
 from edgeloom.functions.encoding import percent_encode
 from edgeloom.operators.documents import SINK, SINK_PARTITION, SOURCE, edge_id
 from edgeloom.operators.graph import PropertyGraph
-from edgeloom.operators.keyed import lookup, union_all
+from edgeloom.operators.keyed import lookup, spread_by, union_all
 from edgeloom.operators.ordered import scan_ordered
 from edgeloom.operators.stored import KEY, current_documents, kind, unpack
 from edgeloom.scratch import Scratch, materialize
@@ -83,11 +83,15 @@ def needed_writes(stored: DataFrame, graph: PropertyGraph) -> DataFrame:
     )
     compared = ("label", "age", SINK_PARTITION)
     current = unpack(current_documents(stored), *compared).select(*KEY, F.struct("doc_no", *compared).alias("now"))
-    current = materialize(current)
+    documents = union_all([vertices, edges]).select(*KEY, F.struct("label", "age", "dst").alias("wanted"))
+    sides, is_new = spread_by(union_all([documents, current]), KEY), F.col("now").isNull()
+    keys = sides.groupBy(*KEY).agg(F.max("now").alias("now"), F.collect_set("wanted").alias("wanted"))
+    keys = materialize(keys.withColumn("wanted", F.when(~is_new, F.col("wanted"))))
+    action = F.when(is_new, "add").when(F.size("wanted") == 0, "remove")
+    one_sided = keys.select(*KEY, action.alias("action"), "now.doc_no").where(F.col("action").isNotNull())
 
     # An edge is wanted once per name of its destination. Asking if the stored name is one of them avoids listing all.
-    wanted = lookup(union_all([vertices, edges]), current, KEY, match_nulls=True)
-    wanted = wanted.withColumn("sink_name", F.col("now")[SINK_PARTITION])
+    wanted = keys.select(*KEY, "now", F.inline("wanted")).withColumn("sink_name", F.col("now")[SINK_PARTITION])
     sink_homes = homes.withColumn("sink_fits", F.lit(True))
     wanted = lookup(wanted, sink_homes, {"dst": "id", "sink_name": "name"}, match_nulls=True)
 
@@ -95,13 +99,6 @@ def needed_writes(stored: DataFrame, graph: PropertyGraph) -> DataFrame:
         return F.col(field).eqNullSafe(F.col("now")[field])
 
     same_sink = F.nvl2("dst", F.col("sink_fits").isNotNull(), F.col("sink_name").isNull())
-    verdicts = wanted.select(*KEY, (same("label") & same("age") & same_sink).alias("fits"))
-    keys = (
-        union_all([verdicts, current.select(*KEY, "now.doc_no", F.lit(True).alias("is_stored"))])
-        .groupBy(*KEY)
-        .agg(*(F.max(name).alias(name) for name in ("fits", "is_stored", "doc_no")))
-    )
-    action = (
-        F.when(F.col("is_stored").isNull(), "add").when(F.col("fits").isNull(), "remove").when(~F.col("fits"), "update")
-    )
-    return keys.select(*KEY, action.alias("action"), "doc_no").where(F.col("action").isNotNull())
+    verdicts = wanted.select(*KEY, "now.doc_no", (same("label") & same("age") & same_sink).alias("fits"))
+    outdated = spread_by(verdicts, KEY).groupBy(*KEY, "doc_no").agg(F.max("fits").alias("fits")).where("NOT fits")
+    return one_sided.unionByName(outdated.select(*KEY, F.lit("update").alias("action"), "doc_no"))
