@@ -13,6 +13,7 @@ from edgeloom.learning.features import feature_vector
 from edgeloom.operators.graph import PropertyGraph, unordered
 from edgeloom.operators.keyed import lookup, union_all
 from edgeloom.scratch import Scratch
+from edgeloom.session import ROWS_PER_TASK, tasks_for
 
 _TRIANGLE_SIDES = (("src", "dst"), ("src", "corner"), ("dst", "corner"))
 
@@ -35,9 +36,13 @@ def predict_types(graph: PropertyGraph, types: tuple[str, str], is_test: Column,
     described = _describe(scratch.keep(links), numbering.encode(ages(graph), "id"), scratch)
     described, seen = scratch.measure(described, training=F.count_if(is_training))
     if seen["training"]:
-        described = described.withColumn("features", _features())
+        examples = described.where(is_training).drop("src", "dst", "split")
+        if seen["training"] > ROWS_PER_TASK:
+            # The fit caches its examples, which then take many times the room that Spark's file splits allow for.
+            examples = examples.repartition(tasks_for(examples.sparkSession, seen["training"]))
         tree = DecisionTreeClassifier(labelCol="target", maxDepth=6, minInstancesPerNode=5, seed=seed)
-        predicted = tree.fit(described.where(is_training)).transform(described)
+        model = tree.fit(examples.withColumn("features", _features()))
+        predicted = model.transform(described.withColumn("features", _features()))
     else:
         predicted = described.withColumn("prediction", F.lit(0))
     names = F.lit(list(types))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from edgeloom.learning.ages import impute_ages
@@ -18,7 +19,7 @@ from edgeloom.operators.graph import PropertyGraph
 from edgeloom.queries import models
 from edgeloom.queries.inputs import contact_graph
 from tests.brute_force import PlainGraph
-from tests.helpers import bag, connect, graph_of
+from tests.helpers import bag, connect, graph_of, numbered_graph
 
 
 def is_held_out(key):
@@ -119,3 +120,17 @@ def test_types_are_predicted_from_one_example_or_none(spark, known, predicted):
 def test_contacts_are_proposed_with_too_little_to_learn_from(spark):
     proposals = propose_contacts(graph_of(spark, list("abc"), [("a", "b"), ("b", "c")]))
     assert bag(proposals) == bag([("a", 1, "c", 0.5), ("c", 1, "a", 0.5)])
+
+
+def test_the_tree_learns_from_every_example_in_tasks_of_bounded_size(spark, monkeypatch):
+    fit, shares = DecisionTreeClassifier.fit, []
+
+    def counting(tree, examples):
+        shares.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(tree, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", counting)
+    for module in ("session", "learning.edge_types"):
+        monkeypatch.setattr(f"edgeloom.{module}.ROWS_PER_TASK", 50, raising=False)
+    predict_types(numbered_graph(spark, 1_000, "id + 1"), ("knows", "follows"), F.lit(False))
+    assert sum(shares) == 1_000 and max(shares) <= 60
