@@ -2,28 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.analytics.iteration import Numbering, from_self, routes, with_loops
+from edgeloom.analytics.iteration import Numbering, Routes, from_self, routes, with_loops
+from edgeloom.operators.bitsets import BitSet
 from edgeloom.operators.graph import PropertyGraph, both_ways
-from edgeloom.scratch import materialize
+from edgeloom.scratch import Scratch, materialize
+
+
+class _Crowd(NamedTuple):
+    """The vertices within some number of links of the largest hub, and their sketch."""
+
+    members: BitSet
+    sketch: Column
 
 
 def reach(graph: PropertyGraph, steps: int = 3, register_bits: int = 10) -> DataFrame:
     """``reach_k``: the number of vertices at most k links away in either direction, the vertex itself included.
 
     ``reach_1`` is exact. The others have a standard error of ``1.04 / sqrt(2 ** register_bits)``, and each edge
-    carries one sketch of fixed size per step, however many vertices lie behind it.
+    carries at most one sketch of fixed size per step, however many vertices lie behind it.
+
+    A vertex d links from the largest hub reaches, in k steps, all within k - d links of that hub. It takes their
+    sketch directly, and is sent only the sketches that add to it. Its registers are those that all would have given.
     """
     numbering = Numbering.of(graph)
-    with routes(with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)) as network:
+    edges = with_loops(both_ways(numbering.pairs(graph)), numbering.vertices)
+    with routes(edges) as network, Scratch(edges.sparkSession) as scratch:
+        crowds = [] if network.is_small else _crowds(network.edges, numbering.vertices, steps, register_bits, scratch)
         balls = network.edges.groupBy(F.col("src").alias("id")).agg(
             F.count("*").alias("reach_1"), F.hll_sketch_agg("dst", register_bits).alias("ball")
         )
         for step in range(2, steps + 1):
             known = [F.max(F.when(from_self(), F.col(f"reach_{k}"))).alias(f"reach_{k}") for k in range(1, step)]
-            balls = network.send(balls).groupBy("id").agg(*known, F.hll_union_agg("ball").alias("ball"))
+            heard = _send_news(network, balls, crowds[:step]) if crowds else network.send(balls)
+            balls = heard.groupBy("id").agg(*known, F.hll_union_agg("ball").alias("ball"))
+            balls = _with_crowd(balls, crowds[:step]) if crowds else balls
             estimate = F.least(F.hll_sketch_estimate("ball"), F.lit(numbering.count))
             balls = balls.withColumn(f"reach_{step}", F.greatest(estimate, f"reach_{step - 1}"))
         return numbering.decode(materialize(balls.drop("ball")), "id")
+
+
+def _crowds(edges: DataFrame, vertices: DataFrame, count: int, register_bits: int, scratch: Scratch) -> list[_Crowd]:
+    """The crowds of radius 0, 1 and so on, for edges that run both ways and include loops."""
+    near, crowds = edges.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1), []
+    for _ in range(count):
+        members = BitSet.of(near, F.col("src"), scratch)
+        sketch = F.hll_sketch_agg("id", register_bits)
+        # A union with itself gives the sketch the bytes that every later union with the same registers has.
+        merged = members.select(vertices, F.col("id")).agg(F.hll_union(sketch, sketch)).first()[0]
+        crowds.append(_Crowd(members, F.lit(merged)))
+        near = members.select(edges, F.col("dst"))
+    return crowds
+
+
+def _with_radius(rows: DataFrame, crowds: Sequence[_Crowd]) -> DataFrame:
+    """Add the ``radius`` of the widest crowd that each ``id`` reaches whole in one step per crowd; 0 if none."""
+    rows = rows.withColumn("radius", F.lit(0))
+    for radius in range(1, len(crowds)):
+        rows = crowds[-radius].members.mark(rows, F.col("id"), "is_near")
+        rows = rows.withColumn("radius", F.when(F.col("is_near"), radius).otherwise(F.col("radius")))
+    return rows.drop("is_near")
+
+
+def _send_news(network: Routes, balls: DataFrame, crowds: Sequence[_Crowd]) -> DataFrame:
+    """Like :meth:`Routes.send`, without the balls that add nothing to the crowd which their receiver reaches."""
+    ball, covered_from = F.col("ball"), F.lit(len(crowds))
+    for radius in reversed(range(1, len(crowds))):
+        sketch = crowds[radius].sketch
+        covered_from = F.when(F.hll_union(F.hll_union(sketch, ball), sketch) == sketch, radius).otherwise(covered_from)
+    news = F.when(F.col("radius") < F.col("covered_from"), ball)
+    # The crowd that a vertex reached a step ago is now reached by all its neighbours.
+    senders = _with_radius(balls.withColumn("covered_from", covered_from), crowds[:-1])
+    heard = _with_radius(network.send(senders.withColumn("ball", news).drop("radius")), crowds)
+    return heard.withColumn("ball", news).where(from_self() | ball.isNotNull())
+
+
+def _with_crowd(balls: DataFrame, crowds: Sequence[_Crowd]) -> DataFrame:
+    """Add to each ``ball`` the crowd that its vertex reaches. A ball that got no news is empty and of another size."""
+    whole = F.col("ball")
+    for radius in range(1, len(crowds)):
+        joined = F.hll_union("ball", crowds[radius].sketch, allowDifferentLgConfigK=True)
+        whole = F.when(F.col("radius") == radius, joined).otherwise(whole)
+    return _with_radius(balls, crowds).withColumn("ball", whole).drop("radius")
