@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from edgeloom.analytics.components import component_roots
 from edgeloom.analytics.iteration import Numbering
 from edgeloom.analytics.similarity import candidate_pairs, verify_pairs
-from edgeloom.functions.values import plausible_age
+from edgeloom.functions.values import column, plausible_age
+from edgeloom.operators.bitsets import BitSet
 from edgeloom.operators.graph import PropertyGraph, both_ways
-from edgeloom.operators.keyed import greatest_per_key, lookup
+from edgeloom.operators.keyed import greatest_per_key, lookup, tasks_for_files, thin_hot_keys
 from edgeloom.operators.pairing import set_classes
-from edgeloom.scratch import materialize
+from edgeloom.scratch import Scratch, materialize
 
 # Keeps floating-point error from taking an edit away from a name that is exactly at the threshold.
 _TOLERANCE = 1e-9
+# With so many hash values per alias, about one other id in as many is looked up in vain.
+_HASHES_PER_ALIAS = 64
 
 
 @dataclasses.dataclass(frozen=True)
@@ -140,12 +143,33 @@ def merge_aliases(graph: PropertyGraph, aliases: DataFrame) -> PropertyGraph:
 
     A merged vertex takes its properties from a row of the surviving id.
     """
-    survivors = aliases.select("id", "person_id")
+    scratch = Scratch(aliases.sparkSession)
+    survivors, count = scratch.count(aliases.select("id", "person_id").where("id <> person_id"))
     vertices = lookup(graph.vertices.where(F.col("id").isNotNull()), survivors, ["id"])
     person = F.coalesce("person_id", "id")
     vertices = vertices.withColumns({"id": person, "_survives": person == F.col("id")}).drop("person_id")
-    edges = graph.edges.withColumn("_was_loop", F.col("src").eqNullSafe(F.col("dst")))
+    vertices = greatest_per_key(vertices, ["id"], ["_survives"]).drop("_survives")
+    edges = _rewired(thin_hot_keys(graph.edges, graph.edges.columns, lambda hot: hot.distinct()), survivors, count)
+    # Ranges split a hub's edges, and leave everyone else's side by side, where they compress and add up well.
+    order = [column(name) for name in dict.fromkeys(["src", "dst", *edges.columns])]
+    edges = edges.repartitionByRange(tasks_for_files(graph.edges), *order).distinct().sortWithinPartitions("src")
+    return PropertyGraph(vertices, edges, graph.label_column)
+
+
+def _rewired(edges: DataFrame, survivors: DataFrame, count: int) -> DataFrame:
+    """The edges with each of ``count`` ids replaced. Only those with an end that hashes like one of them are joined."""
+
+    def digest(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(_HASHES_PER_ALIAS * max(count, 1)))
+
+    names, types = edges.columns, dict(edges.dtypes)
+    digests = BitSet.of(survivors, digest("id"), Scratch(edges.sparkSession))
+    edges = digests.mark(digests.mark(edges, digest("src"), "_src_moves"), digest("dst"), "_dst_moves")
+    # Equal values of different types have different hashes.
+    is_mixed = F.lit(len({types["src"], types["dst"], dict(survivors.dtypes)["id"]}) > 1)
+    may_move = F.col("_src_moves") | F.col("_dst_moves") | is_mixed
+    moved = edges.where(may_move).withColumn("_was_loop", F.col("src").eqNullSafe(F.col("dst")))
     for end in ("src", "dst"):
-        edges = lookup(edges, survivors, {end: "id"}).withColumn(end, F.coalesce("person_id", end)).drop("person_id")
-    edges = edges.where(F.col("_was_loop") | ~F.col("src").eqNullSafe(F.col("dst"))).drop("_was_loop").distinct()
-    return PropertyGraph(greatest_per_key(vertices, ["id"], ["_survives"]).drop("_survives"), edges, graph.label_column)
+        moved = lookup(moved, survivors, {end: "id"}).withColumn(end, F.coalesce("person_id", end)).drop("person_id")
+    moved = moved.where(F.col("_was_loop") | ~F.col("src").eqNullSafe(F.col("dst"))).select(*map(column, names))
+    return edges.where(~may_move).select(*map(column, names)).union(moved.distinct())
