@@ -7,6 +7,7 @@ import dataclasses
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.analytics import similarity as set_similarity
 from edgeloom.analytics.components import component_roots
 from edgeloom.analytics.iteration import Numbering
 from edgeloom.analytics.similarity import candidate_pairs, verify_pairs
@@ -16,6 +17,7 @@ from edgeloom.operators.graph import PropertyGraph, both_ways
 from edgeloom.operators.keyed import greatest_per_key, lookup, tasks_for_files, thin_hot_keys
 from edgeloom.operators.pairing import set_classes
 from edgeloom.scratch import Scratch, materialize
+from edgeloom.session import tasks_for
 
 # Keeps floating-point error from taking an edit away from a name that is exactly at the threshold.
 _TOLERANCE = 1e-9
@@ -50,35 +52,47 @@ def comparable_name(name: Column) -> Column:
 def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """For each ``id`` that matches another: its ``person_id``, the least id of all that matches connect it to.
 
-    ``match_score`` is the mean of name and contact similarity for the id's best match. Ids with the same name, age and
-    contacts are joined to one of them, and only that one is compared with others, by :func:`alias_candidates`.
-    """
-    numbering = Numbering.of(graph)
-    contacts = both_ways(materialize(numbering.pairs(graph.with_label(rule.contact_label)))).toDF("id", "member")
-    traits = F.max(comparable_name(F.col("name"))).alias("name"), F.max(plausible_age(F.col("age"))).alias("age")
-    profiles = numbering.encode(graph.vertices.groupBy("id").agg(*traits), "id").join(set_classes(contacts), "id")
-    profiles = profiles.where(F.col("name").isNotNull() & (F.col("size") >= rule.min_shared_contacts))
-    alike = ["class_id", "name", "age"]
-    firsts = profiles.groupBy(alike).agg(F.min("id").alias("first"))
-    profiles = materialize(lookup(profiles, firsts, alike, match_nulls=True))
-    distinct = profiles.where("id = first")
-
-    def with_profiles(pairs: DataFrame, one: str, other: str) -> DataFrame:
-        for key, side in ((one, "a"), (other, "b")):
-            pairs = lookup(pairs, distinct.select("id", F.struct("name", "age").alias(side)), {key: "id"})
-        return pairs
+    ``match_score`` is the mean of name and contact similarity for the id's best match.
 
-    edits = F.when(F.col("a.name") == F.col("b.name"), 0).otherwise(F.levenshtein("a.name", "b.name"))
-    longer = F.greatest(F.length("a.name"), F.length("b.name"))
-    name_similarity = (longer - edits) / longer
-    age_gap = F.coalesce(F.abs(F.col("a.age") - F.col("b.age")), F.lit(0))
-    candidates = with_profiles(alias_candidates(contacts, distinct, rule), "id", "other")
-    candidates = candidates.where((age_gap <= rule.max_age_gap) & (name_similarity >= rule.name_similarity))
-    similar = verify_pairs(candidates.drop("a", "b"), contacts, rule.contact_similarity)
-    similar = with_profiles(similar.where(F.col("shared") >= rule.min_shared_contacts), "id_a", "id_b")
-    scored = similar.select("id_a", "id_b", (name_similarity + F.col("similarity")) / 2)
-    equal = profiles.where("id <> first").select("first", "id", F.lit(1.0))
-    matches = materialize(scored.union(equal).toDF("src", "dst", "score"))
+    Those who share a rare contact are compared in that contact's circle. Only the crowd, who know enough hubs to
+    match through hubs alone, go through :func:`alias_candidates` too. There, ids with the same name, age and contacts
+    are joined to one of them, and only that one is compared with others.
+    """
+    numbering, own, member = Numbering.of(graph), F.col("id"), F.col("member")
+    with Scratch(graph.edges.sparkSession) as scratch:
+        pairs, pair_count = scratch.count(numbering.pairs(graph.with_label(rule.contact_label)))
+        contacts = both_ways(pairs).toDF("id", "member")
+        sizes = scratch.keep(contacts.groupBy("id").agg(F.count("*").alias("size")))
+        hubs = BitSet.of(sizes.where(F.col("size") > set_similarity.COMMON_MEMBER), own, scratch)
+        marked = hubs.mark(contacts, member, "is_hub")
+        hub_counts = marked.where("is_hub").groupBy("id").agg(F.count("*").alias("hubs"))
+        traits = F.max(comparable_name(F.col("name"))).alias("name"), F.max(plausible_age(F.col("age"))).alias("age")
+        profiles = numbering.encode(graph.vertices.groupBy("id").agg(*traits), "id").join(sizes, "id")
+        profiles = profiles.where(F.col("name").isNotNull() & (F.col("size") >= rule.min_shared_contacts))
+        profiles = scratch.keep(profiles.join(hub_counts, "id", "left").fillna(0, ["hubs"]))
+
+        def contacts_of(people: DataFrame) -> DataFrame:
+            return scratch.keep(BitSet.of(people, own, scratch).select(contacts, own))
+
+        crowd = profiles.where(_is_enough(F.col("hubs"), F.col("size"), rule))
+        crowd_contacts, alike = contacts_of(crowd), ["class_id", "name", "age"]
+        crowd = scratch.keep(crowd.join(set_classes(crowd_contacts).drop("size"), "id"))
+        crowd = lookup(crowd, crowd.groupBy(alike).agg(F.min("id").alias("first")), alike, match_nulls=True)
+        crowd = scratch.keep(crowd)
+        firsts, copies = crowd.where("id = first"), crowd.where("id <> first")
+        at_hubs = alias_candidates(crowd_contacts, firsts, rule)
+        for key, side in (("id", "a"), ("other", "b")):
+            at_hubs = lookup(at_hubs, firsts.select("id", F.struct("name", "age").alias(side)), {key: "id"})
+
+        rare = BitSet.of(copies, own, scratch).mark(marked, own, "is_copy").where("NOT is_hub AND NOT is_copy")
+        in_circles = _circle_candidates(rare.select("id", "member"), profiles, rule, 2 * pair_count)
+        candidates = scratch.keep(in_circles.union(_agreeing(at_hubs, rule).select(in_circles.columns)).distinct())
+        involved = contacts_of(candidates.select(F.explode(F.array("id", "other")).alias("id")))
+        similar = verify_pairs(candidates.drop("name_similarity"), involved, rule.contact_similarity)
+        names = candidates.withColumns({"id_a": F.least("id", "other"), "id_b": F.greatest("id", "other")})
+        similar = similar.where(F.col("shared") >= rule.min_shared_contacts).join(names, ["id_a", "id_b"])
+        scored = similar.select("id_a", "id_b", (F.col("name_similarity") + F.col("similarity")) / 2)
+        matches = materialize(scored.union(copies.select("first", "id", F.lit(1.0))).toDF("src", "dst", "score"))
 
     best = both_ways(matches).groupBy(F.col("src").alias("id")).agg(F.max("score").alias("match_score"))
     members = component_roots(matches.select("src", "dst")).join(best, "id")
@@ -87,6 +101,40 @@ def find_aliases(graph: PropertyGraph, rule: MatchRule = DEFAULT_RULE) -> DataFr
     return numbering.decode(aliases, "id", "person_id")
 
 
+def _is_enough(shared: Column, together: Column, rule: MatchRule) -> Column:
+    """Whether so many ``shared`` contacts, of so many that two people have ``together``, may meet the rule."""
+    return (shared >= rule.min_shared_contacts) & (shared >= (rule.contact_similarity - 2 * _TOLERANCE) * together)
+
+
+def _agreeing(pairs: DataFrame, rule: MatchRule) -> DataFrame:
+    """The pairs of profiles ``a`` and ``b`` whose ages and names meet the rule, with their ``name_similarity``."""
+    edits = F.when(F.col("a.name") == F.col("b.name"), 0).otherwise(F.levenshtein("a.name", "b.name"))
+    longer = F.greatest(F.length("a.name"), F.length("b.name"))
+    age_gap = F.coalesce(F.abs(F.col("a.age") - F.col("b.age")), F.lit(0))
+    compared = pairs.withColumn("name_similarity", F.when(age_gap <= rule.max_age_gap, (longer - edits) / longer))
+    return compared.where(F.col("name_similarity") >= rule.name_similarity)
+
+
+def _circle_candidates(contacts: DataFrame, profiles: DataFrame, rule: MatchRule, total: int) -> DataFrame:
+    """The agreeing pairs that share enough of the about ``total`` rare ``contacts`` to match if their hubs agree.
+
+    Pairs are made and compared in the task that holds the circle, so only those that agree are ever shuffled.
+    """
+    known = lookup(contacts, profiles, ["id"], "inner").repartition(tasks_for(contacts.sparkSession, total), "member")
+    person = F.struct("size", "id", "hubs", "name", "age")
+    circles = known.groupBy("member").agg(F.sort_array(F.collect_list(person)).alias("circle"))
+    larger = circles.select("circle", F.posexplode("circle").alias("place", "b"))
+    pairs = larger.select("b", F.explode(F.slice("circle", 1, F.col("place"))).alias("a"))
+    met = _agreeing(pairs.where(_is_enough(F.col("a.size"), F.col("b.size"), rule)), rule).groupBy(
+        F.col("a.id").alias("id"),
+        F.col("b.id").alias("other"),
+        (F.col("a.size") + F.col("b.size")).alias("sizes"),
+        "name_similarity",
+    )
+    bounded = met.agg((F.count("*") + F.max(F.least("a.hubs", "b.hubs"))).alias("most"))
+    return bounded.where(_is_enough(F.col("most"), F.col("sizes") - F.col("most"), rule)).drop("most")
+
+
 def alias_candidates(contacts: DataFrame, profiles: DataFrame, rule: MatchRule) -> DataFrame:
     """The pairs of ``profiles`` (``id``, ``name``) that are worth comparing, as by :func:`candidate_pairs`.
 
