@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from edgeloom.functions.encoding import Encoder, percent_encode
 from edgeloom.functions.values import column
 from edgeloom.operators.columns import encode_columns, require_columns, require_distinct
 from edgeloom.operators.graph import PropertyGraph
-from edgeloom.operators.keyed import greatest_per_key, lookup, union_all
+from edgeloom.operators.keyed import greatest_per_key, lookup, thin_hot_keys, union_all
 
 # The fields by which a graph store recognises an edge and finds its two ends.
 IS_EDGE = "_isEdge"
@@ -113,6 +113,13 @@ def unique_keyed_documents(graph: PropertyGraph, partition_key: str) -> DataFram
     The same joins find the edges with a missing end. Each distinct one comes as a further row that is no document:
     it has the edge's columns in ``dangling``, which is null otherwise, and its copies in ``candidates``.
     """
+    offered, order = keyed_candidates(graph, partition_key)
+    keys = [partition_key, "id", "dangling"]
+    return greatest_per_key(offered, keys, order, candidates=F.sum("_copies")).drop("_is_vertex", "_copies")
+
+
+def keyed_candidates(graph: PropertyGraph, partition_key: str) -> tuple[DataFrame, list[str]]:
+    """The rows that :func:`unique_keyed_documents` chooses from, each for some ``_copies``, and what ranks them."""
     key = column(partition_key)
     graph = dataclasses.replace(graph, vertices=graph.vertices.where(F.col("id").isNotNull()))
     vertices = vertex_documents(graph.vertices, "entity", partition_key, properties="keep")
@@ -121,17 +128,42 @@ def unique_keyed_documents(graph: PropertyGraph, partition_key: str) -> DataFram
     sinks = homes.groupBy(F.col("src").alias("dst")).agg(
         F.max(key).alias(SINK_PARTITION), F.sum("_sources").alias("_sinks")
     )
-    edges = lookup(graph.edges, sinks, ["dst"]).withColumn("_src", F.when(F.col("_sinks").isNotNull(), F.col("src")))
-    dangling = F.when(F.col("_sources").isNull(), F.struct(*map(column, graph.edges.columns)))
-    edges = lookup(edges, homes, {"_src": "src"}).drop("_src").withColumn("dangling", dangling)
+    whole, has_sink = F.struct(*map(column, graph.edges.columns)), F.col("_sinks").isNotNull()
+    edges = lookup(graph.edges, sinks, ["dst"])
+    edges = edges.withColumns({"dangling": F.when(~has_sink, whole), "src": F.when(has_sink, F.col("src"))})
+    dangling = F.coalesce("dangling", F.when(F.col("_sources").isNull(), whole))
+    edges = lookup(edges, homes, ["src"]).withColumn("dangling", dangling)
     documents = union_all([vertices.withColumn("_is_vertex", F.lit(True)), edge_documents(edges, graph.label_column)])
+    documents = documents.withColumn("_copies", F.coalesce(F.col("_sources") * F.col("_sinks"), F.lit(1)))
     properties = [name for name in vertices.columns if name not in ("id", "label", partition_key)]
-    return greatest_per_key(
-        documents,
-        [partition_key, "id", "dangling"],
-        ["_is_vertex", *properties, "label", SOURCE, SINK, SINK_PARTITION],
-        candidates=F.sum(F.coalesce(F.col("_sources") * F.col("_sinks"), F.lit(1))),
-    ).drop("_is_vertex", "_sources", "_sinks")
+    return documents.drop("_sources", "_sinks"), ["_is_vertex", *properties, "label", SOURCE, SINK, SINK_PARTITION]
+
+
+def with_short_ends(candidates: DataFrame) -> DataFrame:
+    """Replace the ends of edges by their lengths. An edge's id starts and ends with them, so nothing is lost.
+
+    Among edges with one id and label, the lengths rank like the ends themselves.
+    """
+    return candidates.withColumns({end: F.length(end) for end in (SOURCE, SINK)}).drop(IS_EDGE)
+
+
+def choose_documents(
+    candidates: DataFrame, keys: Sequence[str], order: Sequence[str], group: Callable[[DataFrame], GroupedData]
+) -> DataFrame:
+    """From candidates :func:`with_short_ends`, each key's greatest as a whole document, with the ``_copies`` of all.
+
+    ``group`` groups rows by the keys, and is given no key with very many rows.
+    """
+    ranked = [*order, *(name for name in candidates.columns if name not in (*keys, *order, "_copies"))]
+
+    def greatest(groups: GroupedData) -> DataFrame:
+        chosen = groups.agg(F.max(F.struct(*map(column, ranked))).alias("_greatest"), F.sum("_copies").alias("_copies"))
+        return chosen.select(*map(column, keys), "_greatest.*", "_copies")
+
+    chosen = greatest(group(thin_hot_keys(candidates, keys, lambda hot: greatest(hot.groupBy(*map(column, keys))))))
+    is_edge = F.col("_is_vertex").isNull()
+    fields = {IS_EDGE: F.lit(True), SOURCE: F.left("id", SOURCE), SINK: F.right("id", SINK)}
+    return chosen.withColumns({name: F.when(is_edge, value) for name, value in fields.items()}).drop("_is_vertex")
 
 
 def as_json(names: Sequence[str]) -> Column:

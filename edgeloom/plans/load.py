@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from edgeloom.concurrency import together
 from edgeloom.functions.values import column
 from edgeloom.operators.columns import SchemaError, conform, require_columns
-from edgeloom.operators.documents import edge_documents, plain_documents, unique_keyed_documents
+from edgeloom.operators.documents import (
+    choose_documents,
+    edge_documents,
+    keyed_candidates,
+    plain_documents,
+    with_short_ends,
+)
 from edgeloom.operators.graph import ENDPOINT_NAMES, PropertyGraph
 from edgeloom.operators.keyed import upsert_rows
 from edgeloom.operators.stored import has_stored_columns, next_number, to_stored
 from edgeloom.plans.copy import CuratedZone, copy_tables
 from edgeloom.scratch import Scratch
+from edgeloom.session import tasks_for
 from edgeloom.sources.dialect import STANDARD, Dialect
 from edgeloom.sources.tables import Step, Table, read_table, write_table
 
@@ -136,25 +143,33 @@ def load_keyed_graph(
 ) -> KeyedLoad:
     """Make the collection hold the graph, one document per (partition key, id), each edge lying with its source.
 
-    The collection is replaced as a whole, so running the load again leaves it as it is.
+    The collection is replaced as a whole, so running the load again leaves it as it is. One shuffle both settles
+    shared keys and places the documents. The files note a shared key's loss in a column that is no part of the table.
     """
     graph = read_graph(spark, person_path, relation_path, label_column)
     collection = Table(spark, collection_path, partition_key=partition_key, buckets=buckets)
-    candidates, is_document = F.col("candidates"), F.col("dangling").isNull()
-    with Scratch(spark) as scratch:
-        found = scratch.keep(unique_keyed_documents(graph, partition_key))
-        shared = found.where(is_document & (candidates > 1))
-        reports = {
-            "people_without_id": graph.vertices.where(F.col("id").isNull()),
-            "dangling_edges": found.where(~is_document).select("dangling.*", candidates.alias("copies")),
-            "shared_keys": shared.select(column(partition_key), "id", (candidates - 1).alias("lost_documents")),
-        }
-        _, *written = together(
+    offered, order = keyed_candidates(graph, partition_key)
+    keys, is_document, lost = [partition_key, "id"], F.col("dangling").isNull(), "_lost_documents"
+    fields = offered.drop("_is_vertex", "_copies", "dangling").columns
+    with Scratch(spark, compression="zstd") as scratch:
+        found, total = scratch.count(with_short_ends(offered))
+
+        def write_documents() -> DataFrame:
+            group = partial(collection.grouped, keys=keys, tasks=tasks_for(spark, total))
+            chosen = choose_documents(found.where(is_document).drop("dangling"), keys, order, group)
+            documents = chosen.select(*map(column, fields), F.nullif(F.col("_copies") - 1, F.lit(0)).alias(lost))
+            shared = collection.replace_annotated(documents, [lost], is_placed=True).where(F.col(lost).isNotNull())
+            report = shared.select(*map(column, keys), F.col(lost).alias("lost_documents"))
+            return write_table(report, f"{report_path}/shared_keys")
+
+        dangling = found.where(~is_document).groupBy("dangling").agg(F.sum("_copies").alias("copies"))
+        reports = together(
             spark,
-            lambda: collection.replace(found.where(is_document).drop("candidates", "dangling")),
-            *(partial(write_table, rows, f"{report_path}/{name}") for name, rows in reports.items()),
+            lambda: write_table(graph.vertices.where(F.col("id").isNull()), f"{report_path}/people_without_id"),
+            lambda: write_table(dangling.select("dangling.*", "copies"), f"{report_path}/dangling_edges"),
+            write_documents,
         )
-    return KeyedLoad(collection, *written)
+    return KeyedLoad(collection, *reports)
 
 
 def append_once(

@@ -129,6 +129,7 @@ def shuffled_bytes(spark):
     """Yields a function that tells how many bytes have been shuffled since the block began."""
     with pytest.MonkeyPatch.context() as patch, shuffle_files(spark) as sizes:
         patch.setattr("edgeloom.scratch.short_lived_shuffles", nullcontext, raising=False)
+        patch.setattr("edgeloom.sources.tables.short_lived_shuffles", nullcontext)
         yield lambda: sum(sizes())
 
 
