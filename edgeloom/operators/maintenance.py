@@ -2,35 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from edgeloom.functions import json_values as js
 from edgeloom.functions.encoding import percent_decode, percent_encode
-from edgeloom.operators.documents import SINK, SINK_PARTITION, SOURCE
-from edgeloom.operators.keyed import group_for_sorting, lookup, union_all
-from edgeloom.operators.stored import KEY, WRITE_ORDER, new_number, owner, unpack
-
-
-def upsert(stored: DataFrame, batch: DataFrame, first_no: int) -> DataFrame:
-    """One document per key: the batch's, whole, or else the latest stored one. Needs one shuffle and no join.
-
-    ``batch`` has stored rows and a ``precedence``, of which the greatest wins among those with one key. ``action``
-    is ``inserted``, ``replaced`` or ``kept``. A replacement with an equal body leaves the row as it is, and the
-    other new rows are numbered from ``first_no``.
+from edgeloom.functions.values import column
+from edgeloom.operators.documents import SINK, SINK_PARTITION, SOURCE, as_json
+from edgeloom.operators.keyed import lookup, thin_hot_keys, union_all
+from edgeloom.operators.stored import KEY, WRITE_ORDER, current_documents, key_of, new_number, owner, unpack
+
+
+def upsert(
+    stored: DataFrame,
+    documents: DataFrame,
+    precedence: Sequence[str],
+    written_at: datetime,
+    first_no: int,
+    group: Callable[[DataFrame], GroupedData],
+) -> DataFrame:
+    """One stored row per key: that of the flat ``documents``, whole, or else the latest stored one.
+
+    Of several documents with one key, the greatest in ``precedence`` and then in its body wins. ``action`` is
+    ``inserted``, ``replaced`` or ``kept``. A replacement with an equal body leaves the row as it is, and the other
+    new rows are numbered from ``first_no``.
+
+    ``group`` groups rows by the key, and is given no key with very many rows. Bodies are made after that shuffle.
     """
-    content = F.struct(*WRITE_ORDER, *(name for name in stored.columns if name not in (*KEY, *WRITE_ORDER)))
-    in_batch = F.col("in_batch")
-    both = union_all([stored.withColumn("in_batch", F.lit(False)), batch.withColumn("in_batch", F.lit(True))])
-    merged = group_for_sorting(both, KEY).agg(
-        F.max(F.when(~in_batch, content)).alias("old"),
-        F.max(F.when(in_batch, F.struct("precedence", content.alias("content"))))["content"].alias("new"),
-        F.when(F.every(in_batch), "inserted").when(F.some(in_batch), "replaced").otherwise("kept").alias("action"),
+    fields = [name for name in documents.columns if name not in KEY]
+    ranks = (column(name).alias(f"rank_{at}") for at, name in enumerate(precedence))
+    offer = F.struct(*ranks, as_json(fields).alias("body"))
+
+    def best_offers(hot: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct(*map(column, hot.columns)), offer)
+        return hot.groupBy(*KEY).agg(best.alias("_best")).select("_best.*")
+
+    content = F.struct(*WRITE_ORDER, *(column(name) for name in stored.columns if name not in (*KEY, *WRITE_ORDER)))
+    versions = thin_hot_keys(stored, KEY, current_documents).select(*KEY, content.alias("_stored"))
+    batch = thin_hot_keys(documents.withColumns(key_of(documents.columns)), KEY, best_offers)
+    merged = group(union_all([versions, batch])).agg(
+        F.max("_stored").alias("old"), F.max(F.when(F.col("_stored").isNull(), offer))["body"].alias("new")
     )
     old, new = F.col("old"), F.col("new")
-    winner = F.when(new.isNull() | new["body"].eqNullSafe(old["body"]), old).otherwise(new)
-    whole = (F.col(name) if name in KEY else winner[name].alias(name) for name in stored.columns)
-    return merged.select(*whole, "action").withColumn("doc_no", F.coalesce("doc_no", new_number(first_no)))
+    stays, written = new.isNull() | new.eqNullSafe(old["body"]), {"written_at": F.lit(written_at), "body": new}
+    whole = (
+        F.col(name) if name in KEY else F.when(stays, old[name]).otherwise(written.get(name)).alias(name)
+        for name in stored.columns
+    )
+    action = F.when(old.isNull(), "inserted").when(new.isNotNull(), "replaced").otherwise("kept").alias("action")
+    return merged.select(*whole, action).withColumn("doc_no", F.coalesce("doc_no", new_number(first_no)))
 
 
 def backfill_keys(stored: DataFrame, persons: DataFrame) -> DataFrame:

@@ -70,11 +70,15 @@ def new_number(first_no: int) -> Column:
     return F.monotonically_increasing_id() + first_no
 
 
+def key_of(names: Sequence[str]) -> dict[str, Column]:
+    """The key under which a flat document with these columns is stored."""
+    name = F.col("name") if "name" in names else F.lit(None)
+    return {"name": name.cast("string"), "id": F.col("id").cast("string")}
+
+
 def _packed(names: Sequence[str]) -> dict[str, Column]:
     """The key and body of a flat document with these columns."""
-    name = F.col("name") if "name" in names else F.lit(None)
-    body = as_json([field for field in names if field not in KEY])
-    return {"name": name.cast("string"), "id": F.col("id").cast("string"), "body": body}
+    return {**key_of(names), "body": as_json([field for field in names if field not in KEY])}
 
 
 def unpack(stored: DataFrame, *fields: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from edgeloom.operators import inspection, maintenance
 from edgeloom.operators.changes import RELATION_KEY, is_delete, last_person_changes
 from edgeloom.operators.columns import SchemaError
 from edgeloom.operators.documents import IS_EDGE, SINK, SINK_PARTITION, SOURCE
-from edgeloom.operators.keyed import lookup
+from edgeloom.operators.keyed import lookup, tasks_for_files
 from edgeloom.operators.stored import (
     KEY,
     STORED_COLUMNS,
@@ -64,13 +65,15 @@ def upsert_documents(
     unusable = F.col("id").isNull()
     if IS_EDGE in documents.columns:
         unusable |= F.col(IS_EDGE).eqNullSafe(True) & (F.col(SOURCE).isNull() | F.col(SINK).isNull())
-    batch = to_stored(documents.where(~unusable), datetime.now(UTC), precedence=F.struct(F.lit(0), *precedence))
-    collection.declare(batch.drop("precedence").schema)
+    batch, written_at = documents.where(~unusable), datetime.now(UTC)
+    collection.declare(to_stored(batch, written_at).schema)
     stored, first_no = _stored_and_next_number(collection)
-    merged = maintenance.upsert(stored, batch, first_no)
+    tasks = tasks_for_files(stored.select().union(batch.select()))
+    group = partial(collection.grouped, keys=KEY, tasks=tasks)
+    merged = maintenance.upsert(stored, batch, precedence, written_at, first_no, group)
     return together(
         collection.spark,
-        lambda: collection.replace_annotated(merged, ["action"]),
+        lambda: collection.replace_annotated(merged, ["action"], is_placed=True),
         lambda: write_table(documents.where(unusable), rejected_path),
     )[0]
 
