@@ -45,6 +45,8 @@ class FilesToGraph(StreamJob):
         folder = RawFolder(self._raw_path, landed).of_tables("person", "relation")
         files = DelimitedFiles(folder, self._dialect, scratch)
         records = files.rows([*_PERSON_COLUMNS, *RELATION_KEY], {name: name for name in self._origin})
+        # Stored, so that values are unquoted once and not again in every filter and output below.
+        records = scratch.keep(records)
 
         is_person = table_name(F.col("file_path")) == "person"
         usable = F.when(is_person, F.col("id").isNotNull()).otherwise(has_both_ends())
