@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from edgeloom.analytics.iteration import Numbering, repeat
+from edgeloom.analytics.iteration import STEPS_PER_WRITE, Numbering
 from edgeloom.analytics.packed import cell, numbers
 from edgeloom.operators.graph import PropertyGraph
-from edgeloom.operators.keyed import union_all
 from edgeloom.scratch import Scratch, materialize
 from edgeloom.session import shuffle_partitions
 
@@ -44,9 +43,10 @@ def pagerank(
 
     The link matrix is multiplied block by block. Links between two blocks of vertices are bundled into channels, one
     per destination, whose order both blocks know. So an iteration shuffles one number per channel, and no ids.
+    Every few iterations the scores are stored, at one number per vertex.
     """
     spark, numbering = graph.edges.sparkSession, Numbering.of(graph)
-    with Scratch(spark) as scratch:
+    with Scratch(spark, compression="zstd") as scratch:
         origins, origin_count = numbering.vertices, numbering.count
         if start is not None:
             chosen = graph.vertices.where(start).select("id").distinct()
@@ -63,18 +63,28 @@ def pagerank(
         def advance(key: tuple, own: pa.Table, heard: pa.Table) -> pa.Table:
             return _messages(key[0].as_py(), blocks, own, _scores(own, heard, size, origin_count), damping)
 
+        def settle(key: tuple, own: pa.Table, heard: pa.Table) -> pa.Table:
+            scores = cell(_scores(own, heard, size, origin_count), "<f8")
+            return pa.Table.from_pylist([{"block": key[0].as_py(), "values": scores}], _MESSAGES)
+
         def finish(key: tuple, own: pa.Table, heard: pa.Table) -> pa.Table:
             scores = _scores(own, heard, size, origin_count)
             return pa.table({"id": key[0].as_py() * size + np.flatnonzero(scores), "score": scores[scores != 0]})
 
-        def step(messages: DataFrame) -> DataFrame:
+        def step(messages: DataFrame, work: Callable[..., pa.Table]) -> DataFrame:
             both = ports.groupBy("block").cogroup(messages.groupBy("block"))
-            return both.applyInArrow(advance, from_arrow_schema(_MESSAGES))
+            return both.applyInArrow(work, from_arrow_schema(_MESSAGES))
 
         try:
-            silence = spark.createDataFrame(_MESSAGES.empty_table())
-            last = repeat(union_all([silence, in_use.withColumn("restart", F.lit(1.0))]), step, iterations)
-            both = ports.groupBy("block").cogroup(last.groupBy("block"))
+            at_start = [{"block": block, "restart": 1.0} for block in blocks]
+            state = spark.createDataFrame(pa.Table.from_pylist(at_start, _MESSAGES))
+            for done in range(0, iterations, STEPS_PER_WRITE):
+                previous = state
+                for _ in range(min(STEPS_PER_WRITE, iterations - done)):
+                    state = step(state, advance)
+                state = scratch.keep(step(state, settle))
+                scratch.release(previous)
+            both = ports.groupBy("block").cogroup(state.groupBy("block"))
             ranked = materialize(both.applyInArrow(finish, "id bigint, score double"))
         finally:
             ports.unpersist()
@@ -119,9 +129,14 @@ def _with_role(ports: pa.Table, role: str) -> list[pa.StructScalar]:
 
 
 def _scores(ports: pa.Table, heard: pa.Table, size: int, origin_count: int) -> np.ndarray:
-    """The scores in a block: what came over its channels, and each start vertex's share of all that restarts."""
+    """The scores in a block: what came over its channels, and each start vertex's share of all that restarts.
+
+    A message without a ``peer`` holds the block's own stored scores.
+    """
     scores, messages = np.zeros(size), heard.to_pylist()
     values = {(message["peer"], message["from_hubs"]): message["values"] for message in messages}
+    if stored := values.get((None, None)):
+        return np.frombuffer(stored, "<f8")
     for port in _with_role(ports, "hear"):
         if sent := values.get((port["peer"].as_py(), port["from_hubs"].as_py())):
             sent, channels = np.frombuffer(sent, "<f8"), port["channels"]

@@ -3,6 +3,7 @@
 import pytest
 
 from edgeloom.analytics.pagerank import pagerank
+from edgeloom.scratch import Scratch
 from tests.brute_force import PlainGraph
 from tests.helpers import numbered_graph, shuffled_bytes
 
@@ -32,3 +33,19 @@ def test_an_iteration_shuffles_less_than_a_number_per_link(spark, graph):
 
 def test_start_vertices_in_a_few_blocks_reach_all_others_as_cheaply(spark, graph):
     assert_exact_and_light(spark, graph, graph.vertices["id"].isin("1", "10", "999"))
+
+
+def test_stored_state_has_a_number_per_vertex_however_many_blocks_there_are(spark, graph, monkeypatch):
+    keep, sizes = Scratch.keep, []
+
+    def measuring(scratch, rows):
+        kept = keep(scratch, rows)
+        if "values" in kept.columns:
+            sizes.append(kept.selectExpr("sum(length(`values`))").first()[0])
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", measuring)
+    found = pagerank(graph, iterations=5, start=graph.vertices["id"] == "999")
+    assert sizes and max(sizes) < 1.5 * 8 * PEOPLE
+    plain = PlainGraph(map(str, range(PEOPLE)), graph.edges.collect())
+    assert dict(found.collect()) == pytest.approx(plain.pagerank(5, {"999"}), rel=1e-9)
